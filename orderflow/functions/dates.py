@@ -5,31 +5,32 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"(?!0000)[0-9]{4}"
-_DAY_FIRST = rf"^([0-9]{{1,2}})-([0-9]{{1,2}})-({_YEAR})\z"
-_ISO_DAY = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
-_ISO_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+from orderflow.functions.text import matches
 
+_YEAR = "(?!0000)[0-9]{4}"
+_ISO_DAY = _YEAR + "-[0-9]{2}-[0-9]{2}"
+_ISO_TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-def day_first_date(text: Column | str) -> Column:
+
+def day_first_date(text: Column) -> Column:
     """Read d-M-yyyy, with or without zero padding. Other formats and impossible days are null."""
-    year_first = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1")
-    return F.when(F.regexp_like(text, F.lit(_DAY_FIRST)), year_first.try_cast("date"))
+    year_first = F.array_join(F.reverse(F.split(text, "-")), "-")
+    return F.when(matches(text, "[0-9]{1,2}-[0-9]{1,2}-" + _YEAR), year_first).try_cast("date")
 
 
-def iso_date(text: Column | str) -> Column:
+def iso_date(text: Column) -> Column:
     """Read exactly yyyy-MM-dd, or null."""
-    return F.regexp_extract(text, rf"^{_ISO_DAY}\z", 0).try_cast("date")
+    return F.when(matches(text, _ISO_DAY), text).try_cast("date")
 
 
-def iso_timestamp(text: Column | str) -> Column:
+def iso_timestamp(text: Column) -> Column:
     """Read exactly yyyy-MM-dd HH:mm:ss or yyyy-MM-dd, or null."""
-    return F.regexp_extract(text, rf"^{_ISO_DAY}(?: {_ISO_TIME})?\z", 0).try_cast("timestamp_ntz")
+    return F.when(matches(text, f"{_ISO_DAY}(?: {_ISO_TIME})?"), text).try_cast("timestamp_ntz")
 
 
-def format_day(moment: Column, pattern: str) -> Column:
+def format_day(moment: Column | str, pattern: str) -> Column:
     """Format the day of a date or timestamp."""
-    return F.date_format(moment.cast("date"), pattern)
+    return F.date_format(F.to_date(moment), pattern)
 
 
 def month_of(moment: Column | str) -> Column:
@@ -37,6 +38,11 @@ def month_of(moment: Column | str) -> Column:
     return F.trunc(F.to_date(moment), "month")
 
 
+def month_label(moment: Column | str) -> Column:
+    """The moment's month as yyyy-MM."""
+    return F.date_format(F.to_date(moment), "yyyy-MM")
+
+
 def hour_of(moment: Column) -> Column:
     """The start of the moment's clock hour. ``date_trunc`` would go through the session's zone."""
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
@@ -62,12 +68,21 @@ def next_month(day: date) -> date:
     return (day.replace(day=1) + timedelta(days=31)).replace(day=1)
 
 
+def on_day(column: str, day: date) -> Column:
+    """Whether a timestamp lies on ``day``."""
+    return _from_until(column, day, day + timedelta(days=1))
+
+
 def in_months(column: str, first: date, last: date) -> Column:
     """Whether a timestamp lies in the months of ``first`` to ``last``, both whole."""
-    moment = F.col(column)
-    return (moment >= midnight(first.replace(day=1))) & (moment < midnight(next_month(last)))
+    return _from_until(column, first.replace(day=1), next_month(last))
 
 
 def in_month(column: str, day: date) -> Column:
     """Whether a timestamp lies anywhere in the calendar month of ``day``."""
     return in_months(column, day, day)
+
+
+def _from_until(column: str, start: date, end: date) -> Column:
+    moment = F.col(column)
+    return (moment >= midnight(start)) & (moment < midnight(end))

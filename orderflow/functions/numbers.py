@@ -3,21 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderflow.functions.text import strip
+from orderflow.functions.text import matches, strip
 
 QUANTITY = "decimal(18,4)"
 QUANTITY_SUM = "decimal(38,4)"
 AMOUNT = "decimal(38,8)"
 
+_PLAIN_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
-def plain_decimal(text: Column | str) -> Column:
-    """Read an optional sign, ASCII digits and an optional point, to four places. Anything else is null."""
-    return F.regexp_extract(strip(text), r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z", 0).try_cast(QUANTITY)
 
+def plain_decimal(text: Column) -> Column:
+    """Read an optional sign, ASCII digits and an optional point, to four places. Anything else is null.
 
-def whole_number(text: Column | str) -> Column:
+    Surrounding white space is allowed. The cast skips plain spaces itself, which spares most values the strip.
+    """
+    padded = matches(text, rf"\s*+{_PLAIN_DECIMAL}\s*+")
+    return F.when(matches(text, f" *+{_PLAIN_DECIMAL}"), text).when(padded, strip(text)).try_cast(QUANTITY)
+
+
+def whole_number(text: Column) -> Column:
     """Read ASCII digits that fit 64 bits. Anything else, signs and spaces included, is null."""
-    return F.regexp_extract(text, r"^[0-9]++\z", 0).try_cast("bigint")
+    return F.when(matches(text, "[0-9]++"), text).try_cast("bigint")
 
 
 def product(left: Column | str, right: Column | str) -> Column:

@@ -1,15 +1,15 @@
 """Text expressions."""
 
 import re
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with the Unicode property White_Space.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+# The characters with the Unicode property White_Space: six controls and the separators, the last being U+3000.
+_SEPARATORS = "".join(filter(lambda character: unicodedata.category(character)[0] == "Z", map(chr, range(0x3001))))
+WHITE_SPACE = "\t\n\v\f\r\x85" + _SEPARATORS
 
 
 def strip(text: Column | str) -> Column:
@@ -39,6 +39,11 @@ def remove(text: Column | str, *literals: str) -> Column:
     return text
 
 
+def matches(text: Column | str, pattern: str) -> Column:
+    """Whether the whole text fits a regular expression, in which ``\\s`` is Unicode white space."""
+    return F.regexp_like(text, F.lit(rf"(?U)^(?:{pattern})\z"))
+
+
 def starts_with_any(text: Column | str, prefixes: Sequence[str]) -> Column:
     """Whether the text starts with one of the prefixes. Case matters."""
     if not prefixes:
@@ -70,6 +75,6 @@ def fingerprint(*columns: Column | str) -> Column:
 
 def file_label(text: Column | str) -> Column:
     """A name for a file or folder that is safe anywhere and differs for texts that differ only in case."""
-    readable = F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), F.lit(40))
-    label = F.concat(F.ltrim(readable, F.lit("_")), F.lit("-"), F.left(F.sha2(text, 256), F.lit(16)))
-    return F.coalesce(label, F.lit("unnamed"))
+    readable = F.btrim(F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), F.lit(40)), F.lit("_"))
+    name = F.coalesce(F.nullif(readable, F.lit("")), F.lit("unnamed"))
+    return F.concat_ws("-", name, F.left(F.sha2(text, 256), F.lit(16)))

@@ -54,8 +54,10 @@ def forecast_item_demand(
         .withColumn("baseline_qty", _demand_in(F.lit(first_week - timedelta(weeks=1))))
         .drop("since", "demand")
     )
-    errors = {f"{name}_error": F.sum(F.abs(F.col(f"{name}_qty") - F.col("actual_qty"))) for name in ("forecast", "baseline")}
-    report_scores(select_named(forecast, **errors), f"{job_dir(spark, output_dir)}/forecast_scores")
+    errors = forecast.selectExpr(
+        "sum(abs(forecast_qty - actual_qty)) AS forecast_error", "sum(abs(baseline_qty - actual_qty)) AS baseline_error"
+    )
+    report_scores(errors, f"{job_dir(spark, output_dir)}/forecast_scores")
     return forecast.select(*_ITEM, "week_start", "forecast_qty")
 
 

@@ -13,7 +13,7 @@ from orderflow.models.scores import report_scores
 from orderflow.operators.product_lines import accepted_lines
 from orderflow.operators.rows import select_named
 from orderflow.profiles import STANDARD_PREFIXES
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import read_spread
 from orderflow.storage import job_dir, materialize
 
 _WORD_BUCKETS = 1 << 15
@@ -30,7 +30,7 @@ def learn_item_class(
     """
     output_dir = job_dir(spark, output_dir)
     code_class = F.when(starts_with_any("item_code", STANDARD_PREFIXES), "F").otherwise("D")
-    lines = accepted_lines(read_table(spark, data_dir, "list_submissions")).withColumn("code_class", code_class)
+    lines = accepted_lines(read_spread(spark, data_dir, "list_submissions")).withColumn("code_class", code_class)
     is_past = F.col("fetched_at") < midnight(learn_before)
 
     _train(lines.where(is_past)).write().overwrite().save(f"{output_dir}/item_class_model")
@@ -38,8 +38,11 @@ def learn_item_class(
     classed = materialize(classify_names(later, f"{output_dir}/item_class_model"))
 
     is_right = (F.col("predicted_class") == F.col("code_class")).cast("int")
-    recalls = {name: F.avg(F.when(F.col("code_class") == label, is_right)) for name, label in (("frozen_recall", "F"), ("dry_recall", "D"))}
-    report_scores(select_named(classed, **recalls), f"{output_dir}/item_class_scores")
+    recalls = classed.agg(
+        F.avg(F.when(F.col("code_class") == "F", is_right)).alias("frozen_recall"),
+        F.avg(F.when(F.col("code_class") == "D", is_right)).alias("dry_recall"),
+    )
+    report_scores(recalls, f"{output_dir}/item_class_scores")
     return classed
 
 
@@ -58,9 +61,8 @@ def _train(lines: DataFrame) -> LogisticRegressionModel:
     names = materialize(lines.select("item_name", "code_class").union(prior).groupBy("item_name", "code_class").count())
     sizes = dict(names.groupBy("code_class").sum("count").collect())
     is_frozen = F.col("code_class") == "F"
-    examples = names.withColumns(
-        {"label": is_frozen.cast("double"), "weight": F.col("count") / F.when(is_frozen, sizes["F"]).otherwise(sizes["D"])}
-    )
+    class_size = F.when(is_frozen, sizes["F"]).otherwise(sizes["D"])
+    examples = names.withColumns({"label": is_frozen.cast("double"), "weight": F.col("count") / class_size})
     return LogisticRegression(weightCol="weight", regParam=0.001, maxIter=15).fit(_with_features(examples))
 
 

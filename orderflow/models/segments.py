@@ -35,12 +35,13 @@ def segment_outlets(
     brands = F.lit(branded.agg(F.sort_array(F.collect_set("brand"))).first()[0]).cast("array<string>")
 
     lines = purchases(read_table(spark, data_dir, "order_lines")).dropna(subset="ship_to_org_id")
+    lines_by_brand = F.map_from_entries(F.collect_list(F.struct("brand", "count")))
     counts = (
         skew_join(lines, branded, "item_code")
         .groupBy("ship_to_org_id", "brand")
         .count()
         .groupBy("ship_to_org_id")
-        .agg(F.sum("count").alias("line_count"), F.map_from_entries(F.collect_list(F.struct("brand", "count"))).alias("lines"))
+        .agg(F.sum("count").alias("line_count"), lines_by_brand.alias("lines"))
         .where(F.col("line_count") >= min_lines)
     )
     mix = F.transform(brands, lambda brand: F.zeroifnull(F.try_element_at("lines", brand)) / F.col("line_count"))
@@ -50,7 +51,9 @@ def segment_outlets(
         labelled = outlets.withColumn("segment", F.lit(0))
     else:
         points = outlets.withColumn("features", array_to_vector("mix"))
-        labelled = KMeans(k=segments, maxIter=50, tol=1e-3, seed=seed, predictionCol="segment").fit(points).transform(points)
+        # The block solver fails when there are fewer distinct mixes than segments.
+        clustering = KMeans(k=segments, solver="row", maxIter=50, tol=1e-3, seed=seed, predictionCol="segment")
+        labelled = clustering.fit(points).transform(points)
     centres = (
         labelled.select("segment", F.explode(F.map_from_arrays(brands, "mix")).alias("brand", "share"))
         .groupBy("segment", "brand")

@@ -6,9 +6,8 @@ scored against every item: one that has bought n items finds its best five new o
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from orderflow.storage import job_dir, materialize
 
 _OUTLET = "ship_to_org_id"
 _ITEM_BUCKETS = 1 << 13
+_LEAST_WEIGHT = 0.01
 _EVERYONE = -1
 
 
@@ -69,17 +69,17 @@ def recommend_form_items(
 
 def _peer_groups(bought: DataFrame, group_count: int, seed: int) -> DataFrame:
     """Each outlet's ``item_count`` and group of ``peers``. Rare items say more about an outlet than staples."""
-    bucket = F.pmod(F.xxhash64("item_code"), F.lit(_ITEM_BUCKETS))
-    outlets = materialize(bought.groupBy(_OUTLET).agg(F.count("*").alias("item_count"), F.collect_set(bucket).alias("items")))
+    items = F.collect_set(F.pmod(F.xxhash64("item_code"), F.lit(_ITEM_BUCKETS)))
+    outlets = materialize(bought.groupBy(_OUTLET).agg(F.count("*").alias("item_count"), items.alias("items")))
     if outlets.isEmpty():
         return select_named(outlets, _OUTLET, "item_count", peers=F.lit(0))
-    stages = [
-        HashingTF(inputCol="items", outputCol="present", numFeatures=_ITEM_BUCKETS, binary=True),
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=group_count, initMode="random", maxIter=10, seed=seed, predictionCol="peers"),
-    ]
-    return Pipeline(stages=stages).fit(outlets).transform(outlets).select(_OUTLET, "item_count", "peers")
+    hashing = HashingTF(inputCol="items", outputCol="present", numFeatures=_ITEM_BUCKETS, binary=True)
+    present = hashing.transform(outlets)
+    # An item that everyone buys keeps a little weight, as the cosine of a zero vector is undefined.
+    rarity = IDF(inputCol="present").fit(present).idf + _LEAST_WEIGHT
+    points = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features").transform(present)
+    clustering = KMeans(k=group_count, distanceMeasure="cosine", solver="row", initMode="random", maxIter=10, seed=seed)
+    return select_named(clustering.fit(points).transform(points), _OUTLET, "item_count", peers=F.col("prediction"))
 
 
 def _rankings(bought: DataFrame, outlets: DataFrame) -> DataFrame:

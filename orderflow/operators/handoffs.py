@@ -21,7 +21,7 @@ def with_status(batches: DataFrame, files: DataFrame) -> DataFrame:
     The importer removes a file that it has imported. A file left behind is empty, was refused with an error log,
     or hasn't been picked up yet.
     """
-    log_name = F.concat(F.lit(ERROR_LOG_PREFIX), format_day(F.col("run_at"), "ddMMyyyy"), F.lit(".txt"))
+    log_name = F.concat(F.lit(ERROR_LOG_PREFIX), format_day("run_at", "ddMMyyyy"), F.lit(".txt"))
     logs = files.where(is_error_log()).groupBy("station", "file_name").agg(F.min("file_path").alias("error_log"))
     status = (
         F.when(~F.col("file_present"), "imported")
@@ -40,6 +40,6 @@ def with_error_text(judged: DataFrame, files: DataFrame) -> DataFrame:
     return judged.join(texts, is_own_log, "left").drop("file_path")
 
 
-def log_stamp(run_at: Column) -> Column:
+def log_stamp(run_at: str) -> Column:
     """The stamp under which a success log is filed: ddMM, a literal 0, then yyyy_HH_mm."""
     return F.concat(format_day(run_at, "ddMM'0'yyyy"), F.format_string("_%02d_%02d", F.hour(run_at), F.minute(run_at)))

@@ -24,7 +24,7 @@ def copied(*names: str) -> Layout:
 def list_layout(supplier: str, order_day: Column) -> Layout:
     """The layout of product-list orders, with dates as text."""
     ordered = format_day(order_day, IMPORTER_DATE_FORMAT)
-    delivery = format_day(F.col("delivery_day"), IMPORTER_DATE_FORMAT)
+    delivery = format_day("delivery_day", IMPORTER_DATE_FORMAT)
     blank, quantity, amount, remark = F.lit(""), F.col("quantity"), F.col("amount"), F.col("remark")
     return {
         "po_no": F.col("po_no"),
@@ -102,7 +102,7 @@ def prototype_layout(supplier: str, run_date: date) -> Layout:
     amount = product("unit_price", "quantity")
     return {
         "po_no": F.col("po_no"),
-        "delivery_date_required": F.coalesce(day_first_date("delivery_date"), iso_date("delivery_date")),
+        "delivery_date_required": F.coalesce(day_first_date(F.col("delivery_date")), iso_date(F.col("delivery_date"))),
         "business_outlet": outlet_token(0),
         "bill_to": outlet_token(1),
         "item_name": F.col("item_name"),

@@ -13,7 +13,8 @@ from orderflow.functions.dates import iso_timestamp
 from orderflow.functions.numbers import plain_decimal, product
 from orderflow.functions.text import remove, split_on, starts_with_any, strip
 from orderflow.operators.orders import outlet_id, po_number
-from orderflow.operators.rows import select_named
+from orderflow.operators.rows import select_named, skew_join
+from orderflow.operators.sheets import MATRIX_FIELDS
 from orderflow.profiles import MATRIX_PREFIXES
 
 # The words that mark an outlet column, a column of loose units and a carton.
@@ -24,7 +25,26 @@ def is_outlet(header: Column) -> Column:
     return header.contains(OUTLET_MARK)
 
 
-def filled_cells(forms: DataFrame) -> DataFrame:
+def from_wide(export: DataFrame, workbook: str, sheet: str) -> DataFrame:
+    """Form rows from a table that has the sheet's own columns, such as a CSV export of one form."""
+
+    def text_of(header: str) -> Column:
+        quoted = header.replace("`", "``")
+        return (F.col(f"`{quoted}`") if header in export.columns else F.lit(None)).cast("string")
+
+    others = (header for header in export.columns if header not in MATRIX_FIELDS.values())
+    cells = F.array(*(F.struct(F.lit(header), text_of(header)) for header in others))
+    forms = select_named(
+        export,
+        workbook=F.lit(workbook),
+        sheet=F.lit(sheet),
+        **{name: text_of(header) for name, header in MATRIX_FIELDS.items()},
+        cells=cells.cast("array<struct<header: string, value: string>>"),
+    )
+    return forms.dropna(subset="submission_id")
+
+
+def filled_cells(forms: DataFrame, *further_columns: str) -> DataFrame:
     """One row per filled item cell, repeats included, with the row's outlet columns merged into ``outlet``.
 
     A cell that isn't a number has a null ``quantity`` and keeps its text as ``bad_value``.
@@ -33,16 +53,16 @@ def filled_cells(forms: DataFrame) -> DataFrame:
     cells = (
         forms.withColumn("cells", F.filter("cells", lambda cell: cell["value"].isNotNull()))
         .withColumns(
-            {"submitted_at": iso_timestamp("submission_date"), "outlet": F.concat_ws(" ", outlet_cells["value"])}
+            {"submitted_at": iso_timestamp(F.col("submission_date")), "outlet": F.concat_ws(" ", outlet_cells["value"])}
         )
         .select("*", F.inline_outer("cells"))
         .where(~is_outlet(F.col("header")) & (F.col("value") != ""))
-        .withColumn("quantity", plain_decimal("value"))
+        .withColumn("quantity", plain_decimal(F.col("value")))
     )
     return select_named(
         cells,
         *("workbook", "sheet", "submission_id", "submitted_at", "access_code", "delivery_date", "remark"),
-        *("outlet", "header", "quantity"),
+        *("outlet", "header", "quantity", *further_columns),
         bad_value=F.when(F.isnull("quantity"), F.col("value")),
     )
 
@@ -112,3 +132,11 @@ def column_usage(forms: DataFrame) -> DataFrame:
         .groupBy("workbook", "sheet", "header")
         .agg(F.count("*").alias("cell_count"), F.count_if(F.col("value") != "").alias("filled_count"))
     )
+
+
+def drop_empty_columns(forms: DataFrame) -> DataFrame:
+    """Take the columns that are null throughout their sheet out of ``cells``. A sheet's width bounds the lists."""
+    used = forms.select("workbook", "sheet", F.inline("cells")).dropna().drop("value").distinct()
+    per_sheet = used.groupBy("workbook", "sheet").agg(F.collect_list("header").alias("_used"))
+    kept = F.filter("cells", lambda cell: F.array_contains("_used", cell["header"]))
+    return skew_join(forms, per_sheet, ["workbook", "sheet"], "left").withColumn("cells", kept).select(*forms.columns)

@@ -1,8 +1,8 @@
-"""Window functions over groups too large for one task.
+"""Window functions over groups that may be too large for one task.
 
-A plain window sends a whole group, such as a workbook or a station, to one task. Here the rows are first cut
-into ranges of similar size, called slices, so that a hot group spans many. The window runs within each slice,
-and a group that began in an earlier slice is handed one extra row that summarises what came before.
+A plain window sends a whole group, such as a workbook or a station, to one task. That is kept for ordinary groups.
+The rows of hot ones are cut into ranges of similar size, called slices. The window then runs within each slice,
+which is handed one extra row that summarises what came before it.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,50 +11,65 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from orderflow.operators.rows import full_width
 from orderflow.storage import materialize
 
-_SLICE, _VALUE, _IS_OWN = "_slice", "_value", "_is_own"
+# A group is hot if it has more than a task's fair share of the rows, and more than this many.
+MIN_HOT_ROWS = 5_000
 
-Aggregate = Callable[[Column | str], Column]
+_BUCKETS_PER_TASK = 16
+_SLICE, _VALUE, _IS_OWN = "_slice", "_value", "_is_own"
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups of equal ``keys``, each sorted by ``order``, which must not tie within a group."""
 
-    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    ordinary: DataFrame
+    hot: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Slice the rows. The ranges come from a sample, so they are stored to stay the same on every read."""
-        ranges = rows.repartitionByRange(*keys, *order)
-        return cls(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), keys, order)
+        """Find the hot groups and slice them.
+
+        Groups are counted by hash bucket, so the counts are few however many groups there are. The ranges come from
+        a sample, so the slices are stored to stay the same on every read.
+        """
+        rows, tasks = materialize(rows), full_width(rows)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
+        sizes = dict(rows.groupBy(bucket).count().collect())
+        fair_share = max(sum(sizes.values()) // tasks, MIN_HOT_ROWS)
+        hot_buckets = [number for number, size in sizes.items() if size > fair_share]
+        if not hot_buckets:
+            return cls(keys, order, rows)
+        is_hot = bucket.isin(hot_buckets)
+        ranges = rows.where(is_hot).repartitionByRange(tasks, *keys, *order)
+        return cls(keys, order, rows.where(~is_hot), materialize(ranges.withColumn(_SLICE, F.spark_partition_id())))
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_SLICE))
 
     def with_previous(self, name: str, value: Column) -> "OrderedGroups":
         """Add ``value`` of the row before, or null on a group's first row."""
-        return self._scan(
-            name,
-            value,
-            summary=F.max_by(_VALUE, F.struct(*self.order)),
-            carry=lambda slices: F.lag(_VALUE).over(slices),
-            result=lambda rows: F.lag(_VALUE).over(rows),
-        )
 
-    def with_running(self, name: str, aggregate: Aggregate, value: Column) -> "OrderedGroups":
+        def previous(column: Column, window: WindowSpec) -> Column:
+            return F.lag(column).over(window)
+
+        return self._scan(name, value, previous, F.max_by(_VALUE, F.struct(*self.order)), previous)
+
+    def with_running(self, name: str, aggregate: Callable[[Column], Column], value: Column) -> "OrderedGroups":
         """Add the ``F.sum``, ``F.min`` or ``F.max`` of ``value`` from the group's first row to this one."""
-        return self._scan(
-            name,
-            value,
-            summary=aggregate(_VALUE),
-            carry=lambda slices: aggregate(_VALUE).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
-            result=lambda rows: aggregate(_VALUE).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
-        )
+
+        def so_far(column: Column, window: WindowSpec) -> Column:
+            return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+        def before(column: Column, window: WindowSpec) -> Column:
+            return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        return self._scan(name, value, so_far, aggregate(F.col(_VALUE)), before)
 
     def with_row_number(self, name: str) -> "OrderedGroups":
         """Number each group's rows from 1, as a bigint."""
@@ -64,25 +79,21 @@ class OrderedGroups:
         self,
         name: str,
         value: Column,
+        result: Callable[[Column, WindowSpec], Column],
         summary: Column,
-        carry: Callable[[WindowSpec], Column],
-        result: Callable[[WindowSpec], Column],
+        carry: Callable[[Column, WindowSpec], Column],
     ) -> "OrderedGroups":
-        own = self.sliced.withColumns({_VALUE: value, _IS_OWN: F.lit(True)})
+        """Add ``result`` over each group. A slice starts from the ``carry`` over the ``summary`` of earlier ones."""
+        ordinary = self.ordinary.withColumn(name, result(value, Window.partitionBy(*self.keys).orderBy(*self.order)))
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        own = self.hot.withColumns({_VALUE: value, _IS_OWN: F.lit(True)})
         carried = (
-            self._at_slice_edges(own)
-            .groupBy(*self.keys, _SLICE)
+            own.groupBy(*self.keys, _SLICE)
             .agg(summary.alias(_VALUE))
-            .withColumn(_VALUE, carry(Window.partitionBy(*self.keys).orderBy(_SLICE)))
-            .dropna(subset=_VALUE)
+            .withColumn(_VALUE, carry(F.col(_VALUE), Window.partitionBy(*self.keys).orderBy(_SLICE)))
         )
         carried_first = Window.partitionBy(_SLICE, *self.keys).orderBy(F.asc_nulls_first(_IS_OWN), *self.order)
-        scanned = own.unionByName(carried, allowMissingColumns=True).withColumn(name, result(carried_first))
-        return replace(self, sliced=scanned.where(_IS_OWN).drop(_VALUE, _IS_OWN))
-
-    def _at_slice_edges(self, rows: DataFrame) -> DataFrame:
-        """The rows of each slice's first and last group, the only ones that can cross into another slice."""
-        group = F.struct(*self.keys)
-        edges = self.sliced.groupBy(_SLICE).agg(F.array(F.min(group), F.max(group)).alias("_edges"))
-        two_per_slice = edges.select(F.explode("_edges").alias("_edge"))
-        return rows.join(F.broadcast(two_per_slice), group == F.col("_edge"), "left_semi")
+        by_slice = own.unionByName(carried, allowMissingColumns=True).repartitionById(full_width(own), _SLICE)
+        hot = by_slice.withColumn(name, result(F.col(_VALUE), carried_first))
+        return replace(self, ordinary=ordinary, hot=hot.where(_IS_OWN).drop(_VALUE, _IS_OWN))

@@ -24,11 +24,6 @@ REJECT_REASONS = ("bad_outlet", "bad_attributes", "bad_price", "bad_quantity")
 LANDING_ORDER = ("fetched_at", "row_id")
 
 
-def current_versions(forms: DataFrame) -> DataFrame:
-    """The row of each submission that landed last."""
-    return last_per_key(forms, ["submission_id"], LANDING_ORDER)
-
-
 def original_versions(forms: DataFrame) -> DataFrame:
     """The row of each submission that landed first."""
     return first_per_key(forms, ["submission_id"], LANDING_ORDER)
@@ -57,13 +52,14 @@ def parse_pieces(forms: DataFrame) -> DataFrame:
     Price, quantity and unit are taken by position, not by label. The name ends at the first hyphen, so a hyphen
     within a name moves the rest of it into the code.
     """
+    # Splitting at one character is several times faster than at two, and no piece holds a closing bracket.
     attributes = F.col("_attributes")
     fields = (
         forms.select("*", F.posexplode(split_on("products", ")")).alias("pos", "_piece"))
         .withColumns({"is_item": is_item(F.col("_piece")), "piece": strip("_piece")})
         .withColumn("_name_rest", split_on("piece", "-", 2))
         .withColumn("_code_rest", split_on(F.get("_name_rest", 1), "(", 2))
-        .withColumn("_attributes", split_on(F.get("_code_rest", 1), ", "))
+        .withColumn("_attributes", split_on(F.replace(F.get("_code_rest", 1), F.lit(", "), F.lit(")")), ")"))
         .withColumns(
             {
                 "item_name": F.get("_name_rest", 0),
@@ -76,7 +72,9 @@ def parse_pieces(forms: DataFrame) -> DataFrame:
         )
         .drop("products", "_piece", "_name_rest", "_code_rest", "_attributes")
     )
-    return fields.withColumns({"unit_price": plain_decimal("price_text"), "quantity": plain_decimal("quantity_text")})
+    return fields.withColumns(
+        {"unit_price": plain_decimal(F.col("price_text")), "quantity": plain_decimal(F.col("quantity_text"))}
+    )
 
 
 def parse_lines(forms: DataFrame) -> DataFrame:
@@ -116,7 +114,7 @@ def order_lines(forms: DataFrame, profiles: Mapping[str, Profile] = PROFILES) ->
     )
     first_id, second_id = F.col("first_id"), F.col("second_id")
     return (
-        check_lines(forms.withColumn("delivery_day", day_first_date("delivery_date")))
+        check_lines(forms.withColumn("delivery_day", day_first_date(F.col("delivery_date"))))
         .withColumns(
             {
                 "bill_to": F.when(ship_to_first, second_id).otherwise(first_id),
@@ -135,6 +133,12 @@ def accepted_lines(forms: DataFrame, profiles: Mapping[str, Profile] = PROFILES)
     return order_lines(forms, profiles).where(F.isnull("reject_reason")).drop("reject_reason", "piece")
 
 
+def current_lines(forms: DataFrame, *columns: str) -> DataFrame:
+    """The valid lines of each submission's latest row. Of that row, only ``columns`` come along in the shuffle."""
+    needed = forms.select("submission_id", *LANDING_ORDER, "profile", "delivery_date", "outlet", "products", *columns)
+    return accepted_lines(last_per_key(needed, ["submission_id"], LANDING_ORDER))
+
+
 def _by_profile(
     profiles: Mapping[str, Profile], rule: Callable[[Profile], Hashable], apply: Callable[..., Column]
 ) -> Column:

@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.dates import format_day
+from orderflow.functions.dates import month_label
 from orderflow.operators.demand import coded_lines, dated_purchases, purchases
 from orderflow.operators.heavy_hitters import heavy_hitters
 from orderflow.operators.rows import full_width, select_named, skew_join
@@ -26,7 +26,8 @@ def frequent_item_sets(
 
     Parallel FP-growth finds sets of any size without listing the pairs within each order.
     """
-    contents = materialize(purchases(read_table(spark, data_dir, "order_lines")).select("header_id", "item_code").distinct())
+    lines = purchases(read_table(spark, data_dir, "order_lines"))
+    contents = materialize(lines.select("header_id", "item_code").distinct())
     basket_count = contents.select("header_id").distinct().count()
     needed = max(min_baskets, math.ceil(min_share * basket_count))
     if needed > basket_count:
@@ -67,11 +68,11 @@ def approx_item_reach(spark: SparkSession, data_dir: str, *, output_dir: str | N
     lines = dated_purchases(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "order_headers"))
     summaries = (
         lines.dropna(subset="ship_to_org_id")
-        .groupBy("item_code", format_day(F.col("ordered_at"), "yyyy-MM").alias("period"))
+        .groupBy("item_code", month_label("ordered_at").alias("period"))
         .agg(F.count("*").alias("line_count"), F.hll_sketch_agg("ship_to_org_id", _REACH_PRECISION).alias("outlets"))
     )
     stored = replace_table(summaries, f"{job_dir(spark, output_dir)}/item_reach")
-    monthly = select_named(stored, "item_code", "period", "line_count", outlet_estimate=F.hll_sketch_estimate("outlets"))
+    monthly = stored.withColumn("outlet_estimate", F.hll_sketch_estimate("outlets")).drop("outlets")
     return monthly.unionByName(_merged_reach(stored, "all"))
 
 

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.functions.dates import in_month
 from orderflow.operators.bloom import build_filter, probe_filter
 from orderflow.operators.handoffs import sent_orders
 from orderflow.operators.logs import acknowledgements, ledger_of
 from orderflow.sinks.ledger import Ledger
 from orderflow.sinks.tables import replace_table
-from orderflow.sinks.versioned import monthly_loads
+from orderflow.sinks.versioned import months_to_load
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_table
 from orderflow.storage import job_dir, materialize
@@ -28,17 +29,23 @@ def processed_ledger(
     Replaces the versioned table ``ledger`` once the new one is complete. A log folder that can't be read is an error.
     """
     ledger = Ledger(spark, f"{job_dir(spark, output_dir)}/ledger")
-    ledger.rebuild(success_logs(spark, data_dir, log_dirs))
+    ledger.rebuild(acknowledgements(success_logs(spark, data_dir, log_dirs)))
     return ledger.orders()
 
 
 def append_ledger(
     spark: SparkSession, data_dir: str, *, log_dirs: Sequence[str] = (), output_dir: str | None = None
 ) -> DataFrame:
-    """Extend the versioned table ``ledger`` with newly filed logs, one month at a time, adding no order twice."""
+    """Extend the versioned table ``ledger`` with newly filed logs, one month at a time, adding no order twice.
+
+    A later run starts again at the month loaded last. To pick up a log that is refiled under an older time, run
+    ``processed_ledger``.
+    """
     ledger = Ledger(spark, f"{job_dir(spark, output_dir)}/ledger")
-    for position, logs in monthly_loads(success_logs(spark, data_dir, log_dirs), "modified_at", ledger):
-        ledger.extend(logs, position)
+    logs = success_logs(spark, data_dir, log_dirs)
+    logged = acknowledgements(logs)
+    for month in months_to_load(logs, "modified_at", ledger):
+        ledger.extend(logged.where(in_month("logged_at", month)), month.isoformat())
     return ledger.read()
 
 

@@ -72,8 +72,8 @@ def workbook_changes(spark: SparkSession, data_dir: str, *, workbook_dirs: Seque
     )
 
     # A download takes part in two comparisons: its own as the later side, and its successor's as the earlier.
-    history = OrderedGroups.of(readable(rows), ["file_name"], DOWNLOAD_ORDER).with_previous("before", F.col("file_path"))
-    sides = history.rows.selectExpr(
+    history = OrderedGroups.of(readable(rows), ["file_name"], DOWNLOAD_ORDER)
+    sides = history.with_previous("before", F.col("file_path")).rows.selectExpr(
         "file_name", "file_path AS later_path", "stack(2, file_path, true, before, false) AS (file_path, is_later)"
     )
     submission, is_later = ["later_path", "sheet", "submission_id", "file_name"], F.col("is_later")

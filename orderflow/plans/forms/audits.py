@@ -15,12 +15,12 @@ from orderflow.operators.orders import po_number
 from orderflow.operators.rows import evaluate_once, select_named, union_all
 from orderflow.profiles import STANDARD_PREFIXES
 from orderflow.sources.files import success_logs
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import read_spread, read_table
 
 
 def form_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each customer's form loses, and why, so that the worst forms are repaired first."""
-    forms = read_table(spark, data_dir, "list_submissions")
+    forms = read_spread(spark, data_dir, "list_submissions")
     rows = select_named(forms, "workbook", "sheet", has_items=product_lines.has_items())
     lines = select_named(product_lines.check_lines(forms), "workbook", "sheet", "reject_reason", is_line=F.lit(True))
     return (
@@ -38,7 +38,7 @@ def form_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stated_total_mismatches(spark: SparkSession, data_dir: str, *, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
     """Form rows whose lines, at the form's own prices, don't add up to the total that the form states."""
-    forms = evaluate_once(read_table(spark, data_dir, "list_submissions"), stated_total=product_lines.stated_total())
+    forms = evaluate_once(read_spread(spark, data_dir, "list_submissions"), stated_total=product_lines.stated_total())
     amount = product("unit_price", "quantity")
     return (
         product_lines.parse_pieces(forms.dropna(subset="stated_total"))
@@ -58,7 +58,7 @@ def outlet_master_check(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = ship_to_sites(master).selectExpr("site_use_id", "account_id AS master_account_id")
     sites = records(master, "site_use").join(accounts, "site_use_id", "left")
     outlets = (
-        product_lines.accepted_lines(read_table(spark, data_dir, "list_submissions"))
+        product_lines.accepted_lines(read_spread(spark, data_dir, "list_submissions"))
         .groupBy("bill_to", "ship_to")
         .agg(F.count_distinct("po_no").alias("order_count"))
     )
@@ -81,7 +81,7 @@ def prefix_change_impact(
     The class is part of the order number, and the ledger knows only numbers. So a line that changes class may be
     ``sent_again`` under a number that was never acknowledged, or be ``hidden`` behind one that was.
     """
-    lines = product_lines.accepted_lines(read_table(spark, data_dir, "list_submissions"))
+    lines = product_lines.accepted_lines(read_spread(spark, data_dir, "list_submissions"))
     new_po_no = po_number(starts_with_any("item_code", frozen_prefixes))
     moved = select_named(lines, "row_id", "pos", "profile", "item_code", "po_no", new_po_no=new_po_no)
     ledger = ledger_of(success_logs(spark, data_dir))

@@ -1,5 +1,6 @@
 WITH originals AS (
-    SELECT * FROM list_submissions QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY fetched_at, row_id) = 1
+    SELECT * FROM list_submissions
+    QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY fetched_at, row_id) = 1
 )
 SELECT submission_id, lag(submission_id) OVER alike AS previous_submission_id, outlet,
     (epoch_us(submitted_at) - epoch_us(lag(submitted_at) OVER alike)) // 1000000 AS gap_seconds

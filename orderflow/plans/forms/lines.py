@@ -12,13 +12,13 @@ from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.orders import order_type
 from orderflow.operators.rows import skew_join
 from orderflow.sinks.tables import replace_table
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import read_spread, read_table
 from orderflow.storage import job_dir
 
 
 def parse_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every form row's product cell into one row per item, before any validation."""
-    return product_lines.parse_lines(read_table(spark, data_dir, "list_submissions")).select(
+    return product_lines.parse_lines(read_spread(spark, data_dir, "list_submissions")).select(
         *("row_id", "pos", "item_name", "raw_code", "attribute_count"),
         *("price_text", "quantity_text", "uom", "unit_price", "quantity"),
     )
@@ -29,7 +29,7 @@ def product_line_rejects(spark: SparkSession, data_dir: str, *, output_dir: str
 
     Writes the table ``product_line_rejects``.
     """
-    checked = product_lines.check_lines(read_table(spark, data_dir, "list_submissions"))
+    checked = product_lines.check_lines(read_spread(spark, data_dir, "list_submissions"))
     rejects = checked.dropna(subset="reject_reason").select(
         "row_id", "pos", "workbook", "sheet", "submission_id", "piece", "reject_reason"
     )
@@ -38,26 +38,18 @@ def product_line_rejects(spark: SparkSession, data_dir: str, *, output_dir: str
 
 def accepted_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full history of valid order lines, each in a frozen or a dry order under its form's rules."""
-    return product_lines.accepted_lines(read_table(spark, data_dir, "list_submissions")).select(
+    return product_lines.accepted_lines(read_spread(spark, data_dir, "list_submissions")).select(
         *("row_id", "pos", "workbook", "sheet", "profile", "submission_id", "po_no", "bill_to", "ship_to"),
         *("item_code", "item_name", "uom", "quantity", "unit_price", "amount", "delivery_day"),
     )
 
 
-def current_order_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The valid lines of each submission's latest version, with further ``columns`` of its form row."""
-    forms = read_table(spark, data_dir, "list_submissions").select(
-        "submission_id", "fetched_at", "row_id", "profile", "delivery_date", "outlet", "products", *columns
-    )
-    return product_lines.accepted_lines(product_lines.current_versions(forms))
-
-
 def purchase_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One header per purchase order, with the size and value of its submission's latest version."""
     header = ("po_no", "row_id", "submitted_at", "profile", "bill_to", "ship_to", "delivery_day")
     # The lines are partitioned by submission already. Naming it as a key saves a second shuffle.
     return (
-        current_order_lines(spark, data_dir, "submitted_at")
+        product_lines.current_lines(read_table(spark, data_dir, "list_submissions"), "submitted_at")
         .groupBy("submission_id", *header, order_type().alias("type"))
         .agg(
             F.count("*").alias("line_count"),
@@ -76,12 +68,13 @@ def delivery_pick_list(spark: SparkSession, data_dir: str, *, organization_id: i
     items = items_by_code(read_table(spark, data_dir, "item_master"), organization_id).select(
         "item_code", "primary_uom", F.get("conversion_rates", 0).alias("per_carton")
     )
+    lines = product_lines.current_lines(read_table(spark, data_dir, "list_submissions"))
     uom = F.col("uom")
     loose = F.when(uom == F.col("primary_uom"), F.col("quantity")).when(
         (uom == CARTON) & (F.col("per_carton") > 0), product("quantity", "per_carton")
     )
     return (
-        skew_join(current_order_lines(spark, data_dir), items, "item_code", "left")
+        skew_join(lines, items, "item_code", "left")
         .groupBy("delivery_day", F.right("po_no", F.lit(1)).alias("store"), "item_code")
         .agg(
             total(loose).alias("loose_qty"),
@@ -95,7 +88,7 @@ def delivery_pick_list(spark: SparkSession, data_dir: str, *, organization_id: i
 def form_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which price each form charged for each item and unit, and from when to when, as past orders show it."""
     item, order = ["workbook", "sheet", "item_code", "uom"], ["submitted_at", "row_id", "pos"]
-    lines = product_lines.accepted_lines(read_table(spark, data_dir, "list_submissions"))
+    lines = product_lines.accepted_lines(read_spread(spark, data_dir, "list_submissions"))
     prices = lines.dropna(subset=["uom", "submitted_at"]).select(*item, *order, "unit_price")
     price = F.col("unit_price")
     is_change = ~price.eqNullSafe(F.col("previous_price"))

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.functions.numbers import QUANTITY_SUM, total
 from orderflow.operators import matrix
+from orderflow.operators.rows import skew_join
+from orderflow.sinks.tables import replace_table
 from orderflow.sources.tables import read_table
+from orderflow.storage import job_dir
 
 
 def unpivot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +29,50 @@ def matrix_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each column of each form is filled. Those that never are can be dropped from the form."""
     usage = matrix.column_usage(read_table(spark, data_dir, "matrix_submissions"))
     return usage.withColumn("is_empty", F.col("filled_count") == 0)
+
+
+def compact_matrix_forms(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Store the form rows without the columns that nobody fills, as a smaller ``matrix_submissions.parquet``.
+
+    Every intake gives the same lines from the copy. Returns each sheet's rows and the most columns that one kept.
+    """
+    compact = matrix.drop_empty_columns(read_table(spark, data_dir, "matrix_submissions"))
+    stored = replace_table(compact, f"{job_dir(spark, output_dir)}/compact_forms/matrix_submissions.parquet")
+    return stored.groupBy("workbook", "sheet").agg(
+        F.count("*").alias("form_rows"), F.max(F.size("cells")).alias("columns_kept")
+    )
+
+
+def matrix_cell_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Quarantine the item cells that aren't numbers, with the item meant, so that staff can ask for the quantity.
+
+    Writes the table ``matrix_cell_rejects``.
+    """
+    cells = matrix.distinct_cells(read_table(spark, data_dir, "matrix_submissions"))
+    rejects = matrix.order_lines(cells).dropna(subset="reject_reason")
+    columns = ("workbook", "sheet", "submission_id", "outlet", "item_code", "uom", "bad_value", "reject_reason")
+    return replace_table(rejects.select(*columns), f"{job_dir(spark, output_dir)}/matrix_cell_rejects")
+
+
+def matrix_doubled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that the intake orders too much of, because a customer edited the form.
+
+    The intake keeps every distinct version of a cell, so an edit adds a line instead of replacing one, and a
+    cleared cell is still ordered. ``wanted_quantity`` is what the submission's latest landing asks for.
+    """
+    forms = read_table(spark, data_dir, "matrix_submissions")
+    submission = ["workbook", "sheet", "submission_id"]
+    cells = matrix.filled_cells(forms, "fetched_at").dropna(subset="quantity")
+    lines = cells.groupBy(*cells.drop("fetched_at").columns).agg(F.max("fetched_at").alias("last_seen_at"))
+    landings = forms.groupBy(*submission).agg(F.max("fetched_at").alias("last_landed_at"))
+    still_wanted = F.when(F.col("last_seen_at") == F.col("last_landed_at"), F.col("quantity"))
+    return (
+        skew_join(lines, landings, submission)
+        .groupBy(*submission, "header")
+        .agg(
+            F.count("*").alias("line_count"),
+            total("quantity", QUANTITY_SUM).alias("ordered_quantity"),
+            total(still_wanted, QUANTITY_SUM).alias("wanted_quantity"),
+        )
+        .where("ordered_quantity > wanted_quantity")
+    )

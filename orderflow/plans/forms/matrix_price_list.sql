@@ -14,7 +14,8 @@ WITH parts AS (
         array_to_string(carton[2:], '$') AS carton_text,
         [regexp_extract(part, '^[^)]*') FOR part IN units_and_codes] AS units,
         [regexp_extract(part, '(?s)\)(.*)', 1) FOR part IN units_and_codes] AS codes,
-        [regexp_extract(part, '(?s)^[\t-\r\x{85}\p{Z}]*(.*?)[\t-\r\x{85}\p{Z}]*$', 1) FOR part IN units || codes] AS bare
+        [regexp_extract(part, '(?s)^[\t-\r\x{85}\p{Z}]*(.*?)[\t-\r\x{85}\p{Z}]*$', 1)
+            FOR part IN units || codes] AS bare
     FROM parts
 ), priced AS (
     SELECT header, item_group, item_name, replace(bare[3] || bare[4], ' ', '') AS item_code, selector,

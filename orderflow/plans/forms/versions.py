@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.dates import format_day, seconds_between
+from orderflow.functions.dates import in_month, month_label, seconds_between
 from orderflow.functions.text import fingerprint
 from orderflow.operators.logs import first_imports
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.product_lines import LANDING_ORDER, original_versions
 from orderflow.operators.rows import select_named, skew_join
-from orderflow.sinks.versioned import Position, VersionedTable, monthly_loads
+from orderflow.sinks.versioned import Position, VersionedTable, months_to_load
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_table
 from orderflow.storage import job_dir
@@ -24,9 +24,9 @@ class CurrentSubmissions(VersionedTable):
         schema = """
             submission_id string, row_id bigint, fetched_at timestamp_ntz, first_fetched_at timestamp_ntz,
             workbook string, sheet string, delivery_date string, outlet string, products string, remark string"""
-        super().__init__(spark, path, schema, part=format_day(F.col("first_fetched_at"), "yyyy-MM"))
+        super().__init__(spark, path, schema, part=month_label("first_fetched_at"))
 
-    def upsert(self, forms: DataFrame, position: Position = None) -> None:
+    def load(self, forms: DataFrame, position: Position = None) -> None:
         """Merge form rows in. An older row never wins, so loads may come in any order and more than once."""
         rows = forms.withColumn("first_fetched_at", F.col("fetched_at"))
         self.merge(rows, self._latest, self.parts_of(rows, key="submission_id"), position)
@@ -44,8 +44,9 @@ def upsert_submissions(spark: SparkSession, data_dir: str, *, output_dir: str |
     Merges one month of landings at a time into the versioned table ``current_submissions``.
     """
     table = CurrentSubmissions(spark, f"{job_dir(spark, output_dir)}/current_submissions")
-    for position, forms in monthly_loads(read_table(spark, data_dir, "list_submissions"), "fetched_at", table):
-        table.upsert(forms, position)
+    forms = read_table(spark, data_dir, "list_submissions")
+    for month in months_to_load(forms, "fetched_at", table):
+        table.load(forms.where(in_month("fetched_at", month)), month.isoformat())
     return table.read()
 
 
@@ -75,8 +76,9 @@ def edits_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = OrderedGroups.of(versions, ["submission_id"], LANDING_ORDER).with_previous("before", F.struct(*_EDITABLE))
     changed = F.array_compact(F.array(*(F.when(F.col(name) != F.col(f"before.{name}"), name) for name in _EDITABLE)))
     edits = select_named(pairs.rows, "submission_id", *LANDING_ORDER, changed_fields=changed)
+    imports = first_imports(success_logs(spark, data_dir))
     return (
-        skew_join(edits.where("size(changed_fields) > 0"), first_imports(success_logs(spark, data_dir)), "submission_id")
+        skew_join(edits.where("size(changed_fields) > 0"), imports, "submission_id")
         .where("fetched_at > imported_at")
         .select("row_id", "submission_id", "fetched_at", "imported_at", "changed_fields")
     )

@@ -16,7 +16,7 @@ from orderflow.plans.intake.product_list import IMPORT_ORDER
 from orderflow.profiles import PROFILES, Profile, profiles_from_json
 from orderflow.sinks.batches import Batch, default_batch_id
 from orderflow.sources.files import success_logs
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import read_spread, read_table
 from orderflow.storage import Location, job_dir
 
 # Matrix lines have no sheet position, row id or position, so their header settles what those leave open.
@@ -53,7 +53,7 @@ def multi_source_orders(
     ``profiles_file`` names a JSON file that adds or overrides profiles.
     """
     profiles = profiles_from_json(Location(spark, profiles_file).read_text()) if profiles_file else PROFILES
-    list_forms = where_in(read_table(spark, data_dir, "list_submissions"), "workbook", sources)
+    list_forms = where_in(read_spread(spark, data_dir, "list_submissions"), "workbook", sources)
     matrix_forms = where_in(read_table(spark, data_dir, "matrix_submissions"), "workbook", sources)
     lines = lines_of_both_layouts(list_forms, matrix_forms, run_date, profiles)
 

@@ -25,8 +25,8 @@ from orderflow.profiles import AGREED_PRICE, PROFILES, Profile
 from orderflow.sinks.batches import Batch, default_batch_id
 from orderflow.sinks.tables import replace_table
 from orderflow.sources.files import success_logs
-from orderflow.sources.tables import read_table
-from orderflow.storage import job_dir, materialize
+from orderflow.sources.tables import read_spread
+from orderflow.storage import job_dir
 
 # The importer needs a workbook's lines sheet by sheet, with each order's lines together.
 IMPORT_ORDER = ("sheet_pos", "po_no", "row_id", "pos")
@@ -136,9 +136,9 @@ def sorted_handoff_lines(
 
     Replaces the table ``sorted_lines``, which has one folder per workbook.
     """
-    lines = product_lines.accepted_lines(read_table(spark, data_dir, "list_submissions"))
+    lines = product_lines.accepted_lines(read_spread(spark, data_dir, "list_submissions"))
     ledger = ledger_of(success_logs(spark, data_dir, log_dirs))
-    waiting = materialize(exclude_imported(lines.select("workbook", *IMPORT_ORDER, "item_code"), ledger))
+    waiting = exclude_imported(lines.select("workbook", *IMPORT_ORDER, "item_code"), ledger)
     numbered = OrderedGroups.of(waiting, ["workbook"], IMPORT_ORDER).with_row_number("line_no").rows
     filed = select_named(numbered, "workbook", "line_no", *IMPORT_ORDER, "item_code", source=file_label("workbook"))
     path = f"{job_dir(spark, output_dir)}/sorted_lines"
@@ -146,4 +146,4 @@ def sorted_handoff_lines(
 
 
 def _forms(spark: SparkSession, data_dir: str, profiles: Sequence[str], sheets: Sequence[str] = ()) -> DataFrame:
-    return where_in(where_in(read_table(spark, data_dir, "list_submissions"), "profile", profiles), "sheet", sheets)
+    return where_in(where_in(read_spread(spark, data_dir, "list_submissions"), "profile", profiles), "sheet", sheets)

@@ -12,14 +12,14 @@ from orderflow.functions.dates import midnight, month_of, next_month
 from orderflow.functions.numbers import AMOUNT
 from orderflow.operators import product_lines
 from orderflow.operators.layouts import list_layout
-from orderflow.operators.logs import exclude_imported
+from orderflow.operators.logs import acknowledgements, exclude_imported
 from orderflow.operators.rows import months_present
 from orderflow.plans.intake.product_list import IMPORT_ORDER
 from orderflow.sinks.batches import Batch, read_archive
 from orderflow.sinks.ledger import Ledger
 from orderflow.sinks.tables import replace_table
 from orderflow.sources.files import success_logs
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import read_spread, read_table
 from orderflow.storage import Location, job_dir, materialize
 
 _ARCHIVE = "month_end_orders"
@@ -40,26 +40,26 @@ def repeated_intake_runs(
     as finished, so a restart goes on with the first unfinished one. Returns the archive's orders by run date.
     """
     output_dir = job_dir(spark, output_dir)
-    forms, logs = read_table(spark, data_dir, "list_submissions"), success_logs(spark, data_dir, log_dirs)
-    ledger, finished = Ledger(spark, f"{output_dir}/month_end_ledger"), Location(spark, f"{output_dir}/finished_runs")
-    month_ends = (next_month(month) - timedelta(days=1) for month in months_present(forms, "fetched_at"))
+    finished = Location(spark, f"{output_dir}/finished_runs")
     last_finished = max(map(date.fromisoformat, finished.names()), default=date.min)
+    months = months_present(read_table(spark, data_dir, "list_submissions"), "fetched_at")
+    month_ends = (next_month(month) - timedelta(days=1) for month in months)
     run_dates = [day for day in month_ends if last_finished < day <= (last_run_date or date.max)]
 
-    lines = product_lines.accepted_lines(forms).withColumn("fetched_month", month_of("fetched_at"))
     if run_dates:
-        lines = replace_table(lines, job_dir(spark), ["fetched_month"])
-
-    # The ledger only grows, so a run needs just what the run before left waiting and what has landed since.
-    waiting, unseen = lines.limit(0), lines
-    for run_date in run_dates:
-        _catch_up(ledger, logs, run_date)
-        has_landed = F.col("fetched_month") <= F.lit(run_date)
-        waiting = materialize(exclude_imported(waiting.unionByName(unseen.where(has_landed)), ledger.orders()))
-        unseen = lines.where(~has_landed)
-        layout = list_layout(supplier, F.lit(run_date))
-        Batch(output_dir, run_date, "month_end").hand_off(_ARCHIVE, waiting, layout, ["workbook", *IMPORT_ORDER])
-        (finished / run_date.isoformat()).create()
+        lines = _lines_by_month(read_spread(spark, data_dir, "list_submissions"))
+        logged = acknowledgements(success_logs(spark, data_dir, log_dirs))
+        ledger = Ledger(spark, f"{output_dir}/month_end_ledger")
+        # The ledger only grows, so a run needs just what the run before left waiting and what has landed since.
+        waiting, unseen = lines.limit(0), lines
+        for run_date in run_dates:
+            _catch_up(ledger, logged, run_date)
+            has_landed = F.col("fetched_month") <= run_date
+            waiting = materialize(exclude_imported(waiting.unionByName(unseen.where(has_landed)), ledger.orders()))
+            unseen = lines.where(~has_landed)
+            layout = list_layout(supplier, F.lit(run_date))
+            Batch(output_dir, run_date, "month_end").hand_off(_ARCHIVE, waiting, layout, ["workbook", *IMPORT_ORDER])
+            (finished / run_date.isoformat()).create()
 
     return (
         read_archive(spark, output_dir, _ARCHIVE, StructType.fromDDL(f"po_no string, amount_required {AMOUNT}"))
@@ -68,9 +68,15 @@ def repeated_intake_runs(
     )
 
 
-def _catch_up(ledger: Ledger, logs: DataFrame, run_date: date) -> None:
+def _lines_by_month(forms: DataFrame) -> DataFrame:
+    """Parse the forms once, into a working table from which each run reads only its own month."""
+    lines = product_lines.accepted_lines(forms).withColumn("fetched_month", month_of("fetched_at"))
+    return replace_table(lines, job_dir(forms.sparkSession), ["fetched_month"])
+
+
+def _catch_up(ledger: Ledger, logged: DataFrame, run_date: date) -> None:
     """Add the logs filed after the ledger's last run date, up to the end of this one."""
-    filed_at, day = F.col("modified_at"), timedelta(days=1)
+    filed_at, day = F.col("logged_at"), timedelta(days=1)
     if reached := ledger.position():
-        logs = logs.where(filed_at >= midnight(date.fromisoformat(reached) + day))
-    ledger.extend(logs.where(filed_at < midnight(run_date + day)), run_date.isoformat())
+        logged = logged.where(filed_at >= midnight(date.fromisoformat(reached) + day))
+    ledger.extend(logged.where(filed_at < midnight(run_date + day)), run_date.isoformat())

@@ -13,7 +13,8 @@ WITH lines AS (
 SELECT workbook, sheet, po_no, NULL::VARCHAR AS buyer_code, coalesce(second_id, 0) AS business_outlet,
     'Example Foods' AS Supplier, submitted_at::DATE AS order_date, item_code AS supplier_item_code, item_name, uom,
     trunc(quantity)::BIGINT AS quantity_required, trunc(quantity)::BIGINT AS quantity_supplier,
-    NULL::VARCHAR AS weight, coalesce(unit_price, 0) AS unit_price, amount AS amount_supplier, amount AS amount_required,
+    NULL::VARCHAR AS weight, coalesce(unit_price, 0) AS unit_price,
+    amount AS amount_supplier, amount AS amount_required,
     delivery_date AS delivery_date_required, delivery_date AS delivery_date_supplier,
     NULL::VARCHAR AS specific_request, submitted_at::DATE AS purchase_order_date, NULL::VARCHAR AS remark,
     coalesce(first_id, 0) AS bill_to, if(ends_with(po_no, '-F'), 1019, 1016) AS order_type

@@ -50,8 +50,8 @@ def with_source(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def hand_off_workbooks(batch: Batch, waiting: DataFrame, layout: Layout, order: Sequence[str]) -> DataFrame:
     """Write each source's lines to a workbook in ``handoff_workbooks``, and return them."""
-    stem = F.concat(F.lit("PO_"), file_label("workbook"))
-    write_workbooks(waiting, batch.folder("handoff_workbooks"), stem, "Sheet1", layout, order)
+    folder, stem = batch.folder("handoff_workbooks"), F.concat(F.lit("PO_"), file_label("workbook"))
+    write_workbooks(waiting, folder=folder, run=batch.batch_id, stem=stem, sheet="Sheet1", layout=layout, order=order)
     return with_source(waiting, layout)
 
 

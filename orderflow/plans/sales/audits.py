@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from orderflow.defaults import ORGANIZATION_ID
 from orderflow.functions.dates import month_of
-from orderflow.functions.numbers import difference
+from orderflow.functions.numbers import difference, total
 from orderflow.operators import sales
 from orderflow.operators.master_data import items_of, records, ship_to_sites
+from orderflow.operators.rows import first_per_key, union_all
 from orderflow.sources.tables import ErpTables
+from orderflow.storage import materialize
 
 
 def sales_exclusion_audit(spark: SparkSession, data_dir: str, *, organization_id: int = ORGANIZATION_ID) -> DataFrame:
-    """Count each month's invoice lines by the first reason that keeps them out of the sales facts, or as ``reported``."""
+    """Count each month's invoice lines as ``reported``, or by the first reason that keeps them out of the facts."""
     erp = ErpTables.read(spark, data_dir)
     sites = ship_to_sites(erp.master_records).select("site_use_id")
     items = items_of(erp.item_master, organization_id).select("item_id", F.size("conversion_rates").alias("rates"))
@@ -57,3 +59,23 @@ def sales_fanout_audit(spark: SparkSession, data_dir: str, *, organization_id: i
         )
         .where("fact_count > 1")
     )
+
+
+def corrected_brand_sales(spark: SparkSession, data_dir: str, *, organization_id: int = ORGANIZATION_ID) -> DataFrame:
+    """Each brand's monthly sales as reported, beside what they are with every order line counted once.
+
+    An order line counts under the month and brand of its earliest invoice line.
+    """
+    facts = sales.facts(ErpTables.read(spark, data_dir), organization_id)
+    billing_order = ("invoice_date", "invoice_line_id", "rate_pos")
+    reported = materialize(facts.select("line_id", *billing_order, "brand", "amount"))
+    once = first_per_key(reported, ["line_id"], billing_order).withColumnRenamed("amount", "amount_once")
+    return (
+        union_all([reported, once])
+        .groupBy(month_of("invoice_date").alias("invoice_month"), "brand")
+        .agg(
+            total("amount").alias("reported_amount"),
+            total("amount_once").alias("corrected_amount"),
+            difference(total("amount"), total("amount_once")).alias("overstated_amount"),
+        )
+    )

@@ -1,7 +1,7 @@
 WITH RECURSIVE plain AS (
     SELECT record_id, kind, party_id, location_id,
-        nullif(trim(regexp_replace(lower(COLUMNS('^(name|postal_code|address1)$')), '[\t-\r\x{85}\p{Z}]+', ' ', 'g')), '')
-            AS '\1'
+        nullif(trim(regexp_replace(lower(COLUMNS('^(name|postal_code|address1)$')),
+            '[\t-\r\x{85}\p{Z}]+', ' ', 'g')), '') AS '\1'
     FROM master_records
 ), traits AS (
     SELECT record_id AS party_id, [name] AS trait FROM plain WHERE kind = 'party' AND name IS NOT NULL

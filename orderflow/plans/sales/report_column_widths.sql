@@ -14,5 +14,8 @@ WITH shown AS (
 )
 SELECT (SELECT cells FROM names)[column_pos] AS column_name, column_pos, max(length(cell))::INT AS max_length,
     least(max_length + 2, 50) AS width
-FROM (SELECT generate_subscripts(cells, 1)::INT AS column_pos, unnest(cells) AS cell FROM (FROM shown UNION ALL FROM names))
+FROM (
+    SELECT generate_subscripts(cells, 1)::INT AS column_pos, unnest(cells) AS cell
+    FROM (FROM shown UNION ALL FROM names)
+)
 GROUP BY column_pos

@@ -23,6 +23,8 @@ from orderflow.storage import job_dir, materialize
 MONTHLY_OWNER_PREFIX, DAILY_OWNER_PREFIX = "XL", "FR"
 REPORT_SHEET = "Sales Report"
 
+_BRAND_FILES = f"brand string, row_count bigint, file_count bigint, sales_amount {AMOUNT}, first_file string"
+
 
 def monthly_sales_report(
     spark: SparkSession,
@@ -40,8 +42,8 @@ def monthly_sales_report(
     empty month writes nothing. ``Invoice_Date`` shows the day on which a line was posted.
     """
     report = materialize(_month_report(spark, data_dir, run_date, item_prefix, organization_id))
-    stem = F.lit(f"{item_prefix}SALES_{run_date:%Y%m%d}")
-    _write_report(report, f"{job_dir(spark, output_dir)}/monthly_reports", stem, rows_per_workbook)
+    run = f"{item_prefix}SALES_{run_date:%Y%m%d}"
+    _write_report(report, job_dir(spark, output_dir), run, F.lit(run), rows_per_workbook)
     return report
 
 
@@ -67,16 +69,17 @@ def export_brand_workbooks(
     organization_id: int = ORGANIZATION_ID,
     rows_per_workbook: int = SHEET_ROW_LIMIT,
 ) -> DataFrame:
-    """Split the monthly report into one date-stamped workbook per brand, in the folder ``brand_reports``.
+    """Split the monthly report into one date-stamped workbook per brand, under ``brand_reports``.
 
     Returns each brand's rows, files and sales as read back from the workbooks, which proves what was written.
     """
     report = materialize(_month_report(spark, data_dir, run_date, item_prefix, organization_id))
-    folder = f"{job_dir(spark, output_dir)}/brand_reports/{item_prefix}SALES_{run_date:%Y%m%d}"
+    run = f"{item_prefix}SALES_{run_date:%Y%m%d}"
+    folder = f"{job_dir(spark, output_dir)}/brand_reports/{run}"
     stem = F.concat(file_label("Brands"), F.lit(f"_{run_date:%Y%m%d}"))
-    manifest = _write_report(report, folder, stem, rows_per_workbook)
+    manifest = _write_report(report, folder, run, stem, rows_per_workbook)
     if manifest.isEmpty():
-        return empty_table(spark, f"brand string, row_count bigint, file_count bigint, sales_amount {AMOUNT}, first_file string")
+        return empty_table(spark, _BRAND_FILES)
 
     written = read_folders(spark, [folder], FORMS_FOLDER).join(manifest, "file_name", "left_semi")
     contents = (
@@ -94,7 +97,7 @@ def export_brand_workbooks(
             F.sum("rows").alias("row_count"),
             F.count("*").alias("file_count"),
             F.sum("amount").alias("sales_amount"),
-            F.min_by("file_name", "part").alias("first_file"),
+            F.min_by("file_name", "file_no").alias("first_file"),
         )
     )
 
@@ -109,7 +112,7 @@ def daily_brand_owner_report(
     organization_id: int = ORGANIZATION_ID,
     rows_per_workbook: int = SHEET_ROW_LIMIT,
 ) -> DataFrame:
-    """Daily sales files for a brand owner: ``<prefix>SALES_DS_<yyyyMMdd>.xlsx`` in the folder ``daily_reports``.
+    """Daily sales files for a brand owner: ``<prefix>SALES_DS_<yyyyMMdd>.xlsx`` under ``daily_reports``.
 
     Lines are posted days after their invoice, so each run reissues every invoice day of the month up to
     ``run_date``. The files have the monthly report's columns. Returns their rows with ``sales_day``.
@@ -117,8 +120,9 @@ def daily_brand_owner_report(
     facts = sales.facts(ErpTables.read(spark, data_dir), organization_id, item_prefix)
     dated = facts.where(in_month("invoice_date", run_date)).withColumn("sales_day", F.to_date("invoice_date"))
     report = materialize(sales.report_rows(dated.where(F.col("sales_day") <= run_date), within=["sales_day"]))
-    stem = F.concat(F.lit(f"{item_prefix}SALES_DS_"), format_day(F.col("sales_day"), "yyyyMMdd"))
-    _write_report(report, f"{job_dir(spark, output_dir)}/daily_reports", stem, rows_per_workbook)
+    stem = F.concat(F.lit(f"{item_prefix}SALES_DS_"), format_day("sales_day", "yyyyMMdd"))
+    run = f"{item_prefix}SALES_DS_{run_date:%Y%m%d}"
+    _write_report(report, f"{job_dir(spark, output_dir)}/daily_reports/{run}", run, stem, rows_per_workbook)
     return report
 
 
@@ -142,7 +146,8 @@ def sales_report_backfill(
     erp, path = ErpTables.read(spark, data_dir), f"{job_dir(spark, output_dir)}/sales_reports"
     first, last = (first_month or date.min).replace(day=1), last_month or date.max
     finished = stored_days(spark, path, "report_month")
-    months = [month for month in sorted({*months_present(erp.invoices, "invoice_date"), *finished}) if first <= month <= last]
+    on_record = finished.union(months_present(erp.invoices, "invoice_date"))
+    months = sorted(month for month in on_record if first <= month <= last)
     to_make = [month for month in months if not (resume and month in finished)]
 
     facts = sales.facts(erp, organization_id, item_prefix).withColumn("report_month", month_of("invoice_date"))
@@ -154,12 +159,23 @@ def sales_report_backfill(
     return read_partitions(spark, path, schema, "report_month", months)
 
 
-def _month_report(spark: SparkSession, data_dir: str, run_date: date, item_prefix: str, organization_id: int) -> DataFrame:
+def _month_report(
+    spark: SparkSession, data_dir: str, run_date: date, item_prefix: str, organization_id: int
+) -> DataFrame:
     facts = sales.facts(ErpTables.read(spark, data_dir), organization_id, item_prefix)
     return sales.report_rows(facts.where(in_month("invoice_date", run_date)))
 
 
-def _write_report(report: DataFrame, folder: str, stem: Column, rows_per_workbook: int) -> DataFrame:
-    sizes = sales.column_widths(report.select(*sales.REPORT_COLUMNS)).select("column_name", "width")
-    layout, widths = copied(*sales.REPORT_COLUMNS), dict(sizes.collect())
-    return write_workbooks(report, folder, stem, REPORT_SHEET, layout, sales.REPORT_ORDER, widths, rows_per_workbook)
+def _write_report(report: DataFrame, folder: str, run: str, stem: Column, rows_per_workbook: int) -> DataFrame:
+    widths = sales.column_widths(report.select(*sales.REPORT_COLUMNS)).select("column_name", "width")
+    return write_workbooks(
+        report,
+        folder=folder,
+        run=run,
+        stem=stem,
+        sheet=REPORT_SHEET,
+        layout=copied(*sales.REPORT_COLUMNS),
+        order=sales.REPORT_ORDER,
+        widths=dict(widths.collect()),
+        row_limit=rows_per_workbook,
+    )

@@ -1,6 +1,7 @@
 -- uses: invoiced_order_lines, customer_sites
 WITH rates AS (
-    SELECT *, (generate_subscripts(conversion_rates, 1) - 1)::INT AS rate_pos, unnest(conversion_rates) AS conversion_rate
+    SELECT *, (generate_subscripts(conversion_rates, 1) - 1)::INT AS rate_pos,
+        unnest(conversion_rates) AS conversion_rate
     FROM item_master
     WHERE organization_id = 82
 )

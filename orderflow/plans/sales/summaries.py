@@ -14,10 +14,11 @@ from orderflow.storage import materialize
 
 def sales_rollup(spark: SparkSession, data_dir: str, *, organization_id: int = ORGANIZATION_ID) -> DataFrame:
     """Sales by month, brand and sales rep, with subtotals. ``depth`` tells how many of the three a row groups by."""
+    facts = _monthly_facts(spark, data_dir, organization_id)
     levels = ["invoice_month", "brand", "sales_rep"]
     sums = [total("amount").alias("amount"), total("loose_qty").alias("loose_qty")]
     # The rollup and its distinct counts copy every row twelve times, so they get one row per invoice, not per line.
-    per_invoice = _monthly_facts(spark, data_dir, organization_id).groupBy(*levels, "invoice_id", "account_id").agg(*sums)
+    per_invoice = facts.groupBy(*levels, "invoice_id", "account_id").agg(*sums)
     rolled_up = per_invoice.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         *sums,

@@ -1,6 +1,7 @@
 -- uses: sales_facts
 WITH accounts AS (
-    SELECT date_trunc('month', invoice_date)::DATE AS invoice_month, brand, account_id, coalesce(sum(amount), 0) AS amount
+    SELECT date_trunc('month', invoice_date)::DATE AS invoice_month, brand, account_id,
+        coalesce(sum(amount), 0) AS amount
     FROM sales_facts
     WHERE brand IS NOT NULL
     GROUP BY ALL

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import RUN_DATE
-from orderflow.functions.dates import format_day, whole_seconds_between
+from orderflow.functions.dates import format_day, on_day, whole_seconds_between
 from orderflow.operators.components import linked_groups
 from orderflow.operators.handoffs import log_stamp, sent_orders, with_error_text, with_status
 from orderflow.operators.logs import acknowledgements, exclude_imported, flag_imported, ledger_of
@@ -21,20 +21,25 @@ from orderflow.storage import job_dir, materialize
 _BATCH_ORDER = ("run_at", "batch_id")
 
 
-def import_outcomes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Judge every batch as ``imported``, ``no_data``, ``failed`` or ``pending``, with the error text of failures.
+def import_outcomes(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Class the batches of ``run_date``, or all, as ``imported``, ``no_data``, ``failed`` or ``pending``.
 
     Each outcome replaces that batch's earlier one in the versioned table ``import_outcomes``. The failed batches
-    are also written to ``import_alerts``, for whatever notifies the staff.
+    go to ``import_alerts`` with the importer's error text, for whatever notifies the staff.
     """
-    output_dir, landed = job_dir(spark, output_dir), read_table(spark, data_dir, "landed_files")
-    judged = with_error_text(with_status(read_table(spark, data_dir, "import_batches"), landed), landed)
-    stamp = F.when(F.col("status") == "imported", log_stamp(F.col("run_at")))
-    outcomes = materialize(
-        judged.select("batch_id", "station", F.to_date("run_at").alias("run_date"), "status", "error_text", stamp.alias("log_stamp"))
+    output_dir = job_dir(spark, output_dir)
+    batches, landed = read_table(spark, data_dir, "import_batches"), read_table(spark, data_dir, "landed_files")
+    if run_date:
+        batches = batches.where(on_day("run_at", run_date))
+    judged = with_error_text(with_status(batches, landed), landed).withColumns(
+        {"run_date": F.to_date("run_at"), "log_stamp": F.when(F.col("status") == "imported", log_stamp("run_at"))}
     )
+    outcomes = materialize(judged.select("batch_id", "station", "run_date", "status", "error_text", "log_stamp"))
+
     table = VersionedTable(spark, f"{output_dir}/import_outcomes", outcomes.schema)
-    table.replace(outcomes.unionByName(table.read().join(outcomes, "batch_id", "left_anti")))
+    table.upsert(outcomes, "batch_id")
     failed = table.read().where("status = 'failed'").select("batch_id", "station", "run_date", "error_text")
     replace_table(failed, f"{output_dir}/import_alerts")
     return outcomes
@@ -54,7 +59,7 @@ def archived_batch_orders(
     return (
         read_partitions(spark, path, entries.schema, "run_date", [run_date])
         .where("po_no <> ''")
-        .groupBy("batch_id", "po_no", "station", format_day(F.col("run_date"), "ddMMyyyy").alias("archive_day"))
+        .groupBy("batch_id", "po_no", "station", format_day("run_date", "ddMMyyyy").alias("archive_day"))
         .agg(F.count("*").alias("line_count"))
     )
 
@@ -87,7 +92,8 @@ def batch_acknowledgements(spark: SparkSession, data_dir: str) -> DataFrame:
     first_sends = sent.groupBy("po_no").agg(F.min_by("batch_id", F.struct(*_BATCH_ORDER)).alias("first_batch_id"))
     in_time = logged.join(_batch_behind_log(batches, logs), "file_path").select("batch_id", "po_no").distinct()
 
-    orders = flag_imported(skew_join(sent, first_sends, "po_no"), logged.select("po_no").distinct(), "po_no", "imported")
+    ledger = logged.select("po_no").distinct()
+    orders = flag_imported(skew_join(sent, first_sends, "po_no"), ledger, "po_no", "imported")
     judged = orders.join(in_time.withColumn("in_time", F.lit(True)), ["batch_id", "po_no"], "left")
     counts = judged.groupBy("batch_id").agg(
         F.count("*").alias("order_count"),

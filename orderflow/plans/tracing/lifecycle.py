@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from orderflow.functions.dates import whole_seconds_between
 from orderflow.operators.handoffs import sent_orders
 from orderflow.operators.logs import acknowledgements, first_imports
-from orderflow.operators.product_lines import LANDING_ORDER, original_versions
+from orderflow.operators.product_lines import LANDING_ORDER, current_lines, original_versions
 from orderflow.operators.rows import select_named, skew_join, union_all
 from orderflow.operators.sales import billed_lines
 from orderflow.operators.staging import documents_of
-from orderflow.plans.forms.lines import current_order_lines
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import ErpTables, read_table
 from orderflow.storage import materialize
@@ -21,12 +20,13 @@ _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product-list order was first sent, logged, staged, booked and invoiced, and how far it has come."""
-    lines = current_order_lines(spark, data_dir, "submitted_at")
+    lines = current_lines(read_table(spark, data_dir, "list_submissions"), "submitted_at")
     orders = materialize(lines.select("submission_id", "po_no", "submitted_at").distinct())
 
     erp = ErpTables.read(spark, data_dir)
+    invoiced = billed_lines(erp).select("doc_ref", "invoice_date")
     booked = (
-        union_all([erp.order_headers.select("doc_ref", "ordered_at"), billed_lines(erp).select("doc_ref", "invoice_date")])
+        union_all([erp.order_headers.select("doc_ref", "ordered_at"), invoiced])
         .groupBy("doc_ref")
         .agg(F.min("ordered_at").alias("booked_at"), F.min("invoice_date").alias("invoiced_at"))
     )

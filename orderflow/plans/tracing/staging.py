@@ -1,19 +1,19 @@
 """Handed-off orders against what the ERP staged and booked for them."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import ORGANIZATION_ID
-from orderflow.functions.dates import midnight
+from orderflow.functions.dates import on_day
 from orderflow.functions.numbers import QUANTITY_SUM, product, total
 from orderflow.operators.handoffs import sent_orders
 from orderflow.operators.master_data import items_of
+from orderflow.operators.product_lines import current_lines
 from orderflow.operators.rows import select_named, skew_join, union_all
 from orderflow.operators.spelling import closest_codes
 from orderflow.operators.staging import document_lines, documents_of, first_message_text, line_entries
-from orderflow.plans.forms.lines import current_order_lines
 from orderflow.sinks.tables import replace_table
 from orderflow.sources.tables import read_table
 from orderflow.storage import job_dir, materialize
@@ -28,8 +28,7 @@ def reconcile_orders(
     """
     batches, staged = read_table(spark, data_dir, "import_batches"), read_table(spark, data_dir, "staged_orders")
     if run_date:
-        run_at = F.col("run_at")
-        batches = batches.where((run_at >= midnight(run_date)) & (run_at < midnight(run_date + timedelta(days=1))))
+        batches = batches.where(on_day("run_at", run_date))
 
     nulls_last = F.struct(F.isnull("line_no"), "line_no", F.isnull("item_code"), "item_code")
     first_lines = line_entries(staged).groupBy("doc_ref").agg(F.min(nulls_last).alias("line"))
@@ -40,10 +39,13 @@ def reconcile_orders(
         .agg(F.min_by(first_message_text(), "transaction_id").alias("message_text"))
     )
     orders = sent_orders(batches).select("po_no").distinct()
-    documents = skew_join(skew_join(documents_of(orders, staged), first_lines, "doc_ref", "left"), first_messages, "doc_ref", "left")
-    reconciled = orders.join(documents, "po_no", "left").select(
-        "po_no", "doc_ref", "line.line_no", "line.item_code", "message_text"
-    )
+    documents = materialize(documents_of(orders, staged))
+    # An outer join from the orders couldn't split an order that has very many documents.
+    unmatched = orders.join(documents.select("po_no").distinct(), "po_no", "left_anti")
+    for firsts in (first_lines, first_messages):
+        documents = skew_join(documents, firsts, "doc_ref", "left")
+    matched = documents.select("po_no", "doc_ref", "line.line_no", "line.item_code", "message_text")
+    reconciled = union_all([matched, unmatched])
     return replace_table(reconciled, f"{job_dir(spark, output_dir)}/reconciliation/{run_date or 'all'}")
 
 
@@ -102,7 +104,7 @@ def staging_worklist(spark: SparkSession, data_dir: str, *, language: str = "en"
 
 def staged_line_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item by item, where a staged document differs from what the customer's form asks for now."""
-    lines = current_order_lines(spark, data_dir)
+    lines = current_lines(read_table(spark, data_dir, "list_submissions"))
     ordered = materialize(
         lines.groupBy("submission_id", "po_no", "item_code").agg(total("quantity", QUANTITY_SUM).alias("form_quantity"))
     ).drop("submission_id")

@@ -51,9 +51,9 @@ class Batch:
 
         Most lines are imported already. The few that remain are stored, so the forms are parsed only once.
         """
-        is_valid = F.isnull("reject_reason")
+        imported, is_valid = ledger.selectExpr("po_no AS imported_po_no"), F.isnull("reject_reason")
         is_imported = is_valid & (F.col("po_no") == F.col("imported_po_no"))
-        remaining = materialize(skew_join(lines, ledger.selectExpr("po_no AS imported_po_no"), is_imported, "left_anti"))
+        remaining = materialize(skew_join(lines, imported, is_imported, "left_anti"))
         self.quarantine(remaining.where(~is_valid))
         return remaining.where(is_valid)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.dates import month_of
-from orderflow.operators.logs import acknowledgements
 from orderflow.sinks.versioned import Position, VersionedTable
 
 
@@ -20,14 +19,14 @@ class Ledger(VersionedTable):
             raise FileNotFoundError(f"There is no ledger at {self.path}")
         return self.read().select("po_no")
 
-    def rebuild(self, logs: DataFrame) -> None:
-        """Replace the ledger with what ``logs`` acknowledge. The old one stays in force until then."""
-        self.replace(_entries(logs))
+    def rebuild(self, acknowledgements: DataFrame) -> None:
+        """Replace the ledger with the acknowledged orders. The old one stays in force until then."""
+        self.replace(_entries(acknowledgements))
 
-    def extend(self, logs: DataFrame, position: Position = None) -> None:
-        """Add the orders in ``logs`` that the ledger lacks. Doing so again adds nothing."""
-        self.append(_entries(logs).join(self.read(), "po_no", "left_anti"), position)
+    def extend(self, acknowledgements: DataFrame, position: Position = None) -> None:
+        """Add the acknowledged orders that the ledger lacks. Doing so again adds nothing."""
+        self.append(_entries(acknowledgements).join(self.read(), "po_no", "left_anti"), position)
 
 
-def _entries(logs: DataFrame) -> DataFrame:
-    return acknowledgements(logs).groupBy("po_no").agg(month_of(F.min("logged_at")).alias("load_month"))
+def _entries(acknowledgements: DataFrame) -> DataFrame:
+    return acknowledgements.groupBy("po_no").agg(month_of(F.min("logged_at")).alias("load_month"))

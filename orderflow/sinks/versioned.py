@@ -8,14 +8,14 @@ There must be one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.functions.dates import in_month, midnight
+from orderflow.functions.dates import midnight
 from orderflow.operators.rows import months_present
 from orderflow.sinks.tables import empty_table
 from orderflow.sources.tables import STRICT_READ
@@ -39,6 +39,7 @@ class VersionedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._part = F.lit("all") if part is None else part
         self._commits = Location(spark, f"{path}/commits")
+        self._seen = {"version": 0, "position": None, "parts": {}}
 
     def exists(self) -> bool:
         """Whether any load has been committed."""
@@ -81,15 +82,23 @@ class VersionedTable:
         before = self._newest()
         kept = {part: folders for part, folders in before["parts"].items() if parts is not None and part not in parts}
         load = f"data/{uuid.uuid4().hex}"
-        rows.select(*self._schema.names, self._part.alias(_PART)).write.partitionBy(_PART).parquet(f"{self.path}/{load}")
+        in_parts = rows.select(*self._schema.names, self._part.alias(_PART))
+        in_parts.write.partitionBy(_PART).parquet(f"{self.path}/{load}")
         for name in Location(self._spark, f"{self.path}/{load}").names():
             part = name.removeprefix(f"{_PART}=")
             kept[part] = [*kept.get(part, []), f"{load}/{name}"]
-        version = before["version"] + 1
-        self._commit_file(version).create(json.dumps({"version": version, "position": position, "parts": kept}))
+        commit = {"version": before["version"] + 1, "position": position, "parts": kept}
+        self._commit_file(commit["version"]).create(json.dumps(commit))
+        self._seen = commit
+
+    def upsert(self, rows: DataFrame, key: str, position: Position = None) -> None:
+        """Put ``rows`` in place of those with the same ``key``, and keep the others."""
+        self.replace(self.read().join(rows, key, "left_anti").unionByName(rows), position)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], parts: Collection[str], position: Position = None
+        self, rows: DataFrame, combine: Callable[
+            [DataFrame], DataFrame
+        ], parts: Collection[str], position: Position = None
     ) -> None:
         """Rewrite ``parts`` as ``combine`` of their rows and the new ones. The other parts are not even read."""
         self.replace(combine(self.read(parts).unionByName(rows.select(*self._schema.names))), position, parts)
@@ -98,24 +107,23 @@ class VersionedTable:
         return self._commits / f"{version:012d}.json"
 
     def _newest(self) -> dict:
-        """The newest commit. Versions have no gaps, so a binary search finds it without listing them all."""
-        found, missing = 0, 1
-        while self._commit_file(missing).exists():
-            found, missing = missing, missing * 2
-        while missing - found > 1:
-            middle = (found + missing) // 2
-            found, missing = (middle, missing) if self._commit_file(middle).exists() else (found, middle)
-        if not found:
-            return {"version": 0, "position": None, "parts": {}}
-        return json.loads(self._commit_file(found).read_text())
-
-
-def monthly_loads(rows: DataFrame, column: str, table: VersionedTable) -> Iterator[tuple[str, DataFrame]]:
-    """The position and the rows of each month of ``column`` that ``table`` still needs, oldest first.
-
-    The month loaded last comes again, as it may have grown since. So loading must be safe to repeat.
+        """The newest commit. Versions have no gaps, so doubling steps find it without listing them all."""
+        found, step = self._seen["version"], 1
+        while step:
+            if self._commit_file(found + step).exists():
+                found, step = found + step, step * 2
+            else:
+                step //= 2
+        if found > self._seen["version"]:
+            self._seen = json.loads(self._commit_file(found).read_text())
+        return self._seen
+
+
+def months_to_load(rows: DataFrame, column: str, table: VersionedTable) -> list[date]:
+    """The months of ``column`` still needed by a table whose position is the month it loaded last, oldest first.
+
+    That month comes again, as it may have grown since. So loading must be safe to repeat.
     """
     if reached := table.position():
         rows = rows.where(F.col(column) >= midnight(date.fromisoformat(reached)))
-    for month in months_present(rows, column):
-        yield month.isoformat(), rows.where(in_month(column, month))
+    return months_present(rows, column)

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,9 +16,9 @@ from pyspark.sql.types import DataType, DateType, NumericType
 from orderflow.operators.layouts import Layout
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.rows import full_width, select_named
-from orderflow.sinks.tables import empty_table
+from orderflow.sinks.versioned import VersionedTable
 from orderflow.sinks.xlsx import DATE, NUMBER, TEXT, SheetColumn, write_sheet
-from orderflow.storage import Location, materialize
+from orderflow.storage import Location
 from orderflow.tasks import send_with_tasks
 
 send_with_tasks(__name__)
@@ -26,14 +26,16 @@ send_with_tasks(__name__)
 # What a sheet holds below its header row.
 SHEET_ROW_LIMIT = 1_048_575
 
-_MANIFEST = "stem string, part bigint, file_name string, row_count bigint"
+_MANIFEST = "stem string, file_no bigint, file_name string, row_count bigint"
 _DEFAULT_WIDTH = 24
 _DAY_NUMBER_OF_1970 = 25_569
 
 
 def write_workbooks(
     rows: DataFrame,
+    *,
     folder: str,
+    run: str,
     stem: Column,
     sheet: str,
     layout: Layout,
@@ -44,33 +46,41 @@ def write_workbooks(
     """Write the rows of each ``stem`` to ``<stem>.xlsx``, and return a manifest with one row per file.
 
     Rows beyond ``row_limit`` continue in ``<stem>_part2.xlsx`` and so on, which other tasks write. A file gets its
-    name only when it is complete, in place of an earlier run's, so retries and reruns leave no second copy. Files
-    that this run doesn't write are left as they are. ``rows`` is read more than once.
+    name only when it is complete, so a stop leaves no half-written workbook and a retry no second copy.
+
+    Writing the same ``run`` again replaces its workbooks: one that is no longer needed is left with only its header
+    row. A first run without rows writes nothing. ``rows`` is read twice, so it should be materialized.
     """
-    spark = rows.sparkSession
-    named = rows.withColumn("_stem", stem)
-    largest = named.groupBy("_stem").count().agg(F.max("count")).first()[0] or 0
-    if not largest:
-        return empty_table(spark, _MANIFEST)
-    if largest <= row_limit:
-        parts = named.withColumn("_part", F.lit(1))
-    else:
-        parts = _in_parts(named, order, row_limit)
-
-    fields = select_named(rows, **layout).schema
-    columns = [SheetColumn(f.name, _kind(f.dataType), (widths or {}).get(f.name, _DEFAULT_WIDTH)) for f in fields]
+    spark, named = rows.sparkSession, rows.withColumn("stem", stem)
+    manifest = VersionedTable(spark, f"{folder}/_manifests/{run}", _MANIFEST)
+    largest = named.groupBy("stem").count().agg(F.max("count")).first()[0] or 0
+    if not largest and not manifest.exists():
+        return manifest.read()
+
+    numbered = named.withColumn("file_no", F.lit(1)) if largest <= row_limit else _in_files(named, order, row_limit)
+    earlier_files = manifest.read().select("stem", "file_no")
+    by_file = (
+        numbered.withColumn("is_row", F.lit(True))
+        .unionByName(earlier_files, allowMissingColumns=True)
+        .repartition(full_width(rows), "stem", "file_no")
+        .sortWithinPartitions("stem", "file_no", *order)
+    )
+    columns = [
+        SheetColumn(field.name, _kind(field.dataType), (widths or {}).get(field.name, _DEFAULT_WIDTH))
+        for field in select_named(rows, **layout).schema
+    ]
     values = {column.name: _as_stored(layout[column.name], column.kind) for column in columns}
-    by_file = parts.repartition(full_width(rows), "_stem", "_part").sortWithinPartitions("_stem", "_part", *order)
-    write = partial(_write_files, folder=Location(spark, folder).qualified(), sheet=sheet, columns=columns)
-    manifest = select_named(by_file, "_stem", "_part", **values).mapInArrow(write, _MANIFEST)
-    return materialize(manifest)
+    writer = _Writer(Location(spark, folder).qualified(), sheet, columns)
+    written = select_named(by_file, "stem", "file_no", "is_row", **values).mapInArrow(writer.write_all, _MANIFEST)
+    manifest.replace(written.where("row_count > 0"))
+    return manifest.read()
 
 
-def _in_parts(named: DataFrame, order: Sequence[str], row_limit: int) -> DataFrame:
+def _in_files(named: DataFrame, order: Sequence[str], row_limit: int) -> DataFrame:
     """Number each stem's files. A hash breaks ties, so that a long run of equal keys is spread like any other."""
     untied = named.withColumn("_tie_break", F.xxhash64(*named.columns))
-    numbered = OrderedGroups.of(untied, ["_stem"], [*order, "_tie_break"]).with_row_number("_number").rows
-    return numbered.withColumn("_part", F.expr(f"(_number - 1) div {row_limit} + 1"))
+    numbered = OrderedGroups.of(untied, ["stem"], [*order, "_tie_break"]).with_row_number("_number").rows
+    return numbered.withColumn("file_no", F.expr(f"(_number - 1) div {row_limit} + 1"))
 
 
 def _kind(data_type: DataType) -> str:
@@ -83,34 +93,36 @@ def _as_stored(value: Column, kind: str) -> Column:
     return (F.unix_date(value) + _DAY_NUMBER_OF_1970 if kind == DATE else value).cast("string")
 
 
-def _write_files(
-    batches: Iterator[pa.RecordBatch], folder: str, sheet: str, columns: Sequence[SheetColumn]
-) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for (stem, part), file_rows in groupby(rows, itemgetter(0, 1)):
-        name = f"{stem}.xlsx" if part == 1 else f"{stem}_part{part}.xlsx"
-        row_count = _publish(folder, name, sheet, columns, (row[2:] for row in file_rows))
-        yield pa.record_batch({"stem": [stem], "part": [part], "file_name": [name], "row_count": [row_count]})
-
-
-def _publish(folder: str, name: str, sheet: str, columns: Sequence[SheetColumn], rows: Iterable[Sequence]) -> int:
-    """Write a hidden draft, and give it its name once it is complete."""
-    file_system, path = _open_folder(folder)
-    file_system.create_dir(path)
-    draft = f"{path}/.{uuid.uuid4().hex}.draft"
-    stream = file_system.open_output_stream(draft)
-    try:
-        with stream:
-            row_count = write_sheet(stream, sheet, columns, rows)
-    except Exception:
-        file_system.delete_file(draft)
-        raise
-    file_system.move(draft, f"{path}/{name}")
-    return row_count
-
-
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder as Hadoop names it."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+@dataclass(frozen=True)
+class _Writer:
+    folder: str
+    sheet: str
+    columns: Sequence[SheetColumn]
+
+    def write_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (stem, file_no), file_rows in groupby(rows, itemgetter(0, 1)):
+            name = f"{stem}.xlsx" if file_no == 1 else f"{stem}_part{file_no}.xlsx"
+            row_count = self._publish(name, (values for _, _, is_row, *values in file_rows if is_row))
+            yield pa.record_batch({"stem": [stem], "file_no": [file_no], "file_name": [name], "row_count": [row_count]})
+
+    def _publish(self, name: str, rows: Iterable[Sequence[str | None]]) -> int:
+        """Write a hidden draft, and give it its name once it is complete."""
+        file_system, path = self._open_folder()
+        file_system.create_dir(path)
+        draft = f"{path}/.{uuid.uuid4().hex}.draft"
+        stream = file_system.open_output_stream(draft)
+        try:
+            with stream:
+                row_count = write_sheet(stream, self.sheet, self.columns, rows)
+        except Exception:
+            file_system.delete_file(draft)
+            raise
+        file_system.move(draft, f"{path}/{name}")
+        return row_count
+
+    def _open_folder(self) -> tuple[fs.FileSystem, str]:
+        """Arrow's file system and path for the folder as Hadoop names it."""
+        if self.folder.startswith("file:"):
+            return fs.LocalFileSystem(), self.folder.removeprefix("file:")
+        return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.folder))

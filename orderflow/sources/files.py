@@ -37,19 +37,19 @@ def is_lookup() -> Column:
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], folder: str) -> DataFrame:
-    """The files directly in ``paths``, laid out like ``landed_files`` rows of the given ``folder``.
+    """The files in ``paths``, laid out like ``landed_files`` rows of the given ``folder``.
 
-    The folder above each path names the station. A missing folder or an unreadable file is an error. Spark
-    does not list empty files, nor those whose names start with a dot or an underscore.
+    Subfolders count only for workbooks, whose downloads are filed by time. A missing folder or an unreadable file
+    is an error. Spark does not list empty files, nor those whose names start with a dot or an underscore.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return _as_landed(spark.read.format("binaryFile").options(**STRICT_READ).load(paths), folder)
+    return _as_landed(spark.read.format("binaryFile").options(**STRICT_READ, **_depth(folder)).load(paths), folder)
 
 
 def stream_folder(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """Like ``read_folders``, as a stream of the files that arrive in ``path``."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**STRICT_STREAM)
-    return _as_landed(reader.load(path), folder)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return _as_landed(reader.options(**STRICT_STREAM, **_depth(folder)).load(path), folder)
 
 
 def success_logs(spark: SparkSession, data_dir: str, log_dirs: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +71,12 @@ def _landed(spark: SparkSession, data_dir: str, paths: Sequence[str], folder: st
     return read_folders(spark, paths, folder) if paths else read_table(spark, data_dir, "landed_files")
 
 
+def _depth(folder: str) -> dict[str, bool]:
+    return {"recursiveFileLookup": folder == FORMS_FOLDER}
+
+
 def _as_landed(files: DataFrame, folder: str) -> DataFrame:
+    """Logs lie at ``<station>/<folder>/<file name>``."""
     steps = F.split("path", "/")
     return files.select(
         F.col("path").alias("file_path"),

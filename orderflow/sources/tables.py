@@ -4,6 +4,8 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.storage import Location
+
 SCHEMAS = {
     "list_submissions": """
         row_id bigint, workbook string, profile string, sheet string, sheet_pos int, fetched_at timestamp_ntz,
@@ -52,12 +54,25 @@ STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 # A stream would also pass over a file that is a week older than the newest it has seen.
 STRICT_STREAM = {**STRICT_READ, "maxFileAge": "36500d"}
 
+_TRIVIAL_BYTES, _ROW_GROUP_BYTES = 512 << 10, 16 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).options(**STRICT_READ).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for work that is slow per row, on a table whose first column is unique.
+
+    Parquet splits only between row groups, so a table with fewer of those than there are cores is dealt out first.
+    A large one is read where it lies.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = Location(spark, f"{data_dir}/{name}.parquet").size()
+    return table.repartition(cores, table.columns[0]) if _TRIVIAL_BYTES < size < cores * _ROW_GROUP_BYTES else table
+
+
 @dataclass(frozen=True)
 class ErpTables:
     """The tables behind every sales report."""

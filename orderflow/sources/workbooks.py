@@ -1,10 +1,11 @@
 """Many downloaded workbooks as one table of sheet rows. Each file is opened by one task."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.rows import full_width, last_per_key, skew_join
@@ -33,6 +34,7 @@ _SHEET_ROWS_IN_ARROW = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 2_000
+_NEWEST_TRIED_FIRST = 3
 
 
 def sheet_rows(downloads: DataFrame) -> DataFrame:
@@ -48,20 +50,23 @@ def sheet_rows(downloads: DataFrame) -> DataFrame:
 def newest_sheet_rows(downloads: DataFrame) -> DataFrame:
     """Like ``sheet_rows``, but for each workbook's newest readable download only. The result is materialized.
 
-    Downloads are full snapshots, so older ones are opened only for the workbooks whose newest is broken. Every
-    broken download met on the way keeps its error row.
+    Downloads are full snapshots, so a task opens a workbook's newest few in turn and stops at the first that it can
+    read. Only if all of those are broken are the older ones opened. Every broken download met keeps its error row.
     """
-    rows = materialize(sheet_rows(downloads.join(_newest_paths(downloads), "file_path", "left_semi")))
-    broken = unreadable(rows)
-    if broken.isEmpty():
+    newest_first = Window.partitionBy("file_name").orderBy(*map(F.desc, DOWNLOAD_ORDER))
+    ranked = downloads.select(*DOWNLOAD, "content", F.row_number().over(newest_first).alias("age"))
+    newest = ranked.where(F.col("age") <= _NEWEST_TRIED_FIRST).repartition(full_width(downloads), "file_name")
+    in_turn = newest.sortWithinPartitions("file_name", "age").drop("age")
+    rows = materialize(in_turn.mapInArrow(partial(_open_downloads, one_per_workbook=True), _SHEET_ROWS))
+
+    exhausted = unreadable(rows).groupBy("file_name").count().where(F.col("count") == _NEWEST_TRIED_FIRST)
+    if exhausted.isEmpty():
         return rows
-    older = skew_join(downloads, broken.selectExpr("file_name", "file_path AS broken_path"), "file_name")
-    fallback = materialize(sheet_rows(older.where("file_path <> broken_path")))
-    newest_readable = _newest_paths(readable(fallback))
-    return (
-        rows.unionByName(fallback.join(newest_readable, "file_path", "left_semi"))
-        .unionByName(fallback.dropna(subset="error"))
-    )
+    older = skew_join(downloads, exhausted, "file_name", "left_semi").join(unreadable(rows), "file_path", "left_anti")
+    fallback = materialize(sheet_rows(older))
+    wanted = last_per_key(readable(fallback), ["file_name"], DOWNLOAD_ORDER).select("file_path")
+    kept = fallback.join(wanted.union(unreadable(fallback).select("file_path")), "file_path", "left_semi")
+    return rows.unionByName(materialize(kept))
 
 
 def unreadable(rows: DataFrame) -> DataFrame:
@@ -74,25 +79,26 @@ def readable(rows: DataFrame) -> DataFrame:
     return rows.where("sheet_pos = 0 AND row_no = 0").select(*DOWNLOAD)
 
 
-def _newest_paths(downloads: DataFrame) -> DataFrame:
-    return last_per_key(downloads.select(*DOWNLOAD), ["file_name"], DOWNLOAD_ORDER).select("file_path")
-
-
-def _open_downloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_downloads(batches: Iterator[pa.RecordBatch], one_per_workbook: bool = False) -> Iterator[pa.RecordBatch]:
     downloads = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows))
-    rows = (row for download in downloads for row in _rows_of(download.pop("content"), download))
+    rows = _rows_of(downloads, one_per_workbook)
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, _SHEET_ROWS_IN_ARROW)
 
 
-def _rows_of(content: bytes, download: dict) -> Iterator[dict]:
-    try:
-        sheets = read_sheets(content)
-    except ValueError as damage:
-        yield {**download, "error": str(damage)}
-        return
-    for sheet_pos, (sheet, grid) in enumerate(sheets):
-        headers = grid.setdefault(0, {})
-        for row_no, values in grid.items():
-            cells = [(col_no, headers.get(col_no), value) for col_no, value in sorted(values.items())]
-            yield {**download, "sheet_pos": sheet_pos, "sheet": sheet, "row_no": row_no, "cells": cells}
+def _rows_of(downloads: Iterator[dict], one_per_workbook: bool) -> Iterator[dict]:
+    last_read = None
+    for download in downloads:
+        if one_per_workbook and download["file_name"] == last_read:
+            continue
+        try:
+            sheets = read_sheets(download.pop("content"))
+        except ValueError as damage:
+            yield {**download, "error": str(damage)}
+            continue
+        last_read = download["file_name"]
+        for sheet_pos, (sheet, grid) in enumerate(sheets):
+            headers = grid.setdefault(0, {})
+            for row_no, values in grid.items():
+                cells = [(col_no, headers.get(col_no), value) for col_no, value in sorted(values.items())]
+                yield {**download, "sheet_pos": sheet_pos, "sheet": sheet, "row_no": row_no, "cells": cells}

@@ -1,5 +1,6 @@
 """The shared working folder, and small file operations on any file system that Spark can reach."""
 
+import copy
 import tempfile
 import uuid
 
@@ -36,12 +37,15 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._parse(path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        child._hadoop_path = self._parse(child.path)
+        return child
 
     def qualified(self) -> str:
         """The path with its scheme and authority, which means the same on every machine."""
@@ -50,6 +54,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without the hidden ones. A missing folder is empty."""
         if not self.exists():
@@ -68,13 +76,13 @@ class Location:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         if self.exists():
             raise FileExistsError(self.path)
-        draft = Location(self._spark, f"{self._hadoop_path.getParent().toString()}/.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft._hadoop_path, False)
+        draft = self._parse(self._hadoop_path.getParent(), f".{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft._hadoop_path, self._hadoop_path):
+        if not self._fs.rename(draft, self._hadoop_path):
             raise FileExistsError(self.path)
 
     def set_modified(self, epoch_millis: int) -> None:

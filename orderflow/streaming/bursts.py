@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.dates import format_day, seconds_between
+from orderflow.functions.dates import month_label, seconds_between
 from orderflow.operators.rows import select_named, skew_join
 from orderflow.operators.staging import first_message_text
 from orderflow.sinks.versioned import VersionedTable
@@ -18,10 +18,9 @@ from orderflow.storage import job_dir
 from orderflow.streaming.arrivals import arrivals
 from orderflow.streaming.increments import run_stream
 
-_BURSTS = "message_text string, started_at timestamp_ntz, ended_at timestamp_ntz, message_count bigint, document_count bigint"
-_SLOTS = """
-    message_text string, slot bigint, doc_ref string, started_at timestamp_ntz, ended_at timestamp_ntz,
-    message_count bigint"""
+_SPAN = "message_text string, started_at timestamp_ntz, ended_at timestamp_ntz, message_count bigint"
+_BURSTS = f"{_SPAN}, document_count bigint"
+_SLOTS = f"{_SPAN}, slot bigint, doc_ref string"
 
 
 def stream_message_bursts(
@@ -39,7 +38,7 @@ def stream_message_bursts(
     ones included. A complaint that arrives out of order still joins its burst, or bridges two.
     """
     output_dir, pause = job_dir(spark, output_dir), timedelta(seconds=pause_seconds)
-    month = format_day(F.col("ended_at"), "yyyy-MM")
+    month = month_label("ended_at")
     slots = VersionedTable(spark, f"{output_dir}/message_slots", _SLOTS)
     bursts = VersionedTable(spark, f"{output_dir}/message_bursts", _BURSTS, month)
 
@@ -89,6 +88,8 @@ def _chain(summaries: DataFrame, pause: timedelta) -> DataFrame:
     return (
         skew_join(summaries, numbered, ["message_text", "slot"])
         .groupBy("message_text", "burst")
-        .agg(*_span(), F.sum("message_count").alias("message_count"), F.count_distinct("doc_ref").alias("document_count"))
+        .agg(
+            *_span(), F.sum("message_count").alias("message_count"), F.count_distinct("doc_ref").alias("document_count")
+        )
         .drop("burst")
     )

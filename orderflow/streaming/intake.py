@@ -1,7 +1,8 @@
 """Continuous order intake.
 
 Each increment is screened against the ledger at ``ledger_dir`` as it stands at that moment, so ``stream_ledger`` can
-extend it alongside. Without ``ledger_dir``, a ledger is built from the landed logs when the job starts.
+extend it alongside. Without ``ledger_dir``, a ledger is built from the landed logs when the job starts. A job
+that keeps polling dates each increment by the clock instead of ``run_date``.
 """
 
 from datetime import date
@@ -13,7 +14,7 @@ from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.functions.text import fingerprint
 from orderflow.operators import matrix, product_lines
 from orderflow.operators.layouts import Layout, copied, list_layout, matrix_layout
-from orderflow.operators.logs import exclude_imported
+from orderflow.operators.logs import acknowledgements, exclude_imported
 from orderflow.operators.rows import select_named
 from orderflow.operators.sheets import fits_layout
 from orderflow.plans.intake.matrix import MATRIX_IMPORT_ORDER
@@ -61,7 +62,7 @@ def stream_order_intake(
         return {**copied("row_id", "pos"), **list_layout(supplier, F.lit(day))}
 
     def handle(increment: DataFrame, number: int) -> None:
-        batch = batch_of_increment(spark, output_dir, table, number, run_date)
+        batch = batch_of_increment(spark, output_dir, table, number, _today(run_date, poll_seconds))
         waiting = batch.screen(increment, ledger.orders())
         batch.hand_off(table, waiting, layout(batch.run_date), ["workbook", *IMPORT_ORDER])
 
@@ -92,7 +93,7 @@ def stream_matrix_intake(
     lines = matrix.order_lines(unseen)
 
     def handle(increment: DataFrame, number: int) -> None:
-        batch = batch_of_increment(spark, output_dir, table, number, run_date)
+        batch = batch_of_increment(spark, output_dir, table, number, _today(run_date, poll_seconds))
         batch.hand_off(table, batch.screen(increment, ledger.orders()), layout, MATRIX_IMPORT_ORDER)
 
     run_stream(lines, handle, f"{output_dir}/checkpoints/{table}", poll_seconds)
@@ -114,7 +115,7 @@ def stream_workbook_intake(
 ) -> DataFrame:
     """Keep the versioned table ``waiting_lines`` current while full workbook downloads keep arriving.
 
-    Downloads arrive as files in ``workbook_dir``, which may be a glob, or as ``landed_files`` rows in
+    Downloads arrive as files below ``workbook_dir``, or as ``landed_files`` rows in
     ``landing_dir``. A readable one replaces all lines of its workbook, unless a newer one was seen. Each increment
     also drops the lines that have been acknowledged since.
     """
@@ -129,7 +130,8 @@ def stream_workbook_intake(
     def handle(downloads: DataFrame, number: int) -> None:
         if in_force.has_reached(number):
             return
-        batch, imported = batch_of_increment(spark, output_dir, "waiting_lines", number, run_date), ledger.orders()
+        batch = batch_of_increment(spark, output_dir, "waiting_lines", number, _today(run_date, poll_seconds))
+        imported = ledger.orders()
         rows = newest_sheet_rows(_newer_than(downloads, in_force.read()))
         report_left_out(batch, rows, fits_layout("product_list"))
         fresh = batch.screen(product_lines.order_lines(list_forms(rows, F.lit(profile))), imported)
@@ -137,16 +139,20 @@ def stream_workbook_intake(
         # The downloads are recorded last. Until then a retry replaces the same workbooks' lines again.
         kept = exclude_imported(waiting.read().join(readable(rows), "file_name", "left_anti"), imported)
         waiting.replace(kept.unionByName(with_source(fresh, list_layout(supplier, F.lit(batch.run_date)))))
-        in_force.replace(in_force.read().join(readable(rows), "file_name", "left_anti").unionByName(readable(rows)), number)
+        in_force.upsert(readable(rows), "file_name", number)
 
     run_stream(landed.where(is_workbook()), handle, f"{waiting.path}/checkpoint", poll_seconds)
     return waiting.read()
 
 
+def _today(run_date: date, poll_seconds: int | None) -> date:
+    return date.today() if poll_seconds else run_date
+
+
 def _ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None) -> Ledger:
     ledger = Ledger(spark, ledger_dir or job_dir(spark))
     if not ledger_dir:
-        ledger.rebuild(success_logs(spark, data_dir))
+        ledger.rebuild(acknowledgements(success_logs(spark, data_dir)))
     return ledger
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.dates import format_day
+from orderflow.functions.dates import month_label
 from orderflow.functions.numbers import total
 from orderflow.operators.handoffs import sent_orders
 from orderflow.operators.logs import acknowledgements
@@ -31,8 +31,8 @@ def stream_ledger(
     """
     output_dir = job_dir(spark, output_dir)
     ledger = Ledger(spark, f"{output_dir}/ledger")
-    logs = _arriving_logs(spark, data_dir, log_dir, landing_dir, output_dir)
-    run_stream(logs, lambda increment, _: ledger.extend(increment), f"{ledger.path}/checkpoint", poll_seconds)
+    logged = acknowledgements(_arriving_logs(spark, data_dir, log_dir, landing_dir, output_dir))
+    run_stream(logged, lambda increment, _: ledger.extend(increment), f"{ledger.path}/checkpoint", poll_seconds)
     return ledger.read().select("po_no")
 
 
@@ -58,18 +58,19 @@ def stream_open_orders(
         logged.selectExpr("po_no", "logged_at AS first_logged_at"),
     ]
     schema = "po_no string, first_sent_at timestamp_ntz, first_logged_at timestamp_ntz, attempts bigint, state string"
-    first_month = format_day(F.least("first_sent_at", "first_logged_at"), "yyyy-MM")
+    first_month = month_label(F.least("first_sent_at", "first_logged_at"))
     table = VersionedTable(spark, f"{output_dir}/order_states", schema, first_month)
     return merge_stream(union_all(events), table, _order_states, poll_seconds, key="po_no")
 
 
 def _order_states(events: DataFrame) -> DataFrame:
     sent_at, logged_at = F.min("first_sent_at"), F.min("first_logged_at")
+    state = F.when(sent_at.isNull(), "unexpected").when(logged_at.isNull(), "open").otherwise("acknowledged")
     return events.groupBy("po_no").agg(
         sent_at.alias("first_sent_at"),
         logged_at.alias("first_logged_at"),
         total("attempts", "bigint").alias("attempts"),
-        F.when(sent_at.isNull(), "unexpected").when(logged_at.isNull(), "open").otherwise("acknowledged").alias("state"),
+        state.alias("state"),
     )
 
 

@@ -5,7 +5,8 @@ WITH messages AS (
     FROM staging_messages
     WHERE message_text IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY message_text ORDER BY created_at) AS burst FROM messages
+    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY message_text ORDER BY created_at) AS burst
+    FROM messages
 )
 SELECT message_text, min(created_at) AS started_at, max(created_at) AS ended_at,
     count(*) AS message_count, count(DISTINCT doc_ref) AS document_count

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import ORGANIZATION_ID
-from orderflow.functions.dates import format_day, hour_of, seconds_between
+from orderflow.functions.dates import hour_of, month_label, seconds_between
 from orderflow.functions.numbers import total
 from orderflow.operators import sales
 from orderflow.operators.master_data import ship_to_sites
@@ -49,7 +49,7 @@ def stream_hourly_submissions(
             F.max("last_fetched_at").alias("last_fetched_at"),
         )
 
-    table = VersionedTable(spark, f"{output_dir}/hourly_submissions", rows.schema, format_day(F.col("hour_start"), "yyyy-MM"))
+    table = VersionedTable(spark, f"{output_dir}/hourly_submissions", rows.schema, month_label("hour_start"))
     return merge_stream(rows, table, add_up, poll_seconds)
 
 
@@ -74,9 +74,12 @@ def stream_sales_totals(
 
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy("sales_day", "brand").agg(
-            F.sum("fact_count").alias("fact_count"), total("amount").alias("amount"), total("loose_qty").alias("loose_qty")
+            F.sum("fact_count").alias(
+                "fact_count"
+            ), total("amount").alias("amount"), total("loose_qty").alias("loose_qty")
         )
 
     schema = "sales_day date, brand string, fact_count bigint, amount decimal(38,8), loose_qty decimal(38,8)"
-    table = VersionedTable(spark, f"{output_dir}/daily_sales", schema, format_day(F.col("sales_day"), "yyyy-MM"))
-    return merge_stream(arrivals(spark, data_dir, "invoice_lines", landing_dir, output_dir), table, add_up, prepare=facts_of)
+    table = VersionedTable(spark, f"{output_dir}/daily_sales", schema, month_label("sales_day"))
+    posted = arrivals(spark, data_dir, "invoice_lines", landing_dir, output_dir)
+    return merge_stream(posted, table, add_up, prepare=facts_of)
