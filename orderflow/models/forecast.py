@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderflow.functions.dates import midnight
 from orderflow.models.scores import report_scores
 from orderflow.operators.demand import dated_purchases
-from orderflow.operators.rows import select_named
 from orderflow.sources.tables import read_table
 from orderflow.storage import job_dir, materialize
 

@@ -28,6 +28,9 @@ _SYMPTOMS = {
     "no_lines": "NOT has_lines",
 }
 
+# Every account starts with this many documents to its credit, so that one complaint doesn't brand a new one.
+_CLEAN_RECORD_DOCUMENTS = 8
+
 
 def predict_staging_errors(
     spark: SparkSession,
@@ -39,21 +42,24 @@ def predict_staging_errors(
 ) -> DataFrame:
     """Score the documents staged from ``learn_before`` on by their risk of a complaint, to be checked riskiest first.
 
-    A logistic regression learns from earlier documents and earlier complaints only. It is saved as
-    ``staging_risk_model``, and the saved copy gives the scores. The table ``staging_risk_scores`` holds the area
-    under the ROC curve against the complaints that did come.
+    A logistic regression weighs a document's symptoms and its account's record, learning from earlier documents and
+    earlier complaints only. It is saved as ``staging_risk_model``, and the saved copy gives the scores. The table
+    ``staging_risk_scores`` holds the area under the ROC curve against the complaints that did come.
     """
     output_dir, cutoff = job_dir(spark, output_dir), midnight(learn_before)
     messages = read_table(spark, data_dir, "staging_messages")
     complaints = messages.groupBy("doc_ref").agg(F.min("created_at").alias("complained_at"))
-    documents = materialize(_documents(spark, data_dir, organization_id).join(complaints, "doc_ref", "left"))
-    is_past = F.col("staged_at") < cutoff
-
     label = F.coalesce(F.col("complained_at") < cutoff, F.lit(False)).cast("double")
-    model_path = f"{output_dir}/staging_risk_model"
-    _train(select_named(documents.where(is_past), "symptoms", label=label)).write().overwrite().save(model_path)
+    labelled = (
+        _documents(spark, data_dir, organization_id)
+        .join(complaints, "doc_ref", "left")
+        .withColumns({"is_past": F.col("staged_at") < cutoff, "label": label})
+    )
+    documents = materialize(_with_evidence(materialize(labelled)))
 
-    recent = documents.where(~is_past).withColumn("features", array_to_vector("symptoms"))
+    model_path = f"{output_dir}/staging_risk_model"
+    _train(documents.where("is_past").select("evidence", "label")).write().overwrite().save(model_path)
+    recent = documents.where("NOT is_past").withColumn("features", array_to_vector("evidence"))
     scored = select_named(
         LogisticRegressionModel.load(model_path).transform(recent),
         "doc_ref",
@@ -65,29 +71,49 @@ def predict_staging_errors(
 
 
 def _documents(spark: SparkSession, data_dir: str, organization_id: int) -> DataFrame:
-    """One row per document, with the time it was first staged and its ``symptoms`` as zeros and ones."""
-    sites = records(read_table(spark, data_dir, "master_records"), "site_use")
+    """One row per document, with its account, the time it was first staged and its ``symptoms`` as zeros and ones."""
+    master = read_table(spark, data_dir, "master_records")
+    accounts = records(master, "account_site", "account_id")
+    sites = records(master, "site_use", "account_site_id").join(accounts, "account_site_id", "left")
     items = items_by_code(read_table(spark, data_dir, "item_master"), organization_id)
     lines = (
         read_table(spark, data_dir, "staged_orders")
         .join(sites, F.col("ship_to_org_id") == F.col("site_use_id"), "left")
-        .select("*", (F.size("staged_lines") > 0).alias("has_lines"))
+        .withColumn("has_lines", F.size("staged_lines") > 0)
         .select("*", F.inline_outer("staged_lines"))
     )
     symptoms = F.array(*(F.expr(f"max(if({test}, 1D, 0D))") for test in _SYMPTOMS.values()))
     return (
         skew_join(lines, items, "item_code", "left")
         .groupBy("doc_ref")
-        .agg(F.min("created_at").alias("staged_at"), symptoms.alias("symptoms"))
+        .agg(
+            F.min("account_id").alias("account_id"),
+            F.min("created_at").alias("staged_at"),
+            symptoms.alias("symptoms"),
+        )
     )
 
 
+def _with_evidence(documents: DataFrame) -> DataFrame:
+    """Add ``evidence``: the symptoms, and how often the account's past documents without any drew a complaint.
+
+    That rate shows trouble with the account itself, such as its credit. A document is left out of its own rate,
+    which would otherwise give its label away. The rate is rounded so that the combinations stay few.
+    """
+    counts = (F.col("is_past") & (F.array_max("symptoms") == 0)).cast("int")
+    complaint = counts * F.col("label")
+    accounts = documents.groupBy("account_id").agg(F.sum(counts).alias("sound"), F.sum(complaint).alias("refused"))
+    rate = (F.col("refused") - complaint) / (F.col("sound") - counts + _CLEAN_RECORD_DOCUMENTS)
+    evidence = F.array_append("symptoms", F.round(F.coalesce(rate, F.lit(0.0)), 1))
+    return skew_join(documents, accounts, "account_id", "left").withColumn("evidence", evidence)
+
+
 def _train(history: DataFrame) -> LogisticRegressionModel:
-    """Fit on one weighted row per combination of symptoms and outcome.
+    """Fit on one weighted row per combination of evidence and outcome.
 
     One flawless document of each outcome serves as a prior, so the model is defined even without any history.
     """
-    prior = history.sparkSession.range(0, 2, 1, 1).select(F.array_repeat(F.lit(0.0), len(_SYMPTOMS)), "id")
-    examples = history.union(prior).groupBy("symptoms", "label").count()
+    prior = history.sparkSession.range(0, 2, 1, 1).select(F.array_repeat(F.lit(0.0), len(_SYMPTOMS) + 1), "id")
+    examples = history.union(prior).groupBy("evidence", "label").count()
     learner = LogisticRegression(weightCol="count", regParam=0.001, maxIter=15)
-    return learner.fit(materialize(examples).withColumn("features", array_to_vector("symptoms")))
+    return learner.fit(materialize(examples).withColumn("features", array_to_vector("evidence")))

@@ -12,14 +12,10 @@ Positions count UTF-8 bytes, which can be reached in constant time and match exa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.rows import evaluate_once, select_named, skew_join
+from orderflow.operators.rows import MAX_BROADCAST_KEYS, evaluate_once, select_named, skew_join
 from orderflow.storage import materialize
 
-# Shapes are hashed into fixed ranges, which bound the two broadcast filters however many terms there are.
-# A collision only lets a useless window through to the exact join.
-_SHAPE_BUCKETS = 1 << 22
-_OPENING_BUCKETS = 1 << 16
-_MAX_OPENING_BYTES = 16
+_MAX_OPENING_BYTES = 32
 
 
 def join_containing(terms: DataFrame, term: str, texts: DataFrame, text: str) -> DataFrame:
@@ -35,22 +31,28 @@ def join_containing(terms: DataFrame, term: str, texts: DataFrame, text: str) ->
 
 
 def _windows_shaped_like(terms: DataFrame, term: str, texts: DataFrame, text: str) -> DataFrame:
-    """Replace ``text`` with a ``_window`` for each stretch of it that may be a term."""
+    """Replace ``text`` with a ``_window`` for each stretch of it that may be a term.
+
+    The opening bytes at a position tell which lengths are worth trying, and the whole shape whether to keep the
+    window. Both lookups are hashed into ranges that bound their broadcasts however many terms there are. A
+    collision only lets a useless window through to the exact join.
+    """
     shapes = materialize(select_named(terms, _shape=_shape(term)).distinct())
-    shortest = shapes.agg(F.min(F.length("_shape"))).first()[0] or 1
-    opening = min(shortest, _MAX_OPENING_BYTES)
+    shortest, longest = (size or 1 for size in shapes.selectExpr("min(length(_shape))", "max(length(_shape))").first())
+    opening_bytes = min(shortest, _MAX_OPENING_BYTES)
+    opening_buckets = max(MAX_BROADCAST_KEYS // (longest - shortest + 1), 1)
 
     def opening_at(start: Column) -> Column:
-        return _bucket(F.substring("_shape", start, opening), _OPENING_BUCKETS)
+        return _bucket(F.substring("_shape", start, opening_bytes), opening_buckets)
 
     lengths = select_named(shapes, _opening=opening_at(F.lit(1)), _length=F.length("_shape")).distinct()
-    buckets = select_named(shapes, _bucket=_bucket(F.col("_shape"), _SHAPE_BUCKETS)).distinct()
+    buckets = select_named(shapes, _bucket=_bucket(F.col("_shape"), MAX_BROADCAST_KEYS)).distinct()
 
     long_enough = texts.where(F.octet_length(text) >= shortest)
     encoded = evaluate_once(long_enough, _bytes=F.col(text).cast("binary"), _shape=_shape(text))
     starts = encoded.withColumn("_start", F.explode(F.sequence(F.lit(1), F.length("_shape") - shortest + 1)))
     start, length = F.col("_start"), F.col("_length")
-    window_bucket = _bucket(F.substring("_shape", start, length), _SHAPE_BUCKETS)
+    window_bucket = _bucket(F.substring("_shape", start, length), MAX_BROADCAST_KEYS)
     candidates = starts.join(F.broadcast(lengths), opening_at(start) == F.col("_opening")).join(
         F.broadcast(buckets), window_bucket == F.col("_bucket"), "left_semi"
     )

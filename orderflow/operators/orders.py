@@ -26,6 +26,11 @@ def po_number(is_frozen: Column) -> Column:
     return F.concat("submission_id", F.when(is_frozen, FROZEN_SUFFIX).otherwise(DRY_SUFFIX))
 
 
+def possible_orders() -> Column:
+    """Both order numbers that ``submission_id`` can give."""
+    return F.array(*(F.concat("submission_id", F.lit(suffix)) for suffix in (FROZEN_SUFFIX, DRY_SUFFIX)))
+
+
 def order_type() -> Column:
     """The ERP's order type for ``po_no``."""
     return F.when(F.col("po_no").endswith(FROZEN_SUFFIX), FROZEN_ORDER_TYPE).otherwise(DRY_ORDER_TYPE)

@@ -1,6 +1,6 @@
 """General row operators that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.dates import month_of
+from orderflow.storage import materialize
+
+# As 8-byte hashes, this many keys make a hash table of about 100 MB.
+MAX_BROADCAST_KEYS = 1 << 22
 
 _MORE_PARTITIONS_THAN_ANY_PLAN = 1 << 24
 
@@ -47,7 +51,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key(rows, keys, order, F.max_by)
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_picked"))
     return picked.select(*keys, "_picked.*")
@@ -56,11 +60,24 @@ def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pi
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to an aggregate with one row per key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and an aggregate
-    on the join keys does not: the join would share its partitions. A coalesce that merges nothing hides that
-    partitioning. Spark still broadcasts the aggregate when its size allows.
+    Adaptive execution splits a hot partition only if the join has its partitions to itself, not if it shares them
+    with an aggregate on the same keys before or after it. A coalesce that merges nothing keeps them apart. Spark
+    still broadcasts the aggregate when its size allows.
+    """
+    joined = rows.join(lookup.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN), on, how)
+    return joined.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN)
+
+
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """At least those rows of a large table that share their ``key`` with ``rows``.
+
+    If ``rows`` has few enough keys to broadcast their hashes, the table is filtered as it is scanned, which keeps
+    it out of the shuffle of a later join. Otherwise it is returned whole.
     """
-    return rows.join(lookup.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN), on, how)
+    hashes = materialize(rows.select(F.xxhash64(key).alias("_key_hash")).distinct())
+    if hashes.count() > MAX_BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
 
 
 def full_width(rows: DataFrame) -> int:

@@ -15,7 +15,7 @@ from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_table
 from orderflow.storage import job_dir
 
-MATRIX_IMPORT_ORDER = ("submission_id", "po_no", "header", "quantity")
+MATRIX_IMPORT_ORDER = ("submission_id", "po_no", "header", "submitted_at", "quantity")
 
 MATRIX_ORDERS = "matrix_orders"
 

@@ -19,8 +19,8 @@ from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_spread, read_table
 from orderflow.storage import Location, job_dir
 
-# Matrix lines have no sheet position, row id or position, so their header settles what those leave open.
-MIXED_IMPORT_ORDER = (*IMPORT_ORDER, "header")
+# Matrix lines have no sheet position, row id or position, so their cell settles what those leave open.
+MIXED_IMPORT_ORDER = (*IMPORT_ORDER, "header", "submitted_at", "quantity")
 
 
 def lines_of_both_layouts(

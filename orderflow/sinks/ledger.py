@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.dates import month_of
+from orderflow.operators.orders import possible_orders
 from orderflow.sinks.versioned import Position, VersionedTable
 
 
@@ -13,11 +14,16 @@ class Ledger(VersionedTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, "po_no string, load_month date")
 
-    def orders(self) -> DataFrame:
-        """The ``po_no`` values. A ledger that was never written is an error: as an empty one it would resend all."""
+    def orders(self, submissions: DataFrame | None = None) -> DataFrame:
+        """The ``po_no`` values: all, or at least those of the given rows' ``submission_id``.
+
+        A ledger that was never written is an error, because as an empty one it would resend every order.
+        """
         if not self.exists():
             raise FileNotFoundError(f"There is no ledger at {self.path}")
-        return self.read().select("po_no")
+        if submissions is None:
+            return self.read().select("po_no")
+        return self.read_for(submissions.select(F.explode(possible_orders()).alias("po_no")), "po_no").select("po_no")
 
     def rebuild(self, acknowledgements: DataFrame) -> None:
         """Replace the ledger with the acknowledged orders. The old one stays in force until then."""
@@ -25,7 +31,8 @@ class Ledger(VersionedTable):
 
     def extend(self, acknowledgements: DataFrame, position: Position = None) -> None:
         """Add the acknowledged orders that the ledger lacks. Doing so again adds nothing."""
-        self.append(_entries(acknowledgements).join(self.read(), "po_no", "left_anti"), position)
+        known = self.read_for(acknowledgements, "po_no")
+        self.append(_entries(acknowledgements).join(known, "po_no", "left_anti"), position)
 
 
 def _entries(acknowledgements: DataFrame) -> DataFrame:

@@ -10,23 +10,39 @@ import json
 import uuid
 from collections.abc import Callable, Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.functions.dates import midnight
-from orderflow.operators.rows import months_present
+from orderflow.operators.rows import months_present, narrowed_to
 from orderflow.sinks.tables import empty_table
 from orderflow.sources.tables import STRICT_READ
 from orderflow.storage import Location
 
+LARGE_TABLE_BYTES = 256 << 20
+MAX_SMALL_FOLDERS = 30
+
 _PART = "part"
 
 # How far the loads have come: a stream's batch id, or a time as ISO text.
 Position = int | str | None
 
 
+class _Folder(NamedTuple):
+    part: str
+    path: str
+    size: int
+
+
+class _Commit(NamedTuple):
+    version: int
+    position: Position
+    folders: list[_Folder]
+
+
 class VersionedTable:
     """A table at ``path``, optionally in parts that are replaced separately.
 
@@ -38,16 +54,16 @@ class VersionedTable:
         self._spark = spark
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._part = F.lit("all") if part is None else part
-        self._commits = Location(spark, f"{path}/commits")
-        self._seen = {"version": 0, "position": None, "parts": {}}
+        self._root = Location(spark, path)
+        self._seen = _Commit(0, None, [])
 
     def exists(self) -> bool:
         """Whether any load has been committed."""
-        return self._newest()["version"] > 0
+        return self._newest().version > 0
 
     def position(self) -> Position:
         """The position given with the last load."""
-        return self._newest()["position"]
+        return self._newest().position
 
     def has_reached(self, position: int | str) -> bool:
         """Whether the load at ``position`` was committed already, so that repeating it would count it twice."""
@@ -56,40 +72,30 @@ class VersionedTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its parts, as it stands now. Later loads don't change the result."""
-        folders = [
-            f"{self.path}/{folder}"
-            for part, folders in self._newest()["parts"].items()
-            if parts is None or part in parts
-            for folder in folders
-        ]
-        if not folders:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).options(**STRICT_READ).parquet(*folders)
+        return self._read(self._folders(parts))
+
+    def read_for(self, rows: DataFrame, key: str) -> DataFrame:
+        """As much of the table as a join to ``rows`` on ``key`` needs, so a small load doesn't shuffle all history."""
+        is_large = sum(folder.size for folder in self._newest().folders) > LARGE_TABLE_BYTES
+        return narrowed_to(self.read(), rows, key) if is_large else self.read()
 
     def parts_of(self, rows: DataFrame, key: str | None = None) -> set[str]:
         """The parts that ``rows`` belong in and, given a ``key``, those that hold a row with the same key now."""
         parts = rows.select(self._part)
         if key:
-            parts = parts.union(self.read().join(rows.select(key).distinct(), key, "left_semi").select(self._part))
+            matched = self.read_for(rows, key).join(rows.select(key).distinct(), key, "left_semi")
+            parts = parts.union(matched.select(self._part))
         return {part for (part,) in parts.distinct().collect()}
 
     def append(self, rows: DataFrame, position: Position = None) -> None:
-        """Add rows."""
-        self.replace(rows, position, parts=())
+        """Add rows. Once many small loads have piled up, they are rewritten as one along with the new rows."""
+        small = [folder for folder in self._newest().folders if folder.size < LARGE_TABLE_BYTES]
+        folded = small if len(small) >= MAX_SMALL_FOLDERS else []
+        self._commit(self._read(folded).unionByName(rows.select(*self._schema.names)), folded, position)
 
     def replace(self, rows: DataFrame, position: Position = None, parts: Collection[str] | None = None) -> None:
         """Put ``rows`` in place of the given parts, or of the whole table."""
-        before = self._newest()
-        kept = {part: folders for part, folders in before["parts"].items() if parts is not None and part not in parts}
-        load = f"data/{uuid.uuid4().hex}"
-        in_parts = rows.select(*self._schema.names, self._part.alias(_PART))
-        in_parts.write.partitionBy(_PART).parquet(f"{self.path}/{load}")
-        for name in Location(self._spark, f"{self.path}/{load}").names():
-            part = name.removeprefix(f"{_PART}=")
-            kept[part] = [*kept.get(part, []), f"{load}/{name}"]
-        commit = {"version": before["version"] + 1, "position": position, "parts": kept}
-        self._commit_file(commit["version"]).create(json.dumps(commit))
-        self._seen = commit
+        self._commit(rows, self._folders(parts), position)
 
     def upsert(self, rows: DataFrame, key: str, position: Position = None) -> None:
         """Put ``rows`` in place of those with the same ``key``, and keep the others."""
@@ -103,19 +109,41 @@ class VersionedTable:
         """Rewrite ``parts`` as ``combine`` of their rows and the new ones. The other parts are not even read."""
         self.replace(combine(self.read(parts).unionByName(rows.select(*self._schema.names))), position, parts)
 
+    def _folders(self, parts: Collection[str] | None) -> list[_Folder]:
+        return [folder for folder in self._newest().folders if parts is None or folder.part in parts]
+
+    def _read(self, folders: Collection[_Folder]) -> DataFrame:
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).options(**STRICT_READ)
+        return reader.parquet(*(f"{self.path}/{folder.path}" for folder in folders))
+
+    def _commit(self, rows: DataFrame, replaced: Collection[_Folder], position: Position) -> None:
+        before, load = self._seen, f"data/{uuid.uuid4().hex}"
+        in_parts = rows.select(*self._schema.names, self._part.alias(_PART))
+        in_parts.write.partitionBy(_PART).parquet(f"{self.path}/{load}")
+        folders = [folder for folder in before.folders if folder not in replaced]
+        for name in (self._root / load).names():
+            path = f"{load}/{name}"
+            folders.append(_Folder(name.removeprefix(f"{_PART}="), path, (self._root / path).size()))
+        after = _Commit(before.version + 1, position, folders)
+        self._commit_file(after.version).create(json.dumps(after._asdict()))
+        self._seen = after
+
     def _commit_file(self, version: int) -> Location:
-        return self._commits / f"{version:012d}.json"
+        return self._root / f"commits/{version:012d}.json"
 
-    def _newest(self) -> dict:
+    def _newest(self) -> _Commit:
         """The newest commit. Versions have no gaps, so doubling steps find it without listing them all."""
-        found, step = self._seen["version"], 1
+        found, step = self._seen.version, 1
         while step:
             if self._commit_file(found + step).exists():
                 found, step = found + step, step * 2
             else:
                 step //= 2
-        if found > self._seen["version"]:
-            self._seen = json.loads(self._commit_file(found).read_text())
+        if found > self._seen.version:
+            stored = json.loads(self._commit_file(found).read_text())
+            self._seen = _Commit(found, stored["position"], [_Folder(*folder) for folder in stored["folders"]])
         return self._seen
 
 

@@ -1,11 +1,15 @@
 """Landed files, from the ``landed_files`` table or straight from folders, and the job that each belongs to."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators.rows import union_all
 from orderflow.sources.tables import STRICT_READ, STRICT_STREAM, read_table
+from orderflow.storage import Location
 
 SUCCESS_FOLDER = "done"
 ERROR_FOLDER = "errors"
@@ -16,6 +20,10 @@ LOOKUP_FOLDER = "lookups"
 ERROR_LOG_PREFIX = "ErrorLogCS"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_PATH_STEP = "[^/]+"
+
+# Without this, one subfolder named like "day=1" would make Spark read only that and pass over the files beside it.
+_PLAIN_FOLDERS = {"recursiveFileLookup": "true"}
 
 
 def is_success_log() -> Column:
@@ -37,19 +45,22 @@ def is_lookup() -> Column:
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], folder: str) -> DataFrame:
-    """The files in ``paths``, laid out like ``landed_files`` rows of the given ``folder``.
+    """The files in ``paths``, which may be globs, laid out like ``landed_files`` rows of the given ``folder``.
 
     Subfolders count only for workbooks, whose downloads are filed by time. A missing folder or an unreadable file
     is an error. Spark does not list empty files, nor those whose names start with a dot or an underscore.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return _as_landed(spark.read.format("binaryFile").options(**STRICT_READ, **_depth(folder)).load(paths), folder)
+    by_depth = defaultdict(list)
+    for path in [paths] if isinstance(paths, str) else paths:
+        by_depth[_depth_of(spark, path)].append(path)
+    reader = spark.read.format("binaryFile").options(**STRICT_READ, **_PLAIN_FOLDERS)
+    return union_all(_as_landed(reader.load(alike), folder, depth) for depth, alike in by_depth.items())
 
 
 def stream_folder(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """Like ``read_folders``, as a stream of the files that arrive in ``path``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_landed(reader.options(**STRICT_STREAM, **_depth(folder)).load(path), folder)
+    return _as_landed(reader.options(**STRICT_STREAM, **_PLAIN_FOLDERS).load(path), folder, _depth_of(spark, path))
 
 
 def success_logs(spark: SparkSession, data_dir: str, log_dirs: Sequence[str] = ()) -> DataFrame:
@@ -71,12 +82,14 @@ def _landed(spark: SparkSession, data_dir: str, paths: Sequence[str], folder: st
     return read_folders(spark, paths, folder) if paths else read_table(spark, data_dir, "landed_files")
 
 
-def _depth(folder: str) -> dict[str, bool]:
-    return {"recursiveFileLookup": folder == FORMS_FOLDER}
+def _depth_of(spark: SparkSession, path: str) -> int:
+    return len(re.findall(_PATH_STEP, Location(spark, path).qualified()))
 
 
-def _as_landed(files: DataFrame, folder: str) -> DataFrame:
-    """Logs lie at ``<station>/<folder>/<file name>``."""
+def _as_landed(files: DataFrame, folder: str, depth: int) -> DataFrame:
+    """Name the files below a path of ``depth`` steps. Logs lie at ``<station>/<folder>/<file name>``."""
+    if folder != FORMS_FOLDER:
+        files = files.where(F.regexp_count("_metadata.file_path", F.lit(_PATH_STEP)) <= depth + 1)
     steps = F.split("path", "/")
     return files.select(
         F.col("path").alias("file_path"),

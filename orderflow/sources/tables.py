@@ -57,9 +57,14 @@ STRICT_STREAM = {**STRICT_READ, "maxFileAge": "36500d"}
 _TRIVIAL_BYTES, _ROW_GROUP_BYTES = 512 << 10, 16 << 20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one Parquet file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).options(**STRICT_READ).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).options(**STRICT_READ).parquet(table_path(data_dir, name))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,7 +74,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A large one is read where it lies.
     """
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = Location(spark, f"{data_dir}/{name}.parquet").size()
+    size = Location(spark, table_path(data_dir, name)).size()
     return table.repartition(cores, table.columns[0]) if _TRIVIAL_BYTES < size < cores * _ROW_GROUP_BYTES else table
 
 

@@ -1,11 +1,14 @@
 """The shared working folder, and small file operations on any file system that Spark can reach."""
 
 import copy
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -23,7 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, output_dir: str | None = None) -> str:
     """Where a job writes: ``output_dir``, or else a new folder in the shared one."""
-    return output_dir.rstrip("/") if output_dir else f"{shared_dir(spark)}/job-{uuid.uuid4().hex}"
+    if output_dir:
+        return output_dir.rstrip("/")
+    folder = f"{shared_dir(spark)}/job-{uuid.uuid4().hex}"
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Structured Streaming jobs that keep hand-offs, the ledger and running totals current.
 
-Each job reads the files that arrive in a landing folder. Without one it replays the stored table in the order in
-which its rows first landed, which backfills a new deployment through the same code. A job handles what has landed
-and stops, unless ``poll_seconds`` keeps it running. Started again with the same ``output_dir``, it resumes without
-losing or repeating rows.
+Each job reads the files that arrive in a landing folder. Without one it replays the stored table, which backfills a
+new deployment through the same code. A job handles what has landed and stops, unless ``poll_seconds`` keeps it
+running. Started again with the same ``output_dir``, it resumes without losing or repeating rows.
 
 No job sets a watermark, because no order, log or invoice line is ever too late to count.
 """

@@ -1,12 +1,11 @@
 """Tables as streams of arriving Parquet files."""
 
-import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.sinks.tables import replace_table
-from orderflow.sources.tables import SCHEMAS, STRICT_STREAM, read_table
+from orderflow.sources.tables import SCHEMAS, STRICT_STREAM, read_table, table_path
 from orderflow.storage import Location
 
 REPLAY_INCREMENTS = 3
@@ -21,15 +20,25 @@ _ARRIVAL_ORDER = {
 }
 
 
-def arrivals(spark: SparkSession, data_dir: str, table: str, landing_dir: str | None, output_dir: str) -> DataFrame:
-    """The rows of ``table`` that arrive in ``landing_dir``, or else a replay of the stored table."""
+def arrivals(
+    spark: SparkSession, data_dir: str, table: str, landing_dir: str | None, output_dir: str, in_order: bool = False
+) -> DataFrame:
+    """The rows of ``table`` that arrive in ``landing_dir``, or else a replay of the stored table in a few increments.
+
+    A table of many files is replayed where it lies. One with too few, or that must come ``in_order``, is first
+    copied into files by time of arrival.
+    """
     reader = spark.readStream.schema(SCHEMAS[table]).options(**STRICT_STREAM)
     if landing_dir:
         return reader.parquet(landing_dir)
-    folder = Location(spark, f"{output_dir}/replay/{table}")
-    if not (folder / "_READY").exists():
-        _land_in_order(read_table(spark, data_dir, table), _ARRIVAL_ORDER[table], folder)
-    return reader.option("maxFilesPerTrigger", math.ceil(len(folder.names()) / REPLAY_INCREMENTS)).parquet(folder.path)
+    stored = read_table(spark, data_dir, table)
+    path, file_count = table_path(data_dir, table), len(stored.inputFiles())
+    if in_order or file_count < REPLAY_INCREMENTS:
+        folder = Location(spark, f"{output_dir}/replay/{table}")
+        if not (folder / "_READY").exists():
+            _land_in_order(stored, _ARRIVAL_ORDER[table], folder)
+        path, file_count = folder.path, len(folder.names())
+    return reader.option("maxFilesPerTrigger", max(file_count // REPLAY_INCREMENTS, 1)).parquet(path)
 
 
 def _land_in_order(rows: DataFrame, order: tuple[str, ...], folder: Location) -> None:

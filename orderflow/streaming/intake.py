@@ -26,7 +26,7 @@ from orderflow.sinks.ledger import Ledger
 from orderflow.sinks.versioned import VersionedTable
 from orderflow.sources.files import FORMS_FOLDER, is_workbook, stream_folder, success_logs
 from orderflow.sources.workbooks import DOWNLOAD, DOWNLOAD_ORDER, newest_sheet_rows, readable
-from orderflow.storage import job_dir
+from orderflow.storage import job_dir, materialize
 from orderflow.streaming.arrivals import arrivals
 from orderflow.streaming.increments import batch_of_increment, run_stream
 
@@ -63,7 +63,7 @@ def stream_order_intake(
 
     def handle(increment: DataFrame, number: int) -> None:
         batch = batch_of_increment(spark, output_dir, table, number, _today(run_date, poll_seconds))
-        waiting = batch.screen(increment, ledger.orders())
+        waiting = batch.screen(increment, ledger.orders(increment))
         batch.hand_off(table, waiting, layout(batch.run_date), ["workbook", *IMPORT_ORDER])
 
     run_stream(lines, handle, f"{output_dir}/checkpoints/{table}", poll_seconds)
@@ -83,21 +83,27 @@ def stream_matrix_intake(
 ) -> DataFrame:
     """Take in matrix rows as they land, handing off each distinct line once however often its row lands.
 
-    The stream's state keeps a digest of every cell it has seen. Each increment with lines becomes a batch of
-    ``streamed_matrix_orders``, with its ``quarantine``. Returns all that was handed off.
+    The versioned table ``seen_matrix_cells`` keeps a digest of every cell for good. Each increment with new lines
+    becomes a batch of ``streamed_matrix_orders``, with its ``quarantine``. Returns all that was handed off.
     """
     output_dir, table = job_dir(spark, output_dir), "streamed_matrix_orders"
     ledger, layout = _ledger(spark, data_dir, ledger_dir), matrix_layout(supplier)
     cells = matrix.filled_cells(arrivals(spark, data_dir, "matrix_submissions", landing_dir, output_dir))
-    unseen = cells.withColumn("digest", fingerprint(*cells.columns)).dropDuplicates(["digest"]).drop("digest")
-    lines = matrix.order_lines(unseen)
+    seen = VersionedTable(spark, f"{output_dir}/seen_matrix_cells", "digest binary")
 
     def handle(increment: DataFrame, number: int) -> None:
+        if seen.has_reached(number):
+            return
+        # A batch distinct drops copies before the shuffle, where the stream's own would send them all to one task.
+        distinct = increment.distinct().withColumn("digest", fingerprint(*cells.columns))
+        unseen = materialize(distinct.join(seen.read_for(distinct, "digest"), "digest", "left_anti"))
         batch = batch_of_increment(spark, output_dir, table, number, _today(run_date, poll_seconds))
-        batch.hand_off(table, batch.screen(increment, ledger.orders()), layout, MATRIX_IMPORT_ORDER)
+        waiting = batch.screen(matrix.order_lines(unseen), ledger.orders(unseen))
+        batch.hand_off(table, waiting, layout, MATRIX_IMPORT_ORDER)
+        seen.append(unseen, number)
 
-    run_stream(lines, handle, f"{output_dir}/checkpoints/{table}", poll_seconds)
-    return _handed_off(output_dir, table, select_named(lines, **layout))
+    run_stream(cells, handle, f"{output_dir}/checkpoints/{table}", poll_seconds)
+    return _handed_off(output_dir, table, select_named(matrix.order_lines(cells), **layout))
 
 
 def stream_workbook_intake(

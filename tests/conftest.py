@@ -21,7 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        # A zone with daylight saving shows up any result that depends on the session's zone.
+        # Two zones, one with daylight saving, show up any result that depends on the JVM's or the session's.
+        "spark.driver.extraJavaOptions": "-Duser.timezone=Asia/Singapore",
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("orderflow tests", settings)

@@ -38,11 +38,12 @@ def test_a_job_runs_on_executors_that_cannot_import_the_package(tmp_path):
     write_files(tmp_path, download("a.xlsx", "2025-03-01", sheets), log("1-F"))
     home = str(Path(orderflow.__file__).parents[1])
     start = f"import sys; sys.path.insert(0, {home!r}); from orderflow.cli import main; main()"
-    arguments = "workbook_order_intake . --workbook-dirs north/forms --log-dirs north/done --output-dir out"
-    settings = "--run-date 2025-03-10 --save-to result --conf spark.master=local[2] --conf spark.sql.shuffle.partitions=2"
+    arguments = """
+        workbook_order_intake . --workbook-dirs north/forms --log-dirs north/done --output-dir out
+        --run-date 2025-03-10 --save-to result --conf spark.master=local[2] --conf spark.sql.shuffle.partitions=2"""
 
     subprocess.run(
-        [sys.executable, "-c", start, *arguments.split(), *settings.split()],
+        [sys.executable, "-c", start, *arguments.split()],
         cwd=tmp_path,
         env={**os.environ, "PYTHONPATH": ""},
         check=True,

@@ -138,7 +138,7 @@ def test_an_empty_batch_is_not_written(spark, tables, out):
 
 def test_logs_can_be_a_folder_whose_subfolders_are_ignored(spark, tables, tmp_path):
     write_files(
-        tmp_path, log("1-D"), landed("done/old", "a.txt", "OrderNo : 2-D"), landed("done", "a.log", "OrderNo : 3-D")
+        tmp_path, log("1-D"), landed("done/day=1", "a.txt", "OrderNo : 2-D"), landed("done", "a.log", "OrderNo : 3-D")
     )
     data_dir = tables(list_submissions=[form("1"), form("2"), form("3")])
 

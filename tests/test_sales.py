@@ -5,6 +5,8 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from orderflow.operators import sales
 from orderflow.plans.sales.extract import extract_invoices, month_of_invoices
 from orderflow.plans.sales.facts import sales_facts
@@ -139,9 +141,10 @@ def test_the_extract_is_the_same_however_the_read_is_divided(spark, awkward_dir)
     # An embedded database in this process's memory stands in for the ERP.
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-    for table in ("invoices", "invoice_lines"):
-        rows = read_table(spark, awkward_dir, table)
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, table)
+    for table, timestamp in (("invoices", "INVOICE_DATE"), ("invoice_lines", "CREATION_DATE")):
+        rows = read_table(spark, awkward_dir, table).withColumn(timestamp, F.col(timestamp).cast("string"))
+        writer = rows.toDF(*map(str.upper, rows.columns)).write
+        writer.option("createTableColumnTypes", f"{timestamp} TIMESTAMP").jdbc(url, table)
 
     for connections in (1, 7):
         extract = extract_invoices(spark, url, connections=connections)

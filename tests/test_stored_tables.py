@@ -45,6 +45,27 @@ def test_a_load_replaces_only_its_parts_and_readers_keep_their_version(spark, ou
     assert values(reader.read(), "id") == [0, 1, 2, 3, 4, 11]
 
 
+def test_many_small_loads_are_folded_together(spark, out, monkeypatch):
+    monkeypatch.setattr("orderflow.sinks.versioned.MAX_SMALL_FOLDERS", 2)
+    table = VersionedTable(spark, out, "id bigint")
+
+    for start in range(5):
+        table.append(spark.range(start, start + 1))
+
+    assert values(table.read(), "id") == [0, 1, 2, 3, 4]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+
+def test_a_large_table_is_narrowed_to_a_load_only_while_its_keys_fit_a_broadcast(spark, out, monkeypatch):
+    monkeypatch.setattr("orderflow.sinks.versioned.LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr("orderflow.operators.rows.MAX_BROADCAST_KEYS", 3)
+    table = VersionedTable(spark, out, "id bigint")
+    table.replace(spark.range(10))
+
+    assert values(table.read_for(spark.range(8, 11), "id"), "id") == [8, 9]
+    assert table.read_for(spark.range(4), "id").count() == 10
+
+
 def test_a_missing_ledger_is_not_taken_for_an_empty_one(spark, out):
     with pytest.raises(FileNotFoundError):
         Ledger(spark, out).orders()

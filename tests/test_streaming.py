@@ -1,6 +1,7 @@
 """Streams that are stopped between doing an increment's work and recording it, and fed out of order."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -49,6 +50,12 @@ def stop_after_first_increment(monkeypatch):
     return run
 
 
+@pytest.fixture(autouse=True)
+def large_history(monkeypatch):
+    """Look up stored tables the way huge ones are."""
+    monkeypatch.setattr("orderflow.sinks.versioned.LARGE_TABLE_BYTES", 0)
+
+
 @pytest.fixture
 def landing(tmp_path):
     return tmp_path / "landing"
@@ -113,6 +120,15 @@ def test_the_ledger_follows_a_folder_of_logs(spark, tmp_path, out, stop_after_fi
     assert values(stream_ledger(spark, "unused", **options), "po_no") == ["A", "B", "C"]
 
 
+def test_a_table_of_many_files_is_replayed_in_increments_without_a_copy(spark, tmp_path, out):
+    for order in "ABCABC":
+        land(tmp_path / "landed_files.parquet", "landed_files", log(order))
+
+    assert values(stream_ledger(spark, str(tmp_path), output_dir=out), "po_no") == ["A", "B", "C"]
+    assert [path.name for path in Path(out).iterdir()] == ["ledger"]
+    assert len(list(Path(out, "ledger", "commits").glob("*.json"))) == 3
+
+
 def test_an_acknowledgement_may_arrive_before_its_batch(spark, tmp_path, out, stop_after_first_increment):
     options = {
         "batch_landing_dir": land(tmp_path / "batches", "import_batches", batch(2, "2025-03-01", "A", "A")),
