@@ -13,7 +13,7 @@ from orderflow.storage import job_dir, materialize
 
 _ITEM = ("item_code", "order_uom")
 
-# A new item is judged on at least this many weeks, so that one order isn't taken for a weekly habit.
+# A new item is measured over at least this many weeks, so that one order isn't taken for a weekly habit.
 _MIN_HISTORY_WEEKS = 3
 
 

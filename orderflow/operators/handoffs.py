@@ -33,11 +33,13 @@ def with_status(batches: DataFrame, files: DataFrame) -> DataFrame:
     return matched.withColumn("status", status).drop("file_name")
 
 
-def with_error_text(judged: DataFrame, files: DataFrame) -> DataFrame:
+def with_error_text(classed: DataFrame, files: DataFrame) -> DataFrame:
     """Add the whole error log of each failed batch as ``error_text``."""
     texts = files.where(is_error_log()).select("file_path", decode_text(F.col("content")).alias("error_text"))
-    is_own_log = (F.col("error_log") == F.col("file_path")) & (F.col("status") == "failed")
-    return judged.join(texts, is_own_log, "left").drop("file_path")
+    # Most batches have no error log. Keying those by their id keeps them from gathering in one task.
+    failed = F.col("status") == "failed"
+    log_or_id = F.when(failed, F.col("error_log")).otherwise(F.col("batch_id").cast("string"))
+    return classed.join(texts, failed & (log_or_id == F.col("file_path")), "left").drop("file_path")
 
 
 def log_stamp(run_at: str) -> Column:

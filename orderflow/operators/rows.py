@@ -58,11 +58,11 @@ def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pi
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to an aggregate with one row per key.
+    """Join ``rows``, whose keys may be hot, to a lookup with one or a few rows per key.
 
     Adaptive execution splits a hot partition only if the join has its partitions to itself, not if it shares them
     with an aggregate on the same keys before or after it. A coalesce that merges nothing keeps them apart. Spark
-    still broadcasts the aggregate when its size allows.
+    still broadcasts the lookup when its size allows.
     """
     joined = rows.join(lookup.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN), on, how)
     return joined.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN)

@@ -14,7 +14,7 @@ from orderflow.defaults import ORGANIZATION_ID
 from orderflow.functions.numbers import displayed_number, product, ratio, whole_number
 from orderflow.functions.text import trim_to_null
 from orderflow.operators.master_data import items_of, sales_reps, ship_to_sites
-from orderflow.operators.rows import select_named
+from orderflow.operators.rows import select_named, skew_join
 from orderflow.sources.tables import ErpTables
 
 # Invoice lines for free goods are described as "100% ...". They point to an order line that is billed already.
@@ -93,21 +93,20 @@ def facts(
     sites = ship_to_sites(erp.master_records) if sites is None else sites
     quantity, rate = F.col("invoiced_quantity"), F.col("conversion_rate")
     sold_loose = F.col("order_uom") == F.col("primary_uom")
-    return (
+    sold = (
         billed_lines(erp)
         .where(has_quantity() & is_charged())
         .join(sales_reps(erp.master_records), "salesrep_id")
         .join(sites, F.col("ship_to_site_use_id") == F.col("site_use_id"))
-        .join(rates, "item_id")
-        .withColumns(
-            {
-                **{name: trim_to_null(name) for name in ("sales_rep", "brand", "ordered_item", "item_description")},
-                "customer_name": trim_to_null("party_name"),
-                "amount": product(quantity, "unit_selling_price"),
-                "loose_qty": F.when(sold_loose, quantity).otherwise(product(quantity, rate)),
-                "carton_qty": F.when(sold_loose, ratio(quantity, rate)).otherwise(quantity.cast("double")),
-            }
-        )
+    )
+    return skew_join(sold, rates, "item_id").withColumns(
+        {
+            **{name: trim_to_null(name) for name in ("sales_rep", "brand", "ordered_item", "item_description")},
+            "customer_name": trim_to_null("party_name"),
+            "amount": product(quantity, "unit_selling_price"),
+            "loose_qty": F.when(sold_loose, quantity).otherwise(product(quantity, rate)),
+            "carton_qty": F.when(sold_loose, ratio(quantity, rate)).otherwise(quantity.cast("double")),
+        }
     )
 
 

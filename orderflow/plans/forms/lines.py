@@ -33,7 +33,7 @@ def product_line_rejects(spark: SparkSession, data_dir: str, *, output_dir: str
     rejects = checked.dropna(subset="reject_reason").select(
         "row_id", "pos", "workbook", "sheet", "submission_id", "piece", "reject_reason"
     )
-    return replace_table(rejects, f"{job_dir(spark, output_dir)}/product_line_rejects")
+    return replace_table(rejects.hint("rebalance"), f"{job_dir(spark, output_dir)}/product_line_rejects")
 
 
 def accepted_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,26 @@ def sales_rollup(spark: SparkSession, data_dir: str, *, organization_id: int = O
     facts = _monthly_facts(spark, data_dir, organization_id)
     levels = ["invoice_month", "brand", "sales_rep"]
     sums = [total("amount").alias("amount"), total("loose_qty").alias("loose_qty")]
-    # The rollup and its distinct counts copy every row twelve times, so they get one row per invoice, not per line.
-    per_invoice = facts.groupBy(*levels, "invoice_id", "account_id").agg(*sums)
-    rolled_up = per_invoice.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+    # An invoice has one month and one account. So marking its first row, overall and per brand, makes invoices
+    # add up like money, and the rollup needs only one row per account instead of copies of every line.
+    in_invoice = Window.partitionBy("invoice_id").orderBy("brand")
+    position = F.row_number().over(in_invoice)
+    counted_at = {
+        "once_per_rep": F.lit(True), "once_per_brand": position == F.rank().over(in_invoice), "once": position == 1
+    }
+    per_account = (
+        facts.groupBy(*levels, "account_id", "invoice_id")
+        .agg(*sums)
+        .withColumns(counted_at)
+        .groupBy(*levels, "account_id")
+        .agg(*sums, *(F.count_if(name).alias(name) for name in counted_at))
+    )
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    invoices = F.when(depth == 3, F.sum("once_per_rep")).when(depth == 2, F.sum("once_per_brand"))
+    rolled_up = per_account.rollup(*levels).agg(
+        depth.alias("depth"),
         *sums,
-        F.count_distinct("invoice_id").alias("invoice_count"),
+        invoices.otherwise(F.sum("once")).alias("invoice_count"),
         F.count_distinct("account_id").alias("account_count"),
     )
     return rolled_up.select("depth", *levels, "amount", "loose_qty", "invoice_count", "account_count")

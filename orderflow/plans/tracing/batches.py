@@ -33,10 +33,10 @@ def import_outcomes(
     batches, landed = read_table(spark, data_dir, "import_batches"), read_table(spark, data_dir, "landed_files")
     if run_date:
         batches = batches.where(on_day("run_at", run_date))
-    judged = with_error_text(with_status(batches, landed), landed).withColumns(
+    classed = with_error_text(with_status(batches, landed), landed).withColumns(
         {"run_date": F.to_date("run_at"), "log_stamp": F.when(F.col("status") == "imported", log_stamp("run_at"))}
     )
-    outcomes = materialize(judged.select("batch_id", "station", "run_date", "status", "error_text", "log_stamp"))
+    outcomes = materialize(classed.select("batch_id", "station", "run_date", "status", "error_text", "log_stamp"))
 
     table = VersionedTable(spark, f"{output_dir}/import_outcomes", outcomes.schema)
     table.upsert(outcomes, "batch_id")
@@ -79,9 +79,9 @@ def pending_order_aging(spark: SparkSession, data_dir: str, *, run_date: date =
         )
     )
     statuses = with_status(batches, read_table(spark, data_dir, "landed_files"))
-    judged = attempts.join(statuses.selectExpr("batch_id AS last_batch_id", "status AS last_status"), "last_batch_id")
+    classed = attempts.join(statuses.selectExpr("batch_id AS last_batch_id", "status AS last_status"), "last_batch_id")
     age = F.datediff(F.lit(run_date), F.to_date("first_sent_at"))
-    return select_named(judged, *attempts.columns, "last_status", age_days=age)
+    return select_named(classed, *attempts.columns, "last_status", age_days=age)
 
 
 def batch_acknowledgements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +94,8 @@ def batch_acknowledgements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ledger = logged.select("po_no").distinct()
     orders = flag_imported(skew_join(sent, first_sends, "po_no"), ledger, "po_no", "imported")
-    judged = orders.join(in_time.withColumn("in_time", F.lit(True)), ["batch_id", "po_no"], "left")
-    counts = judged.groupBy("batch_id").agg(
+    classed = orders.join(in_time.withColumn("in_time", F.lit(True)), ["batch_id", "po_no"], "left")
+    counts = classed.groupBy("batch_id").agg(
         F.count("*").alias("order_count"),
         F.count_if(F.col("batch_id") != F.col("first_batch_id")).alias("resent_count"),
         F.count("in_time").alias("acknowledged_count"),
@@ -123,8 +123,8 @@ def import_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Empty batches say nothing about the importer and are passed over.
     """
-    judged = with_status(read_table(spark, data_dir, "import_batches"), read_table(spark, data_dir, "landed_files"))
-    attempts = judged.where("status <> 'no_data'").select("station", *_BATCH_ORDER, "status")
+    classed = with_status(read_table(spark, data_dir, "import_batches"), read_table(spark, data_dir, "landed_files"))
+    attempts = classed.where("status <> 'no_data'").select("station", *_BATCH_ORDER, "status")
     imported = F.col("status") == "imported"
     counted = OrderedGroups.of(attempts, ["station"], _BATCH_ORDER).with_running("imports", F.sum, imported.cast("int"))
     # An outage's batches and the import that ends it all have the same number of imports before them.

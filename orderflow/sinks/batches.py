@@ -64,7 +64,7 @@ class Batch:
 
     def report(self, table: str, rows: DataFrame) -> None:
         """File a side table of the run. It is written even when empty, which shows that the check was made."""
-        replace_table(rows, self.folder(table))
+        replace_table(rows.hint("rebalance"), self.folder(table))
 
     def hand_off(
         self, table: str, lines: DataFrame, layout: Layout, order: Sequence[str], partition_by: Sequence[str] = ()

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -15,7 +16,7 @@ from pyspark.sql.types import DataType, DateType, NumericType
 
 from orderflow.operators.layouts import Layout
 from orderflow.operators.ordered import OrderedGroups
-from orderflow.operators.rows import full_width, select_named
+from orderflow.operators.rows import full_width, select_named, union_all
 from orderflow.sinks.versioned import VersionedTable
 from orderflow.sinks.xlsx import DATE, NUMBER, TEXT, SheetColumn, write_sheet
 from orderflow.storage import Location
@@ -52,30 +53,35 @@ def write_workbooks(
     row. A first run without rows writes nothing. ``rows`` is read twice, so it should be materialized.
     """
     spark, named = rows.sparkSession, rows.withColumn("stem", stem)
+    columns = [
+        SheetColumn(field.name, _kind(field.dataType), (widths or {}).get(field.name, _DEFAULT_WIDTH))
+        for field in select_named(rows, **layout).schema
+    ]
+    values = {column.name: _as_stored(layout[column.name], column.kind) for column in columns}
+    sizes = named.groupBy("stem").agg(F.count("*").alias("rows"), F.sum(_most_xml_bytes(values)).alias("bytes"))
+    most_rows, most_bytes = (size or 0 for size in sizes.agg(F.max("rows"), F.max("bytes")).first())
     manifest = VersionedTable(spark, f"{folder}/_manifests/{run}", _MANIFEST)
-    largest = named.groupBy("stem").count().agg(F.max("count")).first()[0] or 0
-    if not largest and not manifest.exists():
+    if not most_rows and not manifest.exists():
         return manifest.read()
 
-    numbered = named.withColumn("file_no", F.lit(1)) if largest <= row_limit else _in_files(named, order, row_limit)
+    numbered = named.withColumn("file_no", F.lit(1)) if most_rows <= row_limit else _in_files(named, order, row_limit)
     earlier_files = manifest.read().select("stem", "file_no")
     by_file = (
-        numbered.withColumn("is_row", F.lit(True))
-        .unionByName(earlier_files, allowMissingColumns=True)
+        union_all([numbered.withColumn("is_row", F.lit(True)), earlier_files])
         .repartition(full_width(rows), "stem", "file_no")
         .sortWithinPartitions("stem", "file_no", *order)
     )
-    columns = [
-        SheetColumn(field.name, _kind(field.dataType), (widths or {}).get(field.name, _DEFAULT_WIDTH))
-        for field in select_named(rows, **layout).schema
-    ]
-    values = {column.name: _as_stored(layout[column.name], column.kind) for column in columns}
-    writer = _Writer(Location(spark, folder).qualified(), sheet, columns)
+    writer = _Writer(Location(spark, folder).qualified(), sheet, columns, huge=most_bytes > zipfile.ZIP64_LIMIT)
     written = select_named(by_file, "stem", "file_no", "is_row", **values).mapInArrow(writer.write_all, _MANIFEST)
     manifest.replace(written.where("row_count > 0"))
     return manifest.read()
 
 
+def _most_xml_bytes(values: Layout) -> Column:
+    """A bound on a row's size in a sheet: an escape takes up to 7 bytes, and a cell's markup under 100."""
+    return 7 * F.octet_length(F.concat_ws("", *values.values())).cast("bigint") + 100 * (len(values) + 1)
+
+
 def _in_files(named: DataFrame, order: Sequence[str], row_limit: int) -> DataFrame:
     """Number each stem's files. A hash breaks ties, so that a long run of equal keys is spread like any other."""
     untied = named.withColumn("_tie_break", F.xxhash64(*named.columns))
@@ -98,6 +104,7 @@ class _Writer:
     folder: str
     sheet: str
     columns: Sequence[SheetColumn]
+    huge: bool
 
     def write_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -114,7 +121,7 @@ class _Writer:
         stream = file_system.open_output_stream(draft)
         try:
             with stream:
-                row_count = write_sheet(stream, self.sheet, self.columns, rows)
+                row_count = write_sheet(stream, self.sheet, self.columns, rows, self.huge)
         except Exception:
             file_system.delete_file(draft)
             raise

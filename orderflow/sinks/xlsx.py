@@ -63,9 +63,12 @@ _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\U0000fffe\U0000ffff]|_(
 
 
 def write_sheet(
-    target: BinaryIO, sheet: str, columns: Sequence[SheetColumn], rows: Iterable[Sequence[str | None]]
+    target: BinaryIO, sheet: str, columns: Sequence[SheetColumn], rows: Iterable[Sequence[str | None]], huge: bool
 ) -> int:
-    """Write a header row and ``rows`` to ``target``, one at a time, and return how many rows there were."""
+    """Write a header row and ``rows`` to ``target``, one at a time, and return how many rows there were.
+
+    A ``huge`` sheet, which may exceed 2 GB, needs the ZIP64 format that older spreadsheet programs can't open.
+    """
     letters = [_column_letters(number) for number in range(len(columns))]
     kinds = [column.kind for column in columns]
     widths = "".join(
@@ -78,7 +81,7 @@ def write_sheet(
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
         for name, xml in {**_FIXED_PARTS, "xl/workbook.xml": workbook}.items():
             package.writestr(name, _DECLARATION + xml)
-        part = package.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
+        part = package.open("xl/worksheets/sheet1.xml", "w", force_zip64=huge)
         with io.TextIOWrapper(part, encoding="utf-8", newline="") as xml:
             xml.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><cols>{widths}</cols><sheetData>')
             xml.write(_row_xml(1, letters, [_HEADER] * len(columns), [column.name for column in columns]))

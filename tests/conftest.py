@@ -22,7 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # Two zones, one with daylight saving, show up any result that depends on the JVM's or the session's.
-        "spark.driver.extraJavaOptions": "-Duser.timezone=Asia/Singapore",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=Asia/Singapore -XX:+UseParallelGC",
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("orderflow tests", settings)

@@ -7,9 +7,11 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from orderflow.operators import matrix
+from orderflow.operators import matrix, product_lines
 from orderflow.plans.forms.lines import accepted_order_lines, product_line_rejects
 from orderflow.plans.forms.matrix import compact_matrix_forms, unpivot_matrix
 from orderflow.plans.intake.matrix import matrix_orders
@@ -32,6 +34,8 @@ PEAS_AND_FLOUR = (
     "Total: 41.00 SGD"
 )
 TODAY = "run_date=2025-03-31"
+WORDS = st.text(st.characters(categories=["L", "N", "S"]), min_size=1, max_size=8)
+AMOUNTS = st.decimals(-(10**13), 10**13, places=4)
 
 
 def test_only_the_unacknowledged_order_of_a_submission_is_handed_off(spark, tables):
@@ -78,6 +82,18 @@ def test_odd_product_lines_are_read_by_position_or_rejected_with_a_reason(spark,
     )
 
 
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(WORDS, WORDS, AMOUNTS, AMOUNTS, WORDS), min_size=25, max_size=40))
+def test_parsing_undoes_what_the_form_prints(spark, items):
+    cell = "".join(item(code, f"{quantity:f}", f"{price:f}", name, uom) for name, code, price, quantity, uom in items)
+
+    lines = product_lines.parse_lines(spark.createDataFrame([(cell + "Total: 1.00 SGD",)], "products string"))
+
+    assert bag(lines, "pos", "item_name", "raw_code", "unit_price", "quantity", "uom") == bag(
+        (pos, f"{name} ", f" {code} ", *rest) for pos, (name, code, *rest) in enumerate(items)
+    )
+
+
 def test_each_profile_has_its_own_frozen_goods(spark, tables):
     basket = item("RMV01") + item("UN01") + item("DR001", name="FRIES") + item("DR002", name="CHIPS")
     profiles = ["standard", "narrow", "fixed_price", "by_name", "legacy", "prototype", "unheard_of"]

@@ -1,4 +1,4 @@
-"""Models are judged on data they haven't seen, by scores that the tests work out for themselves."""
+"""Models are scored on data they haven't seen, by scores that the tests work out for themselves."""
 
 from collections import Counter, defaultdict
 from datetime import date

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from orderflow.plans.files.ledger import append_ledger, processed_ledger
+from orderflow.functions.dates import in_month
+from orderflow.plans.files.ledger import append_ledger, log_acknowledgements, processed_ledger
 from orderflow.plans.files.logs import combine_utf8_logs
 from orderflow.plans.forms.versions import CurrentSubmissions
 from orderflow.plans.sales.facts import merge_late_invoice_lines
@@ -17,7 +18,7 @@ from orderflow.sinks.ledger import Ledger
 from orderflow.sinks.versioned import VersionedTable
 from orderflow.storage import job_dir, shared_dir
 from tests.builders import Erp, at, batch, form, landed, log
-from tests.results import bag, stored_column, values
+from tests.results import bag, plan_of, stored_column, values
 
 
 def test_a_failed_load_leaves_the_table_as_it_was(spark, out):
@@ -96,6 +97,14 @@ def test_extending_the_ledger_rereads_no_old_month_and_adds_no_order_twice(spark
     assert bag(ledger.selectExpr("po_no", "month(load_month)")) == bag([("A", 1), ("B", 2), ("C", 2), ("D", 3)])
 
 
+def test_a_month_of_acknowledgements_reads_only_that_month_of_logs(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+
+    march = log_acknowledgements(spark, sample_dir).where(in_month("logged_at", date(2025, 3, 9)))
+
+    assert "GreaterThanOrEqual(modified_at,2025-03-01" in plan_of(march) and "EqualTo(folder,done)" in plan_of(march)
+
+
 def test_submissions_end_the_same_when_loads_come_backwards_and_twice(spark, frame, out):
     first, edited = form("1", fetched_at=at("2025-01-05")), form("1", fetched_at=at("2025-03-05"), remark=None)
     table = CurrentSubmissions(spark, out)
@@ -124,7 +133,7 @@ def test_late_lines_count_once_and_touch_only_their_invoice_month(spark, tables,
     assert {Path(file).parent.name for file in files_before & set(totals.inputFiles())} == {"part=2025-02-01"}
 
 
-def test_a_batch_judged_again_replaces_its_outcome_and_its_alert(spark, tables, out):
+def test_a_batch_classed_again_replaces_its_outcome_and_its_alert(spark, tables, out):
     errors = [landed("errors", f"ErrorLogCS{day}032025.txt", f"refused on the {day}th") for day in (10, 12)]
     batches = [
         batch(1, "2025-03-10 07:05", "A"),
