@@ -11,7 +11,7 @@ from orderflow.operators.handoffs import sent_orders
 from orderflow.operators.logs import exclude_imported, ledger_of, with_text
 from orderflow.operators.rows import select_named, union_all
 from orderflow.sources import files
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import read_spread, read_table
 from orderflow.storage import materialize
 
 NOT_FOUND = "Not found."
@@ -50,7 +50,7 @@ def missed_acknowledgements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ``cause`` is a ``garbled_line`` in a log that the ledger reads, or a ``misfiled_log`` that it doesn't.
     """
-    landed, folder = read_table(spark, data_dir, "landed_files"), F.col("folder")
+    landed, folder = read_spread(spark, data_dir, "landed_files"), F.col("folder")
     sent = sent_orders(read_table(spark, data_dir, "import_batches")).select("po_no").distinct()
     unacknowledged = materialize(exclude_imported(sent, ledger_of(landed.where(files.is_success_log()))))
     filed = landed.where((folder == files.SUCCESS_FOLDER) | folder.startswith(f"{files.SUCCESS_FOLDER}/"))

@@ -2,8 +2,8 @@
 
 Plain Parquet can't be overwritten while it is being read, and a stop halfway leaves it broken. So a load writes
 new folders and then a small commit file, which lists the folders that make up the table. Readers follow the newest
-commit. Nothing is ever deleted: folders that it doesn't list can be left to the storage's retention rules.
-There must be one writer at a time.
+commit. Nothing is deleted here: a data folder that the newest commit doesn't list may be removed once no reader
+needs it. There must be one writer at a time.
 """
 
 import json
@@ -102,9 +102,11 @@ class VersionedTable:
         self.replace(self.read().join(rows, key, "left_anti").unionByName(rows), position)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[
-            [DataFrame], DataFrame
-        ], parts: Collection[str], position: Position = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        parts: Collection[str],
+        position: Position = None,
     ) -> None:
         """Rewrite ``parts`` as ``combine`` of their rows and the new ones. The other parts are not even read."""
         self.replace(combine(self.read(parts).unionByName(rows.select(*self._schema.names))), position, parts)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.rows import union_all
-from orderflow.sources.tables import STRICT_READ, STRICT_STREAM, read_table
+from orderflow.sources.tables import STRICT_READ, STRICT_STREAM, read_spread, read_table
 from orderflow.storage import Location
 
 SUCCESS_FOLDER = "done"
@@ -79,7 +79,10 @@ def lookup_files(spark: SparkSession, data_dir: str, term_files: Sequence[str] =
 
 
 def _landed(spark: SparkSession, data_dir: str, paths: Sequence[str], folder: str) -> DataFrame:
-    return read_folders(spark, paths, folder) if paths else read_table(spark, data_dir, "landed_files")
+    if paths:
+        return read_folders(spark, paths, folder)
+    read = read_spread if folder == SUCCESS_FOLDER else read_table
+    return read(spark, data_dir, "landed_files")
 
 
 def _depth_of(spark: SparkSession, path: str) -> int:

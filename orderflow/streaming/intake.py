@@ -55,7 +55,7 @@ def stream_order_intake(
     that was handed off.
     """
     output_dir, table = job_dir(spark, output_dir), "streamed_list_orders"
-    ledger = _ledger(spark, data_dir, ledger_dir)
+    ledger = _ledger(spark, data_dir, ledger_dir, poll_seconds)
     lines = product_lines.order_lines(arrivals(spark, data_dir, "list_submissions", landing_dir, output_dir))
 
     def layout(day: date) -> Layout:
@@ -87,7 +87,7 @@ def stream_matrix_intake(
     becomes a batch of ``streamed_matrix_orders``, with its ``quarantine``. Returns all that was handed off.
     """
     output_dir, table = job_dir(spark, output_dir), "streamed_matrix_orders"
-    ledger, layout = _ledger(spark, data_dir, ledger_dir), matrix_layout(supplier)
+    ledger, layout = _ledger(spark, data_dir, ledger_dir, poll_seconds), matrix_layout(supplier)
     cells = matrix.filled_cells(arrivals(spark, data_dir, "matrix_submissions", landing_dir, output_dir))
     seen = VersionedTable(spark, f"{output_dir}/seen_matrix_cells", "digest binary")
 
@@ -121,11 +121,11 @@ def stream_workbook_intake(
 ) -> DataFrame:
     """Keep the versioned table ``waiting_lines`` current while full workbook downloads keep arriving.
 
-    Downloads arrive as files below ``workbook_dir``, or as ``landed_files`` rows in
-    ``landing_dir``. A readable one replaces all lines of its workbook, unless a newer one was seen. Each increment
-    also drops the lines that have been acknowledged since.
+    Downloads arrive as files below ``workbook_dir``, or as ``landed_files`` rows in ``landing_dir``. A readable one
+    replaces all lines of its workbook, unless a newer one was seen. Each increment also drops the lines that have
+    been acknowledged since.
     """
-    output_dir, ledger = job_dir(spark, output_dir), _ledger(spark, data_dir, ledger_dir)
+    output_dir, ledger = job_dir(spark, output_dir), _ledger(spark, data_dir, ledger_dir, poll_seconds)
     if workbook_dir:
         landed = stream_folder(spark, workbook_dir, FORMS_FOLDER)
     else:
@@ -155,7 +155,9 @@ def _today(run_date: date, poll_seconds: int | None) -> date:
     return date.today() if poll_seconds else run_date
 
 
-def _ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None) -> Ledger:
+def _ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None, poll_seconds: int | None) -> Ledger:
+    if poll_seconds and not ledger_dir:
+        raise ValueError("A job that keeps polling needs a ledger_dir, as a ledger built at its start would go stale.")
     ledger = Ledger(spark, ledger_dir or job_dir(spark))
     if not ledger_dir:
         ledger.rebuild(acknowledgements(success_logs(spark, data_dir)))
