@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from orderflow.catalog import Job, jobs
-from orderflow.defaults import RUN_DATE
+from orderflow.defaults import dates_for
 from orderflow.session import build_session
 
 
@@ -28,6 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, whose help is the job's docstring."""
     parser = argparse.ArgumentParser(prog="orderflow", description="Order intake, import tracing and sales reports.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
@@ -53,7 +54,7 @@ def _flag_for(option: inspect.Parameter) -> dict:
     kind, *_ = typing.get_args(option.annotation) or (option.annotation,)
     if kind is bool:
         return {"action": "store_true"}
-    default = date.today() if option.default is RUN_DATE else option.default
+    default = dates_for(date.today())[option.name] if isinstance(option.default, date) else option.default
     return {
         "type": date.fromisoformat if kind is date else kind,
         "nargs": "+" if typing.get_origin(option.annotation) is Sequence else None,

@@ -1,11 +1,20 @@
 """Values that jobs use when the caller gives none."""
 
-from datetime import date
+from datetime import date, timedelta
 
-# Jobs never read the clock, so that any run can be repeated. The command line passes today's date instead.
+# Called as functions, jobs never read the clock, so that any run can be repeated.
 RUN_DATE = date(2025, 3, 31)
 
+# Models hold out the last weeks before the run date, on which they are then scored.
+LEARN_BEFORE = RUN_DATE.replace(day=1)
+FIRST_FORECAST_WEEK = RUN_DATE - timedelta(days=RUN_DATE.weekday(), weeks=4)
+
 SUPPLIER = "Example Foods"
 
 # The inventory organisation that sells to customers.
 ORGANIZATION_ID = 82
+
+
+def dates_for(today: date) -> dict[str, date]:
+    """What the command line uses in place of the fixed dates above, by option name."""
+    return {"run_date": today, "learn_before": today.replace(day=1), "first_week": today - timedelta(today.weekday())}

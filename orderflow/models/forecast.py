@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.defaults import FIRST_FORECAST_WEEK
 from orderflow.functions.dates import midnight
 from orderflow.models.scores import report_scores
 from orderflow.operators.demand import dated_purchases
@@ -22,7 +23,7 @@ def forecast_item_demand(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    first_week: date = date(2025, 3, 3),
+    first_week: date = FIRST_FORECAST_WEEK,
     weeks: int = 4,
     history_weeks: int = 21,
 ) -> DataFrame:

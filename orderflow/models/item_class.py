@@ -7,6 +7,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.defaults import LEARN_BEFORE
 from orderflow.functions.dates import midnight
 from orderflow.functions.text import starts_with_any
 from orderflow.models.scores import report_scores
@@ -20,7 +21,7 @@ _WORD_BUCKETS = 1 << 15
 
 
 def learn_item_class(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, learn_before: date = date(2025, 3, 1)
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, learn_before: date = LEARN_BEFORE
 ) -> DataFrame:
     """Learn which item names are frozen (F) and which dry (D), for forms that can't rely on code prefixes.
 

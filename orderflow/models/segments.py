@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from orderflow.defaults import ORGANIZATION_ID
 from orderflow.operators.demand import purchases
 from orderflow.operators.master_data import items_by_code
-from orderflow.operators.rows import select_named, skew_join
-from orderflow.sinks.tables import replace_table
+from orderflow.operators.rows import select_named
+from orderflow.operators.skew import skew_join
+from orderflow.sinks.tables import write_table
 from orderflow.sources.tables import read_table
 from orderflow.storage import job_dir, materialize
 
@@ -59,5 +60,5 @@ def segment_outlets(
         .groupBy("segment", "brand")
         .agg(F.avg("share").alias("mean_share"), F.count("*").alias("outlet_count"))
     )
-    replace_table(centres, f"{job_dir(spark, output_dir)}/outlet_segments")
+    write_table(centres, f"{job_dir(spark, output_dir)}/outlet_segments")
     return labelled.select("ship_to_org_id", "line_count", "segment")

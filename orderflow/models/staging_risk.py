@@ -7,12 +7,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.defaults import ORGANIZATION_ID
+from orderflow.defaults import LEARN_BEFORE, ORGANIZATION_ID
 from orderflow.functions.dates import midnight
 from orderflow.models.scores import area_under_curve, report_scores
 from orderflow.operators.master_data import items_by_code, records
 from orderflow.operators.matrix import CARTON
-from orderflow.operators.rows import select_named, skew_join
+from orderflow.operators.rows import select_named
+from orderflow.operators.skew import skew_join
 from orderflow.sources.tables import read_table
 from orderflow.storage import job_dir, materialize
 
@@ -37,7 +38,7 @@ def predict_staging_errors(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    learn_before: date = date(2025, 3, 1),
+    learn_before: date = LEARN_BEFORE,
     organization_id: int = ORGANIZATION_ID,
 ) -> DataFrame:
     """Score the documents staged from ``learn_before`` on by their risk of a complaint, to be checked riskiest first.

@@ -11,6 +11,7 @@ from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderflow.defaults import LEARN_BEFORE
 from orderflow.functions.dates import midnight
 from orderflow.models.scores import report_scores
 from orderflow.operators.demand import dated_purchases
@@ -30,7 +31,7 @@ def recommend_form_items(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    learn_before: date = date(2025, 3, 1),
+    learn_before: date = LEARN_BEFORE,
     places: int = 5,
     peer_groups: int = 16,
     seed: int = 1,

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.rows import select_named, skew_join
+from orderflow.operators.rows import select_named
+from orderflow.operators.skew import skew_join
 from orderflow.storage import materialize
 from orderflow.tasks import in_chunks, send_with_tasks
 

@@ -1,67 +1,119 @@
 """An exact join on "the text contains the term", for any number of terms and texts.
 
-Spark would plan ``contains`` as a comparison of every term with every text. Instead, each text is cut into
-windows as long as the terms, and windows meet terms in an ordinary equi-join. To keep that shuffle small, a window
-is cut only where the text has the shape of some term. A shape is the text with every digit turned into 0, so
-billions of order numbers have just a few shapes between them. Work grows with the texts and the matches, never
-with terms times texts.
+Spark would plan ``contains`` as a comparison of every term with every text. Instead, each text is cut into windows
+as long as the terms, and windows meet terms in an ordinary equi-join. Two facts keep the windows few:
 
-Positions count UTF-8 bytes, which can be reached in constant time and match exactly where characters do.
+1. A match lies within a run of the characters that the terms are made of. For order numbers, that is a small part
+   of a log.
+2. A match has the *shape* of a term, which is its text with every digit turned into 0. Billions of order numbers
+   have just a few shapes between them.
+
+So work grows with the texts and the matches, never with terms times texts. Positions count UTF-8 bytes, which can be
+reached in constant time and match exactly where characters do.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.rows import MAX_BROADCAST_KEYS, evaluate_once, select_named, skew_join
+from orderflow.operators.rows import evaluate_once, select_named
+from orderflow.operators.skew import MAX_BROADCAST_KEYS, skew_join
 from orderflow.storage import materialize
 
+# Terms that take no more memory than this are broadcast, and then only the matches are shuffled.
+MAX_BROADCAST_TERM_BYTES = 32 << 20
+
+_BYTES_PER_HASH_ENTRY = 64
 _MAX_OPENING_BYTES = 32
+_BEYOND_ASCII = 128
+
+
+class _TermSummary(NamedTuple):
+    """What all terms have in common. Lengths are in bytes, and all code points beyond ASCII count as one."""
+
+    shortest: int
+    longest: int
+    fewest_characters: int
+    code_points: list[int]
+    hash_table_bytes: int
 
 
 def join_containing(terms: DataFrame, term: str, texts: DataFrame, text: str) -> DataFrame:
     """Pair terms with the texts that contain them, literally and case-sensitively.
 
     Returns the distinct combinations of ``term`` and the columns of ``texts`` other than ``text``. Null and empty
-    terms and null texts match nothing.
+    terms and null texts match nothing. ``terms`` is read twice.
     """
     wanted = terms.select(term).where(F.col(term) != "")
-    windows = _windows_shaped_like(wanted, term, texts, text)
-    matches = skew_join(windows, wanted.distinct(), F.col("_window") == F.col(term).cast("binary"))
-    return matches.drop("_window").distinct()
+    shapes = materialize(wanted.groupBy(_shape_of(term).alias("_shape")).count())
+    summary = _summarise(shapes)
+    if not summary.code_points:
+        return texts.drop(text).withColumn(term, F.lit(None).cast("string")).limit(0)
+
+    windows = _windows(_runs(texts, text, summary), shapes, summary)
+    is_term = F.col("_window") == F.col(term).cast("binary")
+    if summary.hash_table_bytes <= MAX_BROADCAST_TERM_BYTES:
+        matches = windows.join(F.broadcast(wanted.distinct()), is_term)
+    else:
+        matches = skew_join(_shaped_like(windows, shapes), wanted.distinct(), is_term)
+    return matches.select(*texts.drop(text).columns, term).distinct()
+
+
+def _summarise(shapes: DataFrame) -> _TermSummary:
+    characters = shapes.select("*", F.posexplode(F.split("_shape", "")).alias("position", "character"))
+    size = F.octet_length("_shape")
+    summary = characters.agg(
+        F.min(size),
+        F.max(size),
+        F.min(F.when(F.col("position") == 0, F.length("_shape"))),
+        F.collect_set(F.least(F.ascii("character"), F.lit(_BEYOND_ASCII))),
+        F.sum(F.when(F.col("position") == 0, F.col("count") * (size + _BYTES_PER_HASH_ENTRY))),
+    )
+    return _TermSummary(*summary.first())
+
+
+def _runs(texts: DataFrame, text: str, summary: _TermSummary) -> DataFrame:
+    """Replace ``text`` with a ``_run`` for each stretch of the terms' characters that is long enough to hold one."""
+    ranges = {ord("0"): "0-9", _BEYOND_ASCII: r"\x80-\x{10FFFF}"}
+    alphabet = "".join(ranges.get(code, rf"\x{code:02X}") for code in sorted(summary.code_points))
+    run = f"[{alphabet}]{{{min(summary.fewest_characters, _MAX_OPENING_BYTES)},}}+"
+    runs = texts.withColumn("_run", F.explode(F.regexp_extract_all(text, F.lit(run), 0))).drop(text)
+    return runs.where(F.octet_length("_run") >= summary.shortest)
 
 
-def _windows_shaped_like(terms: DataFrame, term: str, texts: DataFrame, text: str) -> DataFrame:
-    """Replace ``text`` with a ``_window`` for each stretch of it that may be a term.
+def _windows(runs: DataFrame, shapes: DataFrame, summary: _TermSummary) -> DataFrame:
+    """Cut a ``_window`` and its ``_window_shape`` wherever a run opens like a term, as long as that term.
 
-    The opening bytes at a position tell which lengths are worth trying, and the whole shape whether to keep the
-    window. Both lookups are hashed into ranges that bound their broadcasts however many terms there are. A
-    collision only lets a useless window through to the exact join.
+    The lengths are looked up by a hash of the opening bytes, in a range that bounds the broadcast however many
+    terms there are. A collision only lets a useless window through to the exact join.
     """
-    shapes = materialize(select_named(terms, _shape=_shape(term)).distinct())
-    shortest, longest = (size or 1 for size in shapes.selectExpr("min(length(_shape))", "max(length(_shape))").first())
-    opening_bytes = min(shortest, _MAX_OPENING_BYTES)
-    opening_buckets = max(MAX_BROADCAST_KEYS // (longest - shortest + 1), 1)
-
-    def opening_at(start: Column) -> Column:
-        return _bucket(F.substring("_shape", start, opening_bytes), opening_buckets)
-
-    lengths = select_named(shapes, _opening=opening_at(F.lit(1)), _length=F.length("_shape")).distinct()
-    buckets = select_named(shapes, _bucket=_bucket(F.col("_shape"), MAX_BROADCAST_KEYS)).distinct()
-
-    long_enough = texts.where(F.octet_length(text) >= shortest)
-    encoded = evaluate_once(long_enough, _bytes=F.col(text).cast("binary"), _shape=_shape(text))
-    starts = encoded.withColumn("_start", F.explode(F.sequence(F.lit(1), F.length("_shape") - shortest + 1)))
-    start, length = F.col("_start"), F.col("_length")
-    window_bucket = _bucket(F.substring("_shape", start, length), MAX_BROADCAST_KEYS)
-    candidates = starts.join(F.broadcast(lengths), opening_at(start) == F.col("_opening")).join(
-        F.broadcast(buckets), window_bucket == F.col("_bucket"), "left_semi"
+    opening_bytes = min(summary.shortest, _MAX_OPENING_BYTES)
+    opening_buckets = max(MAX_BROADCAST_KEYS // (summary.longest - summary.shortest + 1), 1)
+    shape, start, length = F.col("_shape").cast("binary"), F.col("_start"), F.col("_length")
+
+    def opening_at(position: Column) -> Column:
+        return _bucket(F.substring(shape, position, opening_bytes), opening_buckets)
+
+    lengths = select_named(shapes, _opening=opening_at(F.lit(1)), _length=F.length(shape)).distinct()
+    return (
+        evaluate_once(runs, _bytes=F.col("_run").cast("binary"), _shape=_shape_of("_run").cast("binary"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(shape) - summary.shortest + 1)))
+        .join(F.broadcast(lengths), (opening_at(start) == F.col("_opening")) & (start + length - 1 <= F.length(shape)))
+        .withColumn("_window", F.substring("_bytes", start, length))
+        .withColumn("_window_shape", F.substring(shape, start, length))
     )
-    others = [name for name in texts.columns if name != text]
-    return select_named(candidates, *others, _window=F.substring("_bytes", start, length))
 
 
-def _shape(text: str) -> Column:
-    return F.translate(text, "123456789", "0" * 9).cast("binary")
+def _shaped_like(windows: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Drop the windows that have no term's shape before they are shuffled. The hash range bounds the broadcast."""
+    buckets = select_named(shapes, _bucket=_bucket(F.col("_shape").cast("binary"), MAX_BROADCAST_KEYS)).distinct()
+    has_bucket = _bucket(F.col("_window_shape"), MAX_BROADCAST_KEYS) == F.col("_bucket")
+    return windows.join(F.broadcast(buckets), has_bucket, "left_semi")
+
+
+def _shape_of(text: str) -> Column:
+    return F.translate(text, "123456789", "0" * 9)
 
 
 def _bucket(shape: Column, buckets: int) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.dates import format_day
 from orderflow.functions.text import decode_text
-from orderflow.operators.rows import skew_join
+from orderflow.operators.skew import skew_join
 from orderflow.sources.files import ERROR_LOG_PREFIX, is_error_log
 
 

@@ -15,6 +15,20 @@ Layout = Mapping[str, Column]
 
 IMPORTER_DATE_FORMAT = "dd/MM/yyyy"
 
+# The two layouts as they are stored, for reading batches back.
+LIST_LAYOUT_SCHEMA = """
+    po_no string, buyer_code string, business_outlet bigint, Supplier string, order_date string,
+    supplier_item_code string, item_name string, uom string, quantity_required decimal(18,4),
+    quantity_supplier decimal(18,4), weight string, unit_price decimal(18,4), amount_required decimal(38,8),
+    amount_supplier decimal(38,8), delivery_date_required string, delivery_date_supplier string,
+    specific_request string, purchase_order_date string, remark string, bill_to bigint, type int"""
+MATRIX_LAYOUT_SCHEMA = """
+    po_no string, buyer_code string, business_outlet bigint, Supplier string, order_date date,
+    supplier_item_code string, item_name string, uom string, quantity_required bigint,
+    quantity_supplier bigint, weight string, unit_price decimal(18,4), amount_supplier decimal(38,8),
+    amount_required decimal(38,8), delivery_date_required string, delivery_date_supplier string,
+    specific_request string, purchase_order_date date, remark string, bill_to bigint, order_type int"""
+
 
 def copied(*names: str) -> Layout:
     """Columns that go out as they are."""

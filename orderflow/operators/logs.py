@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.text import decode_text, is_utf8, split_lines
 from orderflow.operators.orders import submission_of_order
-from orderflow.operators.rows import evaluate_once, select_named, skew_join
+from orderflow.operators.rows import evaluate_once, select_named
 
-# The importer writes this before the number of each order that it has imported.
+# The importer writes this before the number of each order that it logs.
 ORDER_MARKER = "OrderNo :"
 
-_FIRST_TOKEN_AFTER_MARKER = rf"(?U){ORDER_MARKER}\s*+(\S*?)(?:{ORDER_MARKER}|\s|\z)"
+# A line from its first marker on. The group is the first token, which white space or a second marker ends.
+_MARKED_LINE = rf"(?U){ORDER_MARKER}[^\S\r\n]*+(\S*?)(?={ORDER_MARKER}|\s|\z)[^\r\n]*+"
 
 
 def with_text(files: DataFrame) -> DataFrame:
@@ -39,11 +40,18 @@ def lines_of(files: DataFrame) -> DataFrame:
     )
 
 
-def acknowledgements(logs: DataFrame) -> DataFrame:
-    """One row per log line that acknowledges an order. Punctuation stuck to the number stays part of it."""
+def order_mentions(logs: DataFrame) -> DataFrame:
+    """The lines that name an order, with it as ``po_no``. Punctuation stuck to the number stays part of it."""
     marked = lines_of(logs).where(F.col("line").contains(ORDER_MARKER))
-    found = evaluate_once(marked, po_no=F.regexp_extract("line", _FIRST_TOKEN_AFTER_MARKER, 1)).where("po_no <> ''")
-    return select_named(found, "file_path", "line_no", "po_no", "station", logged_at=F.col("modified_at"))
+    found = evaluate_once(marked, po_no=F.regexp_extract("line", _MARKED_LINE, 1)).where("po_no <> ''")
+    return found.withColumnRenamed("modified_at", "logged_at")
+
+
+def acknowledgements(logs: DataFrame) -> DataFrame:
+    """Like ``order_mentions`` without the lines, which lets each log be searched in one pass instead of split."""
+    orders = F.regexp_extract_all(decode_text(F.col("content")), F.lit(_MARKED_LINE), 1)
+    found = select_named(logs, "file_path", "station", logged_at=F.col("modified_at"), po_no=F.explode(orders))
+    return found.where("po_no <> ''")
 
 
 def ledger_of(logs: DataFrame) -> DataFrame:
@@ -55,14 +63,3 @@ def first_imports(logs: DataFrame) -> DataFrame:
     """When either order of each submission was first acknowledged: ``submission_id`` and ``imported_at``."""
     orders = acknowledgements(logs).withColumn("submission_id", submission_of_order()).dropna(subset="submission_id")
     return orders.groupBy("submission_id").agg(F.min("logged_at").alias("imported_at"))
-
-
-def exclude_imported(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The rows whose ``po_no`` is not in the ledger."""
-    return skew_join(rows, ledger.select("po_no"), "po_no", "left_anti")
-
-
-def flag_imported(rows: DataFrame, ledger: DataFrame, order: str, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether the order number in column ``order`` is in the ledger."""
-    entries = ledger.select(F.col("po_no").alias(order), F.lit(True).alias(flag))
-    return skew_join(rows, entries, order, "left").fillna(False, subset=flag)

@@ -27,8 +27,8 @@ def ship_to_sites(master: DataFrame) -> DataFrame:
         )
         .join(records(master, "party", "name AS party_name", "category"), "party_id")
         .select(
-            *("site_use_id", "account_id", "party_id", "party_name", "category"),
-            *("customer_class", "attribute1", "attribute2", "postal_code", "address1"),
+            "site_use_id", "account_id", "party_id", "party_name", "category",
+            "customer_class", "attribute1", "attribute2", "postal_code", "address1",
         )
     )
 
@@ -46,3 +46,10 @@ def items_of(item_master: DataFrame, organization_id: int) -> DataFrame:
 def items_by_code(item_master: DataFrame, organization_id: int) -> DataFrame:
     """One row per ``item_code`` of the organisation. Among items that share a code, the lowest id counts."""
     return first_per_key(items_of(item_master, organization_id), ["item_code"], ["item_id"])
+
+
+def carton_sizes(item_master: DataFrame, organization_id: int) -> DataFrame:
+    """Each ``item_code`` with its ``primary_uom`` and how many of those come ``per_carton``, or null if unknown."""
+    first_rate = F.get("conversion_rates", 0)
+    per_carton = F.when(first_rate > 0, first_rate).alias("per_carton")
+    return items_by_code(item_master, organization_id).select("item_code", "primary_uom", per_carton)

@@ -13,8 +13,9 @@ from orderflow.functions.dates import iso_timestamp
 from orderflow.functions.numbers import plain_decimal, product
 from orderflow.functions.text import remove, split_on, starts_with_any, strip
 from orderflow.operators.orders import outlet_id, po_number
-from orderflow.operators.rows import select_named, skew_join
+from orderflow.operators.rows import select_named
 from orderflow.operators.sheets import MATRIX_FIELDS
+from orderflow.operators.skew import skew_join
 from orderflow.profiles import MATRIX_PREFIXES
 
 # The words that mark an outlet column, a column of loose units and a carton.
@@ -61,8 +62,8 @@ def filled_cells(forms: DataFrame, *further_columns: str) -> DataFrame:
     )
     return select_named(
         cells,
-        *("workbook", "sheet", "submission_id", "submitted_at", "access_code", "delivery_date", "remark"),
-        *("outlet", "header", "quantity", *further_columns),
+        "workbook", "sheet", "submission_id", "submitted_at", "access_code", "delivery_date", "remark",
+        "outlet", "header", "quantity", *further_columns,
         bad_value=F.when(F.isnull("quantity"), F.col("value")),
     )
 
@@ -113,7 +114,8 @@ def order_lines(cells: DataFrame, frozen_prefixes: Sequence[str] = MATRIX_PREFIX
     The header is decoded on the line itself, which is cheaper than a join to a price list. An outlet id that
     can't be read becomes 0.
     """
-    return decode_headers(cells).withColumns(
+    priced = decode_headers(cells).drop("item_group", "selector", "loose_uom", "price_ea", "price_ct")
+    return priced.withColumns(
         {
             "po_no": po_number(starts_with_any("item_code", frozen_prefixes)),
             "bill_to": F.coalesce(outlet_id(0), F.lit(0)),

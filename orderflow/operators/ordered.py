@@ -11,13 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderflow.operators.rows import full_width
+from orderflow.operators.skew import full_width, hot_key_splits
 from orderflow.storage import materialize
 
-# A group is hot if it has more than a task's fair share of the rows, and more than this many.
-MIN_HOT_ROWS = 5_000
-
-_BUCKETS_PER_TASK = 16
 _SLICE, _VALUE, _IS_OWN = "_slice", "_value", "_is_own"
 
 
@@ -32,21 +28,13 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Find the hot groups and slice them.
-
-        Groups are counted by hash bucket, so the counts are few however many groups there are. The ranges come from
-        a sample, so the slices are stored to stay the same on every read.
-        """
-        rows, tasks = materialize(rows), full_width(rows)
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
-        sizes = dict(rows.groupBy(bucket).count().collect())
-        fair_share = max(sum(sizes.values()) // tasks, MIN_HOT_ROWS)
-        hot_buckets = [number for number, size in sizes.items() if size > fair_share]
-        if not hot_buckets:
+        """Find the hot groups and slice them. The ranges come from a sample, so they are stored to stay the same."""
+        rows = materialize(rows)
+        splits = hot_key_splits(rows, keys)
+        if splits is None:
             return cls(keys, order, rows)
-        is_hot = bucket.isin(hot_buckets)
-        ranges = rows.where(is_hot).repartitionByRange(tasks, *keys, *order)
-        return cls(keys, order, rows.where(~is_hot), materialize(ranges.withColumn(_SLICE, F.spark_partition_id())))
+        ranges = rows.where(splits > 1).repartitionByRange(full_width(rows), *keys, *order)
+        return cls(keys, order, rows.where(splits == 1), materialize(ranges.withColumn(_SLICE, F.spark_partition_id())))
 
     @property
     def rows(self) -> DataFrame:

@@ -31,9 +31,14 @@ def possible_orders() -> Column:
     return F.array(*(F.concat("submission_id", F.lit(suffix)) for suffix in (FROZEN_SUFFIX, DRY_SUFFIX)))
 
 
+def is_frozen_order() -> Column:
+    """Whether ``po_no`` is a submission's order of frozen and chilled goods."""
+    return F.col("po_no").endswith(FROZEN_SUFFIX)
+
+
 def order_type() -> Column:
     """The ERP's order type for ``po_no``."""
-    return F.when(F.col("po_no").endswith(FROZEN_SUFFIX), FROZEN_ORDER_TYPE).otherwise(DRY_ORDER_TYPE)
+    return F.when(is_frozen_order(), FROZEN_ORDER_TYPE).otherwise(DRY_ORDER_TYPE)
 
 
 def submission_of_order() -> Column:

@@ -1,4 +1,4 @@
-"""General row operators that stay balanced when one key holds a large share of the rows."""
+"""Selecting, stacking and picking rows of any table."""
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
@@ -8,12 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.dates import month_of
-from orderflow.storage import materialize
-
-# As 8-byte hashes, this many keys make a hash table of about 100 MB.
-MAX_BROADCAST_KEYS = 1 << 22
-
-_MORE_PARTITIONS_THAN_ANY_PLAN = 1 << 24
 
 
 def select_named(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
@@ -31,9 +25,14 @@ def evaluate_once(rows: DataFrame, **computed: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def is_among(column: str, choices: Sequence[str]) -> Column:
+    """Whether ``column`` is one of ``choices``. No choices means that any value will do."""
+    return F.col(column).isin(*choices) if choices else F.lit(True)
+
+
 def where_in(rows: DataFrame, column: str, choices: Sequence[str]) -> DataFrame:
     """The rows whose ``column`` is one of ``choices``, or all rows if nothing was chosen."""
-    return rows.where(F.col(column).isin(*choices)) if choices else rows
+    return rows.where(is_among(column, choices))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -57,35 +56,6 @@ def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pi
     return picked.select(*keys, "_picked.*")
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a lookup with one or a few rows per key.
-
-    Adaptive execution splits a hot partition only if the join has its partitions to itself, not if it shares them
-    with an aggregate on the same keys before or after it. A coalesce that merges nothing keeps them apart. Spark
-    still broadcasts the lookup when its size allows.
-    """
-    joined = rows.join(lookup.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN), on, how)
-    return joined.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN)
-
-
-def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """At least those rows of a large table that share their ``key`` with ``rows``.
-
-    If ``rows`` has few enough keys to broadcast their hashes, the table is filtered as it is scanned, which keeps
-    it out of the shuffle of a later join. Otherwise it is returned whole.
-    """
-    hashes = materialize(rows.select(F.xxhash64(key).alias("_key_hash")).distinct())
-    if hashes.count() > MAX_BROADCAST_KEYS:
-        return table
-    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
-
-
-def full_width(rows: DataFrame) -> int:
-    """A partition count for work that is slow per byte, which adaptive execution would pack into few tasks."""
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def months_present(rows: DataFrame, column: str) -> list[date]:
     """The first days of the months that occur in ``column``, oldest first. The calendar bounds their number."""
     return sorted(month for (month,) in rows.select(month_of(column)).dropna().distinct().collect())

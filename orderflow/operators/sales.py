@@ -1,6 +1,6 @@
 """From the ERP's order, invoice, customer and item tables to sales facts and report rows.
 
-No side is forced into a broadcast. Spark broadcasts what it finds small enough, shuffles the rest, and splits the
+No table is forced into a broadcast. Spark broadcasts what it finds small enough, shuffles the rest, and splits the
 partitions of a hot item, outlet or invoice.
 """
 
@@ -14,8 +14,10 @@ from orderflow.defaults import ORGANIZATION_ID
 from orderflow.functions.numbers import displayed_number, product, ratio, whole_number
 from orderflow.functions.text import trim_to_null
 from orderflow.operators.master_data import items_of, sales_reps, ship_to_sites
-from orderflow.operators.rows import select_named, skew_join
+from orderflow.operators.rows import select_named
+from orderflow.operators.skew import MAX_BROADCAST_KEYS, narrowed_to, skew_join
 from orderflow.sources.tables import ErpTables
+from orderflow.storage import materialize
 
 # Invoice lines for free goods are described as "100% ...". They point to an order line that is billed already.
 FREE_GOODS_PREFIX = "100"
@@ -38,8 +40,8 @@ REPORT_ORDER = ("Invoice_Date", "Invoice_Number")
 
 # Rows are also grouped by these, though the report doesn't show them. So some of its rows look alike.
 HIDDEN_REPORT_KEYS = (
-    *("invoiced_quantity", "unit_selling_price", "order_uom", "primary_uom"),
-    *("customer_class", "category", "attribute1", "attribute2", "postal_code", "address1"),
+    "invoiced_quantity", "unit_selling_price", "order_uom", "primary_uom",
+    "customer_class", "category", "attribute1", "attribute2", "postal_code", "address1",
 )
 
 COLUMN_PADDING, MAX_COLUMN_WIDTH = 2, 50
@@ -73,6 +75,23 @@ def billed_lines(erp: ErpTables) -> DataFrame:
     )
 
 
+def narrowed_to_lines(erp: ErpTables) -> ErpTables:
+    """Cut the order and invoice tables down to what a small load of invoice lines refers to.
+
+    Their history is then filtered in the scan instead of shuffled for every load. A large load leaves them whole.
+    """
+    lines = erp.invoice_lines
+    if lines.count() > MAX_BROADCAST_KEYS:
+        return erp
+    order_lines = materialize(narrowed_to(erp.order_lines, lines.selectExpr("order_line_ref AS line_id"), "line_id"))
+    return replace(
+        erp,
+        invoices=narrowed_to(erp.invoices, lines, "invoice_id"),
+        order_lines=order_lines,
+        order_headers=narrowed_to(erp.order_headers, order_lines, "header_id"),
+    )
+
+
 def facts(
     erp: ErpTables, organization_id: int = ORGANIZATION_ID, item_prefix: str = "", sites: DataFrame | None = None
 ) -> DataFrame:
@@ -86,23 +105,26 @@ def facts(
         items = items.where(F.col("item_code").startswith(item_prefix))
         # Dropping other items' lines first keeps them out of the shuffles. The item's wide columns join last.
         erp = replace(erp, invoice_lines=erp.invoice_lines.join(items, "item_id", "left_semi"))
-    rates = items.selectExpr(
-        *("item_id", "item_code", "description AS item_description", "brand", "primary_uom"),
-        "posexplode(conversion_rates) AS (rate_pos, conversion_rate)",
+    rates = items.select(
+        "item_id",
+        "item_code",
+        "primary_uom",
+        trim_to_null("description").alias("item_description"),
+        trim_to_null("brand").alias("brand"),
+        F.posexplode("conversion_rates").alias("rate_pos", "conversion_rate"),
     )
+    reps = sales_reps(erp.master_records).withColumn("sales_rep", trim_to_null("sales_rep"))
     sites = ship_to_sites(erp.master_records) if sites is None else sites
+    # Customers are too many to broadcast. Joining them to the invoices spares the lines a shuffle by outlet.
+    customers = sites.withColumn("customer_name", trim_to_null("party_name"))
+    erp = replace(erp, invoices=erp.invoices.join(customers, F.col("ship_to_site_use_id") == F.col("site_use_id")))
+    sold = billed_lines(erp).where(has_quantity() & is_charged()).join(reps, "salesrep_id")
+
     quantity, rate = F.col("invoiced_quantity"), F.col("conversion_rate")
     sold_loose = F.col("order_uom") == F.col("primary_uom")
-    sold = (
-        billed_lines(erp)
-        .where(has_quantity() & is_charged())
-        .join(sales_reps(erp.master_records), "salesrep_id")
-        .join(sites, F.col("ship_to_site_use_id") == F.col("site_use_id"))
-    )
     return skew_join(sold, rates, "item_id").withColumns(
         {
-            **{name: trim_to_null(name) for name in ("sales_rep", "brand", "ordered_item", "item_description")},
-            "customer_name": trim_to_null("party_name"),
+            "ordered_item": trim_to_null("ordered_item"),
             "amount": product(quantity, "unit_selling_price"),
             "loose_qty": F.when(sold_loose, quantity).otherwise(product(quantity, rate)),
             "carton_qty": F.when(sold_loose, ratio(quantity, rate)).otherwise(quantity.cast("double")),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from orderflow.functions.dates import month_label
 from orderflow.operators.demand import coded_lines, dated_purchases, purchases
 from orderflow.operators.heavy_hitters import heavy_hitters
-from orderflow.operators.rows import full_width, select_named, skew_join
+from orderflow.operators.rows import select_named
+from orderflow.operators.skew import full_width, skew_join
 from orderflow.sinks.tables import empty_table, replace_table
 from orderflow.sources.tables import read_table
 from orderflow.storage import job_dir, materialize

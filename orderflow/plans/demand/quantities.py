@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.numbers import QUANTITY_SUM, ratio, total
 from orderflow.operators.demand import coded_lines, purchases
 from orderflow.operators.ordered import OrderedGroups
-from orderflow.operators.rows import skew_join
+from orderflow.operators.skew import skew_join
 from orderflow.sources.tables import read_table
 
 _ITEM = ["item_code", "order_uom"]

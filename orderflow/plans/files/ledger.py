@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderflow.functions.dates import in_month
 from orderflow.operators.bloom import build_filter, probe_filter
 from orderflow.operators.handoffs import sent_orders
-from orderflow.operators.logs import acknowledgements, ledger_of
+from orderflow.operators.logs import acknowledgements, ledger_of, order_mentions
 from orderflow.sinks.ledger import Ledger
 from orderflow.sinks.tables import replace_table
 from orderflow.sinks.versioned import months_to_load
@@ -18,7 +18,8 @@ from orderflow.storage import job_dir, materialize
 
 def log_acknowledgements(spark: SparkSession, data_dir: str, *, log_dirs: Sequence[str] = ()) -> DataFrame:
     """Every acknowledgement with its file, line, station and time: the audit trail behind the ledger."""
-    return acknowledgements(success_logs(spark, data_dir, log_dirs))
+    mentions = order_mentions(success_logs(spark, data_dir, log_dirs))
+    return mentions.select("file_path", "line_no", "po_no", "station", "logged_at")
 
 
 def processed_ledger(

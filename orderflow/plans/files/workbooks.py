@@ -9,7 +9,7 @@ from orderflow.functions.text import fingerprint
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.rows import select_named, where_in
 from orderflow.operators.sheets import LIST_FIELDS, SUBMISSION_ID, layout_name, list_submissions, submissions
-from orderflow.sinks.tables import replace_table
+from orderflow.sinks.tables import replace_table, write_table
 from orderflow.sources.files import workbook_downloads
 from orderflow.sources.workbooks import DOWNLOAD_ORDER, newest_sheet_rows, readable, sheet_rows, unreadable
 from orderflow.storage import job_dir, materialize
@@ -23,7 +23,7 @@ def scan_workbooks(
     Downloads that can't be read are listed in the table ``workbook_quarantine``, and the scan goes on.
     """
     rows = materialize(sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs)))
-    replace_table(unreadable(rows), f"{job_dir(spark, output_dir)}/workbook_quarantine")
+    write_table(unreadable(rows), f"{job_dir(spark, output_dir)}/workbook_quarantine")
     cells = rows.select("*", F.inline("cells"))
     return cells.select("file_path", "sheet_pos", "row_no", "col_no", "sheet", "header", "value")
 

@@ -1,18 +1,21 @@
 """Checks that find lost, misread or misrouted order lines before a customer does."""
 
 from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderflow.defaults import RUN_DATE
 from orderflow.functions.numbers import difference, product, ratio, total
 from orderflow.functions.text import starts_with_any
 from orderflow.operators import product_lines
-from orderflow.operators.logs import flag_imported, ledger_of
+from orderflow.operators.logs import ledger_of
 from orderflow.operators.master_data import records, ship_to_sites
 from orderflow.operators.orders import po_number
 from orderflow.operators.rows import evaluate_once, select_named, union_all
+from orderflow.operators.screening import flag_imported, waiting_list_lines
 from orderflow.profiles import STANDARD_PREFIXES
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_spread, read_table
@@ -89,3 +92,51 @@ def prefix_change_impact(
     old, new = F.col("old_imported"), F.col("new_imported")
     effect = F.when(old & new, "none").when(old, "sent_again").when(new, "hidden").otherwise("moved")
     return select_named(flag_imported(flagged, ledger, "new_po_no", "new_imported"), *moved.columns, effect=effect)
+
+
+def overdue_waiting_orders(
+    spark: SparkSession, data_dir: str, *, log_dirs: Sequence[str] = (), run_date: date = RUN_DATE
+) -> DataFrame:
+    """Waiting orders whose delivery day has passed. The intake never gives up on one, so staff must close them.
+
+    One row per unacknowledged product-list order whose latest readable delivery day lies before ``run_date``, with
+    the lines and the amount that the next run would hand off for it.
+    """
+    ledger = ledger_of(success_logs(spark, data_dir, log_dirs))
+    return (
+        waiting_list_lines(read_spread(spark, data_dir, "list_submissions"), ledger)
+        .groupBy("po_no")
+        .agg(
+            F.max("delivery_day").alias("delivery_day"),
+            F.count("*").alias("line_count"),
+            F.sum("amount").alias("amount"),
+        )
+        .where(F.col("delivery_day") < run_date)
+        .withColumn("days_overdue", F.datediff(F.lit(run_date), "delivery_day"))
+    )
+
+
+def silent_forms(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, min_days: int = 3) -> DataFrame:
+    """Forms that have delivered nothing for longer than ever before, as happens when a link or a download breaks.
+
+    One row per sheet of either layout whose rows landed on at least ``min_days`` days up to ``run_date``, and whose
+    silence since the last of those is longer than any gap between them.
+    """
+    forms = union_all(
+        read_table(spark, data_dir, table).select("workbook", "sheet", F.to_date("fetched_at").alias("day"))
+        for table in ("list_submissions", "matrix_submissions")
+    )
+    # With one row per day, the calendar bounds even the busiest sheet's window.
+    days = forms.where(F.col("day") <= run_date).distinct()
+    day_before = F.lag("day").over(Window.partitionBy("workbook", "sheet").orderBy("day"))
+    return (
+        days.withColumn("gap_days", F.datediff("day", day_before))
+        .groupBy("workbook", "sheet")
+        .agg(
+            F.count("*").alias("active_days"),
+            F.max("day").alias("last_active_day"),
+            F.max("gap_days").alias("longest_gap_days"),
+            F.datediff(F.lit(run_date), F.max("day")).alias("silent_days"),
+        )
+        .where((F.col("active_days") >= min_days) & (F.col("silent_days") > F.col("longest_gap_days")))
+    )

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from orderflow.defaults import ORGANIZATION_ID
 from orderflow.functions.numbers import product, total
 from orderflow.operators import product_lines
-from orderflow.operators.master_data import items_by_code
+from orderflow.operators.master_data import carton_sizes
 from orderflow.operators.matrix import CARTON
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.orders import order_type
-from orderflow.operators.rows import skew_join
+from orderflow.operators.skew import skew_join
 from orderflow.sinks.tables import replace_table
 from orderflow.sources.tables import read_spread, read_table
 from orderflow.storage import job_dir
@@ -19,8 +19,8 @@ from orderflow.storage import job_dir
 def parse_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every form row's product cell into one row per item, before any validation."""
     return product_lines.parse_lines(read_spread(spark, data_dir, "list_submissions")).select(
-        *("row_id", "pos", "item_name", "raw_code", "attribute_count"),
-        *("price_text", "quantity_text", "uom", "unit_price", "quantity"),
+        "row_id", "pos", "item_name", "raw_code", "attribute_count",
+        "price_text", "quantity_text", "uom", "unit_price", "quantity",
     )
 
 
@@ -39,8 +39,8 @@ def product_line_rejects(spark: SparkSession, data_dir: str, *, output_dir: str
 def accepted_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full history of valid order lines, each in a frozen or a dry order under its form's rules."""
     return product_lines.accepted_lines(read_spread(spark, data_dir, "list_submissions")).select(
-        *("row_id", "pos", "workbook", "sheet", "profile", "submission_id", "po_no", "bill_to", "ship_to"),
-        *("item_code", "item_name", "uom", "quantity", "unit_price", "amount", "delivery_day"),
+        "row_id", "pos", "workbook", "sheet", "profile", "submission_id", "po_no", "bill_to", "ship_to",
+        "item_code", "item_name", "uom", "quantity", "unit_price", "amount", "delivery_day",
     )
 
 
@@ -65,14 +65,10 @@ def delivery_pick_list(spark: SparkSession, data_dir: str, *, organization_id: i
 
     Lines whose unit can't be converted are counted in ``unconverted_lines`` rather than guessed at.
     """
-    items = items_by_code(read_table(spark, data_dir, "item_master"), organization_id).select(
-        "item_code", "primary_uom", F.get("conversion_rates", 0).alias("per_carton")
-    )
+    items = carton_sizes(read_table(spark, data_dir, "item_master"), organization_id)
     lines = product_lines.current_lines(read_table(spark, data_dir, "list_submissions"))
-    uom = F.col("uom")
-    loose = F.when(uom == F.col("primary_uom"), F.col("quantity")).when(
-        (uom == CARTON) & (F.col("per_carton") > 0), product("quantity", "per_carton")
-    )
+    uom, quantity = F.col("uom"), F.col("quantity")
+    loose = F.when(uom == F.col("primary_uom"), quantity).when(uom == CARTON, product(quantity, "per_carton"))
     return (
         skew_join(lines, items, "item_code", "left")
         .groupBy("delivery_day", F.right("po_no", F.lit(1)).alias("store"), "item_code")

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.numbers import QUANTITY_SUM, total
+from orderflow.defaults import ORGANIZATION_ID
+from orderflow.functions.numbers import QUANTITY, QUANTITY_SUM, product, total
 from orderflow.operators import matrix
-from orderflow.operators.rows import skew_join
+from orderflow.operators.master_data import carton_sizes
+from orderflow.operators.rows import select_named
+from orderflow.operators.skew import skew_join
 from orderflow.sinks.tables import replace_table
 from orderflow.sources.tables import read_table
-from orderflow.storage import job_dir
+from orderflow.storage import job_dir, materialize
 
 
 def unpivot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +23,8 @@ def matrix_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items, codes, units and prices that the forms offer, decoded from their column headers."""
     headers = read_table(spark, data_dir, "matrix_submissions").select(F.explode("cells.header").alias("header"))
     return matrix.decode_headers(headers.where(~matrix.is_outlet(F.col("header"))).distinct()).select(
-        *("header", "item_group", "item_name", "item_code", "selector"),
-        *("loose_uom", "price_ea", "price_ct", "uom", "unit_price"),
+        "header", "item_group", "item_name", "item_code", "selector",
+        "loose_uom", "price_ea", "price_ct", "uom", "unit_price",
     )
 
 
@@ -76,3 +79,26 @@ def matrix_doubled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("ordered_quantity > wanted_quantity")
     )
+
+
+def underpriced_cartons(spark: SparkSession, data_dir: str, *, organization_id: int = ORGANIZATION_ID) -> DataFrame:
+    """Form columns that sell a whole carton at the price of one loose unit, because the header has no carton price.
+
+    One row per sheet and such column that was ordered from. ``undercharged_amount`` is the loose price of the units
+    in those cartons that went unpaid, or null if the item master doesn't say how many a carton holds.
+    """
+    cells = matrix.distinct_cells(read_table(spark, data_dir, "matrix_submissions")).where("quantity > 0")
+    columns = cells.groupBy("workbook", "sheet", "header").agg(
+        F.count("*").alias("line_count"), F.sum("quantity").try_cast(QUANTITY).alias("cartons")
+    )
+    at_loose_price = F.isnull("price_ct") & F.isnotnull("price_ea")
+    in_cartons = (F.col("uom") == matrix.CARTON) & (F.col("loose_uom") != matrix.CARTON)
+    underpriced = matrix.decode_headers(materialize(columns)).where(in_cartons & at_loose_price)
+
+    items = carton_sizes(read_table(spark, data_dir, "item_master"), organization_id)
+    unpaid_units = (F.col("cartons") * (F.col("per_carton") - 1)).try_cast(QUANTITY)
+    return select_named(
+        skew_join(underpriced, items, "item_code", "left"),
+        "workbook", "sheet", "header", "item_code", "line_count", "cartons", "unit_price", "per_carton",
+        undercharged_amount=product(unpaid_units, "unit_price"),
+    )

@@ -8,7 +8,8 @@ from orderflow.functions.text import fingerprint
 from orderflow.operators.logs import first_imports
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.product_lines import LANDING_ORDER, original_versions
-from orderflow.operators.rows import select_named, skew_join
+from orderflow.operators.rows import select_named
+from orderflow.operators.skew import skew_join
 from orderflow.sinks.versioned import Position, VersionedTable, months_to_load
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_table
@@ -54,7 +55,7 @@ def double_submissions(spark: SparkSession, data_dir: str, *, within_seconds: in
     """Orders that a customer sent again within minutes. The copy has a new id, so the ledger can't catch it."""
     forms = select_named(
         read_table(spark, data_dir, "list_submissions"),
-        *("submission_id", *LANDING_ORDER, "submitted_at", "outlet"),
+        "submission_id", *LANDING_ORDER, "submitted_at", "outlet",
         content=F.when(F.col("products") != "", fingerprint("outlet", "delivery_date", "products")),
     )
     originals = original_versions(forms).drop(*LANDING_ORDER).dropna()

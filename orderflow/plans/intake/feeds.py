@@ -21,7 +21,7 @@ from orderflow.operators.layouts import list_layout
 from orderflow.operators.logs import ledger_of
 from orderflow.plans.intake.multi_source import MIXED_IMPORT_ORDER, lines_of_both_layouts
 from orderflow.plans.intake.workbooks import hand_off_workbooks, list_forms, matrix_forms, report_left_out
-from orderflow.profiles import DEFAULT_PROFILE, PROFILES
+from orderflow.profiles import DEFAULT_PROFILE, load_profiles
 from orderflow.sinks.batches import Batch
 from orderflow.sources.files import success_logs, workbook_downloads
 from orderflow.sources.workbooks import newest_sheet_rows
@@ -38,16 +38,13 @@ class Feed:
     sheets: Sequence[str] = ()
     headers: Mapping[str, str] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        if self.profile not in PROFILES:
-            raise ValueError(f"Unknown profile {self.profile!r}")
-
 
 def query_workbook_orders(
     spark: SparkSession,
     data_dir: str,
     *,
     feeds_file: str | None = None,
+    profiles_file: str | None = None,
     workbook_dirs: Sequence[str] = (),
     log_dirs: Sequence[str] = (),
     output_dir: str | None = None,
@@ -61,7 +58,9 @@ def query_workbook_orders(
     product-list layout. Returns them with their ``file_name`` and ``sheet``.
     """
     described = json.loads(Location(spark, feeds_file).read_text()) if feeds_file else {}
-    feed = _feed_of_workbook({name: Feed(**settings) for name, settings in described.items()})
+    feeds = {name: Feed(**settings) for name, settings in described.items()}
+    profiles = load_profiles(spark, profiles_file, required=[feed.profile for feed in feeds.values()])
+    feed = _feed_of_workbook(feeds)
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id)
     ledger = ledger_of(success_logs(spark, data_dir, log_dirs))
 
@@ -72,10 +71,12 @@ def query_workbook_orders(
     lines = lines_of_both_layouts(
         list_forms(rows, F.coalesce(feed["profile"], F.lit(DEFAULT_PROFILE))),
         matrix_forms(rows, sheets.layout_name() == "matrix"),
+        ledger,
         run_date,
+        profiles,
     )
     layout = list_layout(supplier, F.col("order_day"))
-    return hand_off_workbooks(batch, batch.screen(lines, ledger), layout, MIXED_IMPORT_ORDER)
+    return hand_off_workbooks(batch, batch.quarantine_rejects(lines), layout, MIXED_IMPORT_ORDER)
 
 
 def _feed_of_workbook(feeds: Mapping[str, Feed]) -> Column:

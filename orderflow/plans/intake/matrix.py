@@ -10,10 +10,11 @@ from orderflow.operators import matrix
 from orderflow.operators.layouts import matrix_layout
 from orderflow.operators.logs import ledger_of
 from orderflow.operators.rows import where_in
+from orderflow.operators.screening import outstanding_matrix_lines
 from orderflow.sinks.batches import Batch, default_batch_id
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_table
-from orderflow.storage import job_dir
+from orderflow.storage import job_dir, materialize
 
 MATRIX_IMPORT_ORDER = ("submission_id", "po_no", "header", "submitted_at", "quantity")
 
@@ -22,7 +23,7 @@ MATRIX_ORDERS = "matrix_orders"
 
 def take_in(cells: DataFrame, ledger: DataFrame, batch: Batch, supplier: str) -> DataFrame:
     """Run the intake over any filled matrix cells, and return the batch as written."""
-    waiting = batch.screen(matrix.order_lines(cells), ledger)
+    waiting = batch.quarantine_rejects(materialize(outstanding_matrix_lines(cells, ledger)))
     return batch.hand_off(MATRIX_ORDERS, waiting, matrix_layout(supplier), MATRIX_IMPORT_ORDER)
 
 

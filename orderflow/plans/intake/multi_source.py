@@ -8,31 +8,34 @@ from pyspark.sql import functions as F
 
 from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.functions.text import file_label
-from orderflow.operators import matrix, product_lines
+from orderflow.operators import matrix
 from orderflow.operators.layouts import copied, list_layout, matrix_as_list_line
 from orderflow.operators.logs import ledger_of
 from orderflow.operators.rows import union_all, where_in
+from orderflow.operators.screening import outstanding_list_lines, outstanding_matrix_lines
 from orderflow.plans.intake.product_list import IMPORT_ORDER
-from orderflow.profiles import PROFILES, Profile, profiles_from_json
+from orderflow.profiles import Profile, load_profiles
 from orderflow.sinks.batches import Batch, default_batch_id
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_spread, read_table
-from orderflow.storage import Location, job_dir
+from orderflow.storage import job_dir, materialize
 
 # Matrix lines have no sheet position, row id or position, so their cell settles what those leave open.
 MIXED_IMPORT_ORDER = (*IMPORT_ORDER, "header", "submitted_at", "quantity")
 
 
 def lines_of_both_layouts(
-    list_forms: DataFrame, matrix_forms: DataFrame, run_date: date, profiles: Mapping[str, Profile] = PROFILES
+    list_forms: DataFrame, matrix_forms: DataFrame, ledger: DataFrame, run_date: date, profiles: Mapping[str, Profile]
 ) -> DataFrame:
-    """The order lines of both kinds of form, rejects included, ready for the product-list layout.
+    """The outstanding lines of both kinds of form, materialized and ready for the product-list layout.
 
     ``order_day`` is the run date for a product list and the day of submission for a matrix.
     """
-    list_lines = product_lines.order_lines(list_forms, profiles).withColumn("order_day", F.lit(run_date))
-    matrix_lines = matrix.order_lines(matrix.distinct_cells(matrix_forms))
-    return union_all([list_lines, matrix_lines.withColumns({"profile": F.lit("matrix"), **matrix_as_list_line()})])
+    ledger = materialize(ledger)
+    list_lines = outstanding_list_lines(list_forms, ledger, profiles).withColumn("order_day", F.lit(run_date))
+    matrix_lines = outstanding_matrix_lines(matrix.distinct_cells(matrix_forms), ledger)
+    converted = matrix_lines.withColumns({"profile": F.lit("matrix"), **matrix_as_list_line()})
+    return materialize(union_all([list_lines, converted]))
 
 
 def multi_source_orders(
@@ -52,13 +55,14 @@ def multi_source_orders(
     Writes one folder of ``source_orders`` per source that has lines, and one ``quarantine`` for all of them.
     ``profiles_file`` names a JSON file that adds or overrides profiles.
     """
-    profiles = profiles_from_json(Location(spark, profiles_file).read_text()) if profiles_file else PROFILES
+    profiles = load_profiles(spark, profiles_file)
+    ledger = ledger_of(success_logs(spark, data_dir, log_dirs))
     list_forms = where_in(read_spread(spark, data_dir, "list_submissions"), "workbook", sources)
     matrix_forms = where_in(read_table(spark, data_dir, "matrix_submissions"), "workbook", sources)
-    lines = lines_of_both_layouts(list_forms, matrix_forms, run_date, profiles)
+    lines = lines_of_both_layouts(list_forms, matrix_forms, ledger, run_date, profiles)
 
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("all_sources", sources))
-    waiting = batch.screen(lines, ledger_of(success_logs(spark, data_dir, log_dirs)))
+    waiting = batch.quarantine_rejects(lines)
     layout = {**copied("source", "workbook", "sheet", "profile"), **list_layout(supplier, F.col("order_day"))}
     filed = waiting.withColumn("source", file_label("workbook"))
     return batch.hand_off("source_orders", filed, layout, ["source", *MIXED_IMPORT_ORDER], ["source"]).drop("source")

@@ -17,16 +17,17 @@ from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.functions.text import file_label, starts_with_any
 from orderflow.operators import product_lines
 from orderflow.operators.layouts import list_layout, prototype_layout
-from orderflow.operators.logs import exclude_imported, ledger_of
+from orderflow.operators.logs import ledger_of
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.orders import po_number
 from orderflow.operators.rows import evaluate_once, select_named, where_in
+from orderflow.operators.screening import outstanding_list_lines, waiting_list_lines
 from orderflow.profiles import AGREED_PRICE, PROFILES, Profile
 from orderflow.sinks.batches import Batch, default_batch_id
 from orderflow.sinks.tables import replace_table
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_spread
-from orderflow.storage import job_dir
+from orderflow.storage import job_dir, materialize
 
 # The importer needs a workbook's lines sheet by sheet, with each order's lines together.
 IMPORT_ORDER = ("sheet_pos", "po_no", "row_id", "pos")
@@ -38,7 +39,7 @@ def take_in(
     forms: DataFrame, ledger: DataFrame, batch: Batch, supplier: str, profiles: Mapping[str, Profile] = PROFILES
 ) -> DataFrame:
     """Run the intake over any product-list rows, and return the batch as written."""
-    waiting = batch.screen(product_lines.order_lines(forms, profiles), ledger)
+    waiting = batch.quarantine_rejects(materialize(outstanding_list_lines(forms, ledger, profiles)))
     layout = list_layout(supplier, F.lit(batch.run_date))
     return batch.hand_off(LIST_ORDERS, waiting, layout, ["workbook", *IMPORT_ORDER])
 
@@ -124,8 +125,7 @@ def prototype_orders(
         reject_reason=F.when(F.col("is_item"), product_lines.item_fault()),
         po_no=po_number(starts_with_any(rules.classify_on, rules.frozen_prefixes)),
     )
-    batch.quarantine(pieces.dropna(subset="reject_reason"))
-    export = select_named(pieces.where(F.isnull("reject_reason")), **prototype_layout(supplier, run_date))
+    export = select_named(batch.quarantine_rejects(pieces), **prototype_layout(supplier, run_date))
     return replace_table(export, f"{batch.output_dir}/prototype_export")
 
 
@@ -136,13 +136,14 @@ def sorted_handoff_lines(
 
     Replaces the table ``sorted_lines``, which has one folder per workbook.
     """
-    lines = product_lines.accepted_lines(read_spread(spark, data_dir, "list_submissions"))
+    forms = read_spread(spark, data_dir, "list_submissions")
     ledger = ledger_of(success_logs(spark, data_dir, log_dirs))
-    waiting = exclude_imported(lines.select("workbook", *IMPORT_ORDER, "item_code"), ledger)
+    waiting = waiting_list_lines(forms, ledger).select("workbook", *IMPORT_ORDER, "item_code")
     numbered = OrderedGroups.of(waiting, ["workbook"], IMPORT_ORDER).with_row_number("line_no").rows
     filed = select_named(numbered, "workbook", "line_no", *IMPORT_ORDER, "item_code", source=file_label("workbook"))
     path = f"{job_dir(spark, output_dir)}/sorted_lines"
-    return replace_table(filed.orderBy("source", "line_no"), path, ["source"]).drop("source")
+    # The numbering leaves a workbook in one task, or a large one in consecutive tasks, so no further shuffle is needed.
+    return replace_table(filed.sortWithinPartitions("source", "line_no"), path, ["source"]).drop("source")
 
 
 def _forms(spark: SparkSession, data_dir: str, profiles: Sequence[str], sheets: Sequence[str] = ()) -> DataFrame:

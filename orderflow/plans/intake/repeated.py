@@ -3,21 +3,19 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderflow.defaults import SUPPLIER
-from orderflow.functions.dates import midnight, month_of, next_month
+from orderflow.functions.dates import midnight, next_month
 from orderflow.functions.numbers import AMOUNT
-from orderflow.operators import product_lines
 from orderflow.operators.layouts import list_layout
-from orderflow.operators.logs import acknowledgements, exclude_imported
+from orderflow.operators.logs import acknowledgements
 from orderflow.operators.rows import months_present
+from orderflow.operators.screening import exclude_imported, waiting_list_lines
 from orderflow.plans.intake.product_list import IMPORT_ORDER
 from orderflow.sinks.batches import Batch, read_archive
 from orderflow.sinks.ledger import Ledger
-from orderflow.sinks.tables import replace_table
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_spread, read_table
 from orderflow.storage import Location, job_dir, materialize
@@ -46,37 +44,38 @@ def repeated_intake_runs(
     month_ends = (next_month(month) - timedelta(days=1) for month in months)
     run_dates = [day for day in month_ends if last_finished < day <= (last_run_date or date.max)]
 
-    if run_dates:
-        lines = _lines_by_month(read_spread(spark, data_dir, "list_submissions"))
-        logged = acknowledgements(success_logs(spark, data_dir, log_dirs))
-        ledger = Ledger(spark, f"{output_dir}/month_end_ledger")
-        # The ledger only grows, so a run needs just what the run before left waiting and what has landed since.
-        waiting, unseen = lines.limit(0), lines
-        for run_date in run_dates:
-            _catch_up(ledger, logged, run_date)
-            has_landed = F.col("fetched_month") <= run_date
-            waiting = materialize(exclude_imported(waiting.unionByName(unseen.where(has_landed)), ledger.orders()))
-            unseen = lines.where(~has_landed)
-            layout = list_layout(supplier, F.lit(run_date))
-            Batch(output_dir, run_date, "month_end").hand_off(_ARCHIVE, waiting, layout, ["workbook", *IMPORT_ORDER])
-            (finished / run_date.isoformat()).create()
+    unseen, logs = read_spread(spark, data_dir, "list_submissions"), success_logs(spark, data_dir, log_dirs)
+    ledger, waiting = Ledger(spark, f"{output_dir}/month_end_ledger"), None
+    for run_date in run_dates:
+        _catch_up(ledger, logs, run_date)
+        has_landed = _by_end_of("fetched_at", run_date)
+        waiting = _still_waiting(waiting, unseen.where(has_landed), ledger.orders())
+        unseen = unseen.where(~has_landed)
+        layout = list_layout(supplier, F.lit(run_date))
+        Batch(output_dir, run_date, "month_end").hand_off(_ARCHIVE, waiting, layout, ["workbook", *IMPORT_ORDER])
+        (finished / run_date.isoformat()).create()
 
     return (
-        read_archive(spark, output_dir, _ARCHIVE, StructType.fromDDL(f"po_no string, amount_required {AMOUNT}"))
+        read_archive(spark, output_dir, _ARCHIVE, f"po_no string, amount_required {AMOUNT}")
         .groupBy("run_date", "po_no")
         .agg(F.count("*").alias("line_count"), F.sum("amount_required").alias("amount"))
     )
 
 
-def _lines_by_month(forms: DataFrame) -> DataFrame:
-    """Parse the forms once, into a working table from which each run reads only its own month."""
-    lines = product_lines.accepted_lines(forms).withColumn("fetched_month", month_of("fetched_at"))
-    return replace_table(lines, job_dir(forms.sparkSession), ["fetched_month"])
+def _still_waiting(left_over: DataFrame | None, new_forms: DataFrame, imported: DataFrame) -> DataFrame:
+    """A run's lines. The ledger only grows, so they are among those that the run before left and the new forms'."""
+    lines = waiting_list_lines(new_forms, imported)
+    if left_over is not None:
+        lines = lines.unionByName(exclude_imported(left_over, imported))
+    return materialize(lines)
 
 
-def _catch_up(ledger: Ledger, logged: DataFrame, run_date: date) -> None:
+def _catch_up(ledger: Ledger, logs: DataFrame, run_date: date) -> None:
     """Add the logs filed after the ledger's last run date, up to the end of this one."""
-    filed_at, day = F.col("logged_at"), timedelta(days=1)
     if reached := ledger.position():
-        logged = logged.where(filed_at >= midnight(date.fromisoformat(reached) + day))
-    ledger.extend(logged.where(filed_at < midnight(run_date + day)), run_date.isoformat())
+        logs = logs.where(~_by_end_of("modified_at", date.fromisoformat(reached)))
+    ledger.extend(acknowledgements(logs.where(_by_end_of("modified_at", run_date))), run_date.isoformat())
+
+
+def _by_end_of(column: str, day: date) -> Column:
+    return F.col(column) < midnight(day + timedelta(days=1))

@@ -12,35 +12,37 @@ from pyspark.sql import functions as F
 
 from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.functions.text import file_label
-from orderflow.operators import matrix, product_lines, sheets
+from orderflow.operators import matrix
 from orderflow.operators.layouts import Layout, list_layout, matrix_layout
 from orderflow.operators.logs import ledger_of
-from orderflow.operators.rows import select_named
+from orderflow.operators.rows import is_among, select_named
+from orderflow.operators.screening import outstanding_list_lines, outstanding_matrix_lines
+from orderflow.operators.sheets import fits_layout, list_submissions, matrix_submissions, sheets_where
 from orderflow.plans.intake.matrix import MATRIX_IMPORT_ORDER
 from orderflow.plans.intake.product_list import IMPORT_ORDER
-from orderflow.profiles import DEFAULT_PROFILE
-from orderflow.sinks.batches import Batch
+from orderflow.profiles import DEFAULT_PROFILE, load_profiles
+from orderflow.sinks.batches import Batch, default_batch_id
 from orderflow.sinks.workbooks import write_workbooks
 from orderflow.sources.files import success_logs, workbook_downloads
 from orderflow.sources.workbooks import newest_sheet_rows, unreadable
-from orderflow.storage import job_dir
+from orderflow.storage import job_dir, materialize
 
 
 def list_forms(rows: DataFrame, profile: Column) -> DataFrame:
     """The product-list submissions among sheet rows, named as in ``list_submissions``."""
-    submissions = sheets.list_submissions(rows).withColumn("profile", profile)
+    submissions = list_submissions(rows).withColumn("profile", profile)
     return submissions.withColumnsRenamed({"file_name": "workbook", "row_no": "row_id"})
 
 
 def matrix_forms(rows: DataFrame, is_form: Column) -> DataFrame:
     """The matrix submissions among sheet rows, named as in ``matrix_submissions``."""
-    return sheets.matrix_submissions(rows, is_form).withColumnRenamed("file_name", "workbook")
+    return matrix_submissions(rows, is_form).withColumnRenamed("file_name", "workbook")
 
 
 def report_left_out(batch: Batch, rows: DataFrame, is_form: Column) -> None:
     """List the downloads that couldn't be read and the sheets that aren't forms of this run."""
     batch.report("unreadable_workbooks", unreadable(rows))
-    batch.report("skipped_sheets", sheets.sheets_where(rows, ~is_form))
+    batch.report("skipped_sheets", sheets_where(rows, ~is_form))
 
 
 def with_source(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -62,17 +64,27 @@ def workbook_order_intake(
     workbook_dirs: Sequence[str] = (),
     log_dirs: Sequence[str] = (),
     output_dir: str | None = None,
+    sheets: Sequence[str] = (),
     profile: str = DEFAULT_PROFILE,
+    profiles_file: str | None = None,
     supplier: str = SUPPLIER,
     run_date: date = RUN_DATE,
-    batch_id: str = "list_workbooks",
+    batch_id: str | None = None,
 ) -> DataFrame:
-    """Take in the product-list sheets of downloaded workbooks, and write hand-off workbooks for the importer."""
-    batch = Batch(job_dir(spark, output_dir), run_date, batch_id)
+    """Take in the product-list sheets of downloaded workbooks, and write hand-off workbooks for the importer.
+
+    All sheets, or the named ``sheets``, are read under the rules of ``profile``, which ``profiles_file`` may define.
+    Each source with lines gets one workbook in ``handoff_workbooks``, and bad lines go to the ``quarantine``. Returns
+    the lines written, after the ``file_name`` and ``sheet`` that each came from.
+    """
+    profiles = load_profiles(spark, profiles_file, required=[profile])
+    batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("list_workbooks", sheets))
     ledger = ledger_of(success_logs(spark, data_dir, log_dirs))
     rows = newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs))
-    report_left_out(batch, rows, sheets.fits_layout("product_list"))
-    waiting = batch.screen(product_lines.order_lines(list_forms(rows, F.lit(profile))), ledger)
+    is_chosen = is_among("sheet", sheets)
+    report_left_out(batch, rows, fits_layout("product_list") & is_chosen)
+    lines = outstanding_list_lines(list_forms(rows.where(is_chosen), F.lit(profile)), ledger, profiles)
+    waiting = batch.quarantine_rejects(materialize(lines))
     return hand_off_workbooks(batch, waiting, list_layout(supplier, F.lit(run_date)), IMPORT_ORDER)
 
 
@@ -83,15 +95,22 @@ def workbook_matrix_intake(
     workbook_dirs: Sequence[str] = (),
     log_dirs: Sequence[str] = (),
     output_dir: str | None = None,
+    sheets: Sequence[str] = (),
     supplier: str = SUPPLIER,
     run_date: date = RUN_DATE,
-    batch_id: str = "matrix_workbooks",
+    batch_id: str | None = None,
 ) -> DataFrame:
-    """Take in the matrix sheets of downloaded workbooks, whatever their item columns, and write hand-off workbooks."""
-    batch = Batch(job_dir(spark, output_dir), run_date, batch_id)
+    """Take in the matrix sheets of downloaded workbooks, whatever their item columns, and write hand-off workbooks.
+
+    All sheets are read, or the named ``sheets``. Each source with lines gets one workbook in ``handoff_workbooks``,
+    and cells that aren't numbers go to the ``quarantine``. Returns the lines written, after their ``file_name`` and
+    ``sheet``.
+    """
+    batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("matrix_workbooks", sheets))
     ledger = ledger_of(success_logs(spark, data_dir, log_dirs))
     rows = newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs))
-    is_form = sheets.fits_layout("matrix")
+    is_form = fits_layout("matrix") & is_among("sheet", sheets)
     report_left_out(batch, rows, is_form)
-    waiting = batch.screen(matrix.order_lines(matrix.distinct_cells(matrix_forms(rows, is_form))), ledger)
+    lines = outstanding_matrix_lines(matrix.distinct_cells(matrix_forms(rows, is_form)), ledger)
+    waiting = batch.quarantine_rejects(materialize(lines))
     return hand_off_workbooks(batch, waiting, matrix_layout(supplier), MATRIX_IMPORT_ORDER)

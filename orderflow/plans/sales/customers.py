@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from orderflow.functions.text import squeeze
 from orderflow.operators.components import linked_groups
 from orderflow.operators.master_data import records, ship_to_sites
-from orderflow.operators.rows import select_named, skew_join
+from orderflow.operators.rows import select_named
+from orderflow.operators.skew import skew_join
 from orderflow.sources.tables import read_table
 
 

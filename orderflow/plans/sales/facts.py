@@ -12,7 +12,7 @@ from orderflow.operators import sales
 from orderflow.operators.rows import select_named
 from orderflow.sinks.tables import replace_table
 from orderflow.sinks.versioned import VersionedTable
-from orderflow.sources.tables import ErpTables
+from orderflow.sources.tables import ErpTables, is_large
 from orderflow.storage import job_dir, materialize
 
 _TOTALS_KEY = ("invoice_month", "site_use_id", "item_id")
@@ -21,9 +21,9 @@ _TOTALS_KEY = ("invoice_month", "site_use_id", "item_id")
 def invoiced_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie every invoice line to the order line it bills, through the invoice's loosely typed order number."""
     return sales.billed_lines(ErpTables.read(spark, data_dir)).select(
-        *("invoice_line_id", "invoice_id", "invoice_number", "invoice_date", "ship_to_site_use_id", "creation_date"),
-        *("item_id", "description", "header_id", "salesrep_id", "line_id", "ship_to_org_id", "ordered_item"),
-        *("order_uom", "invoiced_quantity", "unit_selling_price"),
+        "invoice_line_id", "invoice_id", "invoice_number", "invoice_date", "ship_to_site_use_id", "creation_date",
+        "item_id", "description", "header_id", "salesrep_id", "line_id", "ship_to_org_id", "ordered_item",
+        "order_uom", "invoiced_quantity", "unit_selling_price",
     )
 
 
@@ -36,10 +36,10 @@ def sales_facts(
     """
     facts = select_named(
         sales.facts(ErpTables.read(spark, data_dir), organization_id),
-        *("invoice_line_id", "rate_pos", "line_id", "invoice_id", "invoice_number", "invoice_date", "creation_date"),
-        *("site_use_id", "account_id", "ship_to_org_id", "customer_name", "sales_rep"),
-        *("item_id", "item_code", "ordered_item", "item_description", "brand", "order_uom", "primary_uom"),
-        *("conversion_rate", "invoiced_quantity", "unit_selling_price", "amount", "loose_qty", "carton_qty"),
+        "invoice_line_id", "rate_pos", "line_id", "invoice_id", "invoice_number", "invoice_date", "creation_date",
+        "site_use_id", "account_id", "ship_to_org_id", "customer_name", "sales_rep",
+        "item_id", "item_code", "ordered_item", "item_description", "brand", "order_uom", "primary_uom",
+        "conversion_rate", "invoiced_quantity", "unit_selling_price", "amount", "loose_qty", "carton_qty",
         invoice_month=month_of("invoice_date"),
     )
     return replace_table(facts, f"{job_dir(spark, output_dir)}/sales_facts", ["invoice_month"]).drop("invoice_month")
@@ -63,11 +63,13 @@ def merge_late_invoice_lines(
     if counted_until := table.position():
         is_new = F.col("creation_date") > F.lit(counted_until).cast("timestamp_ntz")
         erp = replace(erp, invoice_lines=erp.invoice_lines.where(is_new))
+        if is_large(spark, data_dir, "order_lines"):
+            erp = sales.narrowed_to_lines(erp)
 
     invoice_month, posting_month = month_of("invoice_date"), month_of("creation_date")
     facts = select_named(
         sales.facts(erp, organization_id),
-        *("site_use_id", "item_id", "amount", "loose_qty"),
+        "site_use_id", "item_id", "amount", "loose_qty",
         invoice_month=invoice_month,
         posting_month=posting_month,
         fact_count=F.lit(1),

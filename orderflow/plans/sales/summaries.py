@@ -58,7 +58,7 @@ def top_customers_per_brand(
     )
     return select_named(
         leaders.join(brands, market).join(before, [*market, "account_id"], "left"),
-        *(*market, "place", "account_id", "amount"),
+        *market, "place", "account_id", "amount",
         share=ratio(F.col("amount"), F.col("brand_amount")),
         previous_amount=F.coalesce("before", F.lit(0)),
     )

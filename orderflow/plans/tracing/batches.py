@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import RUN_DATE
-from orderflow.functions.dates import format_day, on_day, whole_seconds_between
+from orderflow.functions.dates import format_day, month_label, on_day, whole_seconds_between
 from orderflow.operators.components import linked_groups
 from orderflow.operators.handoffs import log_stamp, sent_orders, with_error_text, with_status
-from orderflow.operators.logs import acknowledgements, exclude_imported, flag_imported, ledger_of
+from orderflow.operators.logs import acknowledgements, ledger_of
 from orderflow.operators.ordered import OrderedGroups
-from orderflow.operators.rows import full_width, select_named, skew_join, union_all
-from orderflow.sinks.tables import read_partitions, replace_partitions, replace_table
+from orderflow.operators.rows import select_named, union_all
+from orderflow.operators.screening import exclude_imported, flag_imported
+from orderflow.operators.skew import full_width, skew_join
+from orderflow.sinks.tables import read_partitions, replace_partitions, write_table
 from orderflow.sinks.versioned import VersionedTable
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_table
@@ -38,10 +40,10 @@ def import_outcomes(
     )
     outcomes = materialize(classed.select("batch_id", "station", "run_date", "status", "error_text", "log_stamp"))
 
-    table = VersionedTable(spark, f"{output_dir}/import_outcomes", outcomes.schema)
+    table = VersionedTable(spark, f"{output_dir}/import_outcomes", outcomes.schema, month_label("run_date"))
     table.upsert(outcomes, "batch_id")
     failed = table.read().where("status = 'failed'").select("batch_id", "station", "run_date", "error_text")
-    replace_table(failed, f"{output_dir}/import_alerts")
+    write_table(failed, f"{output_dir}/import_alerts")
     return outcomes
 
 
@@ -137,7 +139,7 @@ def import_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return select_named(
         outages.where("batch_count > 0"),
-        *("first_batch_id", "station", "started_at", "batch_count", "failed_count", "recovered_at"),
+        "first_batch_id", "station", "started_at", "batch_count", "failed_count", "recovered_at",
         outage_seconds=whole_seconds_between(F.col("started_at"), F.col("recovered_at")),
     )
 

@@ -7,8 +7,9 @@ from orderflow.functions.dates import whole_seconds_between
 from orderflow.operators.handoffs import sent_orders
 from orderflow.operators.logs import acknowledgements, first_imports
 from orderflow.operators.product_lines import LANDING_ORDER, current_lines, original_versions
-from orderflow.operators.rows import select_named, skew_join, union_all
+from orderflow.operators.rows import select_named, union_all
 from orderflow.operators.sales import billed_lines
+from orderflow.operators.skew import skew_join
 from orderflow.operators.staging import documents_of
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import ErpTables, read_table

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from orderflow.functions.text import split_lines, strip
 from orderflow.operators.containment import join_containing
 from orderflow.operators.handoffs import sent_orders
-from orderflow.operators.logs import exclude_imported, ledger_of, with_text
+from orderflow.operators.logs import ledger_of, order_mentions, with_text
 from orderflow.operators.rows import select_named, union_all
+from orderflow.operators.screening import exclude_imported, flag_imported
 from orderflow.sources import files
 from orderflow.sources.tables import read_spread, read_table
 from orderflow.storage import materialize
@@ -64,3 +65,19 @@ def missed_acknowledgements(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(F.bool_or("is_mined"), "garbled_line").otherwise("misfiled_log").alias("cause"),
         )
     )
+
+
+def refused_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the importer's error logs name, so that nobody has to read the logs to find them.
+
+    One row per order, with its number of error lines, the first and the last time it was refused, the text of its
+    last error line, and whether a success log shows it as imported after all.
+    """
+    errors = order_mentions(read_table(spark, data_dir, "landed_files").where(files.is_error_log()))
+    refused = errors.groupBy("po_no").agg(
+        F.count("*").alias("error_count"),
+        F.min("logged_at").alias("first_refused_at"),
+        F.max("logged_at").alias("last_refused_at"),
+        F.max_by("line", F.struct("logged_at", "file_path", "line_no")).alias("last_error"),
+    )
+    return flag_imported(refused, ledger_of(files.success_logs(spark, data_dir)), "po_no", "is_imported")

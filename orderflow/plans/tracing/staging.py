@@ -11,7 +11,8 @@ from orderflow.functions.numbers import QUANTITY_SUM, product, total
 from orderflow.operators.handoffs import sent_orders
 from orderflow.operators.master_data import items_of
 from orderflow.operators.product_lines import current_lines
-from orderflow.operators.rows import select_named, skew_join, union_all
+from orderflow.operators.rows import select_named, union_all
+from orderflow.operators.skew import narrowed_to, skew_join
 from orderflow.operators.spelling import closest_codes
 from orderflow.operators.staging import document_lines, documents_of, first_message_text, line_entries
 from orderflow.sinks.tables import replace_table
@@ -29,17 +30,19 @@ def reconcile_orders(
     batches, staged = read_table(spark, data_dir, "import_batches"), read_table(spark, data_dir, "staged_orders")
     if run_date:
         batches = batches.where(on_day("run_at", run_date))
+    orders = sent_orders(batches).select("po_no").distinct()
+    documents = materialize(documents_of(orders, staged))
+    messages = read_table(spark, data_dir, "staging_messages")
+    if run_date:
+        staged, messages = narrowed_to(staged, documents, "doc_ref"), narrowed_to(messages, documents, "doc_ref")
 
     nulls_last = F.struct(F.isnull("line_no"), "line_no", F.isnull("item_code"), "item_code")
     first_lines = line_entries(staged).groupBy("doc_ref").agg(F.min(nulls_last).alias("line"))
     first_messages = (
-        read_table(spark, data_dir, "staging_messages")
-        .where("size(texts) > 0")
+        messages.where("size(texts) > 0")
         .groupBy("doc_ref")
         .agg(F.min_by(first_message_text(), "transaction_id").alias("message_text"))
     )
-    orders = sent_orders(batches).select("po_no").distinct()
-    documents = materialize(documents_of(orders, staged))
     # An outer join from the orders couldn't split an order that has very many documents.
     unmatched = orders.join(documents.select("po_no").distinct(), "po_no", "left_anti")
     for firsts in (first_lines, first_messages):
@@ -139,15 +142,16 @@ def booked_price_differences(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset="unit_selling_price")
         .join(read_table(spark, data_dir, "order_headers").dropna(subset="doc_ref"), "header_id")
         .selectExpr(
-            *("line_id", "doc_ref", "ordered_quantity"),
-            *("trim(ordered_item) AS item_code", "order_uom AS uom", "unit_selling_price AS unit_price"),
+            "line_id", "doc_ref", "ordered_quantity",
+            "trim(ordered_item) AS item_code", "order_uom AS uom", "unit_selling_price AS unit_price",
         )
     )
-    unquoted = skew_join(booked, quotes, [*item, "unit_price"], "left_anti")
+    # Nearly every line was booked at its lowest quote. Only the others need comparing with all the quotes.
     lowest = quotes.groupBy(*item).agg(F.min("unit_price").alias("quoted_price"))
+    doubtful = skew_join(booked, lowest, item).where("unit_price <> quoted_price")
     return select_named(
-        skew_join(unquoted, lowest, item),
-        *("line_id", "doc_ref", "item_code", "quoted_price"),
+        skew_join(doubtful, quotes, [*item, "unit_price"], "left_anti"),
+        "line_id", "doc_ref", "item_code", "quoted_price",
         booked_price=F.col("unit_price"),
         amount_difference=product(F.col("unit_price") - F.col("quoted_price"), "ordered_quantity"),
     )

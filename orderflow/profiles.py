@@ -1,10 +1,14 @@
 """The rules that differ from one family of order forms to the next."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
+from pyspark.sql import SparkSession
+
+from orderflow.storage import Location
+
 # Prefixes that mark frozen and chilled goods. Everything else is dry.
 CORE_PREFIXES = ("FR", "ZF", "FSI")
 NARROW_PREFIXES = (*CORE_PREFIXES, "ZKF", "CH", "RMFR", "FF", "RMVE")
@@ -51,9 +55,15 @@ PROFILES: Mapping[str, Profile] = {
 }
 
 
-def profiles_from_json(text: str) -> Mapping[str, Profile]:
-    """The built-in profiles, extended or overridden by a JSON object of ``name: {attribute: value}``."""
+def load_profiles(spark: SparkSession, path: str | None, required: Iterable[str] = ()) -> Mapping[str, Profile]:
+    """The built-in profiles, extended or overridden by a JSON file of ``name: {attribute: value}``.
+
+    A ``required`` name that isn't among them is an error. Mistyped, it would follow the default rules unnoticed.
+    """
     profiles = dict(PROFILES)
-    for name, rules in json.loads(text, parse_float=Decimal).items():
+    described = json.loads(Location(spark, path).read_text(), parse_float=Decimal) if path else {}
+    for name, rules in described.items():
         profiles[name] = Profile(**{**rules, "frozen_prefixes": tuple(rules["frozen_prefixes"])})
+    if unknown := sorted(set(required) - profiles.keys()):
+        raise ValueError(f"Unknown profiles {unknown}. The known ones are {sorted(profiles)}.")
     return profiles

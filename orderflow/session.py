@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Intermediate results in the shared folder go once no plan needs them, which a long-running stream relies on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same few dozen plans for every increment. This keeps their generated code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

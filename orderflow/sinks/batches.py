@@ -8,12 +8,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderflow.operators.layouts import Layout
-from orderflow.operators.rows import select_named, skew_join, union_all
-from orderflow.sinks.tables import empty_table, replace_table
-from orderflow.storage import Location, materialize
+from orderflow.operators.rows import select_named, union_all
+from orderflow.sinks.tables import empty_table, write_table
+from orderflow.storage import Location
 
 # Product lines fill row_id, pos and piece. Matrix cells fill header and bad_value.
 _QUARANTINE = """
@@ -44,42 +43,36 @@ class Batch:
             raise ValueError(f"A batch id has only letters, digits, '_' and '-', unlike {self.batch_id!r}")
 
     def folder(self, table: str) -> str:
+        """Where this run's share of a table lies."""
         return f"{self.output_dir}/{table}/run_date={self.run_date.isoformat()}/batch_id={self.batch_id}"
 
-    def screen(self, lines: DataFrame, ledger: DataFrame) -> DataFrame:
-        """Quarantine the lines that have a ``reject_reason``, and return the others whose order isn't imported.
+    def quarantine_rejects(self, lines: DataFrame) -> DataFrame:
+        """File the lines that have a ``reject_reason`` in the ``quarantine``, and return the others.
 
-        Most lines are imported already. The few that remain are stored, so the forms are parsed only once.
+        ``lines`` is read once for each, so it should be materialized if it is costly.
         """
-        imported, is_valid = ledger.selectExpr("po_no AS imported_po_no"), F.isnull("reject_reason")
-        is_imported = is_valid & (F.col("po_no") == F.col("imported_po_no"))
-        remaining = materialize(skew_join(lines, imported, is_imported, "left_anti"))
-        self.quarantine(remaining.where(~is_valid))
-        return remaining.where(is_valid)
-
-    def quarantine(self, rejects: DataFrame) -> None:
-        """File rejected lines of either kind of form, with their source and reason."""
-        template = empty_table(rejects.sparkSession, _QUARANTINE)
-        self.report("quarantine", union_all([template, rejects]).select(*template.columns))
+        template = empty_table(lines.sparkSession, _QUARANTINE)
+        rejects = union_all([template, lines.where(F.isnotnull("reject_reason"))])
+        self.report("quarantine", rejects.select(*template.columns))
+        return lines.where(F.isnull("reject_reason"))
 
     def report(self, table: str, rows: DataFrame) -> None:
         """File a side table of the run. It is written even when empty, which shows that the check was made."""
-        replace_table(rows.hint("rebalance"), self.folder(table))
+        write_table(rows.hint("rebalance"), self.folder(table))
 
     def hand_off(
         self, table: str, lines: DataFrame, layout: Layout, order: Sequence[str], partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Write ``lines`` in the importer's layout and order, and return them as written.
+        """Write the materialized ``lines`` in the importer's layout and order, and return them in that layout.
 
         An empty batch gets no folder, though it does replace what an earlier attempt of the same run wrote.
         """
-        if lines.isEmpty() and not Location(lines.sparkSession, self.folder(table)).exists():
-            return select_named(lines.limit(0), **layout)
-        return replace_table(select_named(lines.orderBy(*order), **layout), self.folder(table), partition_by)
+        if Location(lines.sparkSession, self.folder(table)).exists() or not lines.isEmpty():
+            write_table(select_named(lines.orderBy(*order), **layout), self.folder(table), partition_by)
+        return select_named(lines, **layout)
 
 
-def read_archive(spark: SparkSession, output_dir: str, table: str, columns: StructType) -> DataFrame:
-    """The given columns of all batches of a table, with ``run_date`` and ``batch_id``."""
-    schema = StructType([*columns, *StructType.fromDDL("run_date date, batch_id string")])
-    path = f"{output_dir}/{table}"
+def read_archive(spark: SparkSession, output_dir: str, table: str, columns: str) -> DataFrame:
+    """The ``columns``, given with their types, of all batches of a table, and then ``run_date`` and ``batch_id``."""
+    schema, path = f"{columns}, run_date date, batch_id string", f"{output_dir}/{table}"
     return spark.read.schema(schema).parquet(path) if Location(spark, path).exists() else empty_table(spark, schema)

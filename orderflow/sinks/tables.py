@@ -14,9 +14,14 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the table at ``path`` in place of an earlier one, and return it as stored."""
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the table at ``path`` in place of an earlier one."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write the table and return it as stored, so that using the result doesn't compute it again."""
+    write_table(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -32,7 +37,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str, covered: Sequenc
     if stored:
         written = {day for (day,) in rows.select(column).distinct().collect()}
         for day in stored - written:
-            replace_table(rows.drop(column).limit(0), f"{path}/{column}={day}")
+            write_table(rows.drop(column).limit(0), f"{path}/{column}={day}")
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, days: Sequence[date]) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Plain Parquet can't be overwritten while it is being read, and a stop halfway leaves it broken. So a load writes
 new folders and then a small commit file, which lists the folders that make up the table. Readers follow the newest
-commit. Nothing is deleted here: a data folder that the newest commit doesn't list may be removed once no reader
-needs it. There must be one writer at a time.
+commit. There must be one writer at a time. Nothing is deleted here: ``unused_folders`` tells what may go.
 """
 
 import json
@@ -17,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.functions.dates import midnight
-from orderflow.operators.rows import months_present, narrowed_to
+from orderflow.operators.rows import months_present
+from orderflow.operators.skew import narrowed_to
 from orderflow.sinks.tables import empty_table
-from orderflow.sources.tables import STRICT_READ
+from orderflow.sources.tables import LARGE_TABLE_BYTES, STRICT_READ
 from orderflow.storage import Location
 
-LARGE_TABLE_BYTES = 256 << 20
 MAX_SMALL_FOLDERS = 30
 
 _PART = "part"
@@ -41,6 +40,7 @@ class _Commit(NamedTuple):
     version: int
     position: Position
     folders: list[_Folder]
+    schema: dict
 
 
 class VersionedTable:
@@ -53,9 +53,19 @@ class VersionedTable:
         self.path = path
         self._spark = spark
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._has_parts = part is not None
         self._part = F.lit("all") if part is None else part
         self._root = Location(spark, path)
-        self._seen = _Commit(0, None, [])
+        self._seen = _Commit(0, None, [], {})
+
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> "VersionedTable":
+        """An existing table for reading, with the schema that it was written with."""
+        table = VersionedTable(spark, path, StructType())
+        if not table.exists():
+            raise FileNotFoundError(f"There is no versioned table at {path}")
+        table._schema = StructType.fromJson(table._newest().schema)
+        return table
 
     def exists(self) -> bool:
         """Whether any load has been committed."""
@@ -98,8 +108,9 @@ class VersionedTable:
         self._commit(rows, self._folders(parts), position)
 
     def upsert(self, rows: DataFrame, key: str, position: Position = None) -> None:
-        """Put ``rows`` in place of those with the same ``key``, and keep the others."""
-        self.replace(self.read().join(rows, key, "left_anti").unionByName(rows), position)
+        """Put ``rows`` in place of those with the same ``key``, rewriting only the parts that this touches."""
+        parts = self.parts_of(rows, key) if self._has_parts and self.exists() else None
+        self.replace(self.read(parts).join(rows, key, "left_anti").unionByName(rows), position, parts)
 
     def merge(
         self,
@@ -111,6 +122,12 @@ class VersionedTable:
         """Rewrite ``parts`` as ``combine`` of their rows and the new ones. The other parts are not even read."""
         self.replace(combine(self.read(parts).unionByName(rows.select(*self._schema.names))), position, parts)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and failed loads. They may be removed while nobody reads or writes."""
+        in_use, data = {folder.path for folder in self._newest().folders}, self._root / "data"
+        stored = (f"data/{load}/{part}" for load in data.names() for part in (data / load).names())
+        return [f"{self.path}/{path}" for path in stored if path not in in_use]
+
     def _folders(self, parts: Collection[str] | None) -> list[_Folder]:
         return [folder for folder in self._newest().folders if parts is None or folder.part in parts]
 
@@ -128,7 +145,7 @@ class VersionedTable:
         for name in (self._root / load).names():
             path = f"{load}/{name}"
             folders.append(_Folder(name.removeprefix(f"{_PART}="), path, (self._root / path).size()))
-        after = _Commit(before.version + 1, position, folders)
+        after = _Commit(before.version + 1, position, folders, self._schema.jsonValue())
         self._commit_file(after.version).create(json.dumps(after._asdict()))
         self._seen = after
 
@@ -145,7 +162,8 @@ class VersionedTable:
                 step //= 2
         if found > self._seen.version:
             stored = json.loads(self._commit_file(found).read_text())
-            self._seen = _Commit(found, stored["position"], [_Folder(*folder) for folder in stored["folders"]])
+            folders = [_Folder(*folder) for folder in stored["folders"]]
+            self._seen = _Commit(found, stored["position"], folders, stored["schema"])
         return self._seen
 
 

@@ -5,10 +5,11 @@ import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql.types import DataType, DateType, NumericType
 
 from orderflow.operators.layouts import Layout
 from orderflow.operators.ordered import OrderedGroups
-from orderflow.operators.rows import full_width, select_named, union_all
+from orderflow.operators.rows import select_named, union_all
+from orderflow.operators.skew import full_width
 from orderflow.sinks.versioned import VersionedTable
 from orderflow.sinks.xlsx import DATE, NUMBER, TEXT, SheetColumn, write_sheet
 from orderflow.storage import Location
@@ -28,6 +30,7 @@ send_with_tasks(__name__)
 SHEET_ROW_LIMIT = 1_048_575
 
 _MANIFEST = "stem string, file_no bigint, file_name string, row_count bigint"
+_FILE = ("stem", "file_no")
 _DEFAULT_WIDTH = 24
 _DAY_NUMBER_OF_1970 = 25_569
 
@@ -65,14 +68,14 @@ def write_workbooks(
         return manifest.read()
 
     numbered = named.withColumn("file_no", F.lit(1)) if most_rows <= row_limit else _in_files(named, order, row_limit)
-    earlier_files = manifest.read().select("stem", "file_no")
+    earlier_files = manifest.read().select(*_FILE)
     by_file = (
         union_all([numbered.withColumn("is_row", F.lit(True)), earlier_files])
-        .repartition(full_width(rows), "stem", "file_no")
-        .sortWithinPartitions("stem", "file_no", *order)
+        .repartition(full_width(rows), *_FILE)
+        .sortWithinPartitions(*_FILE, *order)
     )
     writer = _Writer(Location(spark, folder).qualified(), sheet, columns, huge=most_bytes > zipfile.ZIP64_LIMIT)
-    written = select_named(by_file, "stem", "file_no", "is_row", **values).mapInArrow(writer.write_all, _MANIFEST)
+    written = select_named(by_file, *_FILE, "is_row", **values).mapInArrow(writer.write_all, _MANIFEST)
     manifest.replace(written.where("row_count > 0"))
     return manifest.read()
 
@@ -96,9 +99,22 @@ def _kind(data_type: DataType) -> str:
 
 
 def _as_stored(value: Column, kind: str) -> Column:
+    """A value as the text that its cell holds, or null for no cell."""
+    if kind == TEXT:
+        return F.nullif(value.cast("string"), F.lit(""))
     return (F.unix_date(value) + _DAY_NUMBER_OF_1970 if kind == DATE else value).cast("string")
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
+    """Cut sorted batches where the file changes. Yields each stretch's stem and file number, and its values."""
+    for batch in batches:
+        ends = {end for key in _FILE for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()}
+        for start, end in pairwise(sorted({0, *ends})):
+            stretch = batch.slice(start, end - start)
+            values = stretch.filter(stretch["is_row"]).drop_columns([*_FILE, "is_row"])
+            yield tuple(stretch[key][0].as_py() for key in _FILE), values
+
+
 @dataclass(frozen=True)
 class _Writer:
     folder: str
@@ -107,13 +123,13 @@ class _Writer:
     huge: bool
 
     def write_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for (stem, file_no), file_rows in groupby(rows, itemgetter(0, 1)):
+        """Write a task's workbooks, and yield a row of the manifest for each."""
+        for (stem, file_no), stretches in groupby(_stretches(batches), itemgetter(0)):
             name = f"{stem}.xlsx" if file_no == 1 else f"{stem}_part{file_no}.xlsx"
-            row_count = self._publish(name, (values for _, _, is_row, *values in file_rows if is_row))
+            row_count = self._publish(name, (values for _, values in stretches))
             yield pa.record_batch({"stem": [stem], "file_no": [file_no], "file_name": [name], "row_count": [row_count]})
 
-    def _publish(self, name: str, rows: Iterable[Sequence[str | None]]) -> int:
+    def _publish(self, name: str, batches: Iterable[pa.RecordBatch]) -> int:
         """Write a hidden draft, and give it its name once it is complete."""
         file_system, path = self._open_folder()
         file_system.create_dir(path)
@@ -121,7 +137,7 @@ class _Writer:
         stream = file_system.open_output_stream(draft)
         try:
             with stream:
-                row_count = write_sheet(stream, self.sheet, self.columns, rows, self.huge)
+                row_count = write_sheet(stream, self.sheet, self.columns, batches, self.huge)
         except Exception:
             file_system.delete_file(draft)
             raise

@@ -1,12 +1,14 @@
-"""A stream of rows as one XLSX file with one sheet (ECMA-376). Spark has no writer for this format."""
+"""A stream of Arrow batches as one XLSX file with one sheet (ECMA-376). Spark has no writer for this format."""
 
-import io
 import re
 import zipfile
 from collections.abc import Iterable, Sequence
 from typing import BinaryIO, NamedTuple
 from xml.sax.saxutils import escape, quoteattr
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from orderflow.tasks import send_with_tasks
 
 send_with_tasks(__name__)
@@ -61,15 +63,17 @@ _CELL_MARKUP = {
 # Characters that XML can't hold, and underscores that would be read as the start of their escape.
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
 
+# The same and XML's own special characters, in the syntax of Arrow, which checks a whole column at once.
+_MAY_NEED_ESCAPE = r"[\x00-\x08\x0b-\x1f\x{fffe}\x{ffff}&<>]|_x"
+
 
 def write_sheet(
-    target: BinaryIO, sheet: str, columns: Sequence[SheetColumn], rows: Iterable[Sequence[str | None]], huge: bool
+    target: BinaryIO, sheet: str, columns: Sequence[SheetColumn], batches: Iterable[pa.RecordBatch], huge: bool
 ) -> int:
-    """Write a header row and ``rows`` to ``target``, one at a time, and return how many rows there were.
+    """Write a header row and ``batches`` of text to ``target``, one at a time, and return how many rows they had.
 
     A ``huge`` sheet, which may exceed 2 GB, needs the ZIP64 format that older spreadsheet programs can't open.
     """
-    letters = [_column_letters(number) for number in range(len(columns))]
     kinds = [column.kind for column in columns]
     widths = "".join(
         f'<col min="{number}" max="{number}" width="{column.width}" customWidth="1"/>'
@@ -81,23 +85,38 @@ def write_sheet(
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
         for name, xml in {**_FIXED_PARTS, "xl/workbook.xml": workbook}.items():
             package.writestr(name, _DECLARATION + xml)
-        part = package.open("xl/worksheets/sheet1.xml", "w", force_zip64=huge)
-        with io.TextIOWrapper(part, encoding="utf-8", newline="") as xml:
-            xml.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><cols>{widths}</cols><sheetData>')
-            xml.write(_row_xml(1, letters, [_HEADER] * len(columns), [column.name for column in columns]))
-            for row_count, values in enumerate(rows, 1):
-                xml.write(_row_xml(row_count + 1, letters, kinds, values))
-            xml.write("</sheetData></worksheet>")
+        with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=huge) as part:
+            part.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><cols>{widths}</cols><sheetData>'.encode())
+            part.write(_header_xml(columns))
+            for batch in batches:
+                part.write(_rows_xml(batch, kinds, first_number=row_count + 2))
+                row_count += batch.num_rows
+            part.write(b"</sheetData></worksheet>")
     return row_count
 
 
-def _row_xml(number: int, letters: Sequence[str], kinds: Sequence[str], values: Sequence[str | None]) -> str:
+def _header_xml(columns: Sequence[SheetColumn]) -> bytes:
+    before, after = _CELL_MARKUP[_HEADER]
+    cells = (
+        f'<c r="{_column_letters(position)}1"{before}{_escape(column.name)}{after}'
+        for position, column in enumerate(columns)
+    )
+    return f'<row r="1">{"".join(cells)}</row>'.encode()
+
+
+def _rows_xml(batch: pa.RecordBatch, kinds: Sequence[str], first_number: int) -> bytes:
+    """The markup of a batch of rows, built a column at a time. A null value gives no cell."""
+    numbers = pa.array(range(first_number, first_number + batch.num_rows), pa.int64()).cast(pa.string())
     cells = []
-    for letter, kind, value in zip(letters, kinds, values):
-        if value:
-            before, after = _CELL_MARKUP[kind]
-            cells.append(f'<c r="{letter}{number}"{before}{value if kind == NUMBER else _escape(value)}{after}')
-    return f'<row r="{number}">{"".join(cells)}</row>'
+    for position, (column, kind) in enumerate(zip(batch.columns, kinds, strict=True)):
+        values = column.cast(pa.string())
+        if kind == TEXT and pc.any(pc.match_substring_regex(values, _MAY_NEED_ESCAPE)).as_py():
+            values = pa.array([text and _escape(text) for text in values.to_pylist()], pa.string())
+        before, after = _CELL_MARKUP[kind]
+        opening = f'<c r="{_column_letters(position)}'
+        cells.append(pc.binary_join_element_wise(opening, numbers, f'"{before}', values, after, ""))
+    rows = pc.binary_join_element_wise('<row r="', numbers, '">', *cells, "</row>", "", null_handling="replace")
+    return b"".join(rows.cast(pa.binary()).to_pylist())
 
 
 def _escape(text: str) -> str:

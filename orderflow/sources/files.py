@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.rows import union_all
+from orderflow.operators.rows import select_named, union_all
 from orderflow.sources.tables import STRICT_READ, STRICT_STREAM, read_spread, read_table
 from orderflow.storage import Location
 
@@ -27,20 +27,23 @@ _PLAIN_FOLDERS = {"recursiveFileLookup": "true"}
 
 
 def is_success_log() -> Column:
+    """Whether a file counts for the ledger. Renamed logs and those in subfolders don't."""
     return (F.col("folder") == SUCCESS_FOLDER) & F.col("file_name").endswith(".txt")
 
 
 def is_error_log() -> Column:
+    """Whether a file is an importer's list of what it refused."""
     return (F.col("folder") == ERROR_FOLDER) & F.col("file_name").contains(ERROR_LOG_PREFIX)
 
 
 def is_workbook() -> Column:
-    """Spreadsheet programs leave lock files, whose names start with a tilde, beside open workbooks."""
+    """Whether a file is a form download, and not the lock file (``~…``) that a spreadsheet program leaves by it."""
     name = F.col("file_name")
     return (F.col("folder") == FORMS_FOLDER) & name.endswith(".xlsx") & ~name.startswith("~")
 
 
 def is_lookup() -> Column:
+    """Whether a file holds search terms that somebody pasted, one per line."""
     return F.col("folder") == LOOKUP_FOLDER
 
 
@@ -59,8 +62,27 @@ def read_folders(spark: SparkSession, paths: Sequence[str], folder: str) -> Data
 
 def stream_folder(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """Like ``read_folders``, as a stream of the files that arrive in ``path``."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_landed(reader.options(**STRICT_STREAM, **_PLAIN_FOLDERS).load(path), folder, _depth_of(spark, path))
+    return _as_landed(_arriving_files(spark, path), folder, _depth_of(spark, path))
+
+
+def stream_stations(spark: SparkSession, path: str) -> DataFrame:
+    """The files that arrive at ``<path>/<station>/<folder>/…``, as a stream of ``landed_files`` rows.
+
+    A subfolder such as ``done/old`` is a folder of its own, except below the forms, which are filed by time.
+    """
+    all_steps = F.regexp_extract_all("path", F.lit(_PATH_STEP), 0)
+    steps = F.slice(all_steps, _depth_of(spark, path) + 1, F.size(all_steps))
+    files = _arriving_files(spark, path).withColumn("steps", steps).where("size(steps) >= 3")
+    folder = F.array_join(F.slice("steps", 2, F.size("steps") - 2), "/")
+    return select_named(
+        files,
+        file_path=F.array_join("steps", "/"),
+        station=F.get("steps", 0),
+        folder=F.when(F.get("steps", 1) == FORMS_FOLDER, FORMS_FOLDER).otherwise(folder),
+        file_name=F.element_at("steps", -1),
+        modified_at=F.col("modificationTime").cast("timestamp_ntz"),
+        content=F.col("content"),
+    )
 
 
 def success_logs(spark: SparkSession, data_dir: str, log_dirs: Sequence[str] = ()) -> DataFrame:
@@ -85,6 +107,11 @@ def _landed(spark: SparkSession, data_dir: str, paths: Sequence[str], folder: st
     return read(spark, data_dir, "landed_files")
 
 
+def _arriving_files(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return reader.options(**STRICT_STREAM, **_PLAIN_FOLDERS).load(path)
+
+
 def _depth_of(spark: SparkSession, path: str) -> int:
     return len(re.findall(_PATH_STEP, Location(spark, path).qualified()))
 

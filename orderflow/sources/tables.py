@@ -54,6 +54,9 @@ STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 # A stream would also pass over a file that is a week older than the newest it has seen.
 STRICT_STREAM = {**STRICT_READ, "maxFileAge": "36500d"}
 
+# From this size on, it pays to look up a load's keys before joining the load to a table.
+LARGE_TABLE_BYTES = 256 << 20
+
 _TRIVIAL_BYTES, _ROW_GROUP_BYTES = 512 << 10, 16 << 20
 
 
@@ -62,6 +65,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def is_large(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is too large to shuffle for the sake of a small load."""
+    return Location(spark, table_path(data_dir, name)).size() > LARGE_TABLE_BYTES
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).options(**STRICT_READ).parquet(table_path(data_dir, name))

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.operators.rows import full_width, last_per_key, skew_join
+from orderflow.operators.rows import last_per_key
+from orderflow.operators.skew import full_width, narrowed_to, skew_join
 from orderflow.sources.xlsx import read_sheets
 from orderflow.storage import materialize
 from orderflow.tasks import send_with_tasks
@@ -53,10 +54,9 @@ def newest_sheet_rows(downloads: DataFrame) -> DataFrame:
     Downloads are full snapshots, so a task opens a workbook's newest few in turn and stops at the first that it can
     read. Only if all of those are broken are the older ones opened. Every broken download met keeps its error row.
     """
-    newest_first = Window.partitionBy("file_name").orderBy(*map(F.desc, DOWNLOAD_ORDER))
-    ranked = downloads.select(*DOWNLOAD, "content", F.row_number().over(newest_first).alias("age"))
-    newest = ranked.where(F.col("age") <= _NEWEST_TRIED_FIRST).repartition(full_width(downloads), "file_name")
-    in_turn = newest.sortWithinPartitions("file_name", "age").drop("age")
+    # Choosing by name and time first keeps the contents of all the older snapshots out of the shuffle.
+    newest = _newest_few(narrowed_to(downloads, _newest_few(downloads), "file_path"))
+    in_turn = newest.repartition(full_width(newest), "file_name").sortWithinPartitions("file_name", "age").drop("age")
     rows = materialize(in_turn.mapInArrow(partial(_open_downloads, one_per_workbook=True), _SHEET_ROWS))
 
     exhausted = unreadable(rows).groupBy("file_name").count().where(F.col("count") == _NEWEST_TRIED_FIRST)
@@ -79,6 +79,13 @@ def readable(rows: DataFrame) -> DataFrame:
     return rows.where("sheet_pos = 0 AND row_no = 0").select(*DOWNLOAD)
 
 
+def _newest_few(downloads: DataFrame) -> DataFrame:
+    """Each workbook's newest downloads, with their ``age`` from 1. Spark applies the limit before the shuffle too."""
+    newest_first = Window.partitionBy("file_name").orderBy(*map(F.desc, DOWNLOAD_ORDER))
+    ranked = downloads.select(*DOWNLOAD, "content", F.row_number().over(newest_first).alias("age"))
+    return ranked.where(F.col("age") <= _NEWEST_TRIED_FIRST)
+
+
 def _open_downloads(batches: Iterator[pa.RecordBatch], one_per_workbook: bool = False) -> Iterator[pa.RecordBatch]:
     downloads = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows))
     rows = _rows_of(downloads, one_per_workbook)

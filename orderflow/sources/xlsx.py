@@ -124,12 +124,17 @@ def _date_styles(styles_xml: bytes) -> set[str]:
 
 def _text_of(entry: Element) -> str:
     """A string's plain text and formatted runs, without its phonetic guides."""
-    runs = (child for child in entry if child.tag.endswith(("}t", "}r")))
-    return _unescape("".join(node.text or "" for run in runs for node in run.iter() if node.tag.endswith("}t")))
+    text = ""
+    for child in entry:
+        if child.tag.endswith("}t"):
+            text += child.text or ""
+        elif child.tag.endswith("}r"):
+            text += child.findtext("{*}t", "")
+    return _unescape(text)
 
 
 def _unescape(text: str) -> str:
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
 def _column_number(address: str) -> int:

@@ -4,7 +4,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.sinks.tables import replace_table
+from orderflow.sinks.tables import write_table
 from orderflow.sources.tables import SCHEMAS, STRICT_STREAM, read_table, table_path
 from orderflow.storage import Location
 
@@ -44,7 +44,7 @@ def arrivals(
 def _land_in_order(rows: DataFrame, order: tuple[str, ...], folder: Location) -> None:
     """Write consecutive ranges of the rows as files that a stream, which goes by file time, takes in that order."""
     file_count = REPLAY_INCREMENTS * max(rows.rdd.getNumPartitions(), 1)
-    replace_table(rows.repartitionByRange(file_count, *order), folder.path)
+    write_table(rows.repartitionByRange(file_count, *order), folder.path)
     names = folder.names()
     for millis, name in enumerate(names, int(time.time() * 1000) - len(names)):
         (folder / name).set_modified(millis)

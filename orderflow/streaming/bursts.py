@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.dates import month_label, seconds_between
-from orderflow.operators.rows import select_named, skew_join
+from orderflow.operators.rows import select_named
+from orderflow.operators.skew import skew_join
 from orderflow.operators.staging import first_message_text
 from orderflow.sinks.versioned import VersionedTable
 from orderflow.storage import job_dir

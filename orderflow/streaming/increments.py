@@ -8,19 +8,24 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from orderflow.sinks.batches import Batch
 from orderflow.sinks.versioned import VersionedTable
 from orderflow.storage import Location, materialize
 
 
+def run_writer(writer: DataStreamWriter, checkpoint: str, poll_seconds: int | None = None) -> None:
+    """Run a stream until all that has landed is done, or for good at intervals of ``poll_seconds``."""
+    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+
+
 def run_stream(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, poll_seconds: int | None = None
 ) -> None:
-    """Call ``handle`` with each increment and its number: until all that has landed is done, or at intervals."""
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer.trigger(**trigger).start().awaitTermination()
+    """Call ``handle`` with each increment and its number."""
+    run_writer(stream.writeStream.foreachBatch(handle), checkpoint, poll_seconds)
 
 
 def merge_stream(

@@ -12,15 +12,23 @@ from pyspark.sql import functions as F
 
 from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.functions.text import fingerprint
-from orderflow.operators import matrix, product_lines
-from orderflow.operators.layouts import Layout, copied, list_layout, matrix_layout
-from orderflow.operators.logs import acknowledgements, exclude_imported
+from orderflow.operators import matrix
+from orderflow.operators.layouts import (
+    LIST_LAYOUT_SCHEMA,
+    MATRIX_LAYOUT_SCHEMA,
+    Layout,
+    copied,
+    list_layout,
+    matrix_layout,
+)
+from orderflow.operators.logs import acknowledgements
 from orderflow.operators.rows import select_named
+from orderflow.operators.screening import exclude_imported, outstanding_list_lines, outstanding_matrix_lines
 from orderflow.operators.sheets import fits_layout
 from orderflow.plans.intake.matrix import MATRIX_IMPORT_ORDER
 from orderflow.plans.intake.product_list import IMPORT_ORDER
 from orderflow.plans.intake.workbooks import list_forms, report_left_out, with_source
-from orderflow.profiles import DEFAULT_PROFILE
+from orderflow.profiles import DEFAULT_PROFILE, load_profiles
 from orderflow.sinks.batches import read_archive
 from orderflow.sinks.ledger import Ledger
 from orderflow.sinks.versioned import VersionedTable
@@ -30,12 +38,7 @@ from orderflow.storage import job_dir, materialize
 from orderflow.streaming.arrivals import arrivals
 from orderflow.streaming.increments import batch_of_increment, run_stream
 
-_WAITING_LINES = """
-    file_name string, sheet string, po_no string, buyer_code string, business_outlet bigint, Supplier string,
-    order_date string, supplier_item_code string, item_name string, uom string, quantity_required decimal(18,4),
-    quantity_supplier decimal(18,4), weight string, unit_price decimal(18,4), amount_required decimal(38,8),
-    amount_supplier decimal(38,8), delivery_date_required string, delivery_date_supplier string,
-    specific_request string, purchase_order_date string, remark string, bill_to bigint, type int"""
+_WAITING_LINES = f"file_name string, sheet string, {LIST_LAYOUT_SCHEMA}"
 
 
 def stream_order_intake(
@@ -56,18 +59,18 @@ def stream_order_intake(
     """
     output_dir, table = job_dir(spark, output_dir), "streamed_list_orders"
     ledger = _ledger(spark, data_dir, ledger_dir, poll_seconds)
-    lines = product_lines.order_lines(arrivals(spark, data_dir, "list_submissions", landing_dir, output_dir))
+    forms = arrivals(spark, data_dir, "list_submissions", landing_dir, output_dir)
 
     def layout(day: date) -> Layout:
         return {**copied("row_id", "pos"), **list_layout(supplier, F.lit(day))}
 
     def handle(increment: DataFrame, number: int) -> None:
         batch = batch_of_increment(spark, output_dir, table, number, _today(run_date, poll_seconds))
-        waiting = batch.screen(increment, ledger.orders(increment))
+        waiting = batch.quarantine_rejects(materialize(outstanding_list_lines(increment, ledger.orders(increment))))
         batch.hand_off(table, waiting, layout(batch.run_date), ["workbook", *IMPORT_ORDER])
 
-    run_stream(lines, handle, f"{output_dir}/checkpoints/{table}", poll_seconds)
-    return _handed_off(output_dir, table, select_named(lines, **layout(run_date)))
+    run_stream(forms, handle, f"{output_dir}/checkpoints/{table}", poll_seconds)
+    return _handed_off(spark, output_dir, table, f"row_id bigint, pos int, {LIST_LAYOUT_SCHEMA}")
 
 
 def stream_matrix_intake(
@@ -83,8 +86,9 @@ def stream_matrix_intake(
 ) -> DataFrame:
     """Take in matrix rows as they land, handing off each distinct line once however often its row lands.
 
-    The versioned table ``seen_matrix_cells`` keeps a digest of every cell for good. Each increment with new lines
-    becomes a batch of ``streamed_matrix_orders``, with its ``quarantine``. Returns all that was handed off.
+    The versioned table ``seen_matrix_cells`` keeps a digest of every cell that was handed off or rejected. Each
+    increment with new lines becomes a batch of ``streamed_matrix_orders``, with its ``quarantine``. Returns all that
+    was handed off.
     """
     output_dir, table = job_dir(spark, output_dir), "streamed_matrix_orders"
     ledger, layout = _ledger(spark, data_dir, ledger_dir, poll_seconds), matrix_layout(supplier)
@@ -96,14 +100,14 @@ def stream_matrix_intake(
             return
         # A batch distinct drops copies before the shuffle, where the stream's own would send them all to one task.
         distinct = increment.distinct().withColumn("digest", fingerprint(*cells.columns))
-        unseen = materialize(distinct.join(seen.read_for(distinct, "digest"), "digest", "left_anti"))
+        lines = outstanding_matrix_lines(distinct, ledger.orders(increment))
+        unseen = materialize(lines.join(seen.read_for(distinct, "digest"), "digest", "left_anti"))
         batch = batch_of_increment(spark, output_dir, table, number, _today(run_date, poll_seconds))
-        waiting = batch.screen(matrix.order_lines(unseen), ledger.orders(unseen))
-        batch.hand_off(table, waiting, layout, MATRIX_IMPORT_ORDER)
+        batch.hand_off(table, batch.quarantine_rejects(unseen), layout, MATRIX_IMPORT_ORDER)
         seen.append(unseen, number)
 
     run_stream(cells, handle, f"{output_dir}/checkpoints/{table}", poll_seconds)
-    return _handed_off(output_dir, table, select_named(matrix.order_lines(cells), **layout))
+    return _handed_off(spark, output_dir, table, MATRIX_LAYOUT_SCHEMA)
 
 
 def stream_workbook_intake(
@@ -115,6 +119,7 @@ def stream_workbook_intake(
     ledger_dir: str | None = None,
     output_dir: str | None = None,
     profile: str = DEFAULT_PROFILE,
+    profiles_file: str | None = None,
     supplier: str = SUPPLIER,
     run_date: date = RUN_DATE,
     poll_seconds: int | None = None,
@@ -125,6 +130,7 @@ def stream_workbook_intake(
     replaces all lines of its workbook, unless a newer one was seen. Each increment also drops the lines that have
     been acknowledged since.
     """
+    profiles = load_profiles(spark, profiles_file, required=[profile])
     output_dir, ledger = job_dir(spark, output_dir), _ledger(spark, data_dir, ledger_dir, poll_seconds)
     if workbook_dir:
         landed = stream_folder(spark, workbook_dir, FORMS_FOLDER)
@@ -140,7 +146,8 @@ def stream_workbook_intake(
         imported = ledger.orders()
         rows = newest_sheet_rows(_newer_than(downloads, in_force.read()))
         report_left_out(batch, rows, fits_layout("product_list"))
-        fresh = batch.screen(product_lines.order_lines(list_forms(rows, F.lit(profile))), imported)
+        lines = outstanding_list_lines(list_forms(rows, F.lit(profile)), imported, profiles)
+        fresh = batch.quarantine_rejects(materialize(lines))
 
         # The downloads are recorded last. Until then a retry replaces the same workbooks' lines again.
         kept = exclude_imported(waiting.read().join(readable(rows), "file_name", "left_anti"), imported)
@@ -164,8 +171,8 @@ def _ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None, poll_sec
     return ledger
 
 
-def _handed_off(output_dir: str, table: str, like: DataFrame) -> DataFrame:
-    return read_archive(like.sparkSession, output_dir, table, like.schema).select(*like.columns)
+def _handed_off(spark: SparkSession, output_dir: str, table: str, schema: str) -> DataFrame:
+    return read_archive(spark, output_dir, table, schema).drop("run_date", "batch_id")
 
 
 def _newer_than(downloads: DataFrame, in_force: DataFrame) -> DataFrame:

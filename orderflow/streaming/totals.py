@@ -12,7 +12,7 @@ from orderflow.operators import sales
 from orderflow.operators.master_data import ship_to_sites
 from orderflow.operators.rows import select_named
 from orderflow.sinks.versioned import VersionedTable
-from orderflow.sources.tables import ErpTables
+from orderflow.sources.tables import ErpTables, is_large
 from orderflow.storage import job_dir, materialize
 from orderflow.streaming.arrivals import arrivals
 from orderflow.streaming.increments import merge_stream
@@ -67,16 +67,18 @@ def stream_sales_totals(
     """
     output_dir, erp = job_dir(spark, output_dir), ErpTables.read(spark, data_dir)
     sites = materialize(ship_to_sites(erp.master_records))
+    long_history = is_large(spark, data_dir, "order_lines")
 
     def facts_of(lines: DataFrame) -> DataFrame:
-        facts = sales.facts(replace(erp, invoice_lines=lines), organization_id, sites=sites)
+        tables = replace(erp, invoice_lines=lines)
+        facts = sales.facts(sales.narrowed_to_lines(tables) if long_history else tables, organization_id, sites=sites)
         return facts.withColumns({"sales_day": F.to_date("invoice_date"), "fact_count": F.lit(1)})
 
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy("sales_day", "brand").agg(
-            F.sum("fact_count").alias(
-                "fact_count"
-            ), total("amount").alias("amount"), total("loose_qty").alias("loose_qty")
+            F.sum("fact_count").alias("fact_count"),
+            total("amount").alias("amount"),
+            total("loose_qty").alias("loose_qty"),
         )
 
     schema = "sales_day date, brand string, fact_count bigint, amount decimal(38,8), loose_qty decimal(38,8)"

@@ -28,15 +28,15 @@ WIDE, NO_BREAK, MARK = "\N{IDEOGRAPHIC SPACE}", "\N{NO-BREAK SPACE}", "\N{ZERO W
 SKIPPED_HOUR = "2025-03-09 02:30:00"
 
 NUMBERS = [
-    *("1", "0", "-2.5", "+3", ".5", "7.", " 4 ", f"{WIDE}2{NO_BREAK}", "1.00005", "-1.00005", "0.00004", "3\n"),
-    *("1e3", "1,250.00", "two", "", " ", ".", "１２", "NaN", "99999999999999.99995", "123456789012345", "1234567.8912"),
+    "1", "0", "-2.5", "+3", ".5", "7.", " 4 ", f"{WIDE}2{NO_BREAK}", "1.00005", "-1.00005", "0.00004", "3\n",
+    "1e3", "1,250.00", "two", "", " ", ".", "１２", "NaN", "99999999999999.99995", "123456789012345", "1234567.8912",
 ]
 DAYS = [
     "12-03-2025", "5-3-2025", "31-02-2025", "2025-03-12", "12/03/2025", " 1-1-2025", "1-1-25", "1-1-2025\n", "", None
 ]
 OUTLETS = [
-    *("9003-9001-Cafe", "9003-9001", f" 9003{NO_BREAK}- 9001 -x", "007-9011-Zeros", "9001-9003-Swapped", "1-9031-"),
-    *("501", "abc-9001-X", "+5-6-X", "5-9223372036854775808-X", "5-9223372036854775807", "", None),
+    "9003-9001-Cafe", "9003-9001", f" 9003{NO_BREAK}- 9001 -x", "007-9011-Zeros", "9001-9003-Swapped", "1-9031-",
+    "501", "abc-9001-X", "+5-6-X", "5-9223372036854775808-X", "5-9223372036854775807", "", None,
 ]
 
 

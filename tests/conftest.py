@@ -84,4 +84,4 @@ def configure(spark):
 @pytest.fixture
 def tiny_hot_groups(monkeypatch) -> None:
     """Treat even small groups as hot, so that a few rows take the path that huge ones do."""
-    monkeypatch.setattr("orderflow.operators.ordered.MIN_HOT_ROWS", 0)
+    monkeypatch.setattr("orderflow.operators.skew.MIN_HOT_ROWS", 0)

@@ -23,6 +23,7 @@ def test_options_are_parsed_by_their_types_and_the_run_date_is_today():
 
     assert (options.sheets, options.agreed_price, options.output_dir) == (["A", "B "], Decimal("1.10"), None)
     assert options.run_date == date.today()
+    assert build_parser().parse_args(["learn_item_class", "tables"]).learn_before == date.today().replace(day=1)
 
 
 def test_every_job_is_offered_and_required_options_are_enforced():

@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from orderflow.operators import matrix, product_lines
+from orderflow.operators.logs import ledger_of
+from orderflow.operators.screening import outstanding_list_lines
 from orderflow.plans.forms.lines import accepted_order_lines, product_line_rejects
 from orderflow.plans.forms.matrix import compact_matrix_forms, unpivot_matrix
 from orderflow.plans.intake.matrix import matrix_orders
@@ -25,8 +27,10 @@ from orderflow.plans.intake.product_list import (
 )
 from orderflow.plans.intake.repeated import repeated_intake_runs
 from orderflow.sinks.batches import Batch
+from orderflow.sources.files import success_logs
+from orderflow.sources.tables import read_table
 from tests.builders import CORN_LOOSE, at, form, item, landed, log, matrix_form, write_files
-from tests.results import bag, stored_column, values
+from tests.results import bag, plan_of, stored_column, values
 
 PEAS_AND_FLOUR = (
     "Green Peas - FR 001 (Amount: 12.50 SGD, Quantity: 2, : CT)\n"
@@ -44,16 +48,35 @@ def test_only_the_unacknowledged_order_of_a_submission_is_handed_off(spark, tabl
     (line,) = product_list_orders(spark, data_dir, supplier="Sample Supplies", run_date=date(2025, 3, 10)).collect()
 
     assert list(line.asDict().items()) == [
-        *(("po_no", "1001-D"), ("buyer_code", ""), ("business_outlet", 9001), ("Supplier", "Sample Supplies")),
-        *(("order_date", "10/03/2025"), ("supplier_item_code", "DR002"), ("item_name", "Plain Flour "), ("uom", "PKT")),
-        *(("quantity_required", 5), ("quantity_supplier", 5), ("weight", ""), ("unit_price", Decimal("3.2"))),
-        *(("amount_required", 16), ("amount_supplier", 16)),
-        *(("delivery_date_required", "12/03/2025"), ("delivery_date_supplier", "12/03/2025")),
-        *(("specific_request", "Back door"), ("purchase_order_date", "10/03/2025"), ("remark", "Back door")),
-        *(("bill_to", 501), ("type", 1016)),
+        ("po_no", "1001-D"), ("buyer_code", ""), ("business_outlet", 9001), ("Supplier", "Sample Supplies"),
+        ("order_date", "10/03/2025"), ("supplier_item_code", "DR002"), ("item_name", "Plain Flour "), ("uom", "PKT"),
+        ("quantity_required", 5), ("quantity_supplier", 5), ("weight", ""), ("unit_price", Decimal("3.2")),
+        ("amount_required", 16), ("amount_supplier", 16),
+        ("delivery_date_required", "12/03/2025"), ("delivery_date_supplier", "12/03/2025"),
+        ("specific_request", "Back door"), ("purchase_order_date", "10/03/2025"), ("remark", "Back door"),
+        ("bill_to", 501), ("type", 1016),
     ]
 
 
+def test_a_submission_that_landed_very_often_is_screened_like_any_other(spark, tables, out, tiny_hot_groups):
+    copies = [form("1", PEAS_AND_FLOUR) for _ in range(60)]
+    imported = form("2", item("FR1") + item("DR1") + item(quantity="two"))
+    data_dir = tables(list_submissions=[*copies, imported, form("1-F")], landed_files=[log("1-F", "2-F", "2-D", "1")])
+
+    lines = product_list_orders(spark, data_dir, output_dir=out)
+
+    assert values(lines, "po_no") == [*["1-D"] * 60, "1-F-D"]
+    assert stored_column(f"{out}/quarantine", "submission_id") == ["2"]
+
+
+def test_forms_meet_the_ledger_before_their_items_are_unpacked(spark, sample_dir):
+    forms, ledger = read_table(spark, sample_dir, "list_submissions"), ledger_of(success_logs(spark, sample_dir))
+
+    after_unpacking, _, _ = plan_of(outstanding_list_lines(forms, ledger)).partition("posexplode(split(products")
+
+    assert "Exchange" not in after_unpacking
+
+
 def test_odd_product_lines_are_read_by_position_or_rejected_with_a_reason(spark, tables):
     cells = [
         "Sun-dried Fig - FR003 (Amount: 1.00 SGD, Quantity: 1, : CT)",
@@ -101,8 +124,8 @@ def test_each_profile_has_its_own_frozen_goods(spark, tables):
 
     assert bag(lines.where("po_no = '1-F'"), "profile", "item_code") == bag(
         [
-            *(("standard", "RMV01"), ("unheard_of", "RMV01"), ("fixed_price", "RMV01"), ("fixed_price", "UN01")),
-            *(("by_name", "DR001"), ("by_name", "DR002"), ("legacy", "DR001"), ("prototype", "DR001")),
+            ("standard", "RMV01"), ("unheard_of", "RMV01"), ("fixed_price", "RMV01"), ("fixed_price", "UN01"),
+            ("by_name", "DR001"), ("by_name", "DR002"), ("legacy", "DR001"), ("prototype", "DR001"),
         ]
     )
 

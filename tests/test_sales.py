@@ -1,14 +1,11 @@
-"""Sales reports, their workbooks and the extract from the ERP's database."""
+"""Sales reports and their workbooks."""
 
-import uuid
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
-from pyspark.sql import functions as F
 
 from orderflow.operators import sales
-from orderflow.plans.sales.extract import extract_invoices, month_of_invoices
 from orderflow.plans.sales.facts import sales_facts
 from orderflow.plans.sales.reports import (
     daily_brand_owner_report,
@@ -18,8 +15,6 @@ from orderflow.plans.sales.reports import (
     sales_report_backfill,
 )
 from orderflow.plans.sales.summaries import top_customers_per_brand
-from orderflow.sources.database import Database
-from orderflow.sources.tables import read_table
 from orderflow.statements import statement
 from tests.builders import Erp, stock_item
 from tests.results import bag, open_workbook, plan_of, query, written_records
@@ -42,8 +37,8 @@ def test_quantities_are_converted_and_hidden_keys_keep_rows_apart(spark, tables)
 
     assert bag(report, "Invoice_Number", "Sales_Amount", "LOOSEQTY", "CTNQTY") == bag(
         [
-            *(("loose", 48, 24, 2), ("cartons", 60, 36, 3), ("return", -12, -6, -0.5), ("alike", 24, 12, 1)),
-            *(("unlike", 12, 6, 0.5), ("unlike", 24, 12, 1), ("two rates", 96, 48, 4)),
+            ("loose", 48, 24, 2), ("cartons", 60, 36, 3), ("return", -12, -6, -0.5), ("alike", 24, 12, 1),
+            ("unlike", 12, 6, 0.5), ("unlike", 24, 12, 1), ("two rates", 96, 48, 4),
         ]
     )
 
@@ -135,22 +130,3 @@ def test_the_report_scope_reaches_the_scans_and_places_are_cut_before_the_shuffl
     assert "GreaterThanOrEqual(invoice_date,2025-03-01" in plan and "StringStartsWith(item_code,XL)" in plan
     assert "ordered_quantity" not in plan
     assert "row_number(), 10, Partial" in plan_of(top_customers_per_brand(spark, sample_dir))
-
-
-def test_the_extract_is_the_same_however_the_read_is_divided(spark, awkward_dir):
-    # An embedded database in this process's memory stands in for the ERP.
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-    for table, timestamp in (("invoices", "INVOICE_DATE"), ("invoice_lines", "CREATION_DATE")):
-        rows = read_table(spark, awkward_dir, table).withColumn(timestamp, F.col(timestamp).cast("string"))
-        writer = rows.toDF(*map(str.upper, rows.columns)).write
-        writer.option("createTableColumnTypes", f"{timestamp} TIMESTAMP").jdbc(url, table)
-
-    for connections in (1, 7):
-        extract = extract_invoices(spark, url, connections=connections)
-        march = "FROM invoices LEFT JOIN invoice_lines USING (invoice_id) WHERE month(invoice_date) = 3"
-        assert bag(extract) == bag(query(awkward_dir, f"SELECT {', '.join(extract.columns)} {march}").fetchall())
-
-    plan = plan_of(month_of_invoices(spark, Database(url, connections=7), date(2025, 3, 1)))
-    assert plan.count("numPartitions=7") == 2
-    assert extract_invoices(spark, url, run_date=date(2020, 1, 1)).isEmpty()

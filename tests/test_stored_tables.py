@@ -14,6 +14,7 @@ from orderflow.plans.files.logs import combine_utf8_logs
 from orderflow.plans.forms.versions import CurrentSubmissions
 from orderflow.plans.sales.facts import merge_late_invoice_lines
 from orderflow.plans.tracing.batches import archived_batch_orders, import_outcomes
+from orderflow.plans.upkeep import stored_table, unused_table_folders
 from orderflow.sinks.ledger import Ledger
 from orderflow.sinks.versioned import VersionedTable
 from orderflow.storage import job_dir, shared_dir
@@ -46,6 +47,18 @@ def test_a_load_replaces_only_its_parts_and_readers_keep_their_version(spark, ou
     assert values(reader.read(), "id") == [0, 1, 2, 3, 4, 11]
 
 
+def test_an_upsert_rewrites_only_the_parts_that_a_key_leaves_or_enters(spark, out):
+    table = VersionedTable(spark, out, "id int, shelf string", F.col("shelf"))
+    table.upsert(spark.sql("VALUES (1, 'a'), (2, 'b'), (3, 'c') AS t(id, shelf)"), "id")
+
+    table.upsert(spark.sql("VALUES (1, 'b') AS t(id, shelf)"), "id")
+
+    assert bag(stored_table(spark, out), "id", "shelf") == bag([(1, "b"), (2, "b"), (3, "c")])
+    unused = values(unused_table_folders(spark, out), "folder")
+    assert sorted(Path(folder).name for folder in unused) == ["part=a", "part=b"]
+    assert not any(Path(folder).parent.name in file for folder in unused for file in table.read(["b"]).inputFiles())
+
+
 def test_many_small_loads_are_folded_together(spark, out, monkeypatch):
     monkeypatch.setattr("orderflow.sinks.versioned.MAX_SMALL_FOLDERS", 2)
     table = VersionedTable(spark, out, "id bigint")
@@ -59,7 +72,7 @@ def test_many_small_loads_are_folded_together(spark, out, monkeypatch):
 
 def test_a_large_table_is_narrowed_to_a_load_only_while_its_keys_fit_a_broadcast(spark, out, monkeypatch):
     monkeypatch.setattr("orderflow.sinks.versioned.LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr("orderflow.operators.rows.MAX_BROADCAST_KEYS", 3)
+    monkeypatch.setattr("orderflow.operators.skew.MAX_BROADCAST_KEYS", 3)
     table = VersionedTable(spark, out, "id bigint")
     table.replace(spark.range(10))
 
@@ -117,7 +130,9 @@ def test_submissions_end_the_same_when_loads_come_backwards_and_twice(spark, fra
     )
 
 
-def test_late_lines_count_once_and_touch_only_their_invoice_month(spark, tables, out):
+@pytest.mark.parametrize("large_from", [0, 1 << 30], ids=["long history", "short history"])
+def test_late_lines_count_once_and_touch_only_their_invoice_month(spark, tables, out, monkeypatch, large_from):
+    monkeypatch.setattr("orderflow.sources.tables.LARGE_TABLE_BYTES", large_from)
     erp = Erp()
     erp.invoice("1", (1, "EA", 10), when="2025-01-10")
     erp.invoice("2", (1, "EA", 20), when="2025-02-10")

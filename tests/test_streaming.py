@@ -1,6 +1,7 @@
 """Streams that are stopped between doing an increment's work and recording it, and fed out of order."""
 
 from datetime import date
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderflow.plans.files.ledger import append_ledger
+from orderflow.sources.tables import read_table
 from orderflow.streaming.bursts import stream_message_bursts
 from orderflow.streaming.intake import stream_matrix_intake, stream_order_intake, stream_workbook_intake
+from orderflow.streaming.landing import land_station_files
 from orderflow.streaming.ledger import stream_ledger, stream_open_orders
 from orderflow.streaming.totals import stream_hourly_submissions, stream_sales_totals
 from tests.builders import (
@@ -22,6 +25,7 @@ from tests.builders import (
     form,
     item,
     land,
+    landed,
     log,
     matrix_form,
     message,
@@ -54,6 +58,7 @@ def stop_after_first_increment(monkeypatch):
 def large_history(monkeypatch):
     """Look up stored tables the way huge ones are."""
     monkeypatch.setattr("orderflow.sinks.versioned.LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr("orderflow.sources.tables.LARGE_TABLE_BYTES", 0)
 
 
 @pytest.fixture
@@ -120,6 +125,23 @@ def test_the_ledger_follows_a_folder_of_logs(spark, tmp_path, out, stop_after_fi
     assert values(stream_ledger(spark, "unused", **options), "po_no") == ["A", "B", "C"]
 
 
+def test_station_files_land_once_and_feed_the_ledger(spark, tmp_path, out):
+    stations = tmp_path / "all stations"
+    files = [log("A"), landed("done/old", "a b.txt", b"OrderNo : B \xe9"), download("a.xlsx", "2025-03-01", {"S": []})]
+    write_files(stations, *files)
+    (stations / "stray.txt").write_text("belongs to no station")
+    land_station_files(spark, str(stations), output_dir=out)
+    files.append(log("C", when="2020-01-01", station="south"))
+    write_files(stations, files[-1])
+
+    counts = land_station_files(spark, str(stations), output_dir=out)
+
+    columns = ("file_path", "station", "folder", "file_name", "content")
+    assert bag(read_table(spark, out, "landed_files"), *columns) == bag(map(itemgetter(*columns), files))
+    assert bag(counts) == bag((file["station"], file["folder"], 1) for file in files)
+    assert values(stream_ledger(spark, out, landing_dir=f"{out}/landed_files.parquet"), "po_no") == ["A", "C"]
+
+
 def test_a_table_of_many_files_is_replayed_in_increments_without_a_copy(spark, tmp_path, out):
     for order in "ABCABC":
         land(tmp_path / "landed_files.parquet", "landed_files", log(order))

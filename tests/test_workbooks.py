@@ -240,6 +240,25 @@ def test_the_intake_runs_from_folders_to_one_workbook_per_source(spark, tmp_path
     assert stored_column(f"{out}/quarantine", "reject_reason") == ["bad_outlet"]
 
 
+def test_chosen_sheets_are_taken_in_under_a_profile_from_a_file(spark, tables, tmp_path, out):
+    rules = tmp_path / "profiles.json"
+    rules.write_text(json.dumps({"bakery": {"frozen_prefixes": ["DR"]}}))
+    grid = [[*MATRIX_HEADERS[:2], CORN_LOOSE], ["3", "T1", "2"]]
+    sheets = {"A": orders("1"), "B": orders("2"), "C": grid, "D": grid}
+    data_dir = tables(landed_files=[download("a.xlsx", "2025-03-01", sheets)])
+
+    options = {"sheets": ["B"], "profile": "bakery", "profiles_file": str(rules), "output_dir": out}
+
+    assert values(workbook_order_intake(spark, data_dir, **options), "po_no") == ["2-F"]
+    assert sorted(stored_column(f"{out}/skipped_sheets", "sheet")) == ["A", "C", "D"]
+    assert values(workbook_matrix_intake(spark, data_dir, sheets=["A", "D"]), "sheet") == ["D"]
+
+
+def test_a_mistyped_profile_stops_the_run(spark, empty_dir):
+    with pytest.raises(ValueError, match="fixed-price"):
+        workbook_order_intake(spark, empty_dir, profile="fixed-price")
+
+
 def test_a_feed_follows_its_own_headers_sheets_and_profile(spark, tables, tmp_path, out):
     feeds = tmp_path / "feeds.json"
     shape = {"profile": "fixed_price", "sheets": ["Orders"], "headers": {"Ref": "Submission ID"}}
@@ -269,6 +288,20 @@ def test_written_values_come_back_unchanged(spark, out):
     assert read_sheets(Path(out, "a.xlsx").read_bytes()) == [("P & L", {0: dict(enumerate(rows.columns)), 1: cells})]
 
 
+def test_workbooks_that_share_a_task_or_span_its_batches_keep_their_own_rows(spark, out, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    notes = ["plain", None, "", "a&b", "<", "\r", "\x0b", "_x0041_", "￿"]
+    rows = [(f"s{n % 20}", n, notes[n % len(notes)]) for n in range(150)]
+    table = spark.createDataFrame(rows, "source string, id int, note string")
+
+    write_workbooks(table, folder=out, run="r", stem=table.source, sheet="S", layout=copied("id", "note"), order=["id"])
+
+    for source in {row[0] for row in rows}:
+        ((_, grid),) = read_sheets(Path(out, f"{source}.xlsx").read_bytes())
+        expected = [(str(n), note or None) for name, n, note in rows if name == source]
+        assert [(grid[row_no][0], grid[row_no].get(1)) for row_no in range(1, len(grid))] == expected
+
+
 def test_rows_continue_in_order_in_further_workbooks_and_a_smaller_rerun_leaves_none_behind(
     spark, out, tiny_hot_groups
 ):
