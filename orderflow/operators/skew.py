@@ -69,10 +69,13 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column,
 def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """At least those rows of a large table that share their ``key`` with ``rows``.
 
-    If ``rows`` has few enough keys to broadcast their hashes, the table is filtered as it is scanned, which keeps
-    it out of the shuffle of a later join. Otherwise it is returned whole.
+    The range of the keys reaches the scan, which skips most of a table whose keys grow with time. If the keys are
+    few enough to broadcast their hashes, the rest is filtered as it is read, which keeps it out of a later shuffle.
     """
-    hashes = materialize(rows.select(F.xxhash64(key).alias("_key_hash")).distinct())
-    if hashes.count() > MAX_BROADCAST_KEYS:
-        return table
-    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+    keys = materialize(rows.select(key).distinct())
+    key_count, least, greatest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_range = table.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    if key_count > MAX_BROADCAST_KEYS:
+        return in_range
+    hashes = keys.select(F.xxhash64(key).alias("_key_hash"))
+    return in_range.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")

@@ -25,7 +25,8 @@ def frequent_item_sets(
 ) -> DataFrame:
     """The sets of two or more items that are often in one order, for laying out forms and picking routes.
 
-    Parallel FP-growth finds sets of any size without listing the pairs within each order.
+    One row per set that is in at least ``min_baskets`` orders and ``min_share`` of all orders, returns aside. Parallel
+    FP-growth finds sets of any size without listing the pairs within each order.
     """
     lines = purchases(read_table(spark, data_dir, "order_lines"))
     contents = materialize(lines.select("header_id", "item_code").distinct())

@@ -13,7 +13,11 @@ _ITEM = ["item_code", "order_uom"]
 
 
 def fill_and_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each item and unit, how much of what was ordered got invoiced and how much came back. Open lines wait."""
+    """For each item and unit, how much of what was ordered got invoiced and how much came back. Open lines wait.
+
+    ``fill_rate`` is invoiced over ordered, and ``return_rate`` returned over invoiced. ``short_lines`` counts the
+    lines that were delivered in part or cancelled.
+    """
     lines = coded_lines(read_table(spark, data_dir, "order_lines"))
     ordered, invoiced = F.col("ordered_quantity"), F.col("invoiced_quantity")
     return (
@@ -33,7 +37,8 @@ def fill_and_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_quantities(spark: SparkSession, data_dir: str, *, factor: int = 10, min_lines: int = 20) -> DataFrame:
     """Likely typing slips: lines that order at least ``factor`` times the median of their item and unit.
 
-    The exact lower median is read off a histogram of quantities, so a hot item's lines are never gathered.
+    Items with fewer than ``min_lines`` lines have no usual quantity yet. The exact lower median is read off a
+    histogram of quantities, so a hot item's lines are never gathered.
     """
     lines = purchases(read_table(spark, data_dir, "order_lines")).dropna(subset="order_uom")
     histogram = OrderedGroups.of(lines.groupBy(*_ITEM, "ordered_quantity").count(), _ITEM, ["ordered_quantity"])

@@ -9,7 +9,11 @@ from orderflow.sources.tables import read_table
 
 
 def list_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed file with its size and the ``role`` in which a job picks it up, or ``ignored``."""
+    """Every landed file with its size and the ``role`` in which a job picks it up, or ``ignored``.
+
+    The roles are ``workbook``, ``success_log``, ``error_log`` and ``lookup``. They go by folder and name alone, so
+    this shows the logs that were renamed or moved out of the ledger's sight.
+    """
     role = (
         F.when(files.is_workbook(), "workbook")
         .when(files.is_success_log(), "success_log")

@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from orderflow.functions.dates import in_month
 from orderflow.operators.bloom import build_filter, probe_filter
 from orderflow.operators.handoffs import sent_orders
-from orderflow.operators.logs import acknowledgements, ledger_of, order_mentions
+from orderflow.operators.logs import acknowledgements, order_mentions
 from orderflow.sinks.ledger import Ledger
 from orderflow.sinks.tables import replace_table
 from orderflow.sinks.versioned import months_to_load
 from orderflow.sources.files import success_logs
+from orderflow.sources.ledger import imported_orders
 from orderflow.sources.tables import read_table
 from orderflow.storage import job_dir, materialize
 
 
 def log_acknowledgements(spark: SparkSession, data_dir: str, *, log_dirs: Sequence[str] = ()) -> DataFrame:
-    """Every acknowledgement with its file, line, station and time: the audit trail behind the ledger."""
+    """Every acknowledgement with its file, line, station and time: the audit trail behind the ledger.
+
+    One row per success-log line that names an order after ``OrderNo :``. Its time is that of the file.
+    """
     mentions = order_mentions(success_logs(spark, data_dir, log_dirs))
     return mentions.select("file_path", "line_no", "po_no", "station", "logged_at")
 
@@ -57,7 +61,7 @@ def approx_ledger_filter(
 
     ``maybe_imported`` is never false for an imported order, so only the orders it flags need the exact check.
     """
-    ledger = materialize(ledger_of(success_logs(spark, data_dir, log_dirs)))
+    ledger = materialize(imported_orders(spark, data_dir, log_dirs))
     stored = replace_table(build_filter(ledger, "po_no"), f"{job_dir(spark, output_dir)}/ledger_filter")
     orders = sent_orders(read_table(spark, data_dir, "import_batches")).select("po_no").distinct()
     return probe_filter(orders, "po_no", stored, "maybe_imported")

@@ -16,7 +16,11 @@ _TOKEN_WITH_DIGIT = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
 
 def decode_log_lines(spark: SparkSession, data_dir: str, *, log_dirs: Sequence[str] = ()) -> DataFrame:
-    """All success logs, whatever their encoding and line endings, as one searchable table of lines."""
+    """All success logs, whatever their encoding and line endings, as one searchable table of lines.
+
+    One row per ``file_path`` and ``line_no``, blank lines included. A log that isn't wholly valid UTF-8 is read as
+    Latin-1, so that no byte is lost, and ``encoding`` tells which it was.
+    """
     return lines_of(success_logs(spark, data_dir, log_dirs)).select("file_path", "line_no", "encoding", "line")
 
 
@@ -25,7 +29,8 @@ def combine_utf8_logs(
 ) -> DataFrame:
     """Compact the many small UTF-8 logs into a few large text files, and tell which logs were skipped.
 
-    Replaces the folder ``combined_logs``. Each log's lines stay together and in order.
+    Replaces the folder ``combined_logs``. Each log's lines stay together and in order. Returns one row per log, with
+    its ``status`` and the number of lines that it added.
     """
     logs, content = success_logs(spark, data_dir, log_dirs), F.col("content")
     packed = logs.where(is_utf8(content)).select("content").hint("rebalance")

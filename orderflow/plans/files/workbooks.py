@@ -20,7 +20,9 @@ def scan_workbooks(
 ) -> DataFrame:
     """Every non-empty cell of every download as text, under its column's header.
 
-    Downloads that can't be read are listed in the table ``workbook_quarantine``, and the scan goes on.
+    A cell is addressed by ``file_path``, ``sheet_pos``, ``row_no`` and ``col_no``, all counted from 0. Dates come as
+    ISO text and long ids keep every digit. Downloads that can't be read are listed in the table
+    ``workbook_quarantine``, and the scan goes on.
     """
     rows = materialize(sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs)))
     write_table(unreadable(rows), f"{job_dir(spark, output_dir)}/workbook_quarantine")
@@ -29,7 +31,11 @@ def scan_workbooks(
 
 
 def list_sheets(spark: SparkSession, data_dir: str, *, workbook_dirs: Sequence[str] = ()) -> DataFrame:
-    """The sheets of every readable download, empty ones included, with the form layout that their headers show."""
+    """The sheets of every readable download, empty ones included, with the form layout that their headers show.
+
+    One row per sheet, with its numbers of headers and data rows. The ``layout`` is ``product_list``, ``matrix``,
+    ``incomplete`` if it has submission ids but lacks a header that the intake needs, or ``other``.
+    """
     is_header = F.col("row_no") == 0
     return (
         sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs))
@@ -52,7 +58,11 @@ def workbook_submissions(
     sheets: Sequence[str] = (),
     first_sheet_only: bool = False,
 ) -> DataFrame:
-    """The product-list rows of each workbook's newest readable download, as the table ``workbook_submissions``."""
+    """The product-list rows of each workbook's newest readable download, as the table ``workbook_submissions``.
+
+    One row per sheet row that has a submission id, from all sheets, the named ``sheets`` or only the first. Columns
+    are found by header, so their order doesn't matter, and one that is absent gives nulls.
+    """
     rows = where_in(newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs)), "sheet", sheets)
     if first_sheet_only:
         rows = rows.where("sheet_pos = 0")
@@ -63,7 +73,8 @@ def workbook_submissions(
 def workbook_changes(spark: SparkSession, data_dir: str, *, workbook_dirs: Sequence[str] = ()) -> DataFrame:
     """The submissions that were added, edited or removed between consecutive readable downloads of a workbook.
 
-    A submission's content is its set of headers and values, so moving rows or columns is no change.
+    One row per download and submission that changed in it. Everything in a workbook's first download is ``added``. A
+    submission's content is its set of headers and values, so moving rows or columns is no change.
     """
     rows = materialize(sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs)))
     cells = submissions(rows, {"submission_id": SUBMISSION_ID}, F.lit(True)).select("*", F.inline("cells"))

@@ -11,18 +11,21 @@ from orderflow.defaults import RUN_DATE
 from orderflow.functions.numbers import difference, product, ratio, total
 from orderflow.functions.text import starts_with_any
 from orderflow.operators import product_lines
-from orderflow.operators.logs import ledger_of
 from orderflow.operators.master_data import records, ship_to_sites
 from orderflow.operators.orders import po_number
 from orderflow.operators.rows import evaluate_once, select_named, union_all
 from orderflow.operators.screening import flag_imported, waiting_list_lines
-from orderflow.profiles import STANDARD_PREFIXES
-from orderflow.sources.files import success_logs
+from orderflow.profiles import PROFILES, STANDARD_PREFIXES
+from orderflow.sources.ledger import imported_orders
 from orderflow.sources.tables import read_spread, read_table
 
 
 def form_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each customer's form loses, and why, so that the worst forms are repaired first."""
+    """How many lines each customer's form loses, and why, so that the worst forms are repaired first.
+
+    One row per workbook and sheet, with its form rows, those that hold no item, its lines, its rejects by reason, and
+    the share of lines rejected.
+    """
     forms = read_spread(spark, data_dir, "list_submissions")
     rows = select_named(forms, "workbook", "sheet", has_items=product_lines.has_items())
     lines = select_named(product_lines.check_lines(forms), "workbook", "sheet", "reject_reason", is_line=F.lit(True))
@@ -40,7 +43,11 @@ def form_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stated_total_mismatches(spark: SparkSession, data_dir: str, *, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
-    """Form rows whose lines, at the form's own prices, don't add up to the total that the form states."""
+    """Form rows whose lines, at the form's own prices, don't add up to the total that the form states.
+
+    A ``difference`` beyond ``tolerance`` means that an item was lost or misread, and ``unread_lines`` counts the
+    likely culprits: the lines without a readable price or quantity. Rows that state no total can't be checked.
+    """
     forms = evaluate_once(read_spread(spark, data_dir, "list_submissions"), stated_total=product_lines.stated_total())
     amount = product("unit_price", "quantity")
     return (
@@ -56,7 +63,11 @@ def stated_total_mismatches(spark: SparkSession, data_dir: str, *, tolerance: De
 
 
 def outlet_master_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each bill-to and ship-to pair on the forms against the customer master, before the importer does."""
+    """Check each bill-to and ship-to pair on the forms against the customer master, before the importer does.
+
+    One row per pair, with its number of orders. The ``status`` is ``unknown_ship_to``, ``broken_site`` if the ship-to
+    doesn't lead to a customer and an address, ``wrong_bill_to`` if it belongs to another account, or ``ok``.
+    """
     master = read_table(spark, data_dir, "master_records")
     accounts = ship_to_sites(master).selectExpr("site_use_id", "account_id AS master_account_id")
     sites = records(master, "site_use").join(accounts, "site_use_id", "left")
@@ -82,12 +93,19 @@ def prefix_change_impact(
     """What would happen to each line if all forms classed their item codes by ``frozen_prefixes``.
 
     The class is part of the order number, and the ledger knows only numbers. So a line that changes class may be
-    ``sent_again`` under a number that was never acknowledged, or be ``hidden`` behind one that was.
+    ``sent_again`` under a number that was never acknowledged, or be ``hidden`` behind one that was. One row per such
+    line. Its ``effect`` is otherwise ``none`` if both orders are imported, or ``moved`` if neither is.
     """
-    lines = product_lines.accepted_lines(read_spread(spark, data_dir, "list_submissions"))
+    unaffected = [
+        name
+        for name, profile in PROFILES.items()
+        if profile.classify_on == "item_code" and set(profile.frozen_prefixes) == set(frozen_prefixes)
+    ]
+    forms = read_spread(spark, data_dir, "list_submissions").where(~F.col("profile").isin(unaffected))
+    lines = product_lines.accepted_lines(forms)
     new_po_no = po_number(starts_with_any("item_code", frozen_prefixes))
     moved = select_named(lines, "row_id", "pos", "profile", "item_code", "po_no", new_po_no=new_po_no)
-    ledger = ledger_of(success_logs(spark, data_dir))
+    ledger = imported_orders(spark, data_dir)
     flagged = flag_imported(moved.where("po_no <> new_po_no"), ledger, "po_no", "old_imported")
     old, new = F.col("old_imported"), F.col("new_imported")
     effect = F.when(old & new, "none").when(old, "sent_again").when(new, "hidden").otherwise("moved")
@@ -102,7 +120,7 @@ def overdue_waiting_orders(
     One row per unacknowledged product-list order whose latest readable delivery day lies before ``run_date``, with
     the lines and the amount that the next run would hand off for it.
     """
-    ledger = ledger_of(success_logs(spark, data_dir, log_dirs))
+    ledger = imported_orders(spark, data_dir, log_dirs)
     return (
         waiting_list_lines(read_spread(spark, data_dir, "list_submissions"), ledger)
         .groupBy("po_no")

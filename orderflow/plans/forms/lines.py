@@ -17,7 +17,11 @@ from orderflow.storage import job_dir
 
 
 def parse_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack every form row's product cell into one row per item, before any validation."""
+    """Unpack every form row's product cell into one row per item, before any validation.
+
+    A line is identified by its form's ``row_id`` and its ``pos`` in the cell. Price and quantity come both as typed
+    and as numbers, which are null where the text isn't one. Totals and other pieces that name no item give no row.
+    """
     return product_lines.parse_lines(read_spread(spark, data_dir, "list_submissions")).select(
         "row_id", "pos", "item_name", "raw_code", "attribute_count",
         "price_text", "quantity_text", "uom", "unit_price", "quantity",
@@ -27,7 +31,8 @@ def parse_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_line_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Quarantine the product lines that can't be ordered, each with its reason, so that none stops a run.
 
-    Writes the table ``product_line_rejects``.
+    A line gets the first reason that fits: ``bad_outlet`` (the outlet doesn't begin with two ids), ``bad_attributes``
+    (more than price, quantity and unit), ``bad_price`` or ``bad_quantity``. Writes the table ``product_line_rejects``.
     """
     checked = product_lines.check_lines(read_spread(spark, data_dir, "list_submissions"))
     rejects = checked.dropna(subset="reject_reason").select(
@@ -37,7 +42,11 @@ def product_line_rejects(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def accepted_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full history of valid order lines, each in a frozen or a dry order under its form's rules."""
+    """The full history of valid order lines, each in a frozen or a dry order under its form's rules.
+
+    One row per product line that isn't rejected, with its order number, outlet ids, cleaned item code, amount and
+    delivery day. Every landing of a submission counts, imported or not.
+    """
     return product_lines.accepted_lines(read_spread(spark, data_dir, "list_submissions")).select(
         "row_id", "pos", "workbook", "sheet", "profile", "submission_id", "po_no", "bill_to", "ship_to",
         "item_code", "item_name", "uom", "quantity", "unit_price", "amount", "delivery_day",
@@ -45,7 +54,10 @@ def accepted_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One header per purchase order, with the size and value of its submission's latest version."""
+    """One header per purchase order, with the size and value of its submission's latest version.
+
+    Imported orders are included. ``item_count`` counts different item codes, and ``line_count`` all valid lines.
+    """
     header = ("po_no", "row_id", "submitted_at", "profile", "bill_to", "ship_to", "delivery_day")
     # The lines are partitioned by submission already. Naming it as a key saves a second shuffle.
     return (
@@ -63,7 +75,8 @@ def purchase_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_pick_list(spark: SparkSession, data_dir: str, *, organization_id: int = ORGANIZATION_ID) -> DataFrame:
     """What the cold (F) and the dry (D) store must pick for each delivery day, in loose units.
 
-    Lines whose unit can't be converted are counted in ``unconverted_lines`` rather than guessed at.
+    One row per delivery day, store and item, from the latest version of each submission. Cartons are converted at the
+    item master's rate. Lines whose unit can't be converted are counted in ``unconverted_lines``, not guessed at.
     """
     items = carton_sizes(read_table(spark, data_dir, "item_master"), organization_id)
     lines = product_lines.current_lines(read_table(spark, data_dir, "list_submissions"))
@@ -82,7 +95,11 @@ def delivery_pick_list(spark: SparkSession, data_dir: str, *, organization_id: i
 
 
 def form_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which price each form charged for each item and unit, and from when to when, as past orders show it."""
+    """Which price each form charged for each item and unit, and from when to when, as past orders show it.
+
+    One row per sheet, item, unit and unbroken run of orders at one price, numbered by ``version``. A period ends where
+    the next begins, and the current one has no ``valid_to``. Rows that landed late count at their submission time.
+    """
     item, order = ["workbook", "sheet", "item_code", "uom"], ["submitted_at", "row_id", "pos"]
     lines = product_lines.accepted_lines(read_spread(spark, data_dir, "list_submissions"))
     prices = lines.dropna(subset=["uom", "submitted_at"]).select(*item, *order, "unit_price")

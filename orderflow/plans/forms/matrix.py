@@ -15,12 +15,19 @@ from orderflow.storage import job_dir, materialize
 
 
 def unpivot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape wide form rows into one row per filled item cell, with outlets merged and repeats removed."""
+    """Reshape wide form rows into one row per filled item cell, with outlets merged and repeats removed.
+
+    A cell that isn't a number has its text in ``bad_value`` instead of a ``quantity``. A row that lands again adds
+    nothing, but an edited cell appears in both versions.
+    """
     return matrix.distinct_cells(read_table(spark, data_dir, "matrix_submissions"))
 
 
 def matrix_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items, codes, units and prices that the forms offer, decoded from their column headers."""
+    """The items, codes, units and prices that the forms offer, decoded from their column headers.
+
+    One row per distinct item header. ``uom`` and ``unit_price`` are what the intake charges for a cell in that column.
+    """
     headers = read_table(spark, data_dir, "matrix_submissions").select(F.explode("cells.header").alias("header"))
     return matrix.decode_headers(headers.where(~matrix.is_outlet(F.col("header"))).distinct()).select(
         "header", "item_group", "item_name", "item_code", "selector",
@@ -29,7 +36,10 @@ def matrix_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each column of each form is filled. Those that never are can be dropped from the form."""
+    """How often each column of each form is filled. Those that never are can be dropped from the form.
+
+    One row per workbook, sheet and header. Any text at all, a zero or a space included, counts as filled.
+    """
     usage = matrix.column_usage(read_table(spark, data_dir, "matrix_submissions"))
     return usage.withColumn("is_empty", F.col("filled_count") == 0)
 

@@ -52,7 +52,11 @@ def upsert_submissions(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def double_submissions(spark: SparkSession, data_dir: str, *, within_seconds: int = 600) -> DataFrame:
-    """Orders that a customer sent again within minutes. The copy has a new id, so the ledger can't catch it."""
+    """Orders that a customer sent again within minutes. The copy has a new id, so the ledger can't catch it.
+
+    Submissions are copies if they first landed with the same outlet, delivery date and products. One row per copy that
+    came at most ``within_seconds`` after the one before it, with that one's id.
+    """
     forms = select_named(
         read_table(spark, data_dir, "list_submissions"),
         "submission_id", *LANDING_ORDER, "submitted_at", "outlet",
@@ -71,7 +75,11 @@ def double_submissions(spark: SparkSession, data_dir: str, *, within_seconds: in
 
 
 def edits_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edits that landed after their order was imported. The intake ignores them, so someone has to call."""
+    """Edits that landed after their order was imported. The intake ignores them, so someone has to call.
+
+    One row per landing that differs from the submission's previous one and came after either of its orders was first
+    acknowledged. ``changed_fields`` names what differs.
+    """
     forms = read_table(spark, data_dir, "list_submissions")
     versions = select_named(forms, "submission_id", *LANDING_ORDER, **{name: fingerprint(name) for name in _EDITABLE})
     pairs = OrderedGroups.of(versions, ["submission_id"], LANDING_ORDER).with_previous("before", F.struct(*_EDITABLE))

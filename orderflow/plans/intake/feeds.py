@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.operators import sheets
 from orderflow.operators.layouts import list_layout
-from orderflow.operators.logs import ledger_of
 from orderflow.plans.intake.multi_source import MIXED_IMPORT_ORDER, lines_of_both_layouts
 from orderflow.plans.intake.workbooks import hand_off_workbooks, list_forms, matrix_forms, report_left_out
 from orderflow.profiles import DEFAULT_PROFILE, load_profiles
 from orderflow.sinks.batches import Batch
-from orderflow.sources.files import success_logs, workbook_downloads
+from orderflow.sources.files import workbook_downloads
+from orderflow.sources.ledger import imported_orders
 from orderflow.sources.workbooks import newest_sheet_rows
 from orderflow.storage import Location, job_dir
 
@@ -47,6 +47,7 @@ def query_workbook_orders(
     profiles_file: str | None = None,
     workbook_dirs: Sequence[str] = (),
     log_dirs: Sequence[str] = (),
+    ledger_dir: str | None = None,
     output_dir: str | None = None,
     supplier: str = SUPPLIER,
     run_date: date = RUN_DATE,
@@ -62,7 +63,7 @@ def query_workbook_orders(
     profiles = load_profiles(spark, profiles_file, required=[feed.profile for feed in feeds.values()])
     feed = _feed_of_workbook(feeds)
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id)
-    ledger = ledger_of(success_logs(spark, data_dir, log_dirs))
+    ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
 
     rows = newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs))
     if described:

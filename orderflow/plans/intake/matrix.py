@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.operators import matrix
 from orderflow.operators.layouts import matrix_layout
-from orderflow.operators.logs import ledger_of
 from orderflow.operators.rows import where_in
 from orderflow.operators.screening import outstanding_matrix_lines
 from orderflow.sinks.batches import Batch, default_batch_id
-from orderflow.sources.files import success_logs
+from orderflow.sources.ledger import imported_orders
 from orderflow.sources.tables import read_table
 from orderflow.storage import job_dir, materialize
 
@@ -32,6 +31,7 @@ def matrix_orders(
     data_dir: str,
     *,
     log_dirs: Sequence[str] = (),
+    ledger_dir: str | None = None,
     output_dir: str | None = None,
     sheets: Sequence[str] = (),
     supplier: str = SUPPLIER,
@@ -45,4 +45,5 @@ def matrix_orders(
     """
     forms = where_in(read_table(spark, data_dir, "matrix_submissions"), "sheet", sheets)
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("matrix", sheets))
-    return take_in(matrix.distinct_cells(forms), ledger_of(success_logs(spark, data_dir, log_dirs)), batch, supplier)
+    ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
+    return take_in(matrix.distinct_cells(forms), ledger, batch, supplier)

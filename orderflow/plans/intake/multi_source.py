@@ -10,13 +10,12 @@ from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.functions.text import file_label
 from orderflow.operators import matrix
 from orderflow.operators.layouts import copied, list_layout, matrix_as_list_line
-from orderflow.operators.logs import ledger_of
 from orderflow.operators.rows import union_all, where_in
 from orderflow.operators.screening import outstanding_list_lines, outstanding_matrix_lines
 from orderflow.plans.intake.product_list import IMPORT_ORDER
 from orderflow.profiles import Profile, load_profiles
 from orderflow.sinks.batches import Batch, default_batch_id
-from orderflow.sources.files import success_logs
+from orderflow.sources.ledger import imported_orders
 from orderflow.sources.tables import read_spread, read_table
 from orderflow.storage import job_dir, materialize
 
@@ -43,6 +42,7 @@ def multi_source_orders(
     data_dir: str,
     *,
     log_dirs: Sequence[str] = (),
+    ledger_dir: str | None = None,
     output_dir: str | None = None,
     sources: Sequence[str] = (),
     profiles_file: str | None = None,
@@ -56,7 +56,7 @@ def multi_source_orders(
     ``profiles_file`` names a JSON file that adds or overrides profiles.
     """
     profiles = load_profiles(spark, profiles_file)
-    ledger = ledger_of(success_logs(spark, data_dir, log_dirs))
+    ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
     list_forms = where_in(read_spread(spark, data_dir, "list_submissions"), "workbook", sources)
     matrix_forms = where_in(read_table(spark, data_dir, "matrix_submissions"), "workbook", sources)
     lines = lines_of_both_layouts(list_forms, matrix_forms, ledger, run_date, profiles)

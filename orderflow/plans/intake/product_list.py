@@ -2,7 +2,8 @@
 
 A run parses every form row, quarantines the bad lines, leaves out the orders that the logs show as imported, and
 files the rest as one batch. So an order returns in every run until it is acknowledged. If the logs can't be read
-the run stops, because an empty ledger would send every order again.
+the run stops, because an empty ledger would send every order again. ``ledger_dir`` names a stored ledger to use in
+place of the logs.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +18,6 @@ from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.functions.text import file_label, starts_with_any
 from orderflow.operators import product_lines
 from orderflow.operators.layouts import list_layout, prototype_layout
-from orderflow.operators.logs import ledger_of
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.orders import po_number
 from orderflow.operators.rows import evaluate_once, select_named, where_in
@@ -25,7 +25,7 @@ from orderflow.operators.screening import outstanding_list_lines, waiting_list_l
 from orderflow.profiles import AGREED_PRICE, PROFILES, Profile
 from orderflow.sinks.batches import Batch, default_batch_id
 from orderflow.sinks.tables import replace_table
-from orderflow.sources.files import success_logs
+from orderflow.sources.ledger import imported_orders
 from orderflow.sources.tables import read_spread
 from orderflow.storage import job_dir, materialize
 
@@ -49,6 +49,7 @@ def product_list_orders(
     data_dir: str,
     *,
     log_dirs: Sequence[str] = (),
+    ledger_dir: str | None = None,
     output_dir: str | None = None,
     sheets: Sequence[str] = (),
     supplier: str = SUPPLIER,
@@ -57,11 +58,12 @@ def product_list_orders(
 ) -> DataFrame:
     """Turn ordinary product-list forms into the frozen and dry order lines that still need importing.
 
-    Writes a batch of ``list_orders`` and its ``quarantine``.
+    Covers the profiles ``standard``, ``narrow`` and ``by_name``, on all or the named ``sheets``. Writes a batch of
+    ``list_orders`` and its ``quarantine``, and returns the batch in the importer's 21 columns, dated ``run_date``.
     """
     forms = _forms(spark, data_dir, ["standard", "narrow", "by_name"], sheets)
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("product_list", sheets))
-    return take_in(forms, ledger_of(success_logs(spark, data_dir, log_dirs)), batch, supplier)
+    return take_in(forms, imported_orders(spark, data_dir, log_dirs, ledger_dir), batch, supplier)
 
 
 def fixed_price_orders(
@@ -69,6 +71,7 @@ def fixed_price_orders(
     data_dir: str,
     *,
     log_dirs: Sequence[str] = (),
+    ledger_dir: str | None = None,
     output_dir: str | None = None,
     sheets: Sequence[str] = (),
     agreed_price: Decimal = AGREED_PRICE,
@@ -83,7 +86,7 @@ def fixed_price_orders(
     profiles = {**PROFILES, "fixed_price": replace(PROFILES["fixed_price"], agreed_price=agreed_price)}
     forms = _forms(spark, data_dir, ["fixed_price"], sheets)
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("fixed_price", sheets))
-    return take_in(forms, ledger_of(success_logs(spark, data_dir, log_dirs)), batch, supplier, profiles)
+    return take_in(forms, imported_orders(spark, data_dir, log_dirs, ledger_dir), batch, supplier, profiles)
 
 
 def legacy_orders(
@@ -91,6 +94,7 @@ def legacy_orders(
     data_dir: str,
     *,
     log_dirs: Sequence[str] = (),
+    ledger_dir: str | None = None,
     output_dir: str | None = None,
     sheets: Sequence[str] = (),
     supplier: str = SUPPLIER,
@@ -99,11 +103,11 @@ def legacy_orders(
 ) -> DataFrame:
     """Take in the older forms, which class goods by name and cut item codes to 20 characters.
 
-    Writes a batch of ``list_orders`` and its ``quarantine``.
+    Writes a batch of ``list_orders`` and its ``quarantine``, and returns the batch in the importer's 21 columns.
     """
     forms = _forms(spark, data_dir, ["legacy"], sheets)
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("legacy", sheets))
-    return take_in(forms, ledger_of(success_logs(spark, data_dir, log_dirs)), batch, supplier)
+    return take_in(forms, imported_orders(spark, data_dir, log_dirs, ledger_dir), batch, supplier)
 
 
 def prototype_orders(
@@ -130,14 +134,20 @@ def prototype_orders(
 
 
 def sorted_handoff_lines(
-    spark: SparkSession, data_dir: str, *, log_dirs: Sequence[str] = (), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log_dirs: Sequence[str] = (),
+    ledger_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Number each workbook's new order lines in the order that the importer needs.
 
+    ``line_no`` counts from 1 within a workbook: sheet by sheet, then by order number as text, then as entered.
     Replaces the table ``sorted_lines``, which has one folder per workbook.
     """
     forms = read_spread(spark, data_dir, "list_submissions")
-    ledger = ledger_of(success_logs(spark, data_dir, log_dirs))
+    ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
     waiting = waiting_list_lines(forms, ledger).select("workbook", *IMPORT_ORDER, "item_code")
     numbered = OrderedGroups.of(waiting, ["workbook"], IMPORT_ORDER).with_row_number("line_no").rows
     filed = select_named(numbered, "workbook", "line_no", *IMPORT_ORDER, "item_code", source=file_label("workbook"))

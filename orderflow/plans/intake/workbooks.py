@@ -14,7 +14,6 @@ from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.functions.text import file_label
 from orderflow.operators import matrix
 from orderflow.operators.layouts import Layout, list_layout, matrix_layout
-from orderflow.operators.logs import ledger_of
 from orderflow.operators.rows import is_among, select_named
 from orderflow.operators.screening import outstanding_list_lines, outstanding_matrix_lines
 from orderflow.operators.sheets import fits_layout, list_submissions, matrix_submissions, sheets_where
@@ -23,7 +22,8 @@ from orderflow.plans.intake.product_list import IMPORT_ORDER
 from orderflow.profiles import DEFAULT_PROFILE, load_profiles
 from orderflow.sinks.batches import Batch, default_batch_id
 from orderflow.sinks.workbooks import write_workbooks
-from orderflow.sources.files import success_logs, workbook_downloads
+from orderflow.sources.files import workbook_downloads
+from orderflow.sources.ledger import imported_orders
 from orderflow.sources.workbooks import newest_sheet_rows, unreadable
 from orderflow.storage import job_dir, materialize
 
@@ -63,6 +63,7 @@ def workbook_order_intake(
     *,
     workbook_dirs: Sequence[str] = (),
     log_dirs: Sequence[str] = (),
+    ledger_dir: str | None = None,
     output_dir: str | None = None,
     sheets: Sequence[str] = (),
     profile: str = DEFAULT_PROFILE,
@@ -79,7 +80,7 @@ def workbook_order_intake(
     """
     profiles = load_profiles(spark, profiles_file, required=[profile])
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("list_workbooks", sheets))
-    ledger = ledger_of(success_logs(spark, data_dir, log_dirs))
+    ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
     rows = newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs))
     is_chosen = is_among("sheet", sheets)
     report_left_out(batch, rows, fits_layout("product_list") & is_chosen)
@@ -94,6 +95,7 @@ def workbook_matrix_intake(
     *,
     workbook_dirs: Sequence[str] = (),
     log_dirs: Sequence[str] = (),
+    ledger_dir: str | None = None,
     output_dir: str | None = None,
     sheets: Sequence[str] = (),
     supplier: str = SUPPLIER,
@@ -107,7 +109,7 @@ def workbook_matrix_intake(
     ``sheet``.
     """
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("matrix_workbooks", sheets))
-    ledger = ledger_of(success_logs(spark, data_dir, log_dirs))
+    ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
     rows = newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs))
     is_form = fits_layout("matrix") & is_among("sheet", sheets)
     report_left_out(batch, rows, is_form)

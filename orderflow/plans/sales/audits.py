@@ -14,7 +14,10 @@ from orderflow.storage import materialize
 
 
 def sales_exclusion_audit(spark: SparkSession, data_dir: str, *, organization_id: int = ORGANIZATION_ID) -> DataFrame:
-    """Count each month's invoice lines as ``reported``, or by the first reason that keeps them out of the facts."""
+    """Count each month's invoice lines as ``reported``, or by the first reason that keeps them out of the facts.
+
+    One row per invoice month and ``outcome``. Every line counts exactly once, those without an invoice under no month.
+    """
     erp = ErpTables.read(spark, data_dir)
     sites = ship_to_sites(erp.master_records).select("site_use_id")
     items = items_of(erp.item_master, organization_id).select("item_id", F.size("conversion_rates").alias("rates"))
@@ -43,7 +46,11 @@ def sales_exclusion_audit(spark: SparkSession, data_dir: str, *, organization_id
 
 
 def sales_fanout_audit(spark: SparkSession, data_dir: str, *, organization_id: int = ORGANIZATION_ID) -> DataFrame:
-    """Order lines that the reports count more than once, and the amount by which each is overstated."""
+    """Order lines that the reports count more than once, and the amount by which each is overstated.
+
+    One row per such line. The ``cause`` is several ``invoice_lines`` that point to it, several ``conversions`` of its
+    item, or ``both``.
+    """
     # Every invoice line has exactly one fact for its item's first rate, which saves a distinct count.
     facts, invoice_lines = F.count("*"), F.count_if(F.col("rate_pos") == 0)
     cause = F.when(facts == invoice_lines, "invoice_lines").when(invoice_lines == 1, "conversions").otherwise("both")

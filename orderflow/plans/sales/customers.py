@@ -12,14 +12,18 @@ from orderflow.sources.tables import read_table
 
 
 def customer_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the six customer tables into one row per ship-to, with its account, customer and address."""
+    """Flatten the six customer tables into one row per ship-to, with its account, customer and address.
+
+    A ship-to is left out if any link of its chain is missing, or if its account and its site name different parties.
+    """
     return ship_to_sites(read_table(spark, data_dir, "master_records"))
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customers that were keyed in more than once, so that their sales can be reported together.
 
-    Customers belong together if they share a name or an address, ignoring case and spacing, also through a chain.
+    Customers belong together if they share a name or an address, ignoring case and spacing, also through a chain. One
+    row per party, with the least party id of its group and the group's size.
     """
     master = read_table(spark, data_dir, "master_records")
     parties = records(master, "party", "name")

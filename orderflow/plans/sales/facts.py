@@ -19,7 +19,11 @@ _TOTALS_KEY = ("invoice_month", "site_use_id", "item_id")
 
 
 def invoiced_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie every invoice line to the order line it bills, through the invoice's loosely typed order number."""
+    """Tie every invoice line to the order line it bills, through the invoice's loosely typed order number.
+
+    One row per invoice line whose invoice, order line and order header all exist, and whose invoice names that order.
+    Spaces and leading zeros in the number are forgiven. Anything else that isn't a digit matches no order.
+    """
     return sales.billed_lines(ErpTables.read(spark, data_dir)).select(
         "invoice_line_id", "invoice_id", "invoice_number", "invoice_date", "ship_to_site_use_id", "creation_date",
         "item_id", "description", "header_id", "salesrep_id", "line_id", "ship_to_org_id", "ordered_item",
@@ -32,7 +36,9 @@ def sales_facts(
 ) -> DataFrame:
     """Build the fact table for all months and items, with quantities in loose units and in cartons.
 
-    Replaces the table ``sales_facts``, which has one folder per invoice month.
+    One row per billed line and conversion rate of its item. Free goods, lines without an invoiced quantity and those
+    with no known customer, sales rep or item are left out, which ``sales_exclusion_audit`` accounts for. Replaces the
+    table ``sales_facts``, which has one folder per invoice month.
     """
     facts = select_named(
         sales.facts(ErpTables.read(spark, data_dir), organization_id),

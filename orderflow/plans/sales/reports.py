@@ -55,7 +55,10 @@ def report_column_widths(
     item_prefix: str = MONTHLY_OWNER_PREFIX,
     organization_id: int = ORGANIZATION_ID,
 ) -> DataFrame:
-    """The width of each column of the monthly report, from its longest value. The workbooks are sized this way."""
+    """The width of each column of the monthly report, from its longest value. The workbooks are sized this way.
+
+    One row per column. ``max_length`` covers the header too, and numbers as shown, with up to four decimals.
+    """
     return sales.column_widths(_month_report(spark, data_dir, run_date, item_prefix, organization_id))
 
 

@@ -13,7 +13,11 @@ from orderflow.storage import materialize
 
 
 def sales_rollup(spark: SparkSession, data_dir: str, *, organization_id: int = ORGANIZATION_ID) -> DataFrame:
-    """Sales by month, brand and sales rep, with subtotals. ``depth`` tells how many of the three a row groups by."""
+    """Sales by month, brand and sales rep, with subtotals. ``depth`` tells how many of the three a row groups by.
+
+    Depth 0 is the grand total. Each row has the amount, the loose units and the exact numbers of invoices and
+    accounts. Sales without a brand or a rep's name are a group of their own.
+    """
     facts = _monthly_facts(spark, data_dir, organization_id)
     levels = ["invoice_month", "brand", "sales_rep"]
     sums = [total("amount").alias("amount"), total("loose_qty").alias("loose_qty")]
@@ -45,7 +49,11 @@ def sales_rollup(spark: SparkSession, data_dir: str, *, organization_id: int = O
 def top_customers_per_brand(
     spark: SparkSession, data_dir: str, *, organization_id: int = ORGANIZATION_ID, places: int = 10
 ) -> DataFrame:
-    """Each brand's largest accounts per month, with their share and what they bought in the month before."""
+    """Each brand's largest accounts per month, with their share and what they bought in the month before.
+
+    One row per month, brand and ``place``, up to ``places``. Of two accounts with equal sales, the lower id comes
+    first.
+    """
     market = ["invoice_month", "brand"]
     facts = _monthly_facts(spark, data_dir, organization_id).dropna(subset="brand")
     accounts = materialize(facts.groupBy(*market, "account_id").agg(total("amount").alias("amount")))
@@ -65,7 +73,11 @@ def top_customers_per_brand(
 
 
 def month_to_date_sales(spark: SparkSession, data_dir: str, *, organization_id: int = ORGANIZATION_ID) -> DataFrame:
-    """Each brand's sales on every calendar day of its months, days without any included, with the running total."""
+    """Each brand's sales on every calendar day of its months, days without any included, with the running total.
+
+    One row per brand and day of each month in which the brand sold anything. ``month_to_date`` restarts with the
+    month.
+    """
     daily = (
         _monthly_facts(spark, data_dir, organization_id)
         .groupBy("brand", "invoice_month", F.to_date("invoice_date").alias("day"))

@@ -9,7 +9,7 @@ from orderflow.defaults import RUN_DATE
 from orderflow.functions.dates import format_day, month_label, on_day, whole_seconds_between
 from orderflow.operators.components import linked_groups
 from orderflow.operators.handoffs import log_stamp, sent_orders, with_error_text, with_status
-from orderflow.operators.logs import acknowledgements, ledger_of
+from orderflow.operators.logs import acknowledgements
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.rows import select_named, union_all
 from orderflow.operators.screening import exclude_imported, flag_imported
@@ -17,6 +17,7 @@ from orderflow.operators.skew import full_width, skew_join
 from orderflow.sinks.tables import read_partitions, replace_partitions, write_table
 from orderflow.sinks.versioned import VersionedTable
 from orderflow.sources.files import success_logs
+from orderflow.sources.ledger import imported_orders
 from orderflow.sources.tables import read_table
 from orderflow.storage import job_dir, materialize
 
@@ -50,7 +51,11 @@ def import_outcomes(
 def archived_batch_orders(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Archive all batches in ``batch_archive``, one folder per day, and read back the orders of ``run_date``."""
+    """Archive all batches in ``batch_archive``, one folder per day, and read back the orders of ``run_date``.
+
+    Archiving a day again replaces that day only, and reading one opens no other day's files. Returns one row per batch
+    and order of that day, with the order's number of lines.
+    """
     path = f"{job_dir(spark, output_dir)}/batch_archive"
     batches = read_table(spark, data_dir, "import_batches").withColumn("run_date", F.to_date("run_at"))
     # Ranges give a quiet day one file and share a busy one among many tasks.
@@ -67,11 +72,15 @@ def archived_batch_orders(
 
 
 def pending_order_aging(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The orders that were handed off but never acknowledged, with their attempts and their age in days."""
+    """The orders that were handed off but never acknowledged, with their attempts and their age in days.
+
+    One row per order. ``attempts`` counts the batches that carried it, and ``last_status`` is the outcome of the
+    latest. The age runs from the day it was first sent to ``run_date``.
+    """
     batches = read_table(spark, data_dir, "import_batches")
     sent = sent_orders(batches.select(*_BATCH_ORDER, "po_nos"))
     attempts = (
-        exclude_imported(sent, ledger_of(success_logs(spark, data_dir)))
+        exclude_imported(sent, imported_orders(spark, data_dir))
         .groupBy("po_no")
         .agg(
             F.count("*").alias("attempts"),
@@ -87,7 +96,11 @@ def pending_order_aging(spark: SparkSession, data_dir: str, *, run_date: date =
 
 
 def batch_acknowledgements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each batch: its orders, how many were resent, acknowledged before the station's next run, or still open."""
+    """For each batch: its orders, how many were resent, acknowledged before the station's next run, or still open.
+
+    An order is resent if an earlier batch of any station carried it, and open if no log acknowledges it at all. An
+    empty batch has a row of zeros.
+    """
     batches, logs = read_table(spark, data_dir, "import_batches"), success_logs(spark, data_dir)
     logged = materialize(acknowledgements(logs).select("file_path", "po_no"))
     sent = sent_orders(batches.select(*_BATCH_ORDER, "po_nos"))
@@ -123,7 +136,8 @@ def _batch_behind_log(batches: DataFrame, logs: DataFrame) -> DataFrame:
 def import_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's outages: runs of batches that didn't import, and how long it took until one did.
 
-    Empty batches say nothing about the importer and are passed over.
+    One row per outage, with its first batch and its numbers of batches and of failures. One that is still going on has
+    no ``recovered_at``. Empty batches say nothing about the importer and are passed over.
     """
     classed = with_status(read_table(spark, data_dir, "import_batches"), read_table(spark, data_dir, "landed_files"))
     attempts = classed.where("status <> 'no_data'").select("station", *_BATCH_ORDER, "status")
@@ -145,7 +159,11 @@ def import_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group batches into incidents, chained together by the orders that had to be sent again."""
+    """Group batches into incidents, chained together by the orders that had to be sent again.
+
+    One row per batch that shares an order with another, at any station. An incident is named after its least batch id,
+    and comes with its number of batches and the times of the first and the last.
+    """
     batches = read_table(spark, data_dir, "import_batches")
     linked = linked_groups(sent_orders(batches), member="batch_id", key="po_no", group="incident_id")
     incidents = (

@@ -20,7 +20,11 @@ _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each product-list order was first sent, logged, staged, booked and invoiced, and how far it has come."""
+    """When each product-list order was first sent, logged, staged, booked and invoiced, and how far it has come.
+
+    One row per order in the latest version of its submission. A step that it hasn't reached has no time, and ``stage``
+    is the furthest step that has one.
+    """
     lines = current_lines(read_table(spark, data_dir, "list_submissions"), "submitted_at")
     orders = materialize(lines.select("submission_id", "po_no", "submitted_at").distinct())
 

@@ -12,6 +12,7 @@ from orderflow.operators.logs import ledger_of, order_mentions, with_text
 from orderflow.operators.rows import select_named, union_all
 from orderflow.operators.screening import exclude_imported, flag_imported
 from orderflow.sources import files
+from orderflow.sources.ledger import imported_orders
 from orderflow.sources.tables import read_spread, read_table
 from orderflow.storage import materialize
 
@@ -35,7 +36,8 @@ def find_orders(
 ) -> DataFrame:
     """Tell which success logs mention each order number or other search term, also within a longer token.
 
-    The terms are ``terms``, or else the lines of ``term_files``, or else those of the landed lookup files.
+    The terms are ``terms``, or else the lines of ``term_files``, or else those of the landed lookup files. One row per
+    distinct term, with the sorted paths of its logs as the list ``files`` and as the text ``result``. Case matters.
     """
     if terms:
         pasted = spark.createDataFrame([(term,) for term in terms], "line string")
@@ -49,7 +51,8 @@ def find_orders(
 def missed_acknowledgements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that a success log mentions but the ledger misses, and that would therefore be imported again.
 
-    The ``cause`` is a ``garbled_line`` in a log that the ledger reads, or a ``misfiled_log`` that it doesn't.
+    One row per handed-off order, with the number of logs that mention it and the first of them. The ``cause`` is a
+    ``garbled_line`` in a log that the ledger reads, or a ``misfiled_log`` that it doesn't.
     """
     landed, folder = read_spread(spark, data_dir, "landed_files"), F.col("folder")
     sent = sent_orders(read_table(spark, data_dir, "import_batches")).select("po_no").distinct()
@@ -80,4 +83,4 @@ def refused_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("logged_at").alias("last_refused_at"),
         F.max_by("line", F.struct("logged_at", "file_path", "line_no")).alias("last_error"),
     )
-    return flag_imported(refused, ledger_of(files.success_logs(spark, data_dir)), "po_no", "is_imported")
+    return flag_imported(refused, imported_orders(spark, data_dir), "po_no", "is_imported")

@@ -1,5 +1,6 @@
 """Handed-off orders against what the ERP staged and booked for them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +22,26 @@ from orderflow.storage import job_dir, materialize
 
 
 def reconcile_orders(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    archive_dirs: Sequence[str] = (),
+    output_dir: str | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
     """For every order handed off on ``run_date``, or ever: its staged documents, their first line and first message.
 
-    An order that never reached staging keeps one row of nulls. Writes ``reconciliation/<run date or all>``.
+    The orders are those of ``import_batches``, or of the intake's own batches in ``archive_dirs``, such as
+    ``<output_dir>/list_orders``. One row per order and document whose customer PO text contains its number. An order
+    that never reached staging keeps one row of nulls. Writes ``reconciliation/<run date or all>``.
     """
-    batches, staged = read_table(spark, data_dir, "import_batches"), read_table(spark, data_dir, "staged_orders")
-    if run_date:
-        batches = batches.where(on_day("run_at", run_date))
-    orders = sent_orders(batches).select("po_no").distinct()
+    if archive_dirs:
+        sent = union_all(spark.read.parquet(path).select("po_no", "run_date") for path in archive_dirs)
+        sent = sent.withColumn("run_at", F.col("run_date").cast("timestamp_ntz"))
+    else:
+        sent = sent_orders(read_table(spark, data_dir, "import_batches"))
+    orders = (sent.where(on_day("run_at", run_date)) if run_date else sent).select("po_no").distinct()
+    staged = read_table(spark, data_dir, "staged_orders")
     documents = materialize(documents_of(orders, staged))
     messages = read_table(spark, data_dir, "staging_messages")
     if run_date:
@@ -53,7 +64,10 @@ def reconcile_orders(
 
 
 def duplicate_imports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that reached the ERP as more than one document, and the value booked for them in all."""
+    """Orders that reached the ERP as more than one document, and the value booked for them in all.
+
+    One row per handed-off order, with the sorted ``doc_refs`` that name it and the orders booked from those.
+    """
     orders = sent_orders(read_table(spark, data_dir, "import_batches"))
     documents = documents_of(orders, read_table(spark, data_dir, "staged_orders"))
     values = (
@@ -80,10 +94,15 @@ def duplicate_imports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_worklist(spark: SparkSession, data_dir: str, *, language: str = "en") -> DataFrame:
-    """The staged orders that were never booked, with their value and the ERP's complaints, for customer service."""
+    """The staged orders that were never booked, with their value and the ERP's complaints, for customer service.
+
+    One row per document. Lines that were staged twice count once. ``messages`` lists the different complaints in
+    ``language``, and ``message_count`` counts them all.
+    """
     booked = read_table(spark, data_dir, "order_headers").select("doc_ref").distinct()
     stuck = materialize(skew_join(read_table(spark, data_dir, "staged_orders"), booked, "doc_ref", "left_anti"))
-    messages = read_table(spark, data_dir, "staging_messages").dropna(subset="doc_ref")
+    documents = stuck.select("doc_ref").distinct()
+    messages = skew_join(read_table(spark, data_dir, "staging_messages"), documents, "doc_ref", "left_semi")
     texts = messages.select("doc_ref", F.inline("texts")).where(F.col("lang") == language)
     facts = [
         stuck.select("doc_ref", "created_at"),
@@ -106,7 +125,11 @@ def staging_worklist(spark: SparkSession, data_dir: str, *, language: str = "en"
 
 
 def staged_line_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item by item, where a staged document differs from what the customer's form asks for now."""
+    """Item by item, where a staged document differs from what the customer's form asks for now.
+
+    One row per order, document and item. The ``difference`` is that the item was ``not_staged``, is ``not_ordered``,
+    or has another ``quantity``. Orders that never reached staging are left to ``reconcile_orders``.
+    """
     lines = current_lines(read_table(spark, data_dir, "list_submissions"))
     ordered = materialize(
         lines.groupBy("submission_id", "po_no", "item_code").agg(total("quantity", QUANTITY_SUM).alias("form_quantity"))
@@ -134,7 +157,11 @@ def staged_line_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booked_price_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines that the ERP booked at a price other than any that was handed over for their item and unit."""
+    """Order lines that the ERP booked at a price other than any that was handed over for their item and unit.
+
+    One row per such line, with the lowest price handed over as ``quoted_price``. ``amount_difference`` is what the
+    customer is charged beyond that, and is negative if the booked price is the lower.
+    """
     item = ["doc_ref", "item_code", "uom"]
     quotes = line_entries(read_table(spark, data_dir, "staged_orders")).select(*item, "unit_price").dropna().distinct()
     booked = (
@@ -160,7 +187,11 @@ def booked_price_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_item_codes(
     spark: SparkSession, data_dir: str, *, organization_id: int = ORGANIZATION_ID, max_distance: int = 2
 ) -> DataFrame:
-    """Staged item codes that the item master doesn't know, each with the closest known code if one is near."""
+    """Staged item codes that the item master doesn't know, each with the closest known code if one is near.
+
+    One row per unknown code, with the number of documents that carry it. A code is near if at most ``max_distance``
+    characters must be inserted, deleted or replaced, whatever their case.
+    """
     known = items_of(read_table(spark, data_dir, "item_master"), organization_id).select("item_code")
     entries = line_entries(read_table(spark, data_dir, "staged_orders")).dropna(subset="item_code")
     unknown = materialize(

@@ -9,12 +9,12 @@ from pyspark.sql import SparkSession
 
 from orderflow.storage import Location
 
-# Prefixes that mark frozen and chilled goods. Everything else is dry.
+# The prefixes that mark frozen and chilled goods on each family of forms. Everything else is dry.
 CORE_PREFIXES = ("FR", "ZF", "FSI")
-NARROW_PREFIXES = (*CORE_PREFIXES, "ZKF", "CH", "RMFR", "FF", "RMVE")
-STANDARD_PREFIXES = (*NARROW_PREFIXES, "RMV")
-FIXED_PRICE_PREFIXES = (*STANDARD_PREFIXES, "UN", "JOFRBT")
-MATRIX_PREFIXES = (*CORE_PREFIXES, "RMFR", "RMVES")
+NARROW_PREFIXES = ("FR", "ZF", "FSI", "ZKF", "CH", "RMFR", "FF", "RMVE")
+STANDARD_PREFIXES = ("FR", "ZF", "FSI", "ZKF", "CH", "RMFR", "FF", "RMVE", "RMV")
+FIXED_PRICE_PREFIXES = ("FR", "ZF", "FSI", "ZKF", "CH", "RMFR", "FF", "RMVE", "RMV", "UN", "JOFRBT")
+MATRIX_PREFIXES = ("FR", "FSI", "ZF", "RMFR", "RMVES")
 
 # What fixed-price customers pay for any item in any unit.
 AGREED_PRICE = Decimal("154.80")

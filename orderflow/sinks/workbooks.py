@@ -62,16 +62,19 @@ def write_workbooks(
     ]
     values = {column.name: _as_stored(layout[column.name], column.kind) for column in columns}
     sizes = named.groupBy("stem").agg(F.count("*").alias("rows"), F.sum(_most_xml_bytes(values)).alias("bytes"))
-    most_rows, most_bytes = (size or 0 for size in sizes.agg(F.max("rows"), F.max("bytes")).first())
+    totals = sizes.agg(F.max("rows"), F.max("bytes"), F.sum(F.ceil(F.col("rows") / row_limit)))
+    most_rows, most_bytes, file_count = (size or 0 for size in totals.first())
     manifest = VersionedTable(spark, f"{folder}/_manifests/{run}", _MANIFEST)
     if not most_rows and not manifest.exists():
         return manifest.read()
 
     numbered = named.withColumn("file_no", F.lit(1)) if most_rows <= row_limit else _in_files(named, order, row_limit)
     earlier_files = manifest.read().select(*_FILE)
+    # Every task starts a Python worker, so a few files get only as many tasks as keep them apart when hashed.
+    tasks = min(max(file_count**2, 1), full_width(rows))
     by_file = (
         union_all([numbered.withColumn("is_row", F.lit(True)), earlier_files])
-        .repartition(full_width(rows), *_FILE)
+        .repartition(tasks, *_FILE)
         .sortWithinPartitions(*_FILE, *order)
     )
     writer = _Writer(Location(spark, folder).qualified(), sheet, columns, huge=most_bytes > zipfile.ZIP64_LIMIT)

@@ -143,14 +143,14 @@ def stream_workbook_intake(
         if in_force.has_reached(number):
             return
         batch = batch_of_increment(spark, output_dir, "waiting_lines", number, _today(run_date, poll_seconds))
-        imported = ledger.orders()
         rows = newest_sheet_rows(_newer_than(downloads, in_force.read()))
         report_left_out(batch, rows, fits_layout("product_list"))
-        lines = outstanding_list_lines(list_forms(rows, F.lit(profile)), imported, profiles)
-        fresh = batch.quarantine_rejects(materialize(lines))
+        forms = list_forms(rows, F.lit(profile))
+        fresh = batch.quarantine_rejects(materialize(outstanding_list_lines(forms, ledger.orders(forms), profiles)))
 
         # The downloads are recorded last. Until then a retry replaces the same workbooks' lines again.
-        kept = exclude_imported(waiting.read().join(readable(rows), "file_name", "left_anti"), imported)
+        untouched = waiting.read().join(readable(rows), "file_name", "left_anti")
+        kept = exclude_imported(untouched, ledger.read_for(untouched, "po_no"))
         waiting.replace(kept.unionByName(with_source(fresh, list_layout(supplier, F.lit(batch.run_date)))))
         in_force.upsert(readable(rows), "file_name", number)
 

@@ -222,9 +222,9 @@ def package(sheets: dict[str, str | None], strings="", styles="", settings="") -
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}">{settings}<sheets>{tabs}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": links(
-            *(("worksheet", f"/{file}") for file in files), ("sharedStrings", "sharedStrings.xml"), (
-                "styles", "styles.xml"
-            )
+            *(("worksheet", f"/{file}") for file in files),
+            ("sharedStrings", "sharedStrings.xml"),
+            ("styles", "styles.xml"),
         ),
         "xl/sharedStrings.xml": f"<sst {main}>{strings}</sst>",
         "xl/styles.xml": f"<styleSheet {main}>{styles}</styleSheet>",

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from orderflow.operators import matrix, product_lines
 from orderflow.operators.logs import ledger_of
 from orderflow.operators.screening import outstanding_list_lines
+from orderflow.plans.files.ledger import append_ledger
 from orderflow.plans.forms.lines import accepted_order_lines, product_line_rejects
 from orderflow.plans.forms.matrix import compact_matrix_forms, unpivot_matrix
 from orderflow.plans.intake.matrix import matrix_orders
@@ -193,6 +194,16 @@ def test_a_run_stops_if_the_logs_cannot_be_read(spark, tables, tmp_path, out):
     assert not Path(out).exists()
 
 
+def test_a_stored_ledger_stands_in_for_the_logs_but_must_exist(spark, tables, out):
+    data_dir = tables(list_submissions=[form("1"), form("2")], matrix_submissions=[matrix_form("3"), matrix_form("4")])
+    with pytest.raises(FileNotFoundError):
+        multi_source_orders(spark, data_dir, ledger_dir=f"{out}/ledger")
+
+    append_ledger(spark, tables(landed_files=[log("1-D", "4-F")]), output_dir=out)
+
+    assert values(multi_source_orders(spark, data_dir, ledger_dir=f"{out}/ledger"), "po_no") == ["2-D", "3-F"]
+
+
 def test_a_batch_id_cannot_lead_out_of_its_folder(out):
     with pytest.raises(ValueError, match="batch id"):
         Batch(out, date(2025, 3, 31), "x/../..")

@@ -77,7 +77,11 @@ def test_a_large_table_is_narrowed_to_a_load_only_while_its_keys_fit_a_broadcast
     table.replace(spark.range(10))
 
     assert values(table.read_for(spark.range(8, 11), "id"), "id") == [8, 9]
-    assert table.read_for(spark.range(4), "id").count() == 10
+    assert values(table.read_for(spark.range(1, 8, 3), "id"), "id") == [1, 4, 7]
+    assert table.read_for(spark.range(0), "id").isEmpty()
+    beyond_the_limit = table.read_for(spark.range(1, 8, 2), "id")
+    assert values(beyond_the_limit, "id") == [*range(1, 8)]
+    assert "Broadcast" not in plan_of(beyond_the_limit) and "LessThanOrEqual(id,7)" in plan_of(beyond_the_limit)
 
 
 def test_a_missing_ledger_is_not_taken_for_an_empty_one(spark, out):

@@ -290,7 +290,7 @@ def test_written_values_come_back_unchanged(spark, out):
 
 def test_workbooks_that_share_a_task_or_span_its_batches_keep_their_own_rows(spark, out, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
-    notes = ["plain", None, "", "a&b", "<", "\r", "\x0b", "_x0041_", "￿"]
+    notes = ["plain", None, "", "a&b", "<", "\r", "\x0b", "_x0041_", "\uffff"]
     rows = [(f"s{n % 20}", n, notes[n % len(notes)]) for n in range(150)]
     table = spark.createDataFrame(rows, "source string, id int, note string")
 
