@@ -61,6 +61,7 @@ def join_containing(terms: DataFrame, term: str, texts: DataFrame, text: str) ->
 
 
 def _summarise(shapes: DataFrame) -> _TermSummary:
+    """One small row about all terms, from their distinct shapes and the ``count`` of each."""
     characters = shapes.select("*", F.posexplode(F.split("_shape", "")).alias("position", "character"))
     size = F.octet_length("_shape")
     summary = characters.agg(

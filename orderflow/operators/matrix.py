@@ -23,6 +23,7 @@ OUTLET_MARK, LOOSE_MARK, CARTON = "Outlet", "EA", "CT"
 
 
 def is_outlet(header: Column) -> Column:
+    """Whether a column holds the customer's outlet instead of a quantity."""
     return header.contains(OUTLET_MARK)
 
 

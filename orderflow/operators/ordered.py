@@ -38,6 +38,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
+        """All rows, with the columns added so far."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_SLICE))
 
     def with_previous(self, name: str, value: Column) -> "OrderedGroups":

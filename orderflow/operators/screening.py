@@ -61,8 +61,10 @@ def _with_import_flags(forms: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _is_imported() -> Column:
+    """Whether the line's own order is imported, by the flags of its form row."""
     return F.when(is_frozen_order(), F.col("frozen_imported")).otherwise(F.col("dry_imported"))
 
 
 def _keep(lines: DataFrame, condition: Column) -> DataFrame:
+    """Filter the lines without parsing them a second time for it, and drop the flags."""
     return evaluate_once(lines, is_kept=condition).where("is_kept").drop("is_kept", "frozen_imported", "dry_imported")

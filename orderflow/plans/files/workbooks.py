@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.text import fingerprint
-from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.rows import select_named, where_in
 from orderflow.operators.sheets import LIST_FIELDS, SUBMISSION_ID, layout_name, list_submissions, submissions
 from orderflow.sinks.tables import replace_table, write_table
 from orderflow.sources.files import workbook_downloads
-from orderflow.sources.workbooks import DOWNLOAD_ORDER, newest_sheet_rows, readable, sheet_rows, unreadable
+from orderflow.sources.workbooks import download_history, newest_sheet_rows, sheet_rows, unreadable
 from orderflow.storage import job_dir, materialize
 
 
@@ -83,8 +82,7 @@ def workbook_changes(spark: SparkSession, data_dir: str, *, workbook_dirs: Seque
     )
 
     # A download takes part in two comparisons: its own as the later side, and its successor's as the earlier.
-    history = OrderedGroups.of(readable(rows), ["file_name"], DOWNLOAD_ORDER)
-    sides = history.with_previous("before", F.col("file_path")).rows.selectExpr(
+    sides = download_history(rows).selectExpr(
         "file_name", "file_path AS later_path", "stack(2, file_path, true, before, false) AS (file_path, is_later)"
     )
     submission, is_later = ["later_path", "sheet", "submission_id", "file_name"], F.col("is_later")

@@ -1,42 +1,23 @@
-"""Intake for customers whose workbooks have a shape of their own.
+"""Intake for customers whose workbooks have a shape of their own, as ``orderflow.feeds`` describes it."""
 
-A JSON file describes each such feed under its workbook's file name. Every entry is optional::
-
-    {"chain.xlsx": {"profile": "narrow", "sheets": ["Orders"], "headers": {"Order Ref": "Submission ID"}}}
-
-``headers`` maps the customer's headers to the usual ones. A workbook without a description is read as it is.
-"""
-
-import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import RUN_DATE, SUPPLIER
+from orderflow.feeds import feed_profile, in_usual_shape, load_feeds
 from orderflow.operators import sheets
 from orderflow.operators.layouts import list_layout
 from orderflow.plans.intake.multi_source import MIXED_IMPORT_ORDER, lines_of_both_layouts
 from orderflow.plans.intake.workbooks import hand_off_workbooks, list_forms, matrix_forms, report_left_out
-from orderflow.profiles import DEFAULT_PROFILE, load_profiles
+from orderflow.profiles import load_profiles
 from orderflow.sinks.batches import Batch
 from orderflow.sources.files import workbook_downloads
 from orderflow.sources.ledger import imported_orders
 from orderflow.sources.workbooks import newest_sheet_rows
-from orderflow.storage import Location, job_dir
-
-_FEEDS = "map<string, struct<profile: string, sheets: array<string>, headers: map<string, string>>>"
-
-
-@dataclass(frozen=True)
-class Feed:
-    """How one customer's workbook differs from an ordinary form download. No ``sheets`` means all."""
-
-    profile: str = DEFAULT_PROFILE
-    sheets: Sequence[str] = ()
-    headers: Mapping[str, str] = field(default_factory=dict)
+from orderflow.storage import job_dir
 
 
 def query_workbook_orders(
@@ -58,19 +39,15 @@ def query_workbook_orders(
     Each sheet is read as a product list or a matrix, whichever its headers show, and all lines go out in the
     product-list layout. Returns them with their ``file_name`` and ``sheet``.
     """
-    described = json.loads(Location(spark, feeds_file).read_text()) if feeds_file else {}
-    feeds = {name: Feed(**settings) for name, settings in described.items()}
+    feeds = load_feeds(spark, feeds_file)
     profiles = load_profiles(spark, profiles_file, required=[feed.profile for feed in feeds.values()])
-    feed = _feed_of_workbook(feeds)
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id)
     ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
 
-    rows = newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs))
-    if described:
-        rows = _in_usual_shape(rows, feed)
+    rows = in_usual_shape(newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs)), feeds)
     report_left_out(batch, rows, sheets.layout_name().isin("product_list", "matrix"))
     lines = lines_of_both_layouts(
-        list_forms(rows, F.coalesce(feed["profile"], F.lit(DEFAULT_PROFILE))),
+        list_forms(rows, feed_profile(feeds)),
         matrix_forms(rows, sheets.layout_name() == "matrix"),
         ledger,
         run_date,
@@ -78,21 +55,3 @@ def query_workbook_orders(
     )
     layout = list_layout(supplier, F.col("order_day"))
     return hand_off_workbooks(batch, batch.quarantine_rejects(lines), layout, MIXED_IMPORT_ORDER)
-
-
-def _feed_of_workbook(feeds: Mapping[str, Feed]) -> Column:
-    """The feed of the row's ``file_name``, or null. The descriptions are a constant of the plan."""
-    described = json.dumps({name: asdict(feed) for name, feed in feeds.items()})
-    return F.try_element_at(F.from_json(F.lit(described), _FEEDS), "file_name")
-
-
-def _in_usual_shape(rows: DataFrame, feed: Column) -> DataFrame:
-    """Keep each feed's chosen sheets, and give their columns the usual headers."""
-
-    def renamed(cell: Column) -> Column:
-        header = F.coalesce(F.try_element_at(feed["headers"], cell["header"]), cell["header"])
-        value = F.when(F.col("row_no") == 0, header).otherwise(cell["value"])
-        return cell.withField("header", header).withField("value", value)
-
-    is_passed_over = (F.size(feed["sheets"]) > 0) & ~F.array_contains(feed["sheets"], F.col("sheet"))
-    return rows.where(~F.coalesce(is_passed_over, F.lit(False))).withColumn("cells", F.transform("cells", renamed))

@@ -24,7 +24,7 @@ from orderflow.operators.rows import evaluate_once, select_named, where_in
 from orderflow.operators.screening import outstanding_list_lines, waiting_list_lines
 from orderflow.profiles import AGREED_PRICE, PROFILES, Profile
 from orderflow.sinks.batches import Batch, default_batch_id
-from orderflow.sinks.tables import replace_table
+from orderflow.sinks.tables import replace_table, write_table
 from orderflow.sources.ledger import imported_orders
 from orderflow.sources.tables import read_spread
 from orderflow.storage import job_dir, materialize
@@ -153,7 +153,8 @@ def sorted_handoff_lines(
     filed = select_named(numbered, "workbook", "line_no", *IMPORT_ORDER, "item_code", source=file_label("workbook"))
     path = f"{job_dir(spark, output_dir)}/sorted_lines"
     # The numbering leaves a workbook in one task, or a large one in consecutive tasks, so no further shuffle is needed.
-    return replace_table(filed.sortWithinPartitions("source", "line_no"), path, ["source"]).drop("source")
+    write_table(filed.sortWithinPartitions("source", "line_no"), path, ["source"])
+    return filed.drop("source")
 
 
 def _forms(spark: SparkSession, data_dir: str, profiles: Sequence[str], sheets: Sequence[str] = ()) -> DataFrame:

@@ -170,6 +170,7 @@ def _month_report(
 
 
 def _write_report(report: DataFrame, folder: str, run: str, stem: Column, rows_per_workbook: int) -> DataFrame:
+    """Write a materialized report as workbooks with columns as wide as their values, and return the manifest."""
     widths = sales.column_widths(report.select(*sales.REPORT_COLUMNS)).select("column_name", "width")
     return write_workbooks(
         report,

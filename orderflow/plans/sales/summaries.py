@@ -26,7 +26,9 @@ def sales_rollup(spark: SparkSession, data_dir: str, *, organization_id: int = O
     in_invoice = Window.partitionBy("invoice_id").orderBy("brand")
     position = F.row_number().over(in_invoice)
     counted_at = {
-        "once_per_rep": F.lit(True), "once_per_brand": position == F.rank().over(in_invoice), "once": position == 1
+        "once_per_rep": F.lit(True),
+        "once_per_brand": position == F.rank().over(in_invoice),
+        "once": position == 1,
     }
     per_account = (
         facts.groupBy(*levels, "account_id", "invoice_id")

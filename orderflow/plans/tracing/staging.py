@@ -162,20 +162,25 @@ def booked_price_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per such line, with the lowest price handed over as ``quoted_price``. ``amount_difference`` is what the
     customer is charged beyond that, and is negative if the booked price is the lower.
     """
-    item = ["doc_ref", "item_code", "uom"]
-    quotes = line_entries(read_table(spark, data_dir, "staged_orders")).select(*item, "unit_price").dropna().distinct()
+    item, staged = ["doc_ref", "item_code", "uom"], read_table(spark, data_dir, "staged_orders")
+    price_ranges = (
+        line_entries(staged)
+        .groupBy(*item)
+        .agg(F.min("unit_price").alias("quoted_price"), F.max("unit_price").alias("highest_price"))
+    )
     booked = (
         read_table(spark, data_dir, "order_lines")
-        .dropna(subset="unit_selling_price")
         .join(read_table(spark, data_dir, "order_headers").dropna(subset="doc_ref"), "header_id")
         .selectExpr(
             "line_id", "doc_ref", "ordered_quantity",
             "trim(ordered_item) AS item_code", "order_uom AS uom", "unit_selling_price AS unit_price",
         )
     )
-    # Nearly every line was booked at its lowest quote. Only the others need comparing with all the quotes.
-    lowest = quotes.groupBy(*item).agg(F.min("unit_price").alias("quoted_price"))
-    doubtful = skew_join(booked, lowest, item).where("unit_price <> quoted_price")
+    quoted = skew_join(booked, price_ranges, item)
+    doubtful = materialize(quoted.where("unit_price NOT IN (quoted_price, highest_price)"))
+    # Only a price between the lowest and the highest can still equal a quote, so only those documents are read again.
+    in_between = doubtful.where("unit_price BETWEEN quoted_price AND highest_price")
+    quotes = line_entries(narrowed_to(staged, in_between, "doc_ref")).select(*item, "unit_price").distinct()
     return select_named(
         skew_join(doubtful, quotes, [*item, "unit_price"], "left_anti"),
         "line_id", "doc_ref", "item_code", "quoted_price",

@@ -138,6 +138,7 @@ class VersionedTable:
         return reader.parquet(*(f"{self.path}/{folder.path}" for folder in folders))
 
     def _commit(self, rows: DataFrame, replaced: Collection[_Folder], position: Position) -> None:
+        """Write ``rows`` to new folders, and then the commit that lists those instead of the ``replaced`` ones."""
         before, load = self._seen, f"data/{uuid.uuid4().hex}"
         in_parts = rows.select(*self._schema.names, self._part.alias(_PART))
         in_parts.write.partitionBy(_PART).parquet(f"{self.path}/{load}")

@@ -120,6 +120,8 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, i
 
 @dataclass(frozen=True)
 class _Writer:
+    """What a task needs to write its share of the workbooks."""
+
     folder: str
     sheet: str
     columns: Sequence[SheetColumn]

@@ -99,4 +99,5 @@ class ErpTables:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "ErpTables":
+        """All six tables from one folder."""
         return cls(**{table.name: read_table(spark, data_dir, table.name) for table in fields(cls)})

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.rows import last_per_key
 from orderflow.operators.skew import full_width, narrowed_to, skew_join
-from orderflow.sources.xlsx import read_sheets
+from orderflow.sources.xlsx import UnreadableWorkbook, read_rows
 from orderflow.storage import materialize
 from orderflow.tasks import send_with_tasks
 
@@ -79,6 +80,12 @@ def readable(rows: DataFrame) -> DataFrame:
     return rows.where("sheet_pos = 0 AND row_no = 0").select(*DOWNLOAD)
 
 
+def download_history(rows: DataFrame) -> DataFrame:
+    """The readable downloads among the sheet rows, each with the path of its workbook's one ``before``, if any."""
+    history = OrderedGroups.of(readable(rows), ["file_name"], DOWNLOAD_ORDER)
+    return history.with_previous("before", F.col("file_path")).rows
+
+
 def _newest_few(downloads: DataFrame) -> DataFrame:
     """Each workbook's newest downloads, with their ``age`` from 1. Spark applies the limit before the shuffle too."""
     newest_first = Window.partitionBy("file_name").orderBy(*map(F.desc, DOWNLOAD_ORDER))
@@ -87,25 +94,31 @@ def _newest_few(downloads: DataFrame) -> DataFrame:
 
 
 def _open_downloads(batches: Iterator[pa.RecordBatch], one_per_workbook: bool = False) -> Iterator[pa.RecordBatch]:
-    downloads = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows))
-    rows = _rows_of(downloads, one_per_workbook)
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, _SHEET_ROWS_IN_ARROW)
-
-
-def _rows_of(downloads: Iterator[dict], one_per_workbook: bool) -> Iterator[dict]:
+    """Open a task's downloads in turn. With ``one_per_workbook``, those after a readable one are passed over."""
     last_read = None
-    for download in downloads:
+    for download in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows)):
+        content = download.pop("content")
         if one_per_workbook and download["file_name"] == last_read:
             continue
         try:
-            sheets = read_sheets(download.pop("content"))
-        except ValueError as damage:
-            yield {**download, "error": str(damage)}
-            continue
-        last_read = download["file_name"]
-        for sheet_pos, (sheet, grid) in enumerate(sheets):
-            headers = grid.setdefault(0, {})
-            for row_no, values in grid.items():
-                cells = [(col_no, headers.get(col_no), value) for col_no, value in sorted(values.items())]
-                yield {**download, "sheet_pos": sheet_pos, "sheet": sheet, "row_no": row_no, "cells": cells}
+            yield from _whole_workbook(download, content)
+            last_read = download["file_name"]
+        except UnreadableWorkbook as damage:
+            yield pa.RecordBatch.from_pylist([{**download, "error": str(damage)}], _SHEET_ROWS_IN_ARROW)
+
+
+def _whole_workbook(download: dict, content: bytes) -> list[pa.RecordBatch]:
+    """A damaged workbook must give no rows at all, so they are held back, packed as Arrow, until its end."""
+    rows, batches = _rows_with_headers(download, content), []
+    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+        batches.append(pa.RecordBatch.from_pylist(chunk, _SHEET_ROWS_IN_ARROW))
+    return batches
+
+
+def _rows_with_headers(download: dict, content: bytes) -> Iterator[dict]:
+    headers = {}
+    for sheet_pos, sheet, row_no, values in read_rows(content):
+        if row_no == 0:
+            headers = values
+        cells = [(col_no, headers.get(col_no), value) for col_no, value in sorted(values.items())]
+        yield {**download, "sheet_pos": sheet_pos, "sheet": sheet, "row_no": row_no, "cells": cells}

@@ -7,6 +7,8 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import chain
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -14,45 +16,71 @@ from orderflow.tasks import send_with_tasks
 
 send_with_tasks(__name__)
 
-# The non-empty values of a sheet, by row and then by column, both counted from 0.
-Grid = dict[int, dict[int, str]]
-
 # The ids of the built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, OSError, EOFError, RuntimeError)
 _MAX_ROWS, _MAX_COLUMNS = 1 << 20, 1 << 14
+_XML_CHUNK_BYTES = 16 << 10
+
+
+class SheetRow(NamedTuple):
+    """One row of a sheet, with its non-empty values by column. Sheets, rows and columns count from 0."""
+
+    sheet_pos: int
+    sheet: str
+    row_no: int
+    values: dict[int, str]
+
 
+class UnreadableWorkbook(Exception):
+    """The bytes are not a complete XLSX file."""
 
-def read_sheets(content: bytes) -> list[tuple[str, Grid]]:
-    """Every sheet's name and values, in tab order. Raises ValueError unless the whole file can be read."""
+
+def read_rows(content: bytes) -> Iterator[SheetRow]:
+    """Every sheet's row 0, even if it is blank, and then its other non-empty rows. Sheets come in tab order.
+
+    Damage may show only after some rows have been yielded.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
-            sheets = list(_Workbook(package).sheets())
+            yield from _Workbook(package).rows()
     except _DAMAGE as damage:
-        raise ValueError(f"{type(damage).__name__}: {damage}") from damage
-    if not sheets:
-        raise ValueError("The workbook has no sheets")
-    return sheets
+        raise UnreadableWorkbook(f"{type(damage).__name__}: {damage}") from damage
 
 
 class _Workbook:
+    """An open XLSX package, with the shared strings and the styles that its cells refer to."""
+
     def __init__(self, package: zipfile.ZipFile) -> None:
         self._package = package
         main = dict(self._links("").values())["officeDocument"]
         self._root = ElementTree.fromstring(package.read(main))
         self._parts = self._links(main)
         by_kind = dict(self._parts.values())
-        self._strings = [_text_of(entry) for entry in self._elements(by_kind.get("sharedStrings"), "si")]
+        shared = self._children(by_kind["sharedStrings"], "{*}sst") if "sharedStrings" in by_kind else ()
+        self._strings = [_text_of(entry) for entry in shared]
         self._date_styles = _date_styles(package.read(by_kind["styles"])) if "styles" in by_kind else set()
         counts_from_1904 = any(node.get("date1904") in ("1", "true") for node in self._root.findall("{*}workbookPr"))
         self._day_zero = datetime(1904, 1, 1) if counts_from_1904 else datetime(1899, 12, 30)
 
-    def sheets(self) -> Iterator[tuple[str, Grid]]:
-        for tab in self._root.findall("{*}sheets/{*}sheet"):
+    def rows(self) -> Iterator[SheetRow]:
+        tabs = self._root.findall("{*}sheets/{*}sheet")
+        if not tabs:
+            raise ValueError("The workbook has no sheets")
+        for sheet_pos, tab in enumerate(tabs):
             attributes = {name.rpartition("}")[2]: value for name, value in tab.attrib.items()}
-            yield _unescape(attributes["name"]), self._grid(self._parts[attributes["id"]][1])
+            sheet, (_, part) = _unescape(attributes["name"]), self._parts[attributes["id"]]
+            for row_no, values in self._header_first(part):
+                yield SheetRow(sheet_pos, sheet, row_no, values)
+
+    def _header_first(self, part: str) -> Iterator[tuple[int, dict[int, str]]]:
+        """A sheet's row 0 and then the others. Only a sheet that doesn't begin with that row is searched for it."""
+        rows = self._filled_rows(part)
+        first = next(rows, (0, {}))
+        yield first if first[0] == 0 else next((row for row in self._filled_rows(part) if row[0] == 0), (0, {}))
+        yield from (row for row in chain([first], rows) if row[0] > 0)
 
     def _links(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and the path of each part that ``part`` links to, by link id."""
@@ -66,29 +94,33 @@ class _Workbook:
             for link in links
         }
 
-    def _elements(self, part: str | None, tag: str) -> Iterator[Element]:
-        """Stream a part's elements of one kind, so that its XML is never held whole."""
-        if part is None:
-            return
-        suffix = "}" + tag
+    def _children(self, part: str, path: str) -> Iterator[Element]:
+        """Stream the children of a part's element at ``path``, so that its XML is never held whole."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self._package.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(suffix):
-                    yield element
-                    element.clear()
-
-    def _grid(self, part: str) -> Grid:
-        grid, row_no = {}, -1
-        for row in self._elements(part, "row"):
-            row_no, col_no = int(row.get("r", row_no + 2)) - 1, -1
+            while chunk := stream.read(_XML_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(path):
+                    # The last child may continue in the next chunk.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{path}/*")
+
+    def _filled_rows(self, part: str) -> Iterator[tuple[int, dict[int, str]]]:
+        row_no = -1
+        for row in self._children(part, "*/{*}sheetData"):
+            row_no, col_no, values = int(row.get("r", row_no + 2)) - 1, -1, {}
             for cell in row:
                 address = cell.get("r")
                 col_no = _column_number(address) if address else col_no + 1
                 if not (0 <= row_no < _MAX_ROWS and 0 <= col_no < _MAX_COLUMNS):
                     raise ValueError(f"Cell {address} lies outside the sheet")
                 if value := self._value(cell):
-                    grid.setdefault(row_no, {})[col_no] = value
-        return grid
+                    values[col_no] = value
+            if values:
+                yield row_no, values
 
     def _value(self, cell: Element) -> str | None:
         namespace, kind = cell.tag[:-1], cell.get("t", "n")

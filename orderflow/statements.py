@@ -9,6 +9,7 @@ from pathlib import Path
 
 
 def has_statement(name: str) -> bool:
+    """Whether a file states the named result."""
     return name in _files()
 
 

@@ -59,6 +59,7 @@ class Location:
         return self._fs.makeQualified(self._hadoop_path).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or a folder here."""
         return self._fs.exists(self._hadoop_path)
 
     def size(self) -> int:
@@ -73,6 +74,7 @@ class Location:
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._fs.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -93,4 +95,5 @@ class Location:
             raise FileExistsError(self.path)
 
     def set_modified(self, epoch_millis: int) -> None:
+        """Change the file's time, on file systems that allow it."""
         self._fs.setTimes(self._hadoop_path, epoch_millis, -1)

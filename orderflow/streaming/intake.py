@@ -163,6 +163,7 @@ def _today(run_date: date, poll_seconds: int | None) -> date:
 
 
 def _ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None, poll_seconds: int | None) -> Ledger:
+    """The stored ledger at ``ledger_dir``, or else one built now from the landed logs."""
     if poll_seconds and not ledger_dir:
         raise ValueError("A job that keeps polling needs a ledger_dir, as a ledger built at its start would go stale.")
     ledger = Ledger(spark, ledger_dir or job_dir(spark))
@@ -176,6 +177,7 @@ def _handed_off(spark: SparkSession, output_dir: str, table: str, schema: str) -
 
 
 def _newer_than(downloads: DataFrame, in_force: DataFrame) -> DataFrame:
+    """The downloads that are newer than the one in force for their workbook, if there is one."""
     known = select_named(in_force, known_name=F.col("file_name"), known_version=F.struct(*DOWNLOAD_ORDER))
     is_superseded = (F.col("file_name") == F.col("known_name")) & (F.struct(*DOWNLOAD_ORDER) <= F.col("known_version"))
     return downloads.join(known, is_superseded, "left_anti")

@@ -64,6 +64,7 @@ def stream_open_orders(
 
 
 def _order_states(events: DataFrame) -> DataFrame:
+    """Fold hand-offs, acknowledgements and earlier states into one state per order."""
     sent_at, logged_at = F.min("first_sent_at"), F.min("first_logged_at")
     state = F.when(sent_at.isNull(), "unexpected").when(logged_at.isNull(), "open").otherwise("acknowledged")
     return events.groupBy("po_no").agg(

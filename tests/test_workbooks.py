@@ -6,17 +6,22 @@ from collections import defaultdict
 from contextlib import suppress
 from datetime import date
 from decimal import Decimal
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators.layouts import copied
+from orderflow.operators.sheets import LIST_FIELDS
+from orderflow.plans.files.form_tables import land_form_rows
 from orderflow.plans.files.workbooks import list_sheets, scan_workbooks, workbook_changes, workbook_submissions
+from orderflow.plans.forms.matrix import unpivot_matrix
 from orderflow.plans.intake.feeds import query_workbook_orders
 from orderflow.plans.intake.workbooks import workbook_matrix_intake, workbook_order_intake
 from orderflow.sinks.workbooks import write_workbooks
-from orderflow.sources.xlsx import read_sheets
+from orderflow.sources.tables import read_table
+from orderflow.sources.xlsx import read_rows
 from orderflow.statements import statement
 from orderflow.streaming.intake import stream_workbook_intake
 from tests.builders import (
@@ -36,6 +41,12 @@ from tests.results import bag, open_workbook, query, sheet_records, stored_colum
 MATRIX_HEADERS = ["Submission ID", "ACESS CODE", "Submission Date", "Delivery Date 送货日期", "Remark 注明"]
 
 
+def read_sheets(content: bytes) -> list[tuple[str, dict[int, dict[int, str]]]]:
+    """What the library reads from a workbook, as each sheet's name and its values by row and column."""
+    by_sheet = groupby(read_rows(content), key=lambda row: row.sheet)
+    return [(sheet, {row.row_no: row.values for row in rows if row.values}) for sheet, rows in by_sheet]
+
+
 def orders(*ids: str) -> list[list]:
     return [LIST_HEADERS, *([submission_id, "1-2-Cafe", item()] for submission_id in ids)]
 
@@ -128,6 +139,49 @@ def test_moved_rows_and_columns_and_broken_downloads_are_no_change(spark, tables
     )
 
 
+def test_form_rows_land_when_they_are_new_or_edited(spark, tables, out, tiny_hot_groups):
+    def snapshot(day: int, outlet: str, *further_ids: str, step: int = 1) -> dict:
+        grid = [[*MATRIX_HEADERS[:2], "Outlet", CORN_LOOSE], ["9", "T1", "1-2", "4"]]
+        sheets = {"List": [*orders(*further_ids), ["1", outlet, item()]], "Grid": [row[::step] for row in grid]}
+        return download("a.xlsx", f"2025-03-0{day}", sheets)
+
+    files = [
+        snapshot(1, "1-2"),
+        snapshot(2, "1-2", "2", step=-1),
+        download("a.xlsx", "2025-03-03", b""),
+        snapshot(4, "1-3", "2"),
+        snapshot(5, "1-2", "2"),
+    ]
+
+    sheets = land_form_rows(spark, tables(landed_files=files), output_dir=out)
+
+    assert bag(sheets, "sheet", "row_count", "submission_count") == bag([("List", 4, 2), ("Grid", 1, 1)])
+    lists = read_table(spark, out, "list_submissions")
+    assert bag(lists.selectExpr("row_id", "day(fetched_at)", "submission_id", "outlet")) == bag(
+        [(1, 1, "1", "1-2"), (2, 2, "2", "1-2-Cafe"), (3, 4, "1", "1-3"), (4, 5, "1", "1-2")]
+    )
+    assert bag(unpivot_matrix(spark, out), "submission_id", "outlet", "quantity") == bag([("9", "1-2", 4)])
+
+
+def test_landed_sample_rows_match_a_direct_comparison_of_the_downloads(spark, sample_dir, sample_downloads, out):
+    expected, last_seen = [], defaultdict(list)
+    for file, sheets in sample_downloads:
+        rows = [
+            (sheet, *map(record.get, LIST_FIELDS.values()))
+            for sheet, cells in sheets.items()
+            if set(LIST_HEADERS) <= {value for (row, _), value in cells.items() if row == 0}
+            for record in sheet_records(cells).values()
+            if "Submission ID" in record
+        ]
+        expected += [(file["modified_at"], *row) for row in rows if row not in last_seen[file["file_name"]]]
+        last_seen[file["file_name"]] = rows
+
+    land_form_rows(spark, sample_dir, output_dir=out)
+
+    stored = read_table(spark, out, "list_submissions").selectExpr("*", "string(submitted_at) AS submission_date")
+    assert expected and bag(stored, "fetched_at", "sheet", *LIST_FIELDS) == bag(expected)
+
+
 def test_cells_of_every_kind_are_read_as_text():
     strings = """
         <si><r><t xml:space="preserve"> rich </t></r><r><rPr/><t>地址</t></r><rPh><t>guide</t></rPh></si>
@@ -156,13 +210,20 @@ def test_cells_of_every_kind_are_read_as_text():
     assert read_sheets(from_1904) == [("S", {0: {0: "1904-01-02 12:00:00"}})]
 
 
+def test_a_header_row_comes_first_wherever_the_file_has_it():
+    rows = '<row r="3"><c><v>30</v></c></row><row r="1"><c><v>10</v></c></row><row><c><v>20</v></c></row>'
+
+    assert [(row.row_no, row.values[0]) for row in read_rows(package({"S": rows}))] == [(0, "10"), (2, "30"), (1, "20")]
+
+
 def test_damaged_downloads_give_no_cells_and_are_quarantined(spark, tables, out):
-    # Made-up damage: a cut-off file, a missing sheet, bad XML, a dangling string and an error page.
+    # Made-up damage: a cut-off file, a missing sheet, bad XML early and late, a dangling string and an error page.
     good = "<row><c><v>1</v></c></row>"
     damaged = [
         workbook({"S": orders("1")})[:-40],
         package({"A": good, "B": None}),
         package({"A": good, "B": "<row>"}),
+        package({"A": good * 5_000 + "<row>"}),
         package({"A": '<row><c t="s"><v>5</v></c></row>'}),
         b"<html>Try again later</html>",
     ]
@@ -173,7 +234,7 @@ def test_damaged_downloads_give_no_cells_and_are_quarantined(spark, tables, out)
     )
 
     assert values(cells, "file_path") == [files[0]["file_path"]]
-    assert sorted(stored_column(f"{out}/workbook_quarantine", "file_name")) == [f"{n}.xlsx" for n in range(1, 6)]
+    assert sorted(stored_column(f"{out}/workbook_quarantine", "file_name")) == [f"{n}.xlsx" for n in range(1, 7)]
 
 
 def test_sheets_are_listed_with_their_layout(spark, tables):
