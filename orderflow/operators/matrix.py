@@ -46,6 +46,11 @@ def from_wide(export: DataFrame, workbook: str, sheet: str) -> DataFrame:
     return forms.dropna(subset="submission_id")
 
 
+def without_null_cells(forms: DataFrame) -> DataFrame:
+    """The form rows with only the ``cells`` that have a value, which are few of all."""
+    return forms.withColumn("cells", F.filter("cells", lambda cell: cell["value"].isNotNull()))
+
+
 def filled_cells(forms: DataFrame, *further_columns: str) -> DataFrame:
     """One row per filled item cell, repeats included, with the row's outlet columns merged into ``outlet``.
 
@@ -53,7 +58,7 @@ def filled_cells(forms: DataFrame, *further_columns: str) -> DataFrame:
     """
     outlet_cells = F.filter("cells", lambda cell: is_outlet(cell["header"]))
     cells = (
-        forms.withColumn("cells", F.filter("cells", lambda cell: cell["value"].isNotNull()))
+        without_null_cells(forms)
         .withColumns(
             {"submitted_at": iso_timestamp(F.col("submission_date")), "outlet": F.concat_ws(" ", outlet_cells["value"])}
         )

@@ -26,10 +26,21 @@ def flag_imported(rows: DataFrame, ledger: DataFrame, order: str, flag: str) ->
     return skew_join(rows, entries, order, "left").fillna(False, subset=flag)
 
 
+def outstanding_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The lines whose order isn't imported, and those with a ``reject_reason`` even if it is."""
+    is_settled = F.isnull("reject_reason") & (F.col("po_no") == F.col("imported_po_no"))
+    return skew_join(lines, ledger.selectExpr("po_no AS imported_po_no"), is_settled, "left_anti")
+
+
+def outstanding_matrix_lines(cells: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The outstanding lines of filled matrix cells. They go out without a remark, so it is left out of the shuffle."""
+    return outstanding_lines(matrix.order_lines(cells.drop("remark", "access_code")), ledger)
+
+
 def outstanding_list_lines(
     forms: DataFrame, ledger: DataFrame, profiles: Mapping[str, Profile] = PROFILES
 ) -> DataFrame:
-    """The outstanding lines of product-list forms. Those with a ``reject_reason`` stay even if their order is in.
+    """The outstanding lines of a long history of product-list forms.
 
     The ledger is joined to the form rows while their items are still packed. Joining the lines instead would shuffle
     several times as many rows, each with its own copy of the outlet and the remark.
@@ -44,13 +55,6 @@ def waiting_list_lines(forms: DataFrame, ledger: DataFrame) -> DataFrame:
     return _keep(product_lines.accepted_lines(open_forms), ~_is_imported())
 
 
-def outstanding_matrix_lines(cells: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The outstanding lines of filled matrix cells. They go out without a remark, so it is left out of the shuffle."""
-    lines = matrix.order_lines(cells.drop("remark", "access_code"))
-    is_imported = F.isnull("reject_reason") & (F.col("po_no") == F.col("imported_po_no"))
-    return skew_join(lines, ledger.selectExpr("po_no AS imported_po_no"), is_imported, "left_anti")
-
-
 def _with_import_flags(forms: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add whether each row's submission has its ``frozen_imported`` and its ``dry_imported``."""
     flags = ledger.groupBy(submission_of_order().alias("submission_id")).agg(

@@ -10,7 +10,7 @@ from orderflow.operators.rows import select_named, where_in
 from orderflow.operators.sheets import LIST_FIELDS, SUBMISSION_ID, layout_name, list_submissions, submissions
 from orderflow.sinks.tables import replace_table, write_table
 from orderflow.sources.files import workbook_downloads
-from orderflow.sources.workbooks import download_history, newest_sheet_rows, sheet_rows, unreadable
+from orderflow.sources.workbooks import download_history, read_newest_sheets, sheet_rows, unreadable
 from orderflow.storage import job_dir, materialize
 
 
@@ -62,7 +62,7 @@ def workbook_submissions(
     One row per sheet row that has a submission id, from all sheets, the named ``sheets`` or only the first. Columns
     are found by header, so their order doesn't matter, and one that is absent gives nulls.
     """
-    rows = where_in(newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs)), "sheet", sheets)
+    rows = where_in(read_newest_sheets(spark, data_dir, workbook_dirs), "sheet", sheets)
     if first_sheet_only:
         rows = rows.where("sheet_pos = 0")
     table = list_submissions(rows).select("file_name", "sheet_pos", "row_no", "sheet", *LIST_FIELDS)

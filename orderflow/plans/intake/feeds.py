@@ -14,9 +14,8 @@ from orderflow.plans.intake.multi_source import MIXED_IMPORT_ORDER, lines_of_bot
 from orderflow.plans.intake.workbooks import hand_off_workbooks, list_forms, matrix_forms, report_left_out
 from orderflow.profiles import load_profiles
 from orderflow.sinks.batches import Batch
-from orderflow.sources.files import workbook_downloads
 from orderflow.sources.ledger import imported_orders
-from orderflow.sources.workbooks import newest_sheet_rows
+from orderflow.sources.workbooks import read_newest_sheets
 from orderflow.storage import job_dir
 
 
@@ -44,7 +43,7 @@ def query_workbook_orders(
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id)
     ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
 
-    rows = in_usual_shape(newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs)), feeds)
+    rows = in_usual_shape(read_newest_sheets(spark, data_dir, workbook_dirs), feeds)
     report_left_out(batch, rows, sheets.layout_name().isin("product_list", "matrix"))
     lines = lines_of_both_layouts(
         list_forms(rows, feed_profile(feeds)),

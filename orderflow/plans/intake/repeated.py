@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from orderflow.defaults import SUPPLIER
 from orderflow.functions.dates import midnight, next_month
 from orderflow.functions.numbers import AMOUNT
+from orderflow.operators import product_lines
 from orderflow.operators.layouts import list_layout
 from orderflow.operators.logs import acknowledgements
 from orderflow.operators.rows import months_present
-from orderflow.operators.screening import exclude_imported, waiting_list_lines
+from orderflow.operators.screening import exclude_imported
 from orderflow.plans.intake.product_list import IMPORT_ORDER
 from orderflow.sinks.batches import Batch, read_archive
 from orderflow.sinks.ledger import Ledger
@@ -22,6 +23,12 @@ from orderflow.storage import Location, job_dir, materialize
 
 _ARCHIVE = "month_end_orders"
 
+# What a waiting line takes along from run to run.
+_CARRIED = (
+    "fetched_at", "workbook", *IMPORT_ORDER, "bill_to", "ship_to", "delivery_day", "remark",
+    "item_code", "item_name", "uom", "quantity", "unit_price", "amount",
+)
+
 
 def repeated_intake_runs(
     spark: SparkSession,
@@ -44,15 +51,18 @@ def repeated_intake_runs(
     month_ends = (next_month(month) - timedelta(days=1) for month in months)
     run_dates = [day for day in month_ends if last_finished < day <= (last_run_date or date.max)]
 
-    unseen, logs = read_spread(spark, data_dir, "list_submissions"), success_logs(spark, data_dir, log_dirs)
-    ledger, waiting = Ledger(spark, f"{output_dir}/month_end_ledger"), None
+    ledger, logs = Ledger(spark, f"{output_dir}/month_end_ledger"), success_logs(spark, data_dir, log_dirs)
+    layout = list_layout(supplier, F.col("order_day"))
+    unseen = product_lines.accepted_lines(read_spread(spark, data_dir, "list_submissions")).select(*_CARRIED)
+    # The ledger only grows, so a run needs just what the run before left waiting and the forms that have landed since.
+    waiting = unseen.limit(0)
     for run_date in run_dates:
         _catch_up(ledger, logs, run_date)
         has_landed = _by_end_of("fetched_at", run_date)
-        waiting = _still_waiting(waiting, unseen.where(has_landed), ledger.orders())
+        waiting = materialize(exclude_imported(waiting.unionByName(unseen.where(has_landed)), ledger.orders()))
         unseen = unseen.where(~has_landed)
-        layout = list_layout(supplier, F.lit(run_date))
-        Batch(output_dir, run_date, "month_end").hand_off(_ARCHIVE, waiting, layout, ["workbook", *IMPORT_ORDER])
+        dated = waiting.withColumn("order_day", F.lit(run_date))
+        Batch(output_dir, run_date, "month_end").hand_off(_ARCHIVE, dated, layout, ["workbook", *IMPORT_ORDER])
         (finished / run_date.isoformat()).create()
 
     return (
@@ -62,14 +72,6 @@ def repeated_intake_runs(
     )
 
 
-def _still_waiting(left_over: DataFrame | None, new_forms: DataFrame, imported: DataFrame) -> DataFrame:
-    """A run's lines. The ledger only grows, so they are among those that the run before left and the new forms'."""
-    lines = waiting_list_lines(new_forms, imported)
-    if left_over is not None:
-        lines = lines.unionByName(exclude_imported(left_over, imported))
-    return materialize(lines)
-
-
 def _catch_up(ledger: Ledger, logs: DataFrame, run_date: date) -> None:
     """Add the logs filed after the ledger's last run date, up to the end of this one."""
     if reached := ledger.position():

@@ -22,9 +22,8 @@ from orderflow.plans.intake.product_list import IMPORT_ORDER
 from orderflow.profiles import DEFAULT_PROFILE, load_profiles
 from orderflow.sinks.batches import Batch, default_batch_id
 from orderflow.sinks.workbooks import write_workbooks
-from orderflow.sources.files import workbook_downloads
 from orderflow.sources.ledger import imported_orders
-from orderflow.sources.workbooks import newest_sheet_rows, unreadable
+from orderflow.sources.workbooks import read_newest_sheets, unreadable
 from orderflow.storage import job_dir, materialize
 
 
@@ -81,7 +80,7 @@ def workbook_order_intake(
     profiles = load_profiles(spark, profiles_file, required=[profile])
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("list_workbooks", sheets))
     ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
-    rows = newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs))
+    rows = read_newest_sheets(spark, data_dir, workbook_dirs)
     is_chosen = is_among("sheet", sheets)
     report_left_out(batch, rows, fits_layout("product_list") & is_chosen)
     lines = outstanding_list_lines(list_forms(rows.where(is_chosen), F.lit(profile)), ledger, profiles)
@@ -110,7 +109,7 @@ def workbook_matrix_intake(
     """
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("matrix_workbooks", sheets))
     ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
-    rows = newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs))
+    rows = read_newest_sheets(spark, data_dir, workbook_dirs)
     is_form = fits_layout("matrix") & is_among("sheet", sheets)
     report_left_out(batch, rows, is_form)
     lines = outstanding_matrix_lines(matrix.distinct_cells(matrix_forms(rows, is_form)), ledger)

@@ -1,16 +1,18 @@
 """Many downloaded workbooks as one table of sheet rows. Each file is opened by one task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.rows import last_per_key
 from orderflow.operators.skew import full_width, narrowed_to, skew_join
+from orderflow.sources.files import workbook_downloads
+from orderflow.sources.tables import is_large
 from orderflow.sources.xlsx import UnreadableWorkbook, read_rows
 from orderflow.storage import materialize
 from orderflow.tasks import send_with_tasks
@@ -49,14 +51,21 @@ def sheet_rows(downloads: DataFrame) -> DataFrame:
     return spread.mapInArrow(_open_downloads, _SHEET_ROWS)
 
 
-def newest_sheet_rows(downloads: DataFrame) -> DataFrame:
+def read_newest_sheets(spark: SparkSession, data_dir: str, workbook_dirs: Sequence[str] = ()) -> DataFrame:
+    """The ``newest_sheet_rows`` of the downloads in ``workbook_dirs`` if given, and otherwise in ``landed_files``."""
+    long_history = bool(workbook_dirs) or is_large(spark, data_dir, "landed_files")
+    return newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs), long_history)
+
+
+def newest_sheet_rows(downloads: DataFrame, long_history: bool = False) -> DataFrame:
     """Like ``sheet_rows``, but for each workbook's newest readable download only. The result is materialized.
 
     Downloads are full snapshots, so a task opens a workbook's newest few in turn and stops at the first that it can
     read. Only if all of those are broken are the older ones opened. Every broken download met keeps its error row.
+
+    In a ``long_history`` the few are first chosen by name and time, which keeps the others' content out of the shuffle.
     """
-    # Choosing by name and time first keeps the contents of all the older snapshots out of the shuffle.
-    newest = _newest_few(narrowed_to(downloads, _newest_few(downloads), "file_path"))
+    newest = _newest_few(narrowed_to(downloads, _newest_few(downloads), "file_path") if long_history else downloads)
     in_turn = newest.repartition(full_width(newest), "file_name").sortWithinPartitions("file_name", "age").drop("age")
     rows = materialize(in_turn.mapInArrow(partial(_open_downloads, one_per_workbook=True), _SHEET_ROWS))
 

@@ -1,50 +1,62 @@
 """Tables as streams of arriving Parquet files."""
 
+import math
 import time
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from orderflow.sinks.tables import write_table
 from orderflow.sources.tables import SCHEMAS, STRICT_STREAM, read_table, table_path
 from orderflow.storage import Location
 
 REPLAY_INCREMENTS = 3
 
-_ARRIVAL_ORDER = {
-    "list_submissions": ("fetched_at", "row_id"),
-    "matrix_submissions": ("fetched_at", "submission_id"),
-    "landed_files": ("modified_at", "file_path"),
-    "import_batches": ("run_at", "batch_id"),
-    "staging_messages": ("created_at", "transaction_id"),
-    "invoice_lines": ("creation_date", "invoice_line_id"),
-}
-
 
 def arrivals(
-    spark: SparkSession, data_dir: str, table: str, landing_dir: str | None, output_dir: str, in_order: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    landing_dir: str | None,
+    replay_dir: str,
+    *,
+    needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of ``table`` that arrive in ``landing_dir``, or else a replay of the stored table in a few increments.
 
-    A table of many files is replayed where it lies. One with too few, or that must come ``in_order``, is first
-    copied into files by time of arrival.
+    ``needed`` drops the rows, columns or cells that the job has no use for. A table of many files is replayed where
+    it lies. If it has too few, or must come in a given ``order``, what is needed of it is first copied to
+    ``replay_dir``, which no other job may share.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).options(**STRICT_STREAM)
     if landing_dir:
-        return reader.parquet(landing_dir)
+        return needed(reader.parquet(landing_dir))
     stored = read_table(spark, data_dir, table)
     path, file_count = table_path(data_dir, table), len(stored.inputFiles())
-    if in_order or file_count < REPLAY_INCREMENTS:
-        folder = Location(spark, f"{output_dir}/replay/{table}")
+    if order or file_count < REPLAY_INCREMENTS:
+        folder = Location(spark, f"{replay_dir}/{table}")
         if not (folder / "_READY").exists():
-            _land_in_order(stored, _ARRIVAL_ORDER[table], folder)
+            _copy_as_files(needed(stored), order, folder)
         path, file_count = folder.path, len(folder.names())
-    return reader.option("maxFilesPerTrigger", max(file_count // REPLAY_INCREMENTS, 1)).parquet(path)
+    files_per_increment = max(math.ceil(file_count / REPLAY_INCREMENTS), 1)
+    return needed(reader.option("maxFilesPerTrigger", files_per_increment).parquet(path))
+
+
+def arriving_files(
+    spark: SparkSession, data_dir: str, is_wanted: Column, landing_dir: str | None, replay_dir: str
+) -> DataFrame:
+    """The ``arrivals`` of those ``landed_files`` rows that meet a condition."""
+    return arrivals(spark, data_dir, "landed_files", landing_dir, replay_dir, needed=lambda rows: rows.where(is_wanted))
 
 
-def _land_in_order(rows: DataFrame, order: tuple[str, ...], folder: Location) -> None:
-    """Write consecutive ranges of the rows as files that a stream, which goes by file time, takes in that order."""
+def _copy_as_files(rows: DataFrame, order: Sequence[str], folder: Location) -> None:
+    """Write the rows as consecutive files, dated so that a stream, which goes by file time, takes them in turn."""
     file_count = REPLAY_INCREMENTS * max(rows.rdd.getNumPartitions(), 1)
-    write_table(rows.repartitionByRange(file_count, *order), folder.path)
+    if order:
+        writer = rows.repartitionByRange(file_count, *order).write
+    else:
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / file_count))
+    writer.mode("overwrite").parquet(folder.path)
     names = folder.names()
     for millis, name in enumerate(names, int(time.time() * 1000) - len(names)):
         (folder / name).set_modified(millis)

@@ -57,7 +57,8 @@ def stream_message_bursts(
         rebuilt = _chain(recent, pause).where(can_change)
         bursts.replace(bursts.read(parts).where(~can_change).unionByName(rebuilt), number, parts)
 
-    landed = arrivals(spark, data_dir, "staging_messages", landing_dir, output_dir, in_order=True)
+    replay_dir, in_time = f"{output_dir}/replays/message_bursts", ["created_at", "transaction_id"]
+    landed = arrivals(spark, data_dir, "staging_messages", landing_dir, replay_dir, order=in_time)
     messages = landed.withColumn("message_text", first_message_text()).dropna(subset="message_text")
     run_stream(messages, handle, f"{bursts.path}/checkpoint", poll_seconds)
     return bursts.read()

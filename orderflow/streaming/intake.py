@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.functions.text import fingerprint
-from orderflow.operators import matrix
+from orderflow.operators import matrix, product_lines
 from orderflow.operators.layouts import (
     LIST_LAYOUT_SCHEMA,
     MATRIX_LAYOUT_SCHEMA,
@@ -23,7 +23,12 @@ from orderflow.operators.layouts import (
 )
 from orderflow.operators.logs import acknowledgements
 from orderflow.operators.rows import select_named
-from orderflow.operators.screening import exclude_imported, outstanding_list_lines, outstanding_matrix_lines
+from orderflow.operators.screening import (
+    exclude_imported,
+    outstanding_lines,
+    outstanding_list_lines,
+    outstanding_matrix_lines,
+)
 from orderflow.operators.sheets import fits_layout
 from orderflow.plans.intake.matrix import MATRIX_IMPORT_ORDER
 from orderflow.plans.intake.product_list import IMPORT_ORDER
@@ -35,7 +40,7 @@ from orderflow.sinks.versioned import VersionedTable
 from orderflow.sources.files import FORMS_FOLDER, is_workbook, stream_folder, success_logs
 from orderflow.sources.workbooks import DOWNLOAD, DOWNLOAD_ORDER, newest_sheet_rows, readable
 from orderflow.storage import job_dir, materialize
-from orderflow.streaming.arrivals import arrivals
+from orderflow.streaming.arrivals import arrivals, arriving_files
 from orderflow.streaming.increments import batch_of_increment, run_stream
 
 _WAITING_LINES = f"file_name string, sheet string, {LIST_LAYOUT_SCHEMA}"
@@ -59,17 +64,17 @@ def stream_order_intake(
     """
     output_dir, table = job_dir(spark, output_dir), "streamed_list_orders"
     ledger = _ledger(spark, data_dir, ledger_dir, poll_seconds)
-    forms = arrivals(spark, data_dir, "list_submissions", landing_dir, output_dir)
+    forms = arrivals(spark, data_dir, "list_submissions", landing_dir, f"{output_dir}/replays/{table}")
 
     def layout(day: date) -> Layout:
         return {**copied("row_id", "pos"), **list_layout(supplier, F.lit(day))}
 
     def handle(increment: DataFrame, number: int) -> None:
         batch = batch_of_increment(spark, output_dir, table, number, _today(run_date, poll_seconds))
-        waiting = batch.quarantine_rejects(materialize(outstanding_list_lines(increment, ledger.orders(increment))))
+        waiting = batch.quarantine_rejects(materialize(outstanding_lines(increment, ledger.orders(increment))))
         batch.hand_off(table, waiting, layout(batch.run_date), ["workbook", *IMPORT_ORDER])
 
-    run_stream(forms, handle, f"{output_dir}/checkpoints/{table}", poll_seconds)
+    run_stream(product_lines.order_lines(forms), handle, f"{output_dir}/checkpoints/{table}", poll_seconds)
     return _handed_off(spark, output_dir, table, f"row_id bigint, pos int, {LIST_LAYOUT_SCHEMA}")
 
 
@@ -92,7 +97,9 @@ def stream_matrix_intake(
     """
     output_dir, table = job_dir(spark, output_dir), "streamed_matrix_orders"
     ledger, layout = _ledger(spark, data_dir, ledger_dir, poll_seconds), matrix_layout(supplier)
-    cells = matrix.filled_cells(arrivals(spark, data_dir, "matrix_submissions", landing_dir, output_dir))
+    replay_dir = f"{output_dir}/replays/{table}"
+    forms = arrivals(spark, data_dir, "matrix_submissions", landing_dir, replay_dir, needed=matrix.without_null_cells)
+    cells = matrix.filled_cells(forms)
     seen = VersionedTable(spark, f"{output_dir}/seen_matrix_cells", "digest binary")
 
     def handle(increment: DataFrame, number: int) -> None:
@@ -133,9 +140,9 @@ def stream_workbook_intake(
     profiles = load_profiles(spark, profiles_file, required=[profile])
     output_dir, ledger = job_dir(spark, output_dir), _ledger(spark, data_dir, ledger_dir, poll_seconds)
     if workbook_dir:
-        landed = stream_folder(spark, workbook_dir, FORMS_FOLDER)
+        landed = stream_folder(spark, workbook_dir, FORMS_FOLDER).where(is_workbook())
     else:
-        landed = arrivals(spark, data_dir, "landed_files", landing_dir, output_dir)
+        landed = arriving_files(spark, data_dir, is_workbook(), landing_dir, f"{output_dir}/replays/waiting_lines")
     waiting = VersionedTable(spark, f"{output_dir}/waiting_lines", _WAITING_LINES)
     in_force = VersionedTable(spark, f"{output_dir}/downloads_in_force", landed.select(*DOWNLOAD).schema)
 
@@ -154,7 +161,7 @@ def stream_workbook_intake(
         waiting.replace(kept.unionByName(with_source(fresh, list_layout(supplier, F.lit(batch.run_date)))))
         in_force.upsert(readable(rows), "file_name", number)
 
-    run_stream(landed.where(is_workbook()), handle, f"{waiting.path}/checkpoint", poll_seconds)
+    run_stream(landed, handle, f"{waiting.path}/checkpoint", poll_seconds)
     return waiting.read()
 
 

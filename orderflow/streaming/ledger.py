@@ -12,7 +12,7 @@ from orderflow.sinks.ledger import Ledger
 from orderflow.sinks.versioned import VersionedTable
 from orderflow.sources.files import SUCCESS_FOLDER, is_success_log, stream_folder
 from orderflow.storage import job_dir
-from orderflow.streaming.arrivals import arrivals
+from orderflow.streaming.arrivals import arrivals, arriving_files
 from orderflow.streaming.increments import merge_stream, run_stream
 
 
@@ -31,7 +31,7 @@ def stream_ledger(
     """
     output_dir = job_dir(spark, output_dir)
     ledger = Ledger(spark, f"{output_dir}/ledger")
-    logged = acknowledgements(_arriving_logs(spark, data_dir, log_dir, landing_dir, output_dir))
+    logged = acknowledgements(_arriving_logs(spark, data_dir, log_dir, landing_dir, f"{output_dir}/replays/ledger"))
     run_stream(logged, lambda increment, _: ledger.extend(increment), f"{ledger.path}/checkpoint", poll_seconds)
     return ledger.read().select("po_no")
 
@@ -51,8 +51,9 @@ def stream_open_orders(
     An order is ``open`` until it is ``acknowledged``. One that was logged but never sent is ``unexpected``.
     """
     output_dir = job_dir(spark, output_dir)
-    sent = sent_orders(arrivals(spark, data_dir, "import_batches", batch_landing_dir, output_dir))
-    logged = acknowledgements(_arriving_logs(spark, data_dir, log_dir, log_landing_dir, output_dir))
+    replay_dir = f"{output_dir}/replays/order_states"
+    sent = sent_orders(arrivals(spark, data_dir, "import_batches", batch_landing_dir, replay_dir))
+    logged = acknowledgements(_arriving_logs(spark, data_dir, log_dir, log_landing_dir, replay_dir))
     events = [
         sent.selectExpr("po_no", "run_at AS first_sent_at", "1 AS attempts"),
         logged.selectExpr("po_no", "logged_at AS first_logged_at"),
@@ -76,8 +77,8 @@ def _order_states(events: DataFrame) -> DataFrame:
 
 
 def _arriving_logs(
-    spark: SparkSession, data_dir: str, log_dir: str | None, landing_dir: str | None, output_dir: str
+    spark: SparkSession, data_dir: str, log_dir: str | None, landing_dir: str | None, replay_dir: str
 ) -> DataFrame:
     if log_dir:
         return stream_folder(spark, log_dir, SUCCESS_FOLDER).where(is_success_log())
-    return arrivals(spark, data_dir, "landed_files", landing_dir, output_dir).where(is_success_log())
+    return arriving_files(spark, data_dir, is_success_log(), landing_dir, replay_dir)

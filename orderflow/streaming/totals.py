@@ -33,8 +33,13 @@ def stream_hourly_submissions(
     """
     output_dir = job_dir(spark, output_dir)
     submitted_at, fetched_at = F.col("submitted_at"), F.col("fetched_at")
+
+    def times_only(forms: DataFrame) -> DataFrame:
+        return forms.select("workbook", submitted_at, fetched_at)
+
+    replay_dir = f"{output_dir}/replays/hourly_submissions"
     rows = select_named(
-        arrivals(spark, data_dir, "list_submissions", landing_dir, output_dir),
+        arrivals(spark, data_dir, "list_submissions", landing_dir, replay_dir, needed=times_only),
         "workbook",
         hour_start=hour_of(F.coalesce(submitted_at, fetched_at)),
         row_count=F.lit(1).cast("bigint"),
@@ -83,5 +88,5 @@ def stream_sales_totals(
 
     schema = "sales_day date, brand string, fact_count bigint, amount decimal(38,8), loose_qty decimal(38,8)"
     table = VersionedTable(spark, f"{output_dir}/daily_sales", schema, month_label("sales_day"))
-    posted = arrivals(spark, data_dir, "invoice_lines", landing_dir, output_dir)
+    posted = arrivals(spark, data_dir, "invoice_lines", landing_dir, f"{output_dir}/replays/daily_sales")
     return merge_stream(posted, table, add_up, prepare=facts_of)

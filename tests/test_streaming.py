@@ -151,6 +151,15 @@ def test_a_table_of_many_files_is_replayed_in_increments_without_a_copy(spark, t
     assert len(list(Path(out, "ledger", "commits").glob("*.json"))) == 3
 
 
+def test_jobs_that_share_an_output_folder_replay_their_own_part_of_a_table(spark, tables, out):
+    sheets = {"S": [LIST_HEADERS, ["1", "1-2", item()]]}
+    data_dir = tables(landed_files=[log("A"), download("a.xlsx", "2025-03-01", sheets), log("B"), log("C")])
+
+    assert values(stream_ledger(spark, data_dir, output_dir=out), "po_no") == ["A", "B", "C"]
+    assert len(list(Path(out, "ledger", "commits").glob("*.json"))) == 3
+    assert values(stream_workbook_intake(spark, data_dir, output_dir=out), "po_no") == ["1-D"]
+
+
 def test_an_acknowledgement_may_arrive_before_its_batch(spark, tmp_path, out, stop_after_first_increment):
     options = {
         "batch_landing_dir": land(tmp_path / "batches", "import_batches", batch(2, "2025-03-01", "A", "A")),

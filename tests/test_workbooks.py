@@ -1,6 +1,7 @@
 """Reading and writing workbooks, and the intake from file to file."""
 
 import json
+import random
 import zipfile
 from collections import defaultdict
 from contextlib import suppress
@@ -21,7 +22,7 @@ from orderflow.plans.intake.feeds import query_workbook_orders
 from orderflow.plans.intake.workbooks import workbook_matrix_intake, workbook_order_intake
 from orderflow.sinks.workbooks import write_workbooks
 from orderflow.sources.tables import read_table
-from orderflow.sources.xlsx import read_rows
+from orderflow.sources.xlsx import UnreadableWorkbook, read_rows
 from orderflow.statements import statement
 from orderflow.streaming.intake import stream_workbook_intake
 from tests.builders import (
@@ -216,6 +217,19 @@ def test_a_header_row_comes_first_wherever_the_file_has_it():
     assert [(row.row_no, row.values[0]) for row in read_rows(package({"S": rows}))] == [(0, "10"), (2, "30"), (1, "20")]
 
 
+def test_a_file_with_flipped_bytes_is_read_right_or_refused():
+    # The damage is made up: three random bytes of a good file, many times over.
+    good, chance = workbook({"A": orders("1", "2"), "B": []}), random.Random(6)
+    expected = list(read_rows(good))
+
+    for _ in range(3_000):
+        damaged = bytearray(good)
+        for position in chance.sample(range(len(good)), 3):
+            damaged[position] = chance.randrange(256)
+        with suppress(UnreadableWorkbook):
+            assert list(read_rows(bytes(damaged))) == expected
+
+
 def test_damaged_downloads_give_no_cells_and_are_quarantined(spark, tables, out):
     # Made-up damage: a cut-off file, a missing sheet, bad XML early and late, a dangling string and an error page.
     good = "<row><c><v>1</v></c></row>"
@@ -259,7 +273,9 @@ def test_sheets_are_listed_with_their_layout(spark, tables):
     )
 
 
-def test_the_newest_readable_download_counts_however_many_are_broken(spark, tables):
+@pytest.mark.parametrize("large_from", [0, 1 << 30], ids=["long history", "short history"])
+def test_the_newest_readable_download_counts_however_many_are_broken(spark, tables, monkeypatch, large_from):
+    monkeypatch.setattr("orderflow.sources.tables.LARGE_TABLE_BYTES", large_from)
     files = [
         download(f"{broken}.xlsx", f"2025-03-0{day}", {"S": orders(f"{broken}/{day}")} if day < 3 else b"")
         for broken in (0, 2, 3, 5)
