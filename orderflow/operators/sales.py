@@ -115,10 +115,8 @@ def facts(
     )
     reps = sales_reps(erp.master_records).withColumn("sales_rep", trim_to_null("sales_rep"))
     sites = ship_to_sites(erp.master_records) if sites is None else sites
-    # Customers are too many to broadcast. Joining them to the invoices spares the lines a shuffle by outlet.
     customers = sites.withColumn("customer_name", trim_to_null("party_name"))
-    erp = replace(erp, invoices=erp.invoices.join(customers, F.col("ship_to_site_use_id") == F.col("site_use_id")))
-    sold = billed_lines(erp).where(has_quantity() & is_charged()).join(reps, "salesrep_id")
+    sold = _billed_to(erp, customers).where(has_quantity() & is_charged()).join(reps, "salesrep_id")
 
     quantity, rate = F.col("invoiced_quantity"), F.col("conversion_rate")
     sold_loose = F.col("order_uom") == F.col("primary_uom")
@@ -132,6 +130,18 @@ def facts(
     )
 
 
+def _billed_to(erp: ErpTables, customers: DataFrame) -> DataFrame:
+    """The billed lines, each with its invoice's customer.
+
+    Many customers are joined to the invoices, which spares the lines a shuffle by outlet. Few are joined last, because
+    Spark can't tell in advance that they are few, and would broadcast the invoices and their lines to them instead.
+    """
+    is_ship_to = F.col("ship_to_site_use_id") == F.col("site_use_id")
+    if erp.many_customers:
+        return billed_lines(replace(erp, invoices=erp.invoices.join(customers, is_ship_to)))
+    return billed_lines(erp).join(customers, is_ship_to)
+
+
 def report_rows(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The brand owner's twelve report columns, after the columns ``within`` which each report is made."""
     keyed = sales.selectExpr(

@@ -1,6 +1,6 @@
 """The input tables and their declared schemas."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +54,7 @@ STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 # A stream would also pass over a file that is a week older than the newest it has seen.
 STRICT_STREAM = {**STRICT_READ, "maxFileAge": "36500d"}
 
-# From this size on, it pays to look up a load's keys before joining the load to a table.
+# From this size on, a table is never broadcast, and it pays to go to some trouble to keep it out of a shuffle.
 LARGE_TABLE_BYTES = 256 << 20
 
 _TRIVIAL_BYTES, _ROW_GROUP_BYTES = 512 << 10, 16 << 20
@@ -66,7 +66,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def is_large(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether a table is too large to shuffle for the sake of a small load."""
+    """Whether a table's files exceed ``LARGE_TABLE_BYTES``."""
     return Location(spark, table_path(data_dir, name)).size() > LARGE_TABLE_BYTES
 
 
@@ -88,7 +88,9 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ErpTables:
-    """The tables behind every sales report."""
+    """The tables behind every sales report. ``many_customers`` tells that they are far too many to broadcast."""
+
+    NAMES = ("order_headers", "order_lines", "invoices", "invoice_lines", "master_records", "item_master")
 
     order_headers: DataFrame
     order_lines: DataFrame
@@ -96,8 +98,10 @@ class ErpTables:
     invoice_lines: DataFrame
     master_records: DataFrame
     item_master: DataFrame
+    many_customers: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "ErpTables":
         """All six tables from one folder."""
-        return cls(**{table.name: read_table(spark, data_dir, table.name) for table in fields(cls)})
+        tables = {name: read_table(spark, data_dir, name) for name in cls.NAMES}
+        return cls(**tables, many_customers=is_large(spark, data_dir, "master_records"))

@@ -130,3 +130,9 @@ def test_the_report_scope_reaches_the_scans_and_places_are_cut_before_the_shuffl
     assert "GreaterThanOrEqual(invoice_date,2025-03-01" in plan and "StringStartsWith(item_code,XL)" in plan
     assert "ordered_quantity" not in plan
     assert "row_number(), 10, Partial" in plan_of(top_customers_per_brand(spark, sample_dir))
+
+
+def test_joining_many_customers_first_gives_the_same_facts(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("orderflow.sources.tables.LARGE_TABLE_BYTES", 0)
+
+    assert bag(sales_facts(spark, awkward_dir)) == bag(query(awkward_dir, statement("sales_facts")).fetchall())
