@@ -1,5 +1,7 @@
 """Streams that are stopped between doing an increment's work and recording it, and fed out of order."""
 
+import time
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from operator import itemgetter
 from pathlib import Path
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderflow.plans.files.ledger import append_ledger
+from orderflow.sinks.ledger import Ledger
 from orderflow.sources.tables import read_table
 from orderflow.streaming.bursts import stream_message_bursts
 from orderflow.streaming.intake import stream_matrix_intake, stream_order_intake, stream_workbook_intake
@@ -125,6 +128,35 @@ def test_the_ledger_follows_a_folder_of_logs(spark, tmp_path, out, stop_after_fi
     assert values(stream_ledger(spark, "unused", **options), "po_no") == ["A", "B", "C"]
 
 
+def test_a_polling_job_keeps_the_ledger_readable_while_it_runs(spark, landing, out, tmp_path):
+    ledger = Ledger(spark, f"{out}/ledger")
+    landing.mkdir()
+
+    def file_and_await(order: str, job: Future) -> None:
+        (finished,) = Path(land(tmp_path / order, "landed_files", log(order))).iterdir()
+        finished.rename(landing / finished.name)
+        deadline = time.monotonic() + 120
+        while order not in values(ledger.read(), "po_no"):
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_ledger, spark, "unused", landing_dir=str(landing), output_dir=out, poll_seconds=1)
+        try:
+            file_and_await("A", running)
+            file_and_await("B", running)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+
+    assert values(ledger.orders(), "po_no") == ["A", "B"]
+
+
+def test_a_polling_intake_refuses_a_ledger_that_would_go_stale(spark, empty_dir):
+    with pytest.raises(ValueError, match="ledger_dir"):
+        stream_order_intake(spark, empty_dir, poll_seconds=1)
+
+
 def test_station_files_land_once_and_feed_the_ledger(spark, tmp_path, out):
     stations = tmp_path / "all stations"
     files = [log("A"), landed("done/old", "a b.txt", b"OrderNo : B \xe9"), download("a.xlsx", "2025-03-01", {"S": []})]
