@@ -39,6 +39,16 @@ def linked_groups(memberships: DataFrame, member: str, key: str, group: str) ->
     return edges.unionByName(roots).toDF(member, group)
 
 
+def least_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+    """For each of the nodes 0 to ``node_count - 1``, the least one that the edges in a task's memory tie it to."""
+    root = np.arange(node_count)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to its least neighbour. Every edge points to the smaller node."""
     least = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
@@ -69,11 +79,6 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for chunk in in_chunks(batches, _EDGES_PER_CHUNK):
         ends = np.concatenate([chunk["node"].to_numpy(), chunk["parent"].to_numpy()])
         nodes, positions = np.unique(ends, return_inverse=True)
-        left, right = np.split(positions, 2)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = least_connected(*np.split(positions, 2), len(nodes))
         is_child = nodes != nodes[root]
         yield pa.record_batch({"node": nodes[is_child], "parent": nodes[root][is_child]})
