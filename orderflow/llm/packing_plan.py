@@ -12,10 +12,10 @@ import numpy as np
 
 # All but one length of a pattern are among this many most frequent ones, which bounds the patterns for any capacity.
 _PATTERN_LENGTHS = 1024
-_FIT_STEPS = 400
+_FIT_STEPS = 300
 
-# A repeat count below this is the solver's noise, and is not rounded up.
-_LEAST_REPEAT = 0.02
+# The least fraction of a repeat that is rounded up. Which is best depends on how sparse the histogram is.
+_ROUNDING_POINTS = (0.02, 0.2, 0.5)
 
 Plan = Counter[tuple[int, ...]]
 
@@ -26,8 +26,9 @@ def plan_packing(histogram: np.ndarray) -> Plan:
     ``histogram[n]`` is the number of pieces of length n, from 0 (none) up to the capacity of a sequence.
     """
     patterns = full_patterns(histogram)
-    plan, left_over = _rounded(patterns, fit_repeats(patterns, histogram), histogram)
-    return plan + _best_fit(left_over)
+    repeats = fit_repeats(patterns, histogram)
+    roundings = (_rounded(patterns, repeats, histogram, point) for point in _ROUNDING_POINTS)
+    return min((plan + _best_fit(left_over) for plan, left_over in roundings), key=Counter.total)
 
 
 def full_patterns(histogram: np.ndarray) -> np.ndarray:
@@ -43,12 +44,11 @@ def full_patterns(histogram: np.ndarray) -> np.ndarray:
 
 
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """Non-negative repeats of the patterns that minimise the squared misfit to the histogram, counted in tokens.
+    """Non-negative repeats of the patterns that minimise the weighted squared misfit to the histogram.
 
     The solver is accelerated projected gradient descent, and never forms the matrix of lengths by patterns.
     """
     columns = np.ascontiguousarray(patterns.T)
-    weights = np.arange(len(histogram), dtype=float) ** 2
 
     def used(repeats: np.ndarray) -> np.ndarray:
         return sum(np.bincount(lengths, repeats, len(histogram)) for lengths in columns)
@@ -56,8 +56,10 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     def by_pattern(values: np.ndarray) -> np.ndarray:
         return sum(values.take(lengths) for lengths in columns)
 
-    # The row sums of the Hessian bound its curvature, so their inverses are safe step sizes.
-    step_sizes = 1 / by_pattern(weights * used(np.ones(len(patterns))))
+    # A length is in one pair but hundreds of triples, so pairs take longer steps, which also spares the short pieces.
+    # The weights make every row of the scaled Hessian add up to 1 at most, so that no step overshoots.
+    step_sizes = np.where(patterns[:, -1] == 0, float(_PATTERN_LENGTHS), 1.0)
+    weights = (histogram > 0) / np.maximum(len(columns) * used(step_sizes), 1)
     repeats = ahead = np.zeros(len(patterns))
     for step in range(_FIT_STEPS):
         moved = np.maximum(ahead - step_sizes * by_pattern(weights * (used(ahead) - histogram)), 0)
@@ -65,12 +67,12 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     return repeats
 
 
-def _rounded(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> tuple[Plan, list[int]]:
+def _rounded(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray, point: float) -> tuple[Plan, list[int]]:
     """Round down, and then up by the largest fractions, as far as there are pieces. Also gives the pieces left."""
     plan, left_over = Counter(), histogram.tolist()
     fractions, wholes = np.modf(repeats)
     for amounts in (wholes, fractions):
-        chosen = np.argsort(-amounts, kind="stable")[: np.count_nonzero(amounts >= _LEAST_REPEAT)]
+        chosen = np.argsort(-amounts, kind="stable")[: np.count_nonzero(amounts >= point)]
         for padded, wanted in zip(patterns[chosen].tolist(), np.ceil(amounts[chosen]).astype(np.int64).tolist()):
             pattern = tuple(filter(None, padded))
             count = min(wanted, *(left_over[length] // pattern.count(length) for length in pattern))
