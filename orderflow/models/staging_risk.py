@@ -13,7 +13,7 @@ from orderflow.models.scores import area_under_curve, report_scores
 from orderflow.operators.master_data import items_by_code, records
 from orderflow.operators.matrix import CARTON
 from orderflow.operators.rows import select_named
-from orderflow.operators.skew import skew_join
+from orderflow.operators.skew import salted_join, skew_join
 from orderflow.sources.tables import read_table
 from orderflow.storage import job_dir, materialize
 
@@ -77,9 +77,10 @@ def _documents(spark: SparkSession, data_dir: str, organization_id: int) -> Data
     accounts = records(master, "account_site", "account_id")
     sites = records(master, "site_use", "account_site_id").join(accounts, "account_site_id", "left")
     items = items_by_code(read_table(spark, data_dir, "item_master"), organization_id)
+    staged = read_table(spark, data_dir, "staged_orders")
+    outlets = sites.withColumn("ship_to_org_id", sites.site_use_id)
     lines = (
-        read_table(spark, data_dir, "staged_orders")
-        .join(sites, F.col("ship_to_org_id") == F.col("site_use_id"), "left")
+        salted_join(staged, outlets, "ship_to_org_id", spread_by=["doc_ref", "created_at"], how="left")
         .withColumn("has_lines", F.size("staged_lines") > 0)
         .select("*", F.inline_outer("staged_lines"))
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.skew import salted_join
+
 
 def coded_lines(order_lines: DataFrame) -> DataFrame:
     """The lines that name an item, with its code trimmed of spaces as ``item_code``."""
@@ -16,4 +18,5 @@ def purchases(order_lines: DataFrame) -> DataFrame:
 
 def dated_purchases(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
     """The purchases that have a header, with its ``ordered_at``."""
-    return purchases(order_lines).join(order_headers.select("header_id", "ordered_at"), "header_id")
+    times = order_headers.select("header_id", "ordered_at")
+    return salted_join(purchases(order_lines), times, "header_id", spread_by=["line_id"], how="inner")

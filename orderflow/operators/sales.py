@@ -1,7 +1,7 @@
 """From the ERP's order, invoice, customer and item tables to sales facts and report rows.
 
-No table is forced into a broadcast. Spark broadcasts what it finds small enough, shuffles the rest, and splits the
-partitions of a hot item, outlet or invoice.
+No table is forced into a broadcast. Unless Spark finds them all small enough for one, they are first cut down to what
+a job refers to, and the rows of a hot invoice, order, outlet, sales rep or item are dealt out over many tasks.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from orderflow.functions.numbers import displayed_number, product, ratio, whole_
 from orderflow.functions.text import trim_to_null
 from orderflow.operators.master_data import items_of, sales_reps, ship_to_sites
 from orderflow.operators.rows import select_named
-from orderflow.operators.skew import MAX_BROADCAST_KEYS, narrowed_to, skew_join
+from orderflow.operators.skew import Lookup, narrowed_to, plain_joins, salted_joins
 from orderflow.sources.tables import ErpTables
 from orderflow.storage import materialize
 
@@ -36,6 +36,10 @@ REPORT_KEYS = {
 }
 REPORT_MEASURES = {"Sales_Amount": "amount", "LOOSEQTY": "loose_qty", "CTNQTY": "carton_qty"}
 REPORT_COLUMNS = (*REPORT_KEYS, *REPORT_MEASURES)
+REPORT_SCHEMA = """
+    Invoice_Date string, Invoice_Number string, Ship_Code bigint, Customer_Name string, Brands string, ItemCode string,
+    ItemDesc string, Unit decimal(18,4), SalesRep string, Sales_Amount decimal(38,8), LOOSEQTY decimal(38,8),
+    CTNQTY double"""
 REPORT_ORDER = ("Invoice_Date", "Invoice_Number")
 
 # Rows are also grouped by these, though the report doesn't show them. So some of its rows look alike.
@@ -62,36 +66,58 @@ def is_charged() -> Column:
     return ~F.col("description").startswith(FREE_GOODS_PREFIX)
 
 
-def billed_lines(erp: ErpTables) -> DataFrame:
-    """Each invoice line with its invoice, the order line it bills and that line's header.
+def order_lookups(erp: ErpTables) -> list[Lookup]:
+    """The way from an invoice line to its invoice, the order line it bills and that line's header."""
+    return [
+        Lookup(erp.invoices, "invoice_id"),
+        Lookup(erp.order_lines, "line_id", reference="order_line_ref"),
+        Lookup(erp.order_headers, "header_id"),
+    ]
+
+
+def look_up_lines(erp: ErpTables, lookups: Sequence[Lookup], how: str = "inner") -> DataFrame:
+    """The invoice lines, joined to each of the lookups in turn."""
+    if erp.are_small:
+        return plain_joins(erp.invoice_lines, lookups, how)
+    return salted_joins(erp.invoice_lines, lookups, "invoice_line_id", how)
+
+
+def billed_lines(erp: ErpTables, *further: Lookup) -> DataFrame:
+    """Each invoice line with its invoice, the order line it bills, that line's header and any ``further`` lookups.
 
     The order number only confirms the chain of ids, so repeated order numbers multiply nothing.
     """
-    return (
-        erp.invoice_lines.join(erp.invoices, "invoice_id")
-        .join(erp.order_lines, F.col("order_line_ref") == F.col("line_id"))
-        .join(erp.order_headers, "header_id")
-        .where(names_its_order())
-    )
+    return look_up_lines(erp, [*order_lookups(erp), *further]).where(names_its_order())
 
 
 def narrowed_to_lines(erp: ErpTables) -> ErpTables:
-    """Cut the order and invoice tables down to what a small load of invoice lines refers to.
+    """Cut the order and invoice tables down to what some of the invoice lines refer to.
 
-    Their history is then filtered in the scan instead of shuffled for every load. A large load leaves them whole.
+    Their history is then filtered in the scan instead of shuffled for every load or report.
     """
-    lines = erp.invoice_lines
-    if lines.count() > MAX_BROADCAST_KEYS:
+    if erp.are_small:
         return erp
-    order_lines = materialize(narrowed_to(erp.order_lines, lines.selectExpr("order_line_ref AS line_id"), "line_id"))
+    lines = materialize(erp.invoice_lines)
+    order_lines = narrowed_to(erp.order_lines, lines.selectExpr("order_line_ref AS line_id"), "line_id")
     return replace(
         erp,
+        invoice_lines=lines,
         invoices=narrowed_to(erp.invoices, lines, "invoice_id"),
         order_lines=order_lines,
         order_headers=narrowed_to(erp.order_headers, order_lines, "header_id"),
     )
 
 
+def period_facts(erp: ErpTables, period: Column, organization_id: int, item_prefix: str) -> DataFrame:
+    """The ``facts`` of the invoices that meet the condition ``period``, at a cost that follows the period's size."""
+    erp = replace(erp, invoices=erp.invoices.where(period))
+    if not erp.are_small:
+        lines = narrowed_to(erp.invoice_lines, erp.invoices, "invoice_id")
+        lines = narrowed_to(lines, _items(erp, organization_id, item_prefix), "item_id")
+        erp = narrowed_to_lines(replace(erp, invoice_lines=lines))
+    return facts(erp, organization_id, item_prefix)
+
+
 def facts(
     erp: ErpTables, organization_id: int = ORGANIZATION_ID, item_prefix: str = "", sites: DataFrame | None = None
 ) -> DataFrame:
@@ -100,11 +126,10 @@ def facts(
     Measures come from the order line, so a second invoice line or a second rate counts them again. Only items
     whose code starts with ``item_prefix`` are taken. ``sites`` may give the ship-to dimension ready-made.
     """
-    items = items_of(erp.item_master, organization_id)
+    items = _items(erp, organization_id, item_prefix)
     if item_prefix:
-        items = items.where(F.col("item_code").startswith(item_prefix))
         # Dropping other items' lines first keeps them out of the shuffles. The item's wide columns join last.
-        erp = replace(erp, invoice_lines=erp.invoice_lines.join(items, "item_id", "left_semi"))
+        erp = replace(erp, invoice_lines=look_up_lines(erp, [Lookup(items, "item_id")], "left_semi"))
     rates = items.select(
         "item_id",
         "item_code",
@@ -116,11 +141,11 @@ def facts(
     reps = sales_reps(erp.master_records).withColumn("sales_rep", trim_to_null("sales_rep"))
     sites = ship_to_sites(erp.master_records) if sites is None else sites
     customers = sites.withColumn("customer_name", trim_to_null("party_name"))
-    sold = _billed_to(erp, customers).where(has_quantity() & is_charged()).join(reps, "salesrep_id")
+    sold = _billed_to(erp, customers, Lookup(reps, "salesrep_id"), Lookup(rates, "item_id"))
 
     quantity, rate = F.col("invoiced_quantity"), F.col("conversion_rate")
     sold_loose = F.col("order_uom") == F.col("primary_uom")
-    return skew_join(sold, rates, "item_id").withColumns(
+    return sold.where(has_quantity() & is_charged()).withColumns(
         {
             "ordered_item": trim_to_null("ordered_item"),
             "amount": product(quantity, "unit_selling_price"),
@@ -130,16 +155,22 @@ def facts(
     )
 
 
-def _billed_to(erp: ErpTables, customers: DataFrame) -> DataFrame:
+def _items(erp: ErpTables, organization_id: int, prefix: str) -> DataFrame:
+    items = items_of(erp.item_master, organization_id)
+    return items.where(F.col("item_code").startswith(prefix)) if prefix else items
+
+
+def _billed_to(erp: ErpTables, customers: DataFrame, *further: Lookup) -> DataFrame:
     """The billed lines, each with its invoice's customer.
 
-    Many customers are joined to the invoices, which spares the lines a shuffle by outlet. Few are joined last, because
-    Spark can't tell in advance that they are few, and would broadcast the invoices and their lines to them instead.
+    Customers are joined to the invoices, which spares the lines a shuffle by outlet. Among small tables they come
+    later, because Spark can't tell in advance that they are few, and would broadcast the lines to them instead.
     """
-    is_ship_to = F.col("ship_to_site_use_id") == F.col("site_use_id")
-    if erp.many_customers:
-        return billed_lines(replace(erp, invoices=erp.invoices.join(customers, is_ship_to)))
-    return billed_lines(erp).join(customers, is_ship_to)
+    ship_to = Lookup(customers, "site_use_id", reference="ship_to_site_use_id")
+    if erp.are_small:
+        return billed_lines(erp, ship_to, *further)
+    addressed = materialize(salted_joins(erp.invoices, [ship_to], "invoice_id"))
+    return billed_lines(replace(erp, invoices=addressed), *further)
 
 
 def report_rows(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -2,9 +2,12 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from orderflow.storage import materialize
 
@@ -14,25 +17,53 @@ MAX_BROADCAST_KEYS = 1 << 22
 # A key is hot if it has more than a task's fair share of the rows, and more than this many.
 MIN_HOT_ROWS = 5_000
 
+# Integer keys that are too many to broadcast are listed in blocks of neighbours, which differ in this many low bits.
+KEY_BLOCK_BITS = 16
+
 _BUCKETS_PER_TASK = 16
 _SPLITS_PER_TASK = 8
+_PROBES_PER_TASK = 200
 _MORE_PARTITIONS_THAN_ANY_PLAN = 1 << 24
 
 
+class Lookup(NamedTuple):
+    """A ``table`` with one or a few rows per ``key``, and the column that refers to it if that has another name."""
+
+    table: DataFrame
+    key: str
+    reference: str | None = None
+
+
 def full_width(rows: DataFrame) -> int:
     """A partition count for work that is slow per byte, which adaptive execution would pack into few tasks."""
     spark = rows.sparkSession
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def deal_out(rows: DataFrame, key: str) -> DataFrame:
+    """Spread the rows over ``full_width`` tasks, each key's together.
+
+    The key is hashed first. Spark would drop a repartition by a key that the rows were last shuffled on, and then
+    pack them into a few tasks.
+    """
+    return rows.repartition(full_width(rows), F.xxhash64(key))
+
+
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark finds a table small enough to broadcast, so that a join to it shuffles nothing."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def hot_key_splits(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> Column | None:
     """Into how many parts to split each key's rows: 1 unless the key is hot. None if no key is.
 
-    Keys are counted by hash bucket, so the counts are few however many keys there are. This reads ``rows`` once.
+    Keys are counted by hash bucket, so the counts are few however many keys there are. This reads ``rows`` once,
+    each of which stands for ``weight`` rows.
     """
     tasks = full_width(rows)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).cast("int")
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    sizes = dict(rows.groupBy(bucket).agg(F.count("*") * weight).collect())
     fair_share = max(sum(sizes.values()) // tasks, MIN_HOT_ROWS, 1)
     hot = {number: size for number, size in sizes.items() if size > fair_share}
     if not hot:
@@ -42,17 +73,37 @@ def hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str) -> DataFrame:
-    """Join ``rows`` to a lookup, dealing a hot key's rows out over many tasks by their ``spread_by`` columns.
+    """Join ``rows`` to a lookup, dealing a hot or null key's rows out over many tasks by their ``spread_by`` columns.
 
-    Use this where slow work follows the join. Adaptive execution goes by bytes, and would leave a hot key of modest
-    size whole. ``how`` must not keep the lookup's unmatched rows, because some of them are copied.
+    This goes by row counts and works on any session. Adaptive execution goes by bytes, and would leave a hot key of
+    modest size whole. ``how`` must not keep the lookup's unmatched rows, because some of them are copied.
     """
-    splits = hot_key_splits(rows, [key])
-    if splits is None:
-        return rows.join(lookup, key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), splits).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    splits = None if is_broadcast(lookup) else hot_key_splits(rows, [key])
+    return _join(rows, Lookup(lookup, key), how, splits, spread_by)
+
+
+def salted_joins(rows: DataFrame, lookups: Sequence[Lookup], row_id: str, how: str = "inner") -> DataFrame:
+    """Like ``salted_join`` for a chain of lookups, in which one may bring the key to the next.
+
+    Counting the keys of every step would repeat all steps before it. So a few hundred rows per task go ahead as
+    probes, and only show which keys to split. All rows are joined.
+    """
+    if all(is_broadcast(lookup.table) for lookup in lookups):
+        return plain_joins(rows, lookups, how)
+    weight = max(1, rows.count() // (_PROBES_PER_TASK * full_width(rows)))
+    probes = materialize(rows.where(F.pmod(F.xxhash64(F.lit("probe"), row_id), F.lit(weight)) == 0))
+    for step, lookup in enumerate(lookups, 1):
+        reference = lookup.reference or lookup.key
+        rows = _join(rows, lookup, how, hot_key_splits(probes, [reference], weight), [row_id])
+        if step < len(lookups):
+            reached = narrowed_to(lookup.table, probes.select(F.col(reference).alias(lookup.key)), lookup.key)
+            probes = materialize(_join(probes, lookup._replace(table=reached), how))
+    return rows
+
+
+def plain_joins(rows: DataFrame, lookups: Sequence[Lookup], how: str = "inner") -> DataFrame:
+    """Join a chain of lookups that are known to be small."""
+    return reduce(lambda joined, lookup: _join(joined, lookup, how), lookups, rows)
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -71,11 +122,37 @@ def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
     The range of the keys reaches the scan, which skips most of a table whose keys grow with time. If the keys are
     few enough to broadcast their hashes, the rest is filtered as it is read, which keeps it out of a later shuffle.
+    Beyond that, integer keys are filtered by blocks, so that one stray key doesn't bring in all that lie between.
     """
     keys = materialize(rows.select(key).distinct())
     key_count, least, greatest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
     in_range = table.where(F.col(key).between(F.lit(least), F.lit(greatest)))
-    if key_count > MAX_BROADCAST_KEYS:
-        return in_range
-    hashes = keys.select(F.xxhash64(key).alias("_key_hash"))
-    return in_range.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+    if key_count <= MAX_BROADCAST_KEYS:
+        return _among(in_range, F.xxhash64(key), keys.select(F.xxhash64(key)))
+    if isinstance(keys.schema[key].dataType, IntegralType):
+        block = F.shiftright(key, KEY_BLOCK_BITS)
+        blocks = materialize(keys.select(block).distinct())
+        if blocks.count() <= min(MAX_BROADCAST_KEYS, (greatest - least) >> KEY_BLOCK_BITS):
+            return _among(in_range, block, blocks)
+    return in_range
+
+
+def matching(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Exactly those rows of a large table whose ``key`` is among the distinct, stored ``keys``."""
+    return skew_join(narrowed_to(table, keys, key), keys.select(key), key, "left_semi")
+
+
+def _among(table: DataFrame, value: Column, counted_values: DataFrame) -> DataFrame:
+    return table.join(F.broadcast(counted_values.toDF("_wanted")), value == F.col("_wanted"), "left_semi")
+
+
+def _join(
+    rows: DataFrame, lookup: Lookup, how: str, splits: Column | None = None, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    on = lookup.reference or lookup.key
+    table = lookup.table.withColumn(on, F.col(lookup.key)) if lookup.reference else lookup.table
+    if splits is None:
+        return rows.join(table, on, how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), splits).cast("int"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
+    return salted.join(copies, [on, "_salt"], how).drop("_salt")

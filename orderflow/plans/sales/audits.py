@@ -9,6 +9,7 @@ from orderflow.functions.numbers import difference, total
 from orderflow.operators import sales
 from orderflow.operators.master_data import items_of, records, ship_to_sites
 from orderflow.operators.rows import first_per_key, union_all
+from orderflow.operators.skew import Lookup
 from orderflow.sources.tables import ErpTables
 from orderflow.storage import materialize
 
@@ -19,16 +20,14 @@ def sales_exclusion_audit(spark: SparkSession, data_dir: str, *, organization_id
     One row per invoice month and ``outcome``. Every line counts exactly once, those without an invoice under no month.
     """
     erp = ErpTables.read(spark, data_dir)
-    sites = ship_to_sites(erp.master_records).select("site_use_id")
+    sites = materialize(ship_to_sites(erp.master_records).select("site_use_id"))
     items = items_of(erp.item_master, organization_id).select("item_id", F.size("conversion_rates").alias("rates"))
-    lines = (
-        erp.invoice_lines.join(erp.invoices, "invoice_id", "left")
-        .join(erp.order_lines, F.col("order_line_ref") == F.col("line_id"), "left")
-        .join(erp.order_headers, "header_id", "left")
-        .join(sites, F.col("ship_to_site_use_id") == F.col("site_use_id"), "left")
-        .join(records(erp.master_records, "sales_rep"), F.col("salesrep_id") == F.col("sales_rep_id"), "left")
-        .join(items, "item_id", "left")
-    )
+    dimensions = [
+        Lookup(sites, "site_use_id", reference="ship_to_site_use_id"),
+        Lookup(records(erp.master_records, "sales_rep"), "sales_rep_id", reference="salesrep_id"),
+        Lookup(items, "item_id"),
+    ]
+    lines = sales.look_up_lines(erp, [*sales.order_lookups(erp), *dimensions], "left")
     requirements = {
         "no_invoice": F.isnotnull("invoice_date"),
         "no_order_line": F.isnotnull("line_id"),

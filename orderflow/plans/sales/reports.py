@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderflow.defaults import ORGANIZATION_ID, RUN_DATE
 from orderflow.functions.dates import format_day, in_month, in_months, month_of
@@ -120,8 +121,8 @@ def daily_brand_owner_report(
     Lines are posted days after their invoice, so each run reissues every invoice day of the month up to
     ``run_date``. The files have the monthly report's columns. Returns their rows with ``sales_day``.
     """
-    facts = sales.facts(ErpTables.read(spark, data_dir), organization_id, item_prefix)
-    dated = facts.where(in_month("invoice_date", run_date)).withColumn("sales_day", F.to_date("invoice_date"))
+    facts = _month_facts(spark, data_dir, run_date, item_prefix, organization_id)
+    dated = facts.withColumn("sales_day", F.to_date("invoice_date"))
     report = materialize(sales.report_rows(dated.where(F.col("sales_day") <= run_date), within=["sales_day"]))
     stem = F.concat(F.lit(f"{item_prefix}SALES_DS_"), format_day("sales_day", "yyyyMMdd"))
     run = f"{item_prefix}SALES_DS_{run_date:%Y%m%d}"
@@ -153,20 +154,23 @@ def sales_report_backfill(
     months = sorted(month for month in on_record if first <= month <= last)
     to_make = [month for month in months if not (resume and month in finished)]
 
-    facts = sales.facts(erp, organization_id, item_prefix).withColumn("report_month", month_of("invoice_date"))
     for start in range(0, len(to_make), months_per_pass):
         step = to_make[start : start + months_per_pass]
-        chosen = facts.where(in_months("invoice_date", step[0], step[-1]) & F.col("report_month").isin(step))
-        replace_partitions(sales.report_rows(chosen, within=["report_month"]), path, "report_month", covered=step)
-    schema = sales.report_rows(facts, within=["report_month"]).schema
+        period = in_months("invoice_date", step[0], step[-1]) & month_of("invoice_date").isin(step)
+        facts = sales.period_facts(erp, period, organization_id, item_prefix)
+        reports = sales.report_rows(facts.withColumn("report_month", month_of("invoice_date")), within=["report_month"])
+        replace_partitions(reports, path, "report_month", covered=step)
+    schema = StructType.fromDDL(f"report_month date, {sales.REPORT_SCHEMA}")
     return read_partitions(spark, path, schema, "report_month", months)
 
 
-def _month_report(
-    spark: SparkSession, data_dir: str, run_date: date, item_prefix: str, organization_id: int
-) -> DataFrame:
-    facts = sales.facts(ErpTables.read(spark, data_dir), organization_id, item_prefix)
-    return sales.report_rows(facts.where(in_month("invoice_date", run_date)))
+def _month_facts(spark: SparkSession, data_dir: str, day: date, item_prefix: str, organization_id: int) -> DataFrame:
+    month = in_month("invoice_date", day)
+    return sales.period_facts(ErpTables.read(spark, data_dir), month, organization_id, item_prefix)
+
+
+def _month_report(spark: SparkSession, data_dir: str, day: date, item_prefix: str, organization_id: int) -> DataFrame:
+    return sales.report_rows(_month_facts(spark, data_dir, day, item_prefix, organization_id))
 
 
 def _write_report(report: DataFrame, folder: str, run: str, stem: Column, rows_per_workbook: int) -> DataFrame:

@@ -13,7 +13,7 @@ from orderflow.operators.handoffs import sent_orders
 from orderflow.operators.master_data import items_of
 from orderflow.operators.product_lines import current_lines
 from orderflow.operators.rows import select_named, union_all
-from orderflow.operators.skew import narrowed_to, skew_join
+from orderflow.operators.skew import narrowed_to, salted_join, skew_join
 from orderflow.operators.spelling import closest_codes
 from orderflow.operators.staging import document_lines, documents_of, first_message_text, line_entries
 from orderflow.sinks.tables import replace_table
@@ -40,7 +40,7 @@ def reconcile_orders(
         sent = sent.withColumn("run_at", F.col("run_date").cast("timestamp_ntz"))
     else:
         sent = sent_orders(read_table(spark, data_dir, "import_batches"))
-    orders = (sent.where(on_day("run_at", run_date)) if run_date else sent).select("po_no").distinct()
+    orders = materialize((sent.where(on_day("run_at", run_date)) if run_date else sent).select("po_no").distinct())
     staged = read_table(spark, data_dir, "staged_orders")
     documents = materialize(documents_of(orders, staged))
     messages = read_table(spark, data_dir, "staging_messages")
@@ -147,8 +147,12 @@ def staged_line_differences(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.isnull("form_quantity"), "not_ordered")
         .when(F.col("form_quantity") != F.col("staged_quantity"), "quantity")
     )
+    sides = [
+        salted_join(pairs, ordered, "po_no", spread_by=["doc_ref"], how="inner"),
+        salted_join(pairs, received, "doc_ref", spread_by=["po_no"], how="inner"),
+    ]
     return (
-        union_all([pairs.join(ordered, "po_no"), pairs.join(received, "doc_ref")])
+        union_all(sides)
         .groupBy("po_no", "doc_ref", "item_code")
         .agg(F.max("form_quantity").alias("form_quantity"), F.max("staged_quantity").alias("staged_quantity"))
         .withColumn("difference", difference)
@@ -168,13 +172,11 @@ def booked_price_differences(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*item)
         .agg(F.min("unit_price").alias("quoted_price"), F.max("unit_price").alias("highest_price"))
     )
-    booked = (
-        read_table(spark, data_dir, "order_lines")
-        .join(read_table(spark, data_dir, "order_headers").dropna(subset="doc_ref"), "header_id")
-        .selectExpr(
-            "line_id", "doc_ref", "ordered_quantity",
-            "trim(ordered_item) AS item_code", "order_uom AS uom", "unit_selling_price AS unit_price",
-        )
+    lines = read_table(spark, data_dir, "order_lines")
+    headers = read_table(spark, data_dir, "order_headers").dropna(subset="doc_ref")
+    booked = salted_join(lines, headers, "header_id", spread_by=["line_id"], how="inner").selectExpr(
+        "line_id", "doc_ref", "ordered_quantity",
+        "trim(ordered_item) AS item_code", "order_uom AS uom", "unit_selling_price AS unit_price",
     )
     quoted = skew_join(booked, price_ranges, item)
     doubtful = materialize(quoted.where("unit_price NOT IN (quoted_price, highest_price)"))

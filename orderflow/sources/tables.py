@@ -4,8 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.operators.skew import is_broadcast
 from orderflow.storage import Location
 
+_FILES = "file_path string, station string, folder string, file_name string, modified_at timestamp_ntz, content binary"
+
 SCHEMAS = {
     "list_submissions": """
         row_id bigint, workbook string, profile string, sheet string, sheet_pos int, fetched_at timestamp_ntz,
@@ -15,9 +18,7 @@ SCHEMAS = {
         submission_id string, workbook string, sheet string, fetched_at timestamp_ntz, submission_date string,
         access_code string, delivery_date string, remark string,
         cells array<struct<header: string, value: string>>""",
-    "landed_files": """
-        file_path string, station string, folder string, file_name string, modified_at timestamp_ntz,
-        content binary""",
+    "landed_files": _FILES,
     "import_batches": """
         batch_id bigint, station string, run_at timestamp_ntz, file_present boolean, row_count bigint,
         po_nos array<string>""",
@@ -46,6 +47,10 @@ SCHEMAS = {
     "item_master": """
         item_id bigint, organization_id bigint, item_code string, description string, brand string,
         primary_uom string, conversion_rates array<decimal(18,4)>""",
+    "feed_files": _FILES,
+    "feed_descriptions": """
+        feed_id bigint, file_name string, profile string, sheets array<string>, frozen_prefixes array<string>,
+        headers array<struct<own: string, standard: string>>""",
 }
 
 # A file skipped in silence would resend or lose orders, so reads fail whatever the session prefers.
@@ -65,11 +70,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def is_large(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether a table's files exceed ``LARGE_TABLE_BYTES``."""
-    return Location(spark, table_path(data_dir, name)).size() > LARGE_TABLE_BYTES
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).options(**STRICT_READ).parquet(table_path(data_dir, name))
@@ -88,7 +88,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ErpTables:
-    """The tables behind every sales report. ``many_customers`` tells that they are far too many to broadcast."""
+    """The tables behind every sales report. ``are_small`` tells that Spark broadcasts every one of them."""
 
     NAMES = ("order_headers", "order_lines", "invoices", "invoice_lines", "master_records", "item_master")
 
@@ -98,10 +98,10 @@ class ErpTables:
     invoice_lines: DataFrame
     master_records: DataFrame
     item_master: DataFrame
-    many_customers: bool = False
+    are_small: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "ErpTables":
         """All six tables from one folder."""
         tables = {name: read_table(spark, data_dir, name) for name in cls.NAMES}
-        return cls(**tables, many_customers=is_large(spark, data_dir, "master_records"))
+        return cls(**tables, are_small=all(map(is_broadcast, tables.values())))

@@ -12,7 +12,7 @@ from orderflow.operators import sales
 from orderflow.operators.master_data import ship_to_sites
 from orderflow.operators.rows import select_named
 from orderflow.sinks.versioned import VersionedTable
-from orderflow.sources.tables import ErpTables, is_large
+from orderflow.sources.tables import ErpTables
 from orderflow.storage import job_dir, materialize
 from orderflow.streaming.arrivals import arrivals
 from orderflow.streaming.increments import merge_stream
@@ -35,7 +35,7 @@ def stream_hourly_submissions(
     submitted_at, fetched_at = F.col("submitted_at"), F.col("fetched_at")
 
     def times_only(forms: DataFrame) -> DataFrame:
-        return forms.select("workbook", submitted_at, fetched_at)
+        return forms.select("row_id", "workbook", submitted_at, fetched_at)
 
     replay_dir = f"{output_dir}/replays/hourly_submissions"
     rows = select_named(
@@ -72,11 +72,9 @@ def stream_sales_totals(
     """
     output_dir, erp = job_dir(spark, output_dir), ErpTables.read(spark, data_dir)
     sites = materialize(ship_to_sites(erp.master_records))
-    long_history = is_large(spark, data_dir, "order_lines")
 
     def facts_of(lines: DataFrame) -> DataFrame:
-        tables = replace(erp, invoice_lines=lines)
-        facts = sales.facts(sales.narrowed_to_lines(tables) if long_history else tables, organization_id, sites=sites)
+        facts = sales.facts(sales.narrowed_to_lines(replace(erp, invoice_lines=lines)), organization_id, sites=sites)
         return facts.withColumns({"sales_day": F.to_date("invoice_date"), "fact_count": F.lit(1)})
 
     def add_up(totals: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
-
 from orderflow.operators import sales
 from orderflow.plans.sales.facts import sales_facts
 from orderflow.plans.sales.reports import (
@@ -132,7 +131,7 @@ def test_the_report_scope_reaches_the_scans_and_places_are_cut_before_the_shuffl
     assert "row_number(), 10, Partial" in plan_of(top_customers_per_brand(spark, sample_dir))
 
 
-def test_joining_many_customers_first_gives_the_same_facts(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("orderflow.sources.tables.LARGE_TABLE_BYTES", 0)
+def test_joining_many_customers_first_gives_the_same_facts(spark, awkward_dir, configure, tiny_hot_groups):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
     assert bag(sales_facts(spark, awkward_dir)) == bag(query(awkward_dir, statement("sales_facts")).fetchall())
