@@ -8,9 +8,9 @@ from orderflow.functions.dates import in_month
 from orderflow.operators.bloom import build_filter, probe_filter
 from orderflow.operators.handoffs import sent_orders
 from orderflow.operators.logs import acknowledgements, order_mentions
+from orderflow.sinks.backlog import Backlog
 from orderflow.sinks.ledger import Ledger
 from orderflow.sinks.tables import replace_table
-from orderflow.sinks.versioned import months_to_load
 from orderflow.sources.files import success_logs
 from orderflow.sources.ledger import imported_orders
 from orderflow.sources.tables import read_table
@@ -43,14 +43,14 @@ def append_ledger(
 ) -> DataFrame:
     """Extend the versioned table ``ledger`` with newly filed logs, one month at a time, adding no order twice.
 
-    A later run starts again at the month loaded last. To pick up a log that is refiled under an older time, run
-    ``processed_ledger``.
+    The ledger remembers which files it has read. A later run reads all others, however old their times are, and no
+    file twice. An order keeps the ``load_month`` under which it was first added.
     """
     ledger = Ledger(spark, f"{job_dir(spark, output_dir)}/ledger")
-    logs = success_logs(spark, data_dir, log_dirs)
-    logged = acknowledgements(logs)
-    for month in months_to_load(logs, "modified_at", ledger):
-        ledger.extend(logged.where(in_month("logged_at", month)), month.isoformat())
+    logs = Backlog(success_logs(spark, data_dir, log_dirs), "file_path", "modified_at", f"{ledger.path}/loaded_logs")
+    for month in (in_month("modified_at", first_day) for first_day in logs.months()):
+        ledger.extend(acknowledgements(logs.rows(month)))
+        logs.mark_loaded(month)
     return ledger.read()
 
 

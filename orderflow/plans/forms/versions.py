@@ -10,7 +10,8 @@ from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.product_lines import LANDING_ORDER, original_versions
 from orderflow.operators.rows import select_named
 from orderflow.operators.skew import skew_join
-from orderflow.sinks.versioned import Position, VersionedTable, months_to_load
+from orderflow.sinks.backlog import Backlog
+from orderflow.sinks.versioned import VersionedTable
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_table
 from orderflow.storage import job_dir
@@ -27,10 +28,10 @@ class CurrentSubmissions(VersionedTable):
             workbook string, sheet string, delivery_date string, outlet string, products string, remark string"""
         super().__init__(spark, path, schema, part=month_label("first_fetched_at"))
 
-    def load(self, forms: DataFrame, position: Position = None) -> None:
+    def load(self, forms: DataFrame) -> None:
         """Merge form rows in. An older row never wins, so loads may come in any order and more than once."""
         rows = forms.withColumn("first_fetched_at", F.col("fetched_at"))
-        self.merge(rows, self._latest, self.parts_of(rows, key="submission_id"), position)
+        self.merge(rows, self._latest, self.parts_of(rows, key="submission_id"))
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
@@ -42,12 +43,15 @@ class CurrentSubmissions(VersionedTable):
 def upsert_submissions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep one current row per submission while repeated, edited and late rows keep landing.
 
-    Merges one month of landings at a time into the versioned table ``current_submissions``.
+    Merges one month of landings at a time into the versioned table ``current_submissions``. A later run merges the
+    rows that no run has seen, whenever they were fetched.
     """
     table = CurrentSubmissions(spark, f"{job_dir(spark, output_dir)}/current_submissions")
-    forms = read_table(spark, data_dir, "list_submissions")
-    for month in months_to_load(forms, "fetched_at", table):
-        table.load(forms.where(in_month("fetched_at", month)), month.isoformat())
+    landed = read_table(spark, data_dir, "list_submissions")
+    forms = Backlog(landed, "row_id", "fetched_at", f"{table.path}/loaded_rows")
+    for month in (in_month("fetched_at", first_day) for first_day in forms.months()):
+        table.load(forms.rows(month))
+        forms.mark_loaded(month)
     return table.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import SUPPLIER
-from orderflow.functions.dates import midnight, next_month
+from orderflow.functions.dates import midnight, month_of, next_month
 from orderflow.functions.numbers import AMOUNT
 from orderflow.operators import product_lines
 from orderflow.operators.layouts import list_layout
@@ -15,18 +15,19 @@ from orderflow.operators.logs import acknowledgements
 from orderflow.operators.rows import months_present
 from orderflow.operators.screening import exclude_imported
 from orderflow.plans.intake.product_list import IMPORT_ORDER
+from orderflow.sinks.backlog import Backlog
 from orderflow.sinks.batches import Batch, read_archive
-from orderflow.sinks.ledger import Ledger
+from orderflow.sinks.versioned import VersionedTable
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_spread, read_table
-from orderflow.storage import Location, job_dir, materialize
+from orderflow.storage import job_dir, materialize
 
 _ARCHIVE = "month_end_orders"
 
 # What a waiting line takes along from run to run.
 _CARRIED = (
     "fetched_at", "workbook", *IMPORT_ORDER, "bill_to", "ship_to", "delivery_day", "remark",
-    "item_code", "item_name", "uom", "quantity", "unit_price", "amount",
+    "item_code", "item_name", "uom", "quantity", "unit_price", "amount", "order_type",
 )
 
 
@@ -42,28 +43,32 @@ def repeated_intake_runs(
     """Run the intake at the end of every month with forms, resending each order until it is acknowledged.
 
     Each run extends the stored ``month_end_ledger``, archives its batch in ``month_end_orders`` and is then marked
-    as finished, so a restart goes on with the first unfinished one. Returns the archive's orders by run date.
+    as finished, so a restart goes on with the first unfinished one. A form or log that lands late for a finished month
+    reopens that run and those after it. Returns the archive's orders by run date.
     """
-    output_dir = job_dir(spark, output_dir)
-    finished = Location(spark, f"{output_dir}/finished_runs")
-    last_finished = max(map(date.fromisoformat, finished.names()), default=date.min)
-    months = months_present(read_table(spark, data_dir, "list_submissions"), "fetched_at")
-    month_ends = (next_month(month) - timedelta(days=1) for month in months)
-    run_dates = [day for day in month_ends if last_finished < day <= (last_run_date or date.max)]
+    output_dir, all_forms = job_dir(spark, output_dir), read_table(spark, data_dir, "list_submissions")
+    ledger = VersionedTable(spark, f"{output_dir}/month_end_ledger", "po_no string, logged_month date")
+    forms = Backlog(all_forms, "row_id", "fetched_at", f"{ledger.path}/loaded_forms")
+    logs = Backlog(success_logs(spark, data_dir, log_dirs), "file_path", "modified_at", f"{ledger.path}/loaded_logs")
+    next_unfinished = date.fromisoformat(forms.position() or date.min.isoformat())
+    first_month = min([next_unfinished, *forms.months(), *logs.months()])
+    month_ends = (next_month(month) - timedelta(days=1) for month in months_present(all_forms, "fetched_at"))
+    run_dates = [day for day in month_ends if first_month <= day <= (last_run_date or date.max)]
 
-    ledger, logs = Ledger(spark, f"{output_dir}/month_end_ledger"), success_logs(spark, data_dir, log_dirs)
     layout = list_layout(supplier, F.col("order_day"))
-    unseen = product_lines.accepted_lines(read_spread(spark, data_dir, "list_submissions")).select(*_CARRIED)
+    lines = product_lines.accepted_lines(read_spread(spark, data_dir, "list_submissions")).select(*_CARRIED)
     # The ledger only grows, so a run needs just what the run before left waiting and the forms that have landed since.
-    waiting = unseen.limit(0)
-    for run_date in run_dates:
-        _catch_up(ledger, logs, run_date)
-        has_landed = _by_end_of("fetched_at", run_date)
-        waiting = materialize(exclude_imported(waiting.unionByName(unseen.where(has_landed)), ledger.orders()))
-        unseen = unseen.where(~has_landed)
+    waiting = lines.limit(0)
+    for day_before, run_date in zip([None, *run_dates], run_dates):
+        was_filed, has_landed = (_between(time, day_before, run_date) for time in ("modified_at", "fetched_at"))
+        logged = acknowledgements(logs.rows(was_filed))
+        ledger.append(logged.select("po_no", month_of("logged_at").alias("logged_month")).distinct())
+        imported = ledger.read().where(F.col("logged_month") <= run_date)
+        waiting = materialize(exclude_imported(waiting.unionByName(lines.where(has_landed)), imported))
         dated = waiting.withColumn("order_day", F.lit(run_date))
         Batch(output_dir, run_date, "month_end").hand_off(_ARCHIVE, dated, layout, ["workbook", *IMPORT_ORDER])
-        (finished / run_date.isoformat()).create()
+        forms.mark_loaded(has_landed, position=next_month(run_date).isoformat())
+        logs.mark_loaded(was_filed)
 
     return (
         read_archive(spark, output_dir, _ARCHIVE, f"po_no string, amount_required {AMOUNT}")
@@ -72,12 +77,7 @@ def repeated_intake_runs(
     )
 
 
-def _catch_up(ledger: Ledger, logs: DataFrame, run_date: date) -> None:
-    """Add the logs filed after the ledger's last run date, up to the end of this one."""
-    if reached := ledger.position():
-        logs = logs.where(~_by_end_of("modified_at", date.fromisoformat(reached)))
-    ledger.extend(acknowledgements(logs.where(_by_end_of("modified_at", run_date))), run_date.isoformat())
-
-
-def _by_end_of(column: str, day: date) -> Column:
-    return F.col(column) < midnight(day + timedelta(days=1))
+def _between(column: str, after: date | None, last: date) -> Column:
+    """Whether a time lies after the end of one day, if there is one, and before the end of another."""
+    by_the_end = F.col(column) < midnight(last + timedelta(days=1))
+    return by_the_end & ~_between(column, None, after) if after else by_the_end

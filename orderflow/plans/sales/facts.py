@@ -10,9 +10,10 @@ from orderflow.functions.dates import month_of
 from orderflow.functions.numbers import total
 from orderflow.operators import sales
 from orderflow.operators.rows import select_named
+from orderflow.operators.skew import matching
 from orderflow.sinks.tables import replace_table
 from orderflow.sinks.versioned import VersionedTable
-from orderflow.sources.tables import ErpTables, is_large
+from orderflow.sources.tables import ErpTables
 from orderflow.storage import job_dir, materialize
 
 _TOTALS_KEY = ("invoice_month", "site_use_id", "item_id")
@@ -57,8 +58,8 @@ def merge_late_invoice_lines(
     """Keep monthly sales per ship-to and item current as lines are posted into months already reported.
 
     Merges one month of postings at a time into the versioned table ``monthly_sales``, rewriting only the invoice
-    months that it touches. The table remembers the last posting time it has counted, and a later run takes only
-    the lines posted after that, so nothing counts twice.
+    months that it touches. The table remembers the invoice lines that it has counted. A later run takes all others,
+    whenever they were posted, so a line also counts once its invoice or order has landed, and none counts twice.
     """
     erp = ErpTables.read(spark, data_dir)
     schema = """
@@ -66,31 +67,42 @@ def merge_late_invoice_lines(
         loose_qty decimal(38,8), late_amount decimal(38,8), last_created_at timestamp_ntz"""
     part = F.col("invoice_month").cast("string")
     table = VersionedTable(spark, f"{job_dir(spark, output_dir)}/monthly_sales", schema, part)
-    if counted_until := table.position():
-        is_new = F.col("creation_date") > F.lit(counted_until).cast("timestamp_ntz")
-        erp = replace(erp, invoice_lines=erp.invoice_lines.where(is_new))
-        if is_large(spark, data_dir, "order_lines"):
-            erp = sales.narrowed_to_lines(erp)
+    counted, last_load = _counted_lines(spark, table), table.position() or 0
+    if last_load:
+        new_ids = erp.invoice_lines.select("invoice_line_id").join(counted.read(), "invoice_line_id", "left_anti")
+        erp = replace(erp, invoice_lines=matching(erp.invoice_lines, materialize(new_ids), "invoice_line_id"))
+        erp = sales.narrowed_to_lines(erp)
 
     invoice_month, posting_month = month_of("invoice_date"), month_of("creation_date")
     facts = select_named(
         sales.facts(erp, organization_id),
-        "site_use_id", "item_id", "amount", "loose_qty",
+        "invoice_line_id", "rate_pos", "site_use_id", "item_id", "amount", "loose_qty",
         invoice_month=invoice_month,
         posting_month=posting_month,
         fact_count=F.lit(1),
         late_amount=F.when(posting_month > invoice_month, F.col("amount")),
         last_created_at=F.col("creation_date"),
     )
-    changes = materialize(_add_up(facts, "posting_month"))
-    loads = changes.groupBy("posting_month").agg(F.max("last_created_at").cast("string"), F.collect_set(part))
-    for month, position, parts in sorted(loads.collect()):
-        table.merge(changes.where(F.col("posting_month") == month), _add_up, parts, position)
+    facts = materialize(facts)
+    loads = sorted(facts.groupBy("posting_month").agg(F.collect_set(part)).collect())
+    for load, (month, parts) in enumerate(loads, last_load + 1):
+        posted = facts.where(F.col("posting_month") == month)
+        counted.append(posted.where("rate_pos = 0").withColumn("load", F.lit(load)), load)
+        table.merge(posted, _add_up, parts, load)
     return table.read()
 
 
-def _add_up(totals: DataFrame, *further_keys: str) -> DataFrame:
-    return totals.groupBy(*_TOTALS_KEY, *further_keys).agg(
+def _counted_lines(spark: SparkSession, totals: VersionedTable) -> VersionedTable:
+    """The lines in the totals. A load lists its lines first, so those of one that then stopped are taken back."""
+    counted = VersionedTable(spark, f"{totals.path}/counted_lines", "invoice_line_id bigint, load int")
+    last_load = totals.position() or 0
+    if counted.has_reached(last_load + 1):
+        counted.replace(counted.read().where(F.col("load") <= last_load), last_load)
+    return counted
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_TOTALS_KEY).agg(
         F.sum("fact_count").alias("fact_count"),
         *(total(name).alias(name) for name in ("amount", "loose_qty", "late_amount")),
         F.max("last_created_at").alias("last_created_at"),

@@ -8,15 +8,12 @@ commit. There must be one writer at a time. Nothing is deleted here: ``unused_fo
 import json
 import uuid
 from collections.abc import Callable, Collection
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.functions.dates import midnight
-from orderflow.operators.rows import months_present
 from orderflow.operators.skew import narrowed_to
 from orderflow.sinks.tables import empty_table
 from orderflow.sources.tables import LARGE_TABLE_BYTES, STRICT_READ
@@ -107,10 +104,12 @@ class VersionedTable:
         """Put ``rows`` in place of the given parts, or of the whole table."""
         self._commit(rows, self._folders(parts), position)
 
-    def upsert(self, rows: DataFrame, key: str, position: Position = None) -> None:
-        """Put ``rows`` in place of those with the same ``key``, rewriting only the parts that this touches."""
+    def upsert(self, rows: DataFrame, key: str, position: Position = None) -> set[str] | None:
+        """Put ``rows`` in place of those with the same ``key``. Returns the parts rewritten, or None for all."""
         parts = self.parts_of(rows, key) if self._has_parts and self.exists() else None
-        self.replace(self.read(parts).join(rows, key, "left_anti").unionByName(rows), position, parts)
+        others = self.read(parts).join(rows.select(key).distinct(), key, "left_anti")
+        self.replace(others.unionByName(rows), position, parts)
+        return parts
 
     def merge(
         self,
@@ -166,13 +165,3 @@ class VersionedTable:
             folders = [_Folder(*folder) for folder in stored["folders"]]
             self._seen = _Commit(found, stored["position"], folders, stored["schema"])
         return self._seen
-
-
-def months_to_load(rows: DataFrame, column: str, table: VersionedTable) -> list[date]:
-    """The months of ``column`` still needed by a table whose position is the month it loaded last, oldest first.
-
-    That month comes again, as it may have grown since. So loading must be safe to repeat.
-    """
-    if reached := table.position():
-        rows = rows.where(F.col(column) >= midnight(date.fromisoformat(reached)))
-    return months_present(rows, column)
