@@ -6,11 +6,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from orderflow.sources.tables import SCHEMAS, STRICT_STREAM, read_table, table_path
-from orderflow.storage import Location
+from orderflow.functions.text import fingerprint
+from orderflow.operators.skew import matching
+from orderflow.sources.tables import SCHEMAS, STRICT_READ, STRICT_STREAM, read_table
+from orderflow.storage import Location, materialize
 
 REPLAY_INCREMENTS = 3
 
+# What tells a table's rows apart. Matrix rows have no key, and one that repeats another in full adds nothing.
+_IDENTITIES = {
+    "list_submissions": ("row_id",),
+    "matrix_submissions": ("*",),
+    "landed_files": ("file_path", "modified_at"),
+    "import_batches": ("batch_id",),
+    "staging_messages": ("transaction_id",),
+    "invoice_lines": ("invoice_line_id",),
+}
+_IDENTITY = "replayed_as"
+
 
 def arrivals(
     spark: SparkSession,
@@ -22,24 +35,22 @@ def arrivals(
     needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     order: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows of ``table`` that arrive in ``landing_dir``, or else a replay of the stored table in a few increments.
+    """The rows of ``table`` that arrive in ``landing_dir``, or else those of the stored table in a few increments.
+
+    A stream knows its input by file names, while a stored table may grow, be compacted or be rebuilt. So at every
+    start, the rows that ``replay_dir`` lacks are added to it in ``order``, and the stream reads only that folder, which
+    no other job may share. A table that only ever gains files needs no copy: give its folder as ``landing_dir``.
 
-    ``needed`` drops the rows, columns or cells that the job has no use for. A table of many files is replayed where
-    it lies. If it has too few, or must come in a given ``order``, what is needed of it is first copied to
-    ``replay_dir``, which no other job may share.
+    ``needed`` drops the rows, columns or cells that the job has no use for. It must keep the table's key.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).options(**STRICT_STREAM)
     if landing_dir:
         return needed(reader.parquet(landing_dir))
-    stored = read_table(spark, data_dir, table)
-    path, file_count = table_path(data_dir, table), len(stored.inputFiles())
-    if order or file_count < REPLAY_INCREMENTS:
-        folder = Location(spark, f"{replay_dir}/{table}")
-        if not (folder / "_READY").exists():
-            _copy_as_files(needed(stored), order, folder)
-        path, file_count = folder.path, len(folder.names())
+    folder = Location(spark, f"{replay_dir}/{table}")
+    stored = needed(read_table(spark, data_dir, table)).withColumn(_IDENTITY, fingerprint(*_IDENTITIES[table]))
+    file_count = _add_as_files(_missing_from(folder, stored), order, folder) or len(folder.names())
     files_per_increment = max(math.ceil(file_count / REPLAY_INCREMENTS), 1)
-    return needed(reader.option("maxFilesPerTrigger", files_per_increment).parquet(path))
+    return needed(reader.option("maxFilesPerTrigger", files_per_increment).parquet(folder.path))
 
 
 def arriving_files(
@@ -49,15 +60,27 @@ def arriving_files(
     return arrivals(spark, data_dir, "landed_files", landing_dir, replay_dir, needed=lambda rows: rows.where(is_wanted))
 
 
-def _copy_as_files(rows: DataFrame, order: Sequence[str], folder: Location) -> None:
-    """Write the rows as consecutive files, dated so that a stream, which goes by file time, takes them in turn."""
+def _missing_from(folder: Location, rows: DataFrame) -> DataFrame:
+    """The rows that no file in the folder holds. That includes the rest of a copy that was stopped halfway."""
+    if not folder.names():
+        return rows
+    copied = rows.sparkSession.read.schema(f"{_IDENTITY} binary").options(**STRICT_READ).parquet(folder.path)
+    missing = materialize(rows.select(_IDENTITY).distinct().join(copied.distinct(), _IDENTITY, "left_anti"))
+    return materialize(matching(rows, missing, _IDENTITY))
+
+
+def _add_as_files(rows: DataFrame, order: Sequence[str], folder: Location) -> int:
+    """Add the rows as files, dated so that a stream, which goes by file time, takes them in turn. Returns how many."""
+    earlier, row_count = set(folder.names()), rows.count()
+    if earlier and not row_count:
+        return 0
     file_count = REPLAY_INCREMENTS * max(rows.rdd.getNumPartitions(), 1)
     if order:
         writer = rows.repartitionByRange(file_count, *order).write
     else:
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / file_count))
-    writer.mode("overwrite").parquet(folder.path)
-    names = folder.names()
-    for millis, name in enumerate(names, int(time.time() * 1000) - len(names)):
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(row_count / file_count))
+    writer.mode("append").parquet(folder.path)
+    added = [name for name in folder.names() if name not in earlier]
+    for millis, name in enumerate(added, int(time.time() * 1000) - len(added)):
         (folder / name).set_modified(millis)
-    (folder / "_READY").create()
+    return len(added)

@@ -61,7 +61,6 @@ def stop_after_first_increment(monkeypatch):
 def large_history(monkeypatch):
     """Look up stored tables the way huge ones are."""
     monkeypatch.setattr("orderflow.sinks.versioned.LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr("orderflow.sources.tables.LARGE_TABLE_BYTES", 0)
 
 
 @pytest.fixture
@@ -174,12 +173,14 @@ def test_station_files_land_once_and_feed_the_ledger(spark, tmp_path, out):
     assert values(stream_ledger(spark, out, landing_dir=f"{out}/landed_files.parquet"), "po_no") == ["A", "C"]
 
 
-def test_a_table_of_many_files_is_replayed_in_increments_without_a_copy(spark, tmp_path, out):
+def test_a_table_of_many_files_is_replayed_in_increments_or_read_where_it_lies(spark, tmp_path, out):
     for order in "ABCABC":
-        land(tmp_path / "landed_files.parquet", "landed_files", log(order))
+        table = land(tmp_path / "landed_files.parquet", "landed_files", log(order))
+    direct = tmp_path / "direct"
 
     assert values(stream_ledger(spark, str(tmp_path), output_dir=out), "po_no") == ["A", "B", "C"]
-    assert [path.name for path in Path(out).iterdir()] == ["ledger"]
+    assert values(stream_ledger(spark, "unused", landing_dir=table, output_dir=str(direct)), "po_no") == ["A", "B", "C"]
+    assert [path.name for path in direct.iterdir()] == ["ledger"]
     assert len(list(Path(out, "ledger", "commits").glob("*.json"))) == 3
 
 
@@ -216,7 +217,8 @@ def test_a_late_row_corrects_its_own_hour(spark, landing, out, stop_after_first_
     assert bag(counts) == bag([("forms.xlsx", at("2025-03-09 08:00"), 2, 1, at("2025-09-01"))])
 
 
-def test_a_late_invoice_line_corrects_its_invoice_day(spark, tables, landing, out, stop_after_first_increment):
+def test_a_late_invoice_line_corrects_its_day(spark, tables, landing, out, stop_after_first_increment, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     erp = Erp()
     erp.invoice("1", (1, "CT", 20))
     erp.invoice("2", (-2, "EA", 2), posted="2025-05-01")
