@@ -25,11 +25,10 @@ def forecast_item_demand(
     output_dir: str | None = None,
     first_week: date = FIRST_FORECAST_WEEK,
     weeks: int = 4,
-    history_weeks: int = 21,
 ) -> DataFrame:
     """Forecast each item's ordered quantity for the ``weeks`` from Monday ``first_week``, from earlier orders only.
 
-    The forecast is the median of the item's recent weeks, counting those without orders as 0. The median minimises
+    The forecast is the median of all weeks since the item's first, those without orders as 0. The median minimises
     absolute error, and neither a typing slip nor a festive peak moves it. The table ``forecast_scores`` compares its
     error on the weeks forecast with that of repeating the last week.
     """
@@ -42,13 +41,12 @@ def forecast_item_demand(
         .groupBy(*_ITEM, F.trunc(F.to_date("ordered_at"), "week").alias("week"))
         .agg(F.sum("ordered_quantity").cast("double").alias("demand"))
     )
-    in_view = F.when(F.col("week") >= first_week - timedelta(weeks=history_weeks), F.struct("week", "demand"))
     series = weekly.groupBy(*_ITEM).agg(
-        F.min("week").alias("since"), F.map_from_entries(F.collect_list(in_view)).alias("demand")
+        F.min("week").alias("since"), F.map_from_entries(F.collect_list(F.struct("week", "demand"))).alias("demand")
     )
     forecast = materialize(
         series.where(F.col("since") < first_week)
-        .withColumn("forecast_qty", _median_week(first_week, history_weeks))
+        .withColumn("forecast_qty", _median_week(first_week))
         .withColumn("week_start", F.explode(F.lit(horizon)))
         .withColumn("actual_qty", _demand_in(F.col("week_start")))
         .withColumn("baseline_qty", _demand_in(F.lit(first_week - timedelta(weeks=1))))
@@ -65,9 +63,9 @@ def _demand_in(week: Column) -> Column:
     return F.coalesce(F.try_element_at("demand", week), F.lit(0.0))
 
 
-def _median_week(first_week: date, history_weeks: int) -> Column:
+def _median_week(first_week: date) -> Column:
     """The lower median of the past weeks. Those without orders sort last, beyond the end of the list."""
     age = (F.datediff(F.lit(first_week), "since") / 7).cast("int")
-    week_count = F.least(F.greatest(age, F.lit(_MIN_HISTORY_WEEKS)), F.lit(history_weeks))
+    week_count = F.greatest(age, F.lit(_MIN_HISTORY_WEEKS))
     past = F.map_values(F.map_filter("demand", lambda week, _: week < first_week))
     return F.coalesce(F.get(F.sort_array(past, asc=False), (week_count / 2).cast("int")), F.lit(0.0))

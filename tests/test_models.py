@@ -1,7 +1,7 @@
 """Models are scored on data they haven't seen, by scores that the tests work out for themselves."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -44,6 +44,15 @@ def test_the_forecast_ignores_a_slip_and_the_future(spark, tables):
     assert bag(forecast_item_demand(spark, tables(**erp.tables)), "forecast_qty") == bag([(5.0,)] * 4)
 
 
+def test_the_forecast_learns_from_weeks_however_old(spark, tables):
+    erp = Erp()
+    for weeks_ago in range(1, 61):
+        day = date(2025, 3, 3) - timedelta(weeks=weeks_ago)
+        erp.invoice("1", (9 if weeks_ago > 25 else 2, "EA", 1), when=day.isoformat())
+
+    assert bag(forecast_item_demand(spark, tables(**erp.tables)), "forecast_qty") == bag([(9.0,)] * 4)
+
+
 def test_suggestions_are_new_to_the_outlet_and_beat_the_most_popular_items(spark, large_sample_dir, out):
     pairs = f"""
         SELECT DISTINCT ship_to_org_id, item_code, ordered_at < DATE '2025-03-01'
