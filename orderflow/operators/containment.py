@@ -8,6 +8,7 @@ as long as the terms, and windows meet terms in an ordinary equi-join. Two facts
 2. A match has the *shape* of a term, which is its text with every digit turned into 0. Billions of order numbers
    have just a few shapes between them.
 
+Short terms have runs and windows of their own, so that one of them doesn't make the search for all others slow.
 So work grows with the texts and the matches, never with terms times texts. Positions count UTF-8 bytes, which can be
 reached in constant time and match exactly where characters do.
 """
@@ -26,11 +27,12 @@ MAX_BROADCAST_TERM_BYTES = 32 << 20
 
 _BYTES_PER_HASH_ENTRY = 64
 _MAX_OPENING_BYTES = 32
+_SHORT_TERM_BYTES = 5
 _BEYOND_ASCII = 128
 
 
 class _TermSummary(NamedTuple):
-    """What all terms have in common. Lengths are in bytes, and all code points beyond ASCII count as one."""
+    """What a class of terms has in common. Lengths are in bytes, and all code points beyond ASCII count as one."""
 
     shortest: int
     longest: int
@@ -47,60 +49,67 @@ def join_containing(terms: DataFrame, term: str, texts: DataFrame, text: str) ->
     """
     wanted = terms.select(term).where(F.col(term) != "")
     shapes = materialize(wanted.groupBy(_shape_of(term).alias("_shape")).count())
-    summary = _summarise(shapes)
-    if not summary.code_points:
+    classes = _summarise(shapes)
+    if not classes:
         return texts.drop(text).withColumn(term, F.lit(None).cast("string")).limit(0)
 
-    windows = _windows(_runs(texts, text, summary), shapes, summary)
+    windows = _windows(_runs(texts, text, classes), shapes, classes)
     is_term = F.col("_window") == F.col(term).cast("binary")
-    if summary.hash_table_bytes <= MAX_BROADCAST_TERM_BYTES:
+    if sum(summary.hash_table_bytes for summary in classes) <= MAX_BROADCAST_TERM_BYTES:
         matches = windows.join(F.broadcast(wanted.distinct()), is_term)
     else:
         matches = skew_join(_shaped_like(windows, shapes), wanted.distinct(), is_term)
     return matches.select(*texts.drop(text).columns, term).distinct()
 
 
-def _summarise(shapes: DataFrame) -> _TermSummary:
-    """One small row about all terms, from their distinct shapes and the ``count`` of each."""
+def _summarise(shapes: DataFrame) -> list[_TermSummary]:
+    """One small row about the short terms and one about the others, from their shapes and the ``count`` of each."""
     characters = shapes.select("*", F.posexplode(F.split("_shape", "")).alias("position", "character"))
     size = F.octet_length("_shape")
-    summary = characters.agg(
+    summaries = characters.groupBy(size <= _SHORT_TERM_BYTES).agg(
         F.min(size),
         F.max(size),
         F.min(F.when(F.col("position") == 0, F.length("_shape"))),
         F.collect_set(F.least(F.ascii("character"), F.lit(_BEYOND_ASCII))),
         F.sum(F.when(F.col("position") == 0, F.col("count") * (size + _BYTES_PER_HASH_ENTRY))),
     )
-    return _TermSummary(*summary.first())
+    return [_TermSummary(*values) for _, *values in summaries.collect()]
 
 
-def _runs(texts: DataFrame, text: str, summary: _TermSummary) -> DataFrame:
-    """Replace ``text`` with a ``_run`` for each stretch of the terms' characters that is long enough to hold one."""
+def _runs(texts: DataFrame, text: str, classes: list[_TermSummary]) -> DataFrame:
+    """Replace ``text`` with a ``_run`` for each stretch of a class's characters, if its ``_shortest`` term fits."""
     ranges = {ord("0"): "0-9", _BEYOND_ASCII: r"\x80-\x{10FFFF}"}
-    alphabet = "".join(ranges.get(code, rf"\x{code:02X}") for code in sorted(summary.code_points))
-    run = f"[{alphabet}]{{{min(summary.fewest_characters, _MAX_OPENING_BYTES)},}}+"
-    runs = texts.withColumn("_run", F.explode(F.regexp_extract_all(text, F.lit(run), 0))).drop(text)
-    return runs.where(F.octet_length("_run") >= summary.shortest)
 
+    def runs_of(summary: _TermSummary) -> Column:
+        alphabet = "".join(ranges.get(code, rf"\x{code:02X}") for code in sorted(summary.code_points))
+        run = f"[{alphabet}]{{{min(summary.fewest_characters, _MAX_OPENING_BYTES)},}}+"
+        found = F.regexp_extract_all(text, F.lit(run), 0)
+        return F.struct(F.lit(summary.shortest).alias("_shortest"), found.alias("_run"))
 
-def _windows(runs: DataFrame, shapes: DataFrame, summary: _TermSummary) -> DataFrame:
+    by_class = texts.select("*", F.inline(F.array(*map(runs_of, classes)))).drop(text)
+    return by_class.withColumn("_run", F.explode("_run")).where(F.octet_length("_run") >= F.col("_shortest"))
+
+
+def _windows(runs: DataFrame, shapes: DataFrame, classes: list[_TermSummary]) -> DataFrame:
     """Cut a ``_window`` and its ``_window_shape`` wherever a run opens like a term, as long as that term.
 
     The lengths are looked up by a hash of the opening bytes, in a range that bounds the broadcast however many
     terms there are. A collision only lets a useless window through to the exact join.
     """
-    opening_bytes = min(summary.shortest, _MAX_OPENING_BYTES)
-    opening_buckets = max(MAX_BROADCAST_KEYS // (summary.longest - summary.shortest + 1), 1)
+    opening_buckets = max(MAX_BROADCAST_KEYS // sum(each.longest - each.shortest + 1 for each in classes), 1)
     shape, start, length = F.col("_shape").cast("binary"), F.col("_start"), F.col("_length")
 
-    def opening_at(position: Column) -> Column:
-        return _bucket(F.substring(shape, position, opening_bytes), opening_buckets)
+    def opening_at(position: Column, shortest: Column) -> Column:
+        opening = F.substring(shape, position, F.least(shortest, F.lit(_MAX_OPENING_BYTES)))
+        return shortest.cast("bigint") * opening_buckets + _bucket(opening, opening_buckets)
 
-    lengths = select_named(shapes, _opening=opening_at(F.lit(1)), _length=F.length(shape)).distinct()
+    own_class = F.array_max(F.filter(F.lit([each.shortest for each in classes]), lambda size: size <= F.length(shape)))
+    lengths = select_named(shapes, _opening=opening_at(F.lit(1), own_class), _length=F.length(shape)).distinct()
+    opens_like_term = opening_at(start, F.col("_shortest")) == F.col("_opening")
     return (
         evaluate_once(runs, _bytes=F.col("_run").cast("binary"), _shape=_shape_of("_run").cast("binary"))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(shape) - summary.shortest + 1)))
-        .join(F.broadcast(lengths), (opening_at(start) == F.col("_opening")) & (start + length - 1 <= F.length(shape)))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(shape) - F.col("_shortest") + 1)))
+        .join(F.broadcast(lengths), opens_like_term & (start + length - 1 <= F.length(shape)))
         .withColumn("_window", F.substring("_bytes", start, length))
         .withColumn("_window_shape", F.substring(shape, start, length))
     )
