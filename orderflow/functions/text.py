@@ -32,7 +32,7 @@ def split_on(text: Column | str, separator: str, max_parts: int = -1) -> Column:
     return F.split(text, re.escape(separator), max_parts)
 
 
-def remove(text: Column | str, *literals: str) -> Column:
+def remove(text: Column | str, *literals: Column | str) -> Column:
     """Delete every occurrence of each literal in turn."""
     for literal in literals:
         text = F.replace(text, F.lit(literal))

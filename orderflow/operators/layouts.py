@@ -61,7 +61,7 @@ def list_layout(supplier: str, order_day: Column) -> Layout:
         "purchase_order_date": ordered,
         "remark": remark,
         "bill_to": F.col("bill_to"),
-        "type": order_type(),
+        "type": F.col("order_type"),
     }
 
 
@@ -94,7 +94,7 @@ def matrix_layout(supplier: str) -> Layout:
         "purchase_order_date": ordered,
         "remark": missing,
         "bill_to": F.col("bill_to"),
-        "order_type": order_type(),
+        "order_type": F.col("order_type"),
     }
 
 

@@ -4,19 +4,17 @@ Code, prices and unit sit in the column's header, as in ``Cold >> ($3.50/$40.00/
 carries its columns as ``cells``, a list of header and value, so sheets with any columns share one table.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.dates import iso_timestamp
 from orderflow.functions.numbers import plain_decimal, product
-from orderflow.functions.text import remove, split_on, starts_with_any, strip
-from orderflow.operators.orders import outlet_id, po_number
+from orderflow.functions.text import remove, split_on, strip
+from orderflow.operators.orders import OWN_PREFIXES, is_frozen_item, order_type, outlet_id, po_number
 from orderflow.operators.rows import select_named
 from orderflow.operators.sheets import MATRIX_FIELDS
 from orderflow.operators.skew import skew_join
-from orderflow.profiles import MATRIX_PREFIXES
+from orderflow.profiles import MATRIX_PROFILE, PROFILES, Profile
 
 # The words that mark an outlet column, a column of loose units and a carton.
 OUTLET_MARK, LOOSE_MARK, CARTON = "Outlet", "EA", "CT"
@@ -76,7 +74,7 @@ def filled_cells(forms: DataFrame, *further_columns: str) -> DataFrame:
 
 def distinct_cells(forms: DataFrame) -> DataFrame:
     """The filled item cells, once each however often their row landed. An edited quantity is another cell."""
-    return filled_cells(forms).distinct()
+    return filled_cells(forms, *{OWN_PREFIXES}.intersection(forms.columns)).distinct()
 
 
 def decode_headers(rows: DataFrame) -> DataFrame:
@@ -114,16 +112,17 @@ def decode_headers(rows: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(cells: DataFrame, frozen_prefixes: Sequence[str] = MATRIX_PREFIXES) -> DataFrame:
+def order_lines(cells: DataFrame, profile: Profile = PROFILES[MATRIX_PROFILE]) -> DataFrame:
     """Price each filled cell and assign it to an order. ``reject_reason`` is null for a valid line.
 
     The header is decoded on the line itself, which is cheaper than a join to a price list. An outlet id that
     can't be read becomes 0.
     """
     priced = decode_headers(cells).drop("item_group", "selector", "loose_uom", "price_ea", "price_ct")
-    return priced.withColumns(
+    classed = priced.withColumn("po_no", po_number(is_frozen_item(cells, "item_code", profile.frozen_prefixes)))
+    return classed.drop(OWN_PREFIXES).withColumns(
         {
-            "po_no": po_number(starts_with_any("item_code", frozen_prefixes)),
+            "order_type": order_type(profile.order_types),
             "bill_to": F.coalesce(outlet_id(0), F.lit(0)),
             "ship_to": F.coalesce(outlet_id(1), F.lit(0)),
             "amount": product("unit_price", "quantity"),

@@ -1,14 +1,19 @@
 """What all order forms share: outlets, and the split of a submission into a frozen and a dry order."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.numbers import whole_number
-from orderflow.functions.text import split_on, strip
+from orderflow.functions.text import split_on, starts_with_any, strip
+from orderflow.profiles import ORDER_TYPES
 
-# The suffixes of a submission's two purchase orders, and the ERP's order type for each.
+# The suffixes of a submission's two purchase orders.
 FROZEN_SUFFIX, DRY_SUFFIX = "-F", "-D"
-FROZEN_ORDER_TYPE, DRY_ORDER_TYPE = 1019, 1016
+
+# Form rows may bring prefixes of their own in this column.
+OWN_PREFIXES = "frozen_prefixes"
 
 
 def outlet_token(position: int) -> Column:
@@ -21,6 +26,15 @@ def outlet_id(position: int) -> Column:
     return whole_number(strip(outlet_token(position)))
 
 
+def is_frozen_item(rows: DataFrame, text: str, prefixes: Sequence[str]) -> Column:
+    """Whether the column ``text`` starts with one of the row's own prefixes or, if it has none, of ``prefixes``."""
+    usually = starts_with_any(text, prefixes)
+    if OWN_PREFIXES not in rows.columns:
+        return usually
+    by_own = F.exists(OWN_PREFIXES, lambda prefix: F.startswith(text, prefix))
+    return F.when(F.size(OWN_PREFIXES) > 0, by_own).otherwise(usually)
+
+
 def po_number(is_frozen: Column) -> Column:
     """The purchase order that a line of ``submission_id`` belongs to."""
     return F.concat("submission_id", F.when(is_frozen, FROZEN_SUFFIX).otherwise(DRY_SUFFIX))
@@ -36,9 +50,9 @@ def is_frozen_order() -> Column:
     return F.col("po_no").endswith(FROZEN_SUFFIX)
 
 
-def order_type() -> Column:
-    """The ERP's order type for ``po_no``."""
-    return F.when(is_frozen_order(), FROZEN_ORDER_TYPE).otherwise(DRY_ORDER_TYPE)
+def order_type(types: tuple[int, int] = ORDER_TYPES) -> Column:
+    """The ERP's order type for ``po_no``, given the frozen and the dry one."""
+    return F.when(is_frozen_order(), types[0]).otherwise(types[1])
 
 
 def submission_of_order() -> Column:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.dates import day_first_date
 from orderflow.functions.numbers import QUANTITY, plain_decimal, product
-from orderflow.functions.text import remove, split_on, starts_with_any, strip
-from orderflow.operators.orders import outlet_id, po_number
+from orderflow.functions.text import remove, split_on, strip
+from orderflow.operators.orders import OWN_PREFIXES, is_frozen_item, order_type, outlet_id, po_number
 from orderflow.operators.rows import evaluate_once, first_per_key, last_per_key
-from orderflow.profiles import DEFAULT_PROFILE, PROFILES, Profile
+from orderflow.profiles import CURRENCY, DEFAULT_PROFILE, MATRIX_PROFILE, PROFILES, Profile
 
 # The labels that the form prints around each value.
-PRICE_LABEL, CURRENCY, QUANTITY_LABEL, UNIT_LABEL, TOTAL_LABEL = "Amount: ", " SGD", "Quantity:", ": ", "Total:"
+PRICE_LABEL, QUANTITY_LABEL, UNIT_LABEL, TOTAL_LABEL = "Amount: ", "Quantity:", ": ", "Total:"
 
 REJECT_REASONS = ("bad_outlet", "bad_attributes", "bad_price", "bad_quantity")
 LANDING_ORDER = ("fetched_at", "row_id")
@@ -42,11 +42,11 @@ def has_items() -> Column:
 
 def stated_total() -> Column:
     """The total that a form row itself states, or null if it has no readable one."""
-    text = remove(F.substring_index("products", TOTAL_LABEL, -1), ",", CURRENCY)
+    text = remove(F.substring_index("products", TOTAL_LABEL, -1), ",", f" {CURRENCY}")
     return F.when(F.col("products").contains(TOTAL_LABEL), plain_decimal(text))
 
 
-def parse_pieces(forms: DataFrame) -> DataFrame:
+def parse_pieces(forms: DataFrame, currency: Column | str = CURRENCY) -> DataFrame:
     """One row per piece of ``products`` between closing brackets, totals and empty pieces included.
 
     Price, quantity and unit are taken by position, not by label. The name ends at the first hyphen, so a hyphen
@@ -65,7 +65,7 @@ def parse_pieces(forms: DataFrame) -> DataFrame:
                 "item_name": F.get("_name_rest", 0),
                 "raw_code": F.get("_code_rest", 0),
                 "attribute_count": F.coalesce(F.array_size(attributes), F.lit(0)),
-                "price_text": remove(F.get(attributes, 0), PRICE_LABEL, CURRENCY),
+                "price_text": remove(F.get(attributes, 0), PRICE_LABEL, F.concat(F.lit(" "), F.lit(currency))),
                 "quantity_text": remove(F.get(attributes, 1), QUANTITY_LABEL),
                 "uom": remove(F.get(attributes, 2), UNIT_LABEL),
             }
@@ -77,9 +77,9 @@ def parse_pieces(forms: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(forms: DataFrame) -> DataFrame:
+def parse_lines(forms: DataFrame, currency: Column | str = CURRENCY) -> DataFrame:
     """One row per item of each form row, with its name, code, price, quantity and unit."""
-    return parse_pieces(forms).where("is_item").drop("is_item")
+    return parse_pieces(forms, currency).where("is_item").drop("is_item")
 
 
 def item_fault() -> Column:
@@ -91,11 +91,12 @@ def item_fault() -> Column:
     )
 
 
-def check_lines(forms: DataFrame) -> DataFrame:
+def check_lines(forms: DataFrame, currency: Column | str = CURRENCY) -> DataFrame:
     """The parsed lines with both outlet ids and a ``reject_reason``, which is null for a valid line."""
     outlets = forms.withColumns({"first_id": outlet_id(0), "second_id": outlet_id(1)})
     bad_outlet = F.isnull("first_id") | F.isnull("second_id")
-    return evaluate_once(parse_lines(outlets), reject_reason=F.when(bad_outlet, "bad_outlet").otherwise(item_fault()))
+    reason = F.when(bad_outlet, "bad_outlet").otherwise(item_fault())
+    return evaluate_once(parse_lines(outlets, currency), reject_reason=reason)
 
 
 def order_lines(forms: DataFrame, profiles: Mapping[str, Profile] = PROFILES) -> DataFrame:
@@ -110,11 +111,12 @@ def order_lines(forms: DataFrame, profiles: Mapping[str, Profile] = PROFILES) ->
     ship_to_first = per_profile(lambda profile: profile.ship_to_first, F.lit)
     agreed_price = per_profile(lambda profile: profile.agreed_price, F.lit).cast(QUANTITY)
     is_frozen = per_profile(
-        lambda profile: (profile.classify_on, profile.frozen_prefixes), lambda test: starts_with_any(*test)
+        lambda profile: (profile.classify_on, profile.frozen_prefixes), lambda test: is_frozen_item(forms, *test)
     )
+    currency = per_profile(lambda profile: profile.currency, F.lit)
     first_id, second_id = F.col("first_id"), F.col("second_id")
     return (
-        check_lines(forms.withColumn("delivery_day", day_first_date(F.col("delivery_date"))))
+        check_lines(forms.withColumn("delivery_day", day_first_date(F.col("delivery_date"))), currency)
         .withColumns(
             {
                 "bill_to": F.when(ship_to_first, second_id).otherwise(first_id),
@@ -124,7 +126,8 @@ def order_lines(forms: DataFrame, profiles: Mapping[str, Profile] = PROFILES) ->
             }
         )
         .withColumns({"po_no": po_number(is_frozen), "amount": product("unit_price", "quantity")})
-        .drop("first_id", "second_id", "raw_code", "attribute_count", "price_text", "quantity_text")
+        .withColumn("order_type", per_profile(lambda profile: profile.order_types, order_type))
+        .drop("first_id", "second_id", "raw_code", "attribute_count", "price_text", "quantity_text", OWN_PREFIXES)
     )
 
 
@@ -149,7 +152,7 @@ def _by_profile(
     default = rule(profiles[DEFAULT_PROFILE])
     exceptions = defaultdict(list)
     for name, profile in profiles.items():
-        if rule(profile) != default:
+        if rule(profile) != default and name != MATRIX_PROFILE:
             exceptions[rule(profile)].append(name)
     result = apply(default)
     for value, names in exceptions.items():

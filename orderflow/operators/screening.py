@@ -12,7 +12,8 @@ from orderflow.operators import matrix, product_lines
 from orderflow.operators.orders import is_frozen_order, submission_of_order
 from orderflow.operators.rows import evaluate_once
 from orderflow.operators.skew import salted_join, skew_join
-from orderflow.profiles import PROFILES, Profile
+from orderflow.profiles import MATRIX_PROFILE, PROFILES, Profile
+from orderflow.storage import materialize
 
 
 def exclude_imported(rows: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -32,9 +33,11 @@ def outstanding_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     return skew_join(lines, ledger.selectExpr("po_no AS imported_po_no"), is_settled, "left_anti")
 
 
-def outstanding_matrix_lines(cells: DataFrame, ledger: DataFrame) -> DataFrame:
+def outstanding_matrix_lines(
+    cells: DataFrame, ledger: DataFrame, profiles: Mapping[str, Profile] = PROFILES
+) -> DataFrame:
     """The outstanding lines of filled matrix cells. They go out without a remark, so it is left out of the shuffle."""
-    return outstanding_lines(matrix.order_lines(cells.drop("remark", "access_code")), ledger)
+    return outstanding_lines(matrix.order_lines(cells.drop("remark", "access_code"), profiles[MATRIX_PROFILE]), ledger)
 
 
 def outstanding_list_lines(
@@ -55,6 +58,13 @@ def waiting_list_lines(forms: DataFrame, ledger: DataFrame) -> DataFrame:
     return _keep(product_lines.accepted_lines(open_forms), ~_is_imported())
 
 
+def stored_for_handoff(lines: DataFrame) -> DataFrame:
+    """Materialize outstanding lines, which a run reads several times. Only rejects keep the text they came from."""
+    as_typed = (name for name in ("piece", "outlet") if name in lines.columns)
+    slim = lines.withColumns({name: F.when(F.isnotnull("reject_reason"), F.col(name)) for name in as_typed})
+    return materialize(slim.drop("fetched_at", "file_path", "modified_at", "submission_date"))
+
+
 def _with_import_flags(forms: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add whether each row's submission has its ``frozen_imported`` and its ``dry_imported``."""
     flags = ledger.groupBy(submission_of_order().alias("submission_id")).agg(

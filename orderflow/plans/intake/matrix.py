@@ -1,6 +1,6 @@
 """Intake of quantity-matrix forms."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +9,23 @@ from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.operators import matrix
 from orderflow.operators.layouts import matrix_layout
 from orderflow.operators.rows import where_in
-from orderflow.operators.screening import outstanding_matrix_lines
+from orderflow.operators.screening import outstanding_matrix_lines, stored_for_handoff
+from orderflow.profiles import PROFILES, Profile, load_profiles
 from orderflow.sinks.batches import Batch, default_batch_id
 from orderflow.sources.ledger import imported_orders
 from orderflow.sources.tables import read_table
-from orderflow.storage import job_dir, materialize
+from orderflow.storage import job_dir
 
 MATRIX_IMPORT_ORDER = ("submission_id", "po_no", "header", "submitted_at", "quantity")
 
 MATRIX_ORDERS = "matrix_orders"
 
 
-def take_in(cells: DataFrame, ledger: DataFrame, batch: Batch, supplier: str) -> DataFrame:
+def take_in(
+    cells: DataFrame, ledger: DataFrame, batch: Batch, supplier: str, profiles: Mapping[str, Profile] = PROFILES
+) -> DataFrame:
     """Run the intake over any filled matrix cells, and return the batch as written."""
-    waiting = batch.quarantine_rejects(materialize(outstanding_matrix_lines(cells, ledger)))
+    waiting = batch.quarantine_rejects(stored_for_handoff(outstanding_matrix_lines(cells, ledger, profiles)))
     return batch.hand_off(MATRIX_ORDERS, waiting, matrix_layout(supplier), MATRIX_IMPORT_ORDER)
 
 
@@ -34,6 +37,7 @@ def matrix_orders(
     ledger_dir: str | None = None,
     output_dir: str | None = None,
     sheets: Sequence[str] = (),
+    profiles_file: str | None = None,
     supplier: str = SUPPLIER,
     run_date: date = RUN_DATE,
     batch_id: str | None = None,
@@ -41,9 +45,9 @@ def matrix_orders(
     """Turn matrix forms, whose headers carry codes and prices, into the order lines that still need importing.
 
     Writes a batch of ``matrix_orders``, and files cells that aren't numbers in the ``quarantine``. Stops if the
-    logs can't be read.
+    logs can't be read. ``profiles_file`` may redefine the profile ``matrix``.
     """
     forms = where_in(read_table(spark, data_dir, "matrix_submissions"), "sheet", sheets)
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("matrix", sheets))
     ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
-    return take_in(matrix.distinct_cells(forms), ledger, batch, supplier)
+    return take_in(matrix.distinct_cells(forms), ledger, batch, supplier, load_profiles(spark, profiles_file))

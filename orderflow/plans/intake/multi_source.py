@@ -11,7 +11,7 @@ from orderflow.functions.text import file_label
 from orderflow.operators import matrix
 from orderflow.operators.layouts import copied, list_layout, matrix_as_list_line
 from orderflow.operators.rows import union_all, where_in
-from orderflow.operators.screening import outstanding_list_lines, outstanding_matrix_lines
+from orderflow.operators.screening import outstanding_list_lines, outstanding_matrix_lines, stored_for_handoff
 from orderflow.plans.intake.product_list import IMPORT_ORDER
 from orderflow.profiles import Profile, load_profiles
 from orderflow.sinks.batches import Batch, default_batch_id
@@ -32,9 +32,9 @@ def lines_of_both_layouts(
     """
     ledger = materialize(ledger)
     list_lines = outstanding_list_lines(list_forms, ledger, profiles).withColumn("order_day", F.lit(run_date))
-    matrix_lines = outstanding_matrix_lines(matrix.distinct_cells(matrix_forms), ledger)
+    matrix_lines = outstanding_matrix_lines(matrix.distinct_cells(matrix_forms), ledger, profiles)
     converted = matrix_lines.withColumns({"profile": F.lit("matrix"), **matrix_as_list_line()})
-    return materialize(union_all([list_lines, converted]))
+    return stored_for_handoff(union_all([list_lines, converted]).drop("delivery_date"))
 
 
 def multi_source_orders(

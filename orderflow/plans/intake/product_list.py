@@ -21,13 +21,13 @@ from orderflow.operators.layouts import list_layout, prototype_layout
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.orders import po_number
 from orderflow.operators.rows import evaluate_once, select_named, where_in
-from orderflow.operators.screening import outstanding_list_lines, waiting_list_lines
+from orderflow.operators.screening import outstanding_list_lines, stored_for_handoff, waiting_list_lines
 from orderflow.profiles import AGREED_PRICE, PROFILES, Profile
 from orderflow.sinks.batches import Batch, default_batch_id
 from orderflow.sinks.tables import replace_table, write_table
 from orderflow.sources.ledger import imported_orders
 from orderflow.sources.tables import read_spread
-from orderflow.storage import job_dir, materialize
+from orderflow.storage import job_dir
 
 # The importer needs a workbook's lines sheet by sheet, with each order's lines together.
 IMPORT_ORDER = ("sheet_pos", "po_no", "row_id", "pos")
@@ -39,7 +39,8 @@ def take_in(
     forms: DataFrame, ledger: DataFrame, batch: Batch, supplier: str, profiles: Mapping[str, Profile] = PROFILES
 ) -> DataFrame:
     """Run the intake over any product-list rows, and return the batch as written."""
-    waiting = batch.quarantine_rejects(materialize(outstanding_list_lines(forms, ledger, profiles)))
+    lines = outstanding_list_lines(forms, ledger, profiles).drop("profile", "submitted_at", "delivery_date")
+    waiting = batch.quarantine_rejects(stored_for_handoff(lines))
     layout = list_layout(supplier, F.lit(batch.run_date))
     return batch.hand_off(LIST_ORDERS, waiting, layout, ["workbook", *IMPORT_ORDER])
 

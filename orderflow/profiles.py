@@ -1,8 +1,8 @@
 """The rules that differ from one family of order forms to the next."""
 
 import json
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
@@ -19,8 +19,15 @@ MATRIX_PREFIXES = ("FR", "FSI", "ZF", "RMFR", "RMVES")
 # What fixed-price customers pay for any item in any unit.
 AGREED_PRICE = Decimal("154.80")
 
+# The label after prices on product lists, and the ERP's types of frozen and of dry orders.
+CURRENCY = "SGD"
+ORDER_TYPES = (1019, 1016)
+
 DEFAULT_PROFILE = "standard"
 
+# All matrix forms follow this profile, of which they use the prefixes and the order types. No product list does.
+MATRIX_PROFILE = "matrix"
+
 
 @dataclass(frozen=True)
 class Profile:
@@ -32,6 +39,8 @@ class Profile:
         code_length: If set, codes are stripped and cut to this length instead of losing their spaces.
         agreed_price: If set, it replaces every price on the form.
         ship_to_first: Whether the outlet names the ship-to before the bill-to.
+        currency: The label that follows a price.
+        order_types: The ERP's type for the frozen order and for the dry one.
     """
 
     frozen_prefixes: tuple[str, ...]
@@ -39,10 +48,14 @@ class Profile:
     code_length: int | None = None
     agreed_price: Decimal | None = None
     ship_to_first: bool = False
+    currency: str = CURRENCY
+    order_types: tuple[int, int] = ORDER_TYPES
 
     def __post_init__(self) -> None:
         if self.classify_on not in ("item_code", "item_name"):
             raise ValueError(f"classify_on must be item_code or item_name, not {self.classify_on!r}")
+        if len(self.order_types) != 2:
+            raise ValueError(f"order_types must be the frozen type and the dry type, not {self.order_types!r}")
 
 
 PROFILES: Mapping[str, Profile] = {
@@ -52,6 +65,7 @@ PROFILES: Mapping[str, Profile] = {
     "by_name": Profile(STANDARD_PREFIXES, classify_on="item_name"),
     "legacy": Profile(CORE_PREFIXES, classify_on="item_name", code_length=20),
     "prototype": Profile(CORE_PREFIXES, classify_on="item_name", ship_to_first=True),
+    MATRIX_PROFILE: Profile(MATRIX_PREFIXES),
 }
 
 
@@ -63,7 +77,28 @@ def load_profiles(spark: SparkSession, path: str | None, required: Iterable[str]
     profiles = dict(PROFILES)
     described = json.loads(Location(spark, path).read_text(), parse_float=Decimal) if path else {}
     for name, rules in described.items():
-        profiles[name] = Profile(**{**rules, "frozen_prefixes": tuple(rules["frozen_prefixes"])})
-    if unknown := sorted(set(required) - profiles.keys()):
-        raise ValueError(f"Unknown profiles {unknown}. The known ones are {sorted(profiles)}.")
+        lists = {attribute: tuple(value) for attribute, value in rules.items() if isinstance(value, list)}
+        profiles[name] = Profile(**{**rules, **lists})
+    known = profiles.keys() - {MATRIX_PROFILE}
+    if unknown := sorted(set(required) - known):
+        raise ValueError(f"Unknown profiles {unknown}. The known ones are {sorted(known)}.")
     return profiles
+
+
+def overridden(
+    profiles: Mapping[str, Profile],
+    list_prefixes: Sequence[str] = (),
+    matrix_prefixes: Sequence[str] = (),
+    currency: str | None = None,
+    order_types: Sequence[int] = (),
+) -> Mapping[str, Profile]:
+    """The profiles with each of the given values in place of their own."""
+
+    def changed(profile: Profile, prefixes: Sequence[str]) -> Profile:
+        values = {"frozen_prefixes": tuple(prefixes), "currency": currency, "order_types": tuple(order_types)}
+        return replace(profile, **{attribute: value for attribute, value in values.items() if value})
+
+    return {
+        name: changed(profile, matrix_prefixes if name == MATRIX_PROFILE else list_prefixes)
+        for name, profile in profiles.items()
+    }
