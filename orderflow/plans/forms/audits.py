@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.defaults import RUN_DATE
+from orderflow.functions.dates import day_first_date
 from orderflow.functions.numbers import difference, product, ratio, total
 from orderflow.functions.text import starts_with_any
-from orderflow.operators import product_lines
+from orderflow.operators import matrix, product_lines
 from orderflow.operators.master_data import records, ship_to_sites
 from orderflow.operators.orders import po_number
 from orderflow.operators.rows import evaluate_once, select_named, union_all
-from orderflow.operators.screening import flag_imported, waiting_list_lines
-from orderflow.profiles import PROFILES, STANDARD_PREFIXES
+from orderflow.operators.screening import flag_imported, outstanding_matrix_lines, waiting_list_lines
+from orderflow.profiles import MATRIX_PROFILE, PROFILES, STANDARD_PREFIXES
 from orderflow.sources.ledger import imported_orders
 from orderflow.sources.tables import read_spread, read_table
+from orderflow.storage import materialize
 
 
 def form_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +101,7 @@ def prefix_change_impact(
     unaffected = [
         name
         for name, profile in PROFILES.items()
+        if name != MATRIX_PROFILE
         if profile.classify_on == "item_code" and set(profile.frozen_prefixes) == set(frozen_prefixes)
     ]
     forms = read_spread(spark, data_dir, "list_submissions").where(~F.col("profile").isin(unaffected))
@@ -117,20 +120,26 @@ def overdue_waiting_orders(
 ) -> DataFrame:
     """Waiting orders whose delivery day has passed. The intake never gives up on one, so staff must close them.
 
-    One row per unacknowledged product-list order whose latest readable delivery day lies before ``run_date``, with
-    the lines and the amount that the next run would hand off for it.
+    One row per unacknowledged order of either layout whose delivery day lies before ``run_date``, with the lines and
+    the amount that the next run would hand off for it. The day is that of the submission's last landing that has a
+    readable one.
     """
-    ledger = imported_orders(spark, data_dir, log_dirs)
-    return (
-        waiting_list_lines(read_spread(spark, data_dir, "list_submissions"), ledger)
-        .groupBy("po_no")
-        .agg(
-            F.max("delivery_day").alias("delivery_day"),
-            F.count("*").alias("line_count"),
-            F.sum("amount").alias("amount"),
-        )
-        .where(F.col("delivery_day") < run_date)
-        .withColumn("days_overdue", F.datediff(F.lit(run_date), "delivery_day"))
+    ledger = materialize(imported_orders(spark, data_dir, log_dirs))
+    lists, matrices = (read_table(spark, data_dir, table) for table in ("list_submissions", "matrix_submissions"))
+    waiting = [
+        waiting_list_lines(read_spread(spark, data_dir, "list_submissions"), ledger),
+        outstanding_matrix_lines(matrix.distinct_cells(matrices), ledger).where(F.isnull("reject_reason")),
+    ]
+    sizes = F.count("*").alias("line_count"), F.sum("amount").alias("amount")
+    orders = union_all(waiting).groupBy("submission_id", "po_no").agg(*sizes)
+
+    landings = union_all([lists, matrices]).withColumn("day", day_first_date(F.col("delivery_date")))
+    current = F.max(F.struct(*product_lines.LANDING_ORDER, "day"))["day"].alias("delivery_day")
+    days = landings.dropna(subset="day").groupBy("submission_id").agg(current)
+    return select_named(
+        orders.join(days.where(F.col("delivery_day") < run_date), "submission_id"),
+        "po_no", "delivery_day", "line_count", "amount",
+        days_overdue=F.datediff(F.lit(run_date), "delivery_day"),
     )
 
 
