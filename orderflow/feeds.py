@@ -1,10 +1,12 @@
 """Customers' workbooks that have a shape of their own.
 
-A JSON file describes each such feed under its workbook's file name. Every entry is optional::
+Such feeds are described in the table ``feed_descriptions``, or in a JSON file under their workbooks' file names.
+Every entry is optional::
 
     {"chain.xlsx": {"profile": "narrow", "sheets": ["Orders"], "headers": {"Order Ref": "Submission ID"}}}
 
-``headers`` maps the customer's headers to the usual ones. A workbook without a description is read as it is.
+``headers`` maps the customer's headers to the usual ones, and ``frozen_prefixes`` replaces the prefixes of both
+layouts. An empty list is no setting. A workbook without a description is read as it is.
 """
 
 import json
@@ -14,17 +16,19 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators.rows import last_per_key, select_named
+from orderflow.operators.skew import skew_join
 from orderflow.profiles import DEFAULT_PROFILE
+from orderflow.sources.workbooks import SETTINGS
 from orderflow.storage import Location
 
-_FEEDS = "map<string, struct<profile: string, sheets: array<string>, headers: map<string, string>>>"
-
 
 @dataclass(frozen=True)
 class Feed:
-    """How one customer's workbook differs from an ordinary form download. No ``sheets`` means all."""
+    """How one customer's workbook differs from an ordinary form download."""
 
     profile: str = DEFAULT_PROFILE
+    frozen_prefixes: Sequence[str] = ()
     sheets: Sequence[str] = ()
     headers: Mapping[str, str] = field(default_factory=dict)
 
@@ -35,27 +39,31 @@ def load_feeds(spark: SparkSession, path: str | None) -> Mapping[str, Feed]:
     return {name: Feed(**settings) for name, settings in described.items()}
 
 
-def feed_profile(feeds: Mapping[str, Feed]) -> Column:
-    """The profile that the forms in the row's ``file_name`` follow."""
-    return F.coalesce(_feed_of_workbook(feeds)["profile"], F.lit(DEFAULT_PROFILE))
-
-
-def in_usual_shape(rows: DataFrame, feeds: Mapping[str, Feed]) -> DataFrame:
-    """Keep the rows of each feed's chosen sheets, and give their columns the usual headers."""
-    if not feeds:
-        return rows
-    feed = _feed_of_workbook(feeds)
-
-    def renamed(cell: Column) -> Column:
-        header = F.coalesce(F.try_element_at(feed["headers"], cell["header"]), cell["header"])
-        value = F.when(F.col("row_no") == 0, header).otherwise(cell["value"])
-        return cell.withField("header", header).withField("value", value)
-
-    is_passed_over = (F.size(feed["sheets"]) > 0) & ~F.array_contains(feed["sheets"], F.col("sheet"))
-    return rows.where(~F.coalesce(is_passed_over, F.lit(False))).withColumn("cells", F.transform("cells", renamed))
-
-
-def _feed_of_workbook(feeds: Mapping[str, Feed]) -> Column:
-    """The feed of the row's ``file_name``, or null. The descriptions are a constant of the plan."""
+def with_feeds(downloads: DataFrame, feeds: Mapping[str, Feed]) -> DataFrame:
+    """Give each download the settings of its feed. The descriptions are a constant of the plan."""
     described = json.dumps({name: asdict(feed) for name, feed in feeds.items()})
-    return F.try_element_at(F.from_json(F.lit(described), _FEEDS), "file_name")
+    fields = ", ".join(f"{name}: {kind}" for name, kind in SETTINGS.items())
+    feed = F.try_element_at(F.from_json(F.lit(described), f"map<string, struct<{fields}>>"), "file_name")
+    return downloads.withColumns({name: feed[name] for name in SETTINGS})
+
+
+def with_descriptions(downloads: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Give each download the settings in the latest of its workbook's ``feed_descriptions``.
+
+    Null and empty entries are ignored. If a header is listed twice, its first meaning counts.
+    """
+
+    def filled(name: str) -> Column:
+        return F.filter(name, lambda entry: entry != "")
+
+    pairs = F.filter("headers", lambda pair: (pair["own"] != "") & (pair["standard"] != ""))
+    firsts = F.filter(pairs, lambda pair, index: F.array_position(pairs["own"], pair["own"]) == index + 1)
+    settings = select_named(
+        last_per_key(descriptions, ["file_name"], ["feed_id"]),
+        "file_name",
+        "profile",
+        frozen_prefixes=filled("frozen_prefixes"),
+        sheets=filled("sheets"),
+        headers=F.map_from_entries(firsts),
+    )
+    return skew_join(downloads, settings, "file_name", "left")

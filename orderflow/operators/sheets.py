@@ -38,17 +38,16 @@ MATRIX_FIELDS = {
     "delivery_date": DELIVERY_DATE,
     "remark": REMARK,
 }
-
-_SHEET = ["file_path", "sheet_pos"]
+KNOWN_HEADERS = frozenset({*LIST_FIELDS.values(), *MATRIX_FIELDS.values()})
 
 
 def fits_layout(layout: str) -> Column:
-    """Whether a header row holds all the headers of ``layout``."""
-    return F.size(F.array_except(F.lit(list(LAYOUT_HEADERS[layout])), "cells.value")) == 0
+    """Whether the row's sheet has all the headers of ``layout``."""
+    return F.size(F.array_except(F.lit(list(LAYOUT_HEADERS[layout])), F.map_keys("known_columns"))) == 0
 
 
 def layout_name() -> Column:
-    """The layout of the sheet that a header row tops."""
+    """The layout of the row's sheet."""
     return F.coalesce(*(F.when(fits_layout(layout), layout) for layout in LAYOUT_HEADERS), F.lit("other"))
 
 
@@ -64,16 +63,15 @@ def sheets_where(rows: DataFrame, condition: Column) -> DataFrame:
 
 
 def submissions(rows: DataFrame, fields: Mapping[str, str], is_form: Column) -> DataFrame:
-    """The data rows with a submission id, from the sheets whose header row meets ``is_form``.
+    """The data rows with a submission id, from the sheets that meet ``is_form``. This shuffles nothing.
 
     Each of ``fields`` becomes a column with the value under its header: the leftmost if the header repeats, and
     null if the cell is empty or the column absent.
     """
-    positions = {f"_{name}_column": _find("cells.value", F.lit(header))["col_no"] for name, header in fields.items()}
-    forms = select_named(header_rows(rows).where(is_form), *_SHEET, **positions)
-    values = {name: _find("cells.col_no", F.col(position))["value"] for name, position in zip(fields, positions)}
-    filled = rows.where("row_no > 0").join(forms, _SHEET).withColumns(values)
-    return filled.dropna(subset="submission_id").drop("error", *positions)
+    columns = {name: F.try_element_at("known_columns", F.lit(header)) for name, header in fields.items()}
+    values = {name: _find("cells.col_no", column)["value"] for name, column in columns.items()}
+    filled = rows.where((F.col("row_no") > 0) & is_form).withColumns(values)
+    return filled.dropna(subset="submission_id").drop("error", "is_chosen", "known_columns")
 
 
 def list_submissions(rows: DataFrame) -> DataFrame:

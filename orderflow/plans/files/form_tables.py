@@ -6,19 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.feeds import feed_profile, in_usual_shape, load_feeds
+from orderflow.feeds import load_feeds, with_feeds
 from orderflow.functions.dates import iso_timestamp
 from orderflow.functions.text import fingerprint
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.rows import select_named, union_all
 from orderflow.operators.sheets import LIST_FIELDS, MATRIX_FIELDS, layout_name, list_submissions, matrix_submissions
-from orderflow.operators.skew import skew_join
-from orderflow.sinks.tables import replace_table
+from orderflow.operators.skew import salted_join, skew_join
+from orderflow.profiles import DEFAULT_PROFILE
+from orderflow.sinks.tables import publish_table, require_own_table
 from orderflow.sources.files import workbook_downloads
 from orderflow.sources.tables import SCHEMAS, table_path
 from orderflow.sources.workbooks import DOWNLOAD_ORDER, download_history, sheet_rows
 from orderflow.storage import job_dir, materialize
 
+_OWNER = "land_form_rows"
+
 
 def land_form_rows(
     spark: SparkSession,
@@ -33,17 +36,20 @@ def land_form_rows(
     Every download repeats the rows of the one before. A row lands only with the download in which it is new or
     edited, whose time becomes its ``fetched_at``. The tables go to ``output_dir``, which is then the other jobs'
     ``data_dir``. Returns each sheet's numbers of landed rows and of submissions, and its last landing.
+
+    A table that this job didn't write is never replaced. Its own are replaced only once the new ones are complete,
+    and are then kept in ``<output_dir>/_replaced``.
     """
-    output_dir, feeds = job_dir(spark, output_dir), load_feeds(spark, feeds_file)
-    opened = materialize(sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs)))
-    history, rows = download_history(opened).select("file_path", "before"), in_usual_shape(opened, feeds)
-    tables = {
-        "list_submissions": _list_rows(rows, history, feed_profile(feeds)),
-        "matrix_submissions": _matrix_rows(rows, history),
-    }
-    stored = []
-    for name, landed in tables.items():
-        table = replace_table(landed.select(*StructType.fromDDL(SCHEMAS[name]).names), table_path(output_dir, name))
+    output_dir = job_dir(spark, output_dir)
+    builders = {"list_submissions": _list_rows, "matrix_submissions": _matrix_rows}
+    for name in builders:
+        require_own_table(spark, table_path(output_dir, name), _OWNER)
+    downloads = with_feeds(workbook_downloads(spark, data_dir, workbook_dirs), load_feeds(spark, feeds_file))
+    rows = materialize(sheet_rows(downloads, empty_cells=True))
+    history, stored = download_history(rows).select("file_path", "before"), []
+    for name, build in builders.items():
+        landed = build(rows, history).select(*StructType.fromDDL(SCHEMAS[name]).names)
+        table = publish_table(landed, table_path(output_dir, name), _OWNER)
         stored.append(select_named(table, "workbook", "sheet", "submission_id", "fetched_at", table_name=F.lit(name)))
     return (
         union_all(stored)
@@ -56,8 +62,9 @@ def land_form_rows(
     )
 
 
-def _list_rows(rows: DataFrame, history: DataFrame, profile: Column) -> DataFrame:
+def _list_rows(rows: DataFrame, history: DataFrame) -> DataFrame:
     """The landed product-list rows. They are numbered in order of landing, so later downloads renumber none."""
+    profile = F.coalesce("profile", F.lit(DEFAULT_PROFILE))
     landed = _landed(list_submissions(rows), history, list(LIST_FIELDS)).withColumns(
         {"profile": profile, "submitted_at": iso_timestamp(F.col("submission_date")), "whole_table": F.lit(0)}
     )
@@ -66,15 +73,17 @@ def _list_rows(rows: DataFrame, history: DataFrame, profile: Column) -> DataFram
 
 
 def _matrix_rows(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """The landed matrix rows, with only their filled cells. Moving a column is no edit."""
+    """The landed matrix rows, with a cell for every column. Moving a column or adding an empty one is no edit."""
     forms = matrix_submissions(rows, layout_name() == "matrix")
     forms = forms.withColumn("cells", F.transform("cells", lambda cell: cell.dropFields("col_no")))
-    return _landed(forms, history, [*MATRIX_FIELDS, F.sort_array("cells")])
+    filled = F.filter("cells", lambda cell: cell["value"].isNotNull())
+    return _landed(forms, history, [*MATRIX_FIELDS, F.sort_array(filled)])
 
 
 def _landed(forms: DataFrame, history: DataFrame, content: Sequence[Column | str]) -> DataFrame:
     """The form rows whose ``content`` wasn't on their sheet in the download before."""
     digested = forms.withColumn("digest", fingerprint("sheet", *content))
     earlier = digested.selectExpr("file_path AS before", "digest").distinct()
-    new = skew_join(digested.join(history, "file_path"), earlier, ["before", "digest"], "left_anti")
+    dated = salted_join(digested, history, "file_path", spread_by=["sheet_pos", "row_no"], how="inner")
+    new = skew_join(dated, earlier, ["before", "digest"], "left_anti")
     return new.withColumns({"workbook": F.col("file_name"), "fetched_at": F.col("modified_at")})

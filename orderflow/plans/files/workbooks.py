@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.text import fingerprint
-from orderflow.operators.rows import select_named, where_in
+from orderflow.operators.rows import select_named
 from orderflow.operators.sheets import LIST_FIELDS, SUBMISSION_ID, layout_name, list_submissions, submissions
+from orderflow.operators.skew import salted_join
 from orderflow.sinks.tables import replace_table, write_table
 from orderflow.sources.files import workbook_downloads
-from orderflow.sources.workbooks import download_history, read_newest_sheets, sheet_rows, unreadable
+from orderflow.sources.workbooks import download_history, newest_sheet_rows, sheet_rows, unreadable, with_sheet_choice
 from orderflow.storage import job_dir, materialize
 
 
@@ -62,7 +63,7 @@ def workbook_submissions(
     One row per sheet row that has a submission id, from all sheets, the named ``sheets`` or only the first. Columns
     are found by header, so their order doesn't matter, and one that is absent gives nulls.
     """
-    rows = where_in(read_newest_sheets(spark, data_dir, workbook_dirs), "sheet", sheets)
+    rows = newest_sheet_rows(with_sheet_choice(workbook_downloads(spark, data_dir, workbook_dirs), sheets))
     if first_sheet_only:
         rows = rows.where("sheet_pos = 0")
     table = list_submissions(rows).select("file_name", "sheet_pos", "row_no", "sheet", *LIST_FIELDS)
@@ -92,7 +93,7 @@ def workbook_changes(spark: SparkSession, data_dir: str, *, workbook_dirs: Seque
         .when(F.bool_or(F.col("in_earlier") != F.col("in_later")), "edited")
     )
     return (
-        contents.join(sides, "file_path")
+        salted_join(contents, sides, "file_path", spread_by=["submission_id", "cell"], how="inner")
         .groupBy(*submission, "cell")
         .agg(F.bool_or(~is_later).alias("in_earlier"), F.bool_or(is_later).alias("in_later"))
         .groupBy(*submission)

@@ -1,21 +1,24 @@
 """Intake for customers whose workbooks have a shape of their own, as ``orderflow.feeds`` describes it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import RUN_DATE, SUPPLIER
-from orderflow.feeds import feed_profile, in_usual_shape, load_feeds
+from orderflow.feeds import load_feeds, with_descriptions, with_feeds
 from orderflow.operators import sheets
 from orderflow.operators.layouts import list_layout
+from orderflow.operators.logs import ledger_of
 from orderflow.plans.intake.multi_source import MIXED_IMPORT_ORDER, lines_of_both_layouts
 from orderflow.plans.intake.workbooks import hand_off_workbooks, list_forms, matrix_forms, report_left_out
-from orderflow.profiles import load_profiles
+from orderflow.profiles import Profile, load_profiles
 from orderflow.sinks.batches import Batch
+from orderflow.sources.files import is_success_log, is_workbook, workbook_downloads
 from orderflow.sources.ledger import imported_orders
-from orderflow.sources.workbooks import read_newest_sheets
+from orderflow.sources.tables import read_table
+from orderflow.sources.workbooks import newest_sheet_rows
 from orderflow.storage import job_dir
 
 
@@ -40,17 +43,38 @@ def query_workbook_orders(
     """
     feeds = load_feeds(spark, feeds_file)
     profiles = load_profiles(spark, profiles_file, required=[feed.profile for feed in feeds.values()])
-    batch = Batch(job_dir(spark, output_dir), run_date, batch_id)
+    downloads = with_feeds(workbook_downloads(spark, data_dir, workbook_dirs), feeds)
     ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
+    return _take_in(downloads, ledger, Batch(job_dir(spark, output_dir), run_date, batch_id), profiles, supplier)
 
-    rows = in_usual_shape(read_newest_sheets(spark, data_dir, workbook_dirs), feeds)
-    report_left_out(batch, rows, sheets.layout_name().isin("product_list", "matrix"))
-    lines = lines_of_both_layouts(
-        list_forms(rows, feed_profile(feeds)),
-        matrix_forms(rows, sheets.layout_name() == "matrix"),
-        ledger,
-        run_date,
-        profiles,
-    )
+
+def described_feed_orders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profiles_file: str | None = None,
+    output_dir: str | None = None,
+    supplier: str = SUPPLIER,
+    run_date: date = RUN_DATE,
+    batch_id: str = "described_feeds",
+) -> DataFrame:
+    """Take in the customers' own workbooks in ``feed_files``, each as its latest ``feed_descriptions`` row says.
+
+    This is ``query_workbook_orders`` for more customers than a file of settings can hold. The ledger is that of the
+    feed stations' own logs, and an unknown profile follows the default rules.
+    """
+    files, profiles = read_table(spark, data_dir, "feed_files"), load_profiles(spark, profiles_file)
+    downloads = with_descriptions(files.where(is_workbook()), read_table(spark, data_dir, "feed_descriptions"))
+    ledger = ledger_of(files.where(is_success_log()))
+    return _take_in(downloads, ledger, Batch(job_dir(spark, output_dir), run_date, batch_id), profiles, supplier)
+
+
+def _take_in(
+    downloads: DataFrame, ledger: DataFrame, batch: Batch, profiles: Mapping[str, Profile], supplier: str
+) -> DataFrame:
+    rows = newest_sheet_rows(downloads)
+    report_left_out(batch, downloads, rows, sheets.layout_name().isin("product_list", "matrix"))
+    lists, matrices = list_forms(rows, F.col("profile")), matrix_forms(rows, sheets.layout_name() == "matrix")
+    lines = lines_of_both_layouts(lists, matrices, ledger, batch.run_date, profiles)
     layout = list_layout(supplier, F.col("order_day"))
     return hand_off_workbooks(batch, batch.quarantine_rejects(lines), layout, MIXED_IMPORT_ORDER)

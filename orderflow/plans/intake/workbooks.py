@@ -1,11 +1,13 @@
 """Intake from file to file: downloaded workbooks and logs in, one hand-off workbook per source out.
 
 Only a workbook's newest readable download counts. Broken downloads and sheets of other layouts never stop a run;
-they are listed in its ``unreadable_workbooks`` and ``skipped_sheets``.
+they are listed in its ``unreadable_workbooks`` and ``skipped_sheets``. Older downloads, which need not be opened, are
+listed in ``superseded_workbooks``.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +16,18 @@ from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.functions.text import file_label
 from orderflow.operators import matrix
 from orderflow.operators.layouts import Layout, list_layout, matrix_layout
-from orderflow.operators.rows import is_among, select_named
-from orderflow.operators.screening import outstanding_list_lines, outstanding_matrix_lines
+from orderflow.operators.rows import select_named
+from orderflow.operators.screening import outstanding_list_lines, outstanding_matrix_lines, stored_for_handoff
 from orderflow.operators.sheets import fits_layout, list_submissions, matrix_submissions, sheets_where
 from orderflow.plans.intake.matrix import MATRIX_IMPORT_ORDER
 from orderflow.plans.intake.product_list import IMPORT_ORDER
 from orderflow.profiles import DEFAULT_PROFILE, load_profiles
 from orderflow.sinks.batches import Batch, default_batch_id
 from orderflow.sinks.workbooks import write_workbooks
+from orderflow.sources.files import workbook_downloads
 from orderflow.sources.ledger import imported_orders
-from orderflow.sources.workbooks import read_newest_sheets, unreadable
-from orderflow.storage import job_dir, materialize
+from orderflow.sources.workbooks import newest_sheet_rows, superseded, unreadable, with_sheet_choice
+from orderflow.storage import job_dir, side_by_side
 
 
 def list_forms(rows: DataFrame, profile: Column) -> DataFrame:
@@ -38,10 +41,14 @@ def matrix_forms(rows: DataFrame, is_form: Column) -> DataFrame:
     return matrix_submissions(rows, is_form).withColumnRenamed("file_name", "workbook")
 
 
-def report_left_out(batch: Batch, rows: DataFrame, is_form: Column) -> None:
-    """List the downloads that couldn't be read and the sheets that aren't forms of this run."""
-    batch.report("unreadable_workbooks", unreadable(rows))
-    batch.report("skipped_sheets", sheets_where(rows, ~is_form))
+def report_left_out(batch: Batch, downloads: DataFrame, rows: DataFrame, is_form: Column) -> None:
+    """Account for every download and sheet that gave this run no form rows."""
+    reports = {
+        "unreadable_workbooks": unreadable(rows),
+        "superseded_workbooks": superseded(downloads, rows),
+        "skipped_sheets": sheets_where(rows, ~(is_form & F.col("is_chosen"))),
+    }
+    side_by_side(rows.sparkSession, *(partial(batch.report, *report) for report in reports.items()))
 
 
 def with_source(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -80,11 +87,11 @@ def workbook_order_intake(
     profiles = load_profiles(spark, profiles_file, required=[profile])
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("list_workbooks", sheets))
     ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
-    rows = read_newest_sheets(spark, data_dir, workbook_dirs)
-    is_chosen = is_among("sheet", sheets)
-    report_left_out(batch, rows, fits_layout("product_list") & is_chosen)
-    lines = outstanding_list_lines(list_forms(rows.where(is_chosen), F.lit(profile)), ledger, profiles)
-    waiting = batch.quarantine_rejects(materialize(lines))
+    downloads = with_sheet_choice(workbook_downloads(spark, data_dir, workbook_dirs), sheets)
+    rows = newest_sheet_rows(downloads)
+    report_left_out(batch, downloads, rows, fits_layout("product_list"))
+    lines = outstanding_list_lines(list_forms(rows, F.lit(profile)), ledger, profiles)
+    waiting = batch.quarantine_rejects(stored_for_handoff(lines))
     return hand_off_workbooks(batch, waiting, list_layout(supplier, F.lit(run_date)), IMPORT_ORDER)
 
 
@@ -97,6 +104,7 @@ def workbook_matrix_intake(
     ledger_dir: str | None = None,
     output_dir: str | None = None,
     sheets: Sequence[str] = (),
+    profiles_file: str | None = None,
     supplier: str = SUPPLIER,
     run_date: date = RUN_DATE,
     batch_id: str | None = None,
@@ -105,13 +113,15 @@ def workbook_matrix_intake(
 
     All sheets are read, or the named ``sheets``. Each source with lines gets one workbook in ``handoff_workbooks``,
     and cells that aren't numbers go to the ``quarantine``. Returns the lines written, after their ``file_name`` and
-    ``sheet``.
+    ``sheet``. ``profiles_file`` may redefine the profile ``matrix``.
     """
+    profiles = load_profiles(spark, profiles_file)
     batch = Batch(job_dir(spark, output_dir), run_date, batch_id or default_batch_id("matrix_workbooks", sheets))
     ledger = imported_orders(spark, data_dir, log_dirs, ledger_dir)
-    rows = read_newest_sheets(spark, data_dir, workbook_dirs)
-    is_form = fits_layout("matrix") & is_among("sheet", sheets)
-    report_left_out(batch, rows, is_form)
-    lines = outstanding_matrix_lines(matrix.distinct_cells(matrix_forms(rows, is_form)), ledger)
-    waiting = batch.quarantine_rejects(materialize(lines))
+    downloads = with_sheet_choice(workbook_downloads(spark, data_dir, workbook_dirs), sheets)
+    rows = newest_sheet_rows(downloads)
+    is_form = fits_layout("matrix")
+    report_left_out(batch, downloads, rows, is_form)
+    lines = outstanding_matrix_lines(matrix.distinct_cells(matrix_forms(rows, is_form)), ledger, profiles)
+    waiting = batch.quarantine_rejects(stored_for_handoff(lines))
     return hand_off_workbooks(batch, waiting, matrix_layout(supplier), MATRIX_IMPORT_ORDER)

@@ -1,5 +1,6 @@
 """Plain Parquet tables that a rerun replaces, whole or one partition at a time."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -25,6 +26,29 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def require_own_table(spark: SparkSession, path: str, owner: str) -> None:
+    """Fail if there is something at ``path`` that ``owner`` didn't publish."""
+    table = Location(spark, path)
+    if table.exists() and not (table / f"_WRITTEN_BY_{owner}").exists():
+        raise FileExistsError(f"{path} was not written by {owner}, which therefore won't replace it.")
+
+
+def publish_table(rows: DataFrame, path: str, owner: str) -> DataFrame:
+    """Like ``replace_table``, for a table that other jobs take as their input.
+
+    It is written aside and takes its place only when complete. The one before it is kept in ``_replaced``.
+    """
+    spark, (folder, _, name), version = rows.sparkSession, path.rpartition("/"), uuid.uuid4().hex
+    table, draft = Location(spark, path), Location(spark, f"{folder}/_drafts/{version}-{name}")
+    rows.write.parquet(draft.path)
+    (draft / f"_WRITTEN_BY_{owner}").create()
+    require_own_table(spark, path, owner)
+    if table.exists():
+        table.move_to(Location(spark, f"{folder}/_replaced/{version}-{name}"))
+    draft.move_to(table)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str, covered: Sequence[date] = ()) -> None:
     """Replace the folders of the days that occur in ``column``, and leave the others alone.
 

@@ -1,16 +1,14 @@
 """A table as many XLSX workbooks, written side by side on the executors."""
 
-import re
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType
@@ -21,8 +19,9 @@ from orderflow.operators.rows import select_named, union_all
 from orderflow.operators.skew import full_width
 from orderflow.sinks.versioned import VersionedTable
 from orderflow.sinks.xlsx import DATE, NUMBER, TEXT, SheetColumn, write_sheet
-from orderflow.storage import Location
-from orderflow.tasks import send_with_tasks
+from orderflow.sources.folders import move_if_present
+from orderflow.storage import Location, materialize
+from orderflow.tasks import arrow_path, send_with_tasks
 
 send_with_tasks(__name__)
 
@@ -52,8 +51,9 @@ def write_workbooks(
     Rows beyond ``row_limit`` continue in ``<stem>_part2.xlsx`` and so on, which other tasks write. A file gets its
     name only when it is complete, so a stop leaves no half-written workbook and a retry no second copy.
 
-    Writing the same ``run`` again replaces its workbooks: one that is no longer needed is left with only its header
-    row. A first run without rows writes nothing. ``rows`` is read twice, so it should be materialized.
+    Writing the same ``run`` again replaces its workbooks. Those that it no longer needs are kept in ``_retired``, under
+    an ending that no importer loads. A first run without rows writes nothing. ``rows`` is read twice, so it should be
+    materialized.
     """
     spark, named = rows.sparkSession, rows.withColumn("stem", stem)
     columns = [
@@ -62,7 +62,8 @@ def write_workbooks(
     ]
     values = {column.name: _as_stored(layout[column.name], column.kind) for column in columns}
     sizes = named.groupBy("stem").agg(F.count("*").alias("rows"), F.sum(_most_xml_bytes(values)).alias("bytes"))
-    totals = sizes.agg(F.max("rows"), F.max("bytes"), F.sum(F.ceil(F.col("rows") / row_limit)))
+    sizes = materialize(sizes.withColumn("files", F.ceil(F.col("rows") / row_limit)))
+    totals = sizes.agg(F.max("rows"), F.max("bytes"), F.sum("files"))
     most_rows, most_bytes, file_count = (size or 0 for size in totals.first())
     manifest = VersionedTable(spark, f"{folder}/_manifests/{run}", _MANIFEST)
     if not most_rows and not manifest.exists():
@@ -70,6 +71,9 @@ def write_workbooks(
 
     numbered = named.withColumn("file_no", F.lit(1)) if most_rows <= row_limit else _in_files(named, order, row_limit)
     earlier_files = manifest.read().select(*_FILE)
+    # The files are listed before they are written, so that the next attempt knows them even if this one is stopped.
+    planned = sizes.select("stem", F.explode(F.sequence(F.lit(1), "files")).alias("file_no"))
+    manifest.append(union_all([manifest.read().limit(0), planned]))
     # Every task starts a Python worker, so a few files get only as many tasks as keep them apart when hashed.
     tasks = min(max(file_count**2, 1), full_width(rows))
     by_file = (
@@ -79,7 +83,7 @@ def write_workbooks(
     )
     writer = _Writer(Location(spark, folder).qualified(), sheet, columns, huge=most_bytes > zipfile.ZIP64_LIMIT)
     written = select_named(by_file, *_FILE, "is_row", **values).mapInArrow(writer.write_all, _MANIFEST)
-    manifest.replace(written.where("row_count > 0"))
+    manifest.replace(written)
     return manifest.read()
 
 
@@ -128,15 +132,20 @@ class _Writer:
     huge: bool
 
     def write_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Write a task's workbooks, and yield a row of the manifest for each."""
+        """Write a task's workbooks, and yield a row of the manifest for each. Those without rows are retired."""
         for (stem, file_no), stretches in groupby(_stretches(batches), itemgetter(0)):
             name = f"{stem}.xlsx" if file_no == 1 else f"{stem}_part{file_no}.xlsx"
-            row_count = self._publish(name, (values for _, values in stretches))
+            filled = (values for _, values in stretches if len(values))
+            first = next(filled, None)
+            if first is None:
+                move_if_present(f"{self.folder}/{name}", f"{self.folder}/_retired/{name}.{uuid.uuid4().hex[:12]}")
+                continue
+            row_count = self._publish(name, chain([first], filled))
             yield pa.record_batch({"stem": [stem], "file_no": [file_no], "file_name": [name], "row_count": [row_count]})
 
     def _publish(self, name: str, batches: Iterable[pa.RecordBatch]) -> int:
         """Write a hidden draft, and give it its name once it is complete."""
-        file_system, path = self._open_folder()
+        file_system, path = arrow_path(self.folder)
         file_system.create_dir(path)
         draft = f"{path}/.{uuid.uuid4().hex}.draft"
         stream = file_system.open_output_stream(draft)
@@ -148,9 +157,3 @@ class _Writer:
             raise
         file_system.move(draft, f"{path}/{name}")
         return row_count
-
-    def _open_folder(self) -> tuple[fs.FileSystem, str]:
-        """Arrow's file system and path for the folder as Hadoop names it."""
-        if self.folder.startswith("file:"):
-            return fs.LocalFileSystem(), self.folder.removeprefix("file:")
-        return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.folder))

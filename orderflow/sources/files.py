@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.rows import select_named, union_all
+from orderflow.sources.folders import list_files
 from orderflow.sources.tables import STRICT_READ, STRICT_STREAM, read_spread, read_table
-from orderflow.storage import Location
+from orderflow.storage import Location, materialize
 
 SUCCESS_FOLDER = "done"
 ERROR_FOLDER = "errors"
@@ -65,14 +66,28 @@ def stream_folder(spark: SparkSession, path: str, folder: str) -> DataFrame:
     return _as_landed(_arriving_files(spark, path), folder, _depth_of(spark, path))
 
 
-def stream_stations(spark: SparkSession, path: str) -> DataFrame:
+def note_empty_files(spark: SparkSession, path: str, notes_dir: str) -> None:
+    """Add to ``notes_dir`` the empty files of the stations below ``path`` that it doesn't list yet."""
+    root = Location(spark, path)
+    stations = spark.createDataFrame([((root / name).qualified(),) for name in root.names()], "directory string")
+    as_read = ("file_path AS path", "modified_at AS modificationTime", "size AS length", "X'' AS content")
+    empty = list_files(stations, recursive=True).where("size = 0").selectExpr(*as_read)
+    has_notes = bool(Location(spark, notes_dir).names())
+    new = materialize(empty.join(spark.read.parquet(notes_dir), "path", "left_anti") if has_notes else empty)
+    if not has_notes or not new.isEmpty():
+        new.hint("rebalance").write.mode("append").parquet(notes_dir)
+
+
+def stream_stations(spark: SparkSession, path: str, notes_dir: str) -> DataFrame:
     """The files that arrive at ``<path>/<station>/<folder>/…``, as a stream of ``landed_files`` rows.
 
-    A subfolder such as ``done/old`` is a folder of its own, except below the forms, which are filed by time.
+    A subfolder such as ``done/old`` is a folder of its own, except below the forms, which are filed by time. Spark
+    reads nothing from an empty file, so those come from what ``note_empty_files`` has put into ``notes_dir``.
     """
     all_steps = F.regexp_extract_all("path", F.lit(_PATH_STEP), 0)
     steps = F.slice(all_steps, _depth_of(spark, path) + 1, F.size(all_steps))
-    files = _arriving_files(spark, path).withColumn("steps", steps).where("size(steps) >= 3")
+    empty = spark.readStream.schema(_BINARY_FILE_SCHEMA).options(**STRICT_STREAM).parquet(notes_dir)
+    files = _arriving_files(spark, path).unionByName(empty).withColumn("steps", steps).where("size(steps) >= 3")
     folder = F.array_join(F.slice("steps", 2, F.size("steps") - 2), "/")
     return select_named(
         files,

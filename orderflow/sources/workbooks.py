@@ -1,18 +1,23 @@
-"""Many downloaded workbooks as one table of sheet rows. Each file is opened by one task."""
+"""Many downloaded workbooks as one table of sheet rows. Each file is opened by one task.
 
+Beside its ``content``, a download may have the columns of ``SETTINGS``. The reader unpacks only the chosen ``sheets``
+(all if there are none), gives columns the usual ``headers``, and copies the other settings to every row.
+"""
+
+from collections import deque
 from collections.abc import Iterator, Sequence
-from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.rows import last_per_key
-from orderflow.operators.skew import full_width, narrowed_to, skew_join
-from orderflow.sources.files import workbook_downloads
-from orderflow.sources.tables import is_large
+from orderflow.operators.sheets import KNOWN_HEADERS
+from orderflow.operators.skew import deal_out, is_broadcast, narrowed_to, skew_join
 from orderflow.sources.xlsx import UnreadableWorkbook, read_rows
 from orderflow.storage import materialize
 from orderflow.tasks import send_with_tasks
@@ -21,53 +26,47 @@ send_with_tasks(__name__)
 
 DOWNLOAD = ("file_path", "file_name", "modified_at")
 DOWNLOAD_ORDER = ("modified_at", "file_path")
+SETTINGS = {
+    "profile": "string",
+    "frozen_prefixes": "array<string>",
+    "sheets": "array<string>",
+    "headers": "map<string, string>",
+}
 
 _SHEET_ROWS = """
-    file_path string, file_name string, modified_at timestamp_ntz, sheet_pos int, sheet string, row_no int,
+    file_path string, file_name string, modified_at timestamp_ntz, profile string, frozen_prefixes array<string>,
+    sheet_pos int, sheet string, is_chosen boolean, known_columns map<string, int>, row_no int,
     cells array<struct<col_no: int, header: string, value: string>>, error string"""
-_SHEET_ROWS_IN_ARROW = pa.schema(
-    {
-        "file_path": pa.string(),
-        "file_name": pa.string(),
-        "modified_at": pa.timestamp("us"),
-        "sheet_pos": pa.int32(),
-        "sheet": pa.string(),
-        "row_no": pa.int32(),
-        "cells": pa.list_(pa.struct({"col_no": pa.int32(), "header": pa.string(), "value": pa.string()})),
-        "error": pa.string(),
-    }
-)
-_ROWS_PER_BATCH = 2_000
+_ROWS_PER_BATCH, _BATCHES_HELD = 2_000, 16
 _NEWEST_TRIED_FIRST = 3
 
 
-def sheet_rows(downloads: DataFrame) -> DataFrame:
-    """One row per non-empty row of every sheet, with its non-empty ``cells`` from left to right.
+def with_sheet_choice(downloads: DataFrame, sheets: Sequence[str]) -> DataFrame:
+    """Choose the same sheets in every download. No sheets means all."""
+    return downloads.withColumn("sheets", F.lit(list(sheets))) if sheets else downloads
 
-    Every sheet has a row 0, its header row, even if it is blank. A download that can't be read gives a single row
-    with an ``error`` and no sheet.
-    """
-    spread = downloads.select(*DOWNLOAD, "content").repartition(full_width(downloads), "file_path")
-    return spread.mapInArrow(_open_downloads, _SHEET_ROWS)
 
+def sheet_rows(downloads: DataFrame, empty_cells: bool = False) -> DataFrame:
+    """One row per non-empty row of every chosen sheet, with its non-empty ``cells`` from left to right.
 
-def read_newest_sheets(spark: SparkSession, data_dir: str, workbook_dirs: Sequence[str] = ()) -> DataFrame:
-    """The ``newest_sheet_rows`` of the downloads in ``workbook_dirs`` if given, and otherwise in ``landed_files``."""
-    long_history = bool(workbook_dirs) or is_large(spark, data_dir, "landed_files")
-    return newest_sheet_rows(workbook_downloads(spark, data_dir, workbook_dirs), long_history)
+    Every sheet has a row 0, its header row, even if it is blank or not chosen. Every row has the ``known_columns`` of
+    its sheet, which give the leftmost column under each of the forms' own headers. With ``empty_cells``, it also has
+    a cell for every other column with a header. A download that can't be read gives a single row with an ``error``.
+    """
+    return _open(deal_out(_for_reading(downloads), "file_path"), empty_cells=empty_cells)
 
 
-def newest_sheet_rows(downloads: DataFrame, long_history: bool = False) -> DataFrame:
+def newest_sheet_rows(downloads: DataFrame) -> DataFrame:
     """Like ``sheet_rows``, but for each workbook's newest readable download only. The result is materialized.
 
     Downloads are full snapshots, so a task opens a workbook's newest few in turn and stops at the first that it can
     read. Only if all of those are broken are the older ones opened. Every broken download met keeps its error row.
 
-    In a ``long_history`` the few are first chosen by name and time, which keeps the others' content out of the shuffle.
+    In a long history the few are first chosen by name and time, which keeps the others' content out of the shuffle.
     """
-    newest = _newest_few(narrowed_to(downloads, _newest_few(downloads), "file_path") if long_history else downloads)
-    in_turn = newest.repartition(full_width(newest), "file_name").sortWithinPartitions("file_name", "age").drop("age")
-    rows = materialize(in_turn.mapInArrow(partial(_open_downloads, one_per_workbook=True), _SHEET_ROWS))
+    recent = downloads if is_broadcast(downloads) else narrowed_to(downloads, _newest_few(downloads), "file_path")
+    in_turn = deal_out(_newest_few(recent), "file_name").sortWithinPartitions("file_name", "age")
+    rows = materialize(_open(in_turn.drop("age"), one_per_workbook=True))
 
     exhausted = unreadable(rows).groupBy("file_name").count().where(F.col("count") == _NEWEST_TRIED_FIRST)
     if exhausted.isEmpty():
@@ -75,7 +74,7 @@ def newest_sheet_rows(downloads: DataFrame, long_history: bool = False) -> DataF
     older = skew_join(downloads, exhausted, "file_name", "left_semi").join(unreadable(rows), "file_path", "left_anti")
     fallback = materialize(sheet_rows(older))
     wanted = last_per_key(readable(fallback), ["file_name"], DOWNLOAD_ORDER).select("file_path")
-    kept = fallback.join(wanted.union(unreadable(fallback).select("file_path")), "file_path", "left_semi")
+    kept = skew_join(fallback, wanted.union(unreadable(fallback).select("file_path")), "file_path", "left_semi")
     return rows.unionByName(materialize(kept))
 
 
@@ -89,45 +88,90 @@ def readable(rows: DataFrame) -> DataFrame:
     return rows.where("sheet_pos = 0 AND row_no = 0").select(*DOWNLOAD)
 
 
+def superseded(downloads: DataFrame, rows: DataFrame) -> DataFrame:
+    """The downloads that are neither ``readable`` nor ``unreadable`` among the rows, as a newer one made them moot."""
+    met = rows.where("error IS NOT NULL OR (sheet_pos = 0 AND row_no = 0)").select("file_path")
+    return downloads.select(*DOWNLOAD).join(met, "file_path", "left_anti")
+
+
 def download_history(rows: DataFrame) -> DataFrame:
     """The readable downloads among the sheet rows, each with the path of its workbook's one ``before``, if any."""
     history = OrderedGroups.of(readable(rows), ["file_name"], DOWNLOAD_ORDER)
     return history.with_previous("before", F.col("file_path")).rows
 
 
-def _newest_few(downloads: DataFrame) -> DataFrame:
-    """Each workbook's newest downloads, with their ``age`` from 1. Spark applies the limit before the shuffle too."""
-    newest_first = Window.partitionBy("file_name").orderBy(*map(F.desc, DOWNLOAD_ORDER))
-    ranked = downloads.select(*DOWNLOAD, "content", F.row_number().over(newest_first).alias("age"))
-    return ranked.where(F.col("age") <= _NEWEST_TRIED_FIRST)
+def is_blank_workbook(content: Column) -> Column:
+    """Whether a workbook is readable and has nothing below its header rows. It is read only as far as needed."""
 
+    @F.arrow_udf("boolean")
+    def are_blank(contents: pa.Array) -> pa.Array:
+        return pa.array([_is_blank(one.as_py()) for one in contents], pa.bool_())
 
-def _open_downloads(batches: Iterator[pa.RecordBatch], one_per_workbook: bool = False) -> Iterator[pa.RecordBatch]:
-    """Open a task's downloads in turn. With ``one_per_workbook``, those after a readable one are passed over."""
-    last_read = None
-    for download in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows)):
-        content = download.pop("content")
-        if one_per_workbook and download["file_name"] == last_read:
-            continue
-        try:
-            yield from _whole_workbook(download, content)
-            last_read = download["file_name"]
-        except UnreadableWorkbook as damage:
-            yield pa.RecordBatch.from_pylist([{**download, "error": str(damage)}], _SHEET_ROWS_IN_ARROW)
+    return are_blank(content)
 
 
-def _whole_workbook(download: dict, content: bytes) -> list[pa.RecordBatch]:
-    """A damaged workbook must give no rows at all, so they are held back, packed as Arrow, until its end."""
-    rows, batches = _rows_with_headers(download, content), []
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        batches.append(pa.RecordBatch.from_pylist(chunk, _SHEET_ROWS_IN_ARROW))
-    return batches
+def _is_blank(content: bytes) -> bool:
+    try:
+        return all(row.row_no == 0 for row in read_rows(content))
+    except UnreadableWorkbook:
+        return False
 
 
-def _rows_with_headers(download: dict, content: bytes) -> Iterator[dict]:
-    headers = {}
-    for sheet_pos, sheet, row_no, values in read_rows(content):
+def _for_reading(downloads: DataFrame) -> DataFrame:
+    absent = {name: F.lit(None).cast(kind) for name, kind in SETTINGS.items() if name not in downloads.columns}
+    return downloads.withColumns(absent).select(*DOWNLOAD, *SETTINGS, "content")
+
+
+def _newest_few(downloads: DataFrame) -> DataFrame:
+    """Each workbook's newest downloads, with their ``age`` from 1. Spark applies the limit before the shuffle too."""
+    newest_first = Window.partitionBy("file_name").orderBy(*map(F.desc, DOWNLOAD_ORDER))
+    ranked = _for_reading(downloads).withColumn("age", F.row_number().over(newest_first))
+    return ranked.where(F.col("age") <= _NEWEST_TRIED_FIRST)
+
+
+def _open(downloads: DataFrame, one_per_workbook: bool = False, empty_cells: bool = False) -> DataFrame:
+    """Open each task's downloads in turn. With ``one_per_workbook``, those after a readable one are passed over."""
+    schema = StructType.fromDDL(_SHEET_ROWS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def in_batches(download: dict) -> Iterator[pa.RecordBatch]:
+        rows = _rows_with_headers(download, empty_cells)
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    def whole_or_nothing(download: dict) -> Iterator[pa.RecordBatch]:
+        # A damaged workbook must give no rows at all. One that is too long to hold back is first read to its end.
+        batches = in_batches(download)
+        held = list(islice(batches, _BATCHES_HELD))
+        if len(held) == _BATCHES_HELD:
+            deque(read_rows(download["content"]), maxlen=0)
+        yield from held
+        yield from batches
+
+    def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_read = None
+        for download in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch))):
+            if one_per_workbook and download["file_name"] == last_read:
+                continue
+            try:
+                yield from whole_or_nothing(download)
+                last_read = download["file_name"]
+            except UnreadableWorkbook as damage:
+                yield pa.RecordBatch.from_pylist([{**download, "error": str(damage)}], arrow_schema)
+
+    return downloads.mapInArrow(open_all, schema)
+
+
+def _rows_with_headers(download: dict, empty_cells: bool) -> Iterator[dict]:
+    usual, headers, about_sheet = dict(download["headers"] or ()), {}, {}
+    for sheet_pos, sheet, row_no, values in read_rows(download["content"]):
         if row_no == 0:
-            headers = values
-        cells = [(col_no, headers.get(col_no), value) for col_no, value in sorted(values.items())]
-        yield {**download, "sheet_pos": sheet_pos, "sheet": sheet, "row_no": row_no, "cells": cells}
+            headers = values = {col_no: usual.get(header, header) for col_no, header in sorted(values.items())}
+            known = {header: col_no for col_no, header in reversed(headers.items()) if header in KNOWN_HEADERS}
+            is_chosen = not download["sheets"] or sheet in download["sheets"]
+            about_sheet = {"sheet_pos": sheet_pos, "sheet": sheet, "is_chosen": is_chosen, "known_columns": known}
+        elif not about_sheet["is_chosen"]:
+            continue
+        columns = sorted(values.keys() | headers.keys() if empty_cells else values)
+        cells = [(col_no, headers.get(col_no), values.get(col_no)) for col_no in columns]
+        yield {**download, **about_sheet, "row_no": row_no, "cells": cells}

@@ -4,7 +4,10 @@ import copy
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
@@ -39,6 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run independent writes at the same time, as a small one leaves most of the cluster idle."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            running.result()
+
+
 class Location:
     """A file or folder, reached through Hadoop's file system with the session's credentials."""
 
@@ -94,6 +104,12 @@ class Location:
         if not self._fs.rename(draft, self._hadoop_path):
             raise FileExistsError(self.path)
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. Nothing is ever replaced."""
+        self._fs.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"{self.path} can't be moved to {target.path}")
+
     def set_modified(self, epoch_millis: int) -> None:
         """Change the file's time, on file systems that allow it."""
         self._fs.setTimes(self._hadoop_path, epoch_millis, -1)

@@ -15,10 +15,24 @@ from orderflow.sinks.versioned import VersionedTable
 from orderflow.storage import Location, materialize
 
 
-def run_writer(writer: DataStreamWriter, checkpoint: str, poll_seconds: int | None = None) -> None:
-    """Run a stream until all that has landed is done, or for good at intervals of ``poll_seconds``."""
+def run_writer(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    poll_seconds: int | None = None,
+    meanwhile: Callable[[], None] = lambda: None,
+) -> None:
+    """Run a stream until all that has landed is done, or for good at intervals of ``poll_seconds``.
+
+    ``meanwhile`` is called at the same intervals.
+    """
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+    stream = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    try:
+        while poll_seconds and not stream.awaitTermination(poll_seconds):
+            meanwhile()
+        stream.awaitTermination()
+    finally:
+        stream.stop()
 
 
 def run_stream(

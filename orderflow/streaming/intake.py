@@ -28,8 +28,10 @@ from orderflow.operators.screening import (
     outstanding_lines,
     outstanding_list_lines,
     outstanding_matrix_lines,
+    stored_for_handoff,
 )
 from orderflow.operators.sheets import fits_layout
+from orderflow.operators.skew import skew_join
 from orderflow.plans.intake.matrix import MATRIX_IMPORT_ORDER
 from orderflow.plans.intake.product_list import IMPORT_ORDER
 from orderflow.plans.intake.workbooks import list_forms, report_left_out, with_source
@@ -45,6 +47,9 @@ from orderflow.streaming.increments import batch_of_increment, run_stream
 
 _WAITING_LINES = f"file_name string, sheet string, {LIST_LAYOUT_SCHEMA}"
 
+# Stored lines and downloads lie in this many parts by workbook. A table must keep the number that it began with.
+_WORKBOOK_PARTS = 64
+
 
 def stream_order_intake(
     spark: SparkSession,
@@ -85,6 +90,7 @@ def stream_matrix_intake(
     landing_dir: str | None = None,
     ledger_dir: str | None = None,
     output_dir: str | None = None,
+    profiles_file: str | None = None,
     supplier: str = SUPPLIER,
     run_date: date = RUN_DATE,
     poll_seconds: int | None = None,
@@ -97,7 +103,7 @@ def stream_matrix_intake(
     """
     output_dir, table = job_dir(spark, output_dir), "streamed_matrix_orders"
     ledger, layout = _ledger(spark, data_dir, ledger_dir, poll_seconds), matrix_layout(supplier)
-    replay_dir = f"{output_dir}/replays/{table}"
+    profiles, replay_dir = load_profiles(spark, profiles_file), f"{output_dir}/replays/{table}"
     forms = arrivals(spark, data_dir, "matrix_submissions", landing_dir, replay_dir, needed=matrix.without_null_cells)
     cells = matrix.filled_cells(forms)
     seen = VersionedTable(spark, f"{output_dir}/seen_matrix_cells", "digest binary")
@@ -107,7 +113,7 @@ def stream_matrix_intake(
             return
         # A batch distinct drops copies before the shuffle, where the stream's own would send them all to one task.
         distinct = increment.distinct().withColumn("digest", fingerprint(*cells.columns))
-        lines = outstanding_matrix_lines(distinct, ledger.orders(increment))
+        lines = outstanding_matrix_lines(distinct, ledger.orders(increment), profiles)
         unseen = materialize(lines.join(seen.read_for(distinct, "digest"), "digest", "left_anti"))
         batch = batch_of_increment(spark, output_dir, table, number, _today(run_date, poll_seconds))
         batch.hand_off(table, batch.quarantine_rejects(unseen), layout, MATRIX_IMPORT_ORDER)
@@ -135,7 +141,7 @@ def stream_workbook_intake(
 
     Downloads arrive as files below ``workbook_dir``, or as ``landed_files`` rows in ``landing_dir``. A readable one
     replaces all lines of its workbook, unless a newer one was seen. Each increment also drops the lines that have
-    been acknowledged since.
+    been acknowledged since. It rewrites only the parts of the table in which something changes.
     """
     profiles = load_profiles(spark, profiles_file, required=[profile])
     output_dir, ledger = job_dir(spark, output_dir), _ledger(spark, data_dir, ledger_dir, poll_seconds)
@@ -143,22 +149,26 @@ def stream_workbook_intake(
         landed = stream_folder(spark, workbook_dir, FORMS_FOLDER).where(is_workbook())
     else:
         landed = arriving_files(spark, data_dir, is_workbook(), landing_dir, f"{output_dir}/replays/waiting_lines")
-    waiting = VersionedTable(spark, f"{output_dir}/waiting_lines", _WAITING_LINES)
-    in_force = VersionedTable(spark, f"{output_dir}/downloads_in_force", landed.select(*DOWNLOAD).schema)
+    part = F.pmod(F.xxhash64("file_name"), F.lit(_WORKBOOK_PARTS)).cast("string")
+    waiting = VersionedTable(spark, f"{output_dir}/waiting_lines", _WAITING_LINES, part)
+    in_force = VersionedTable(spark, f"{output_dir}/downloads_in_force", landed.select(*DOWNLOAD).schema, part)
 
     def handle(downloads: DataFrame, number: int) -> None:
         if in_force.has_reached(number):
             return
         batch = batch_of_increment(spark, output_dir, "waiting_lines", number, _today(run_date, poll_seconds))
         rows = newest_sheet_rows(_newer_than(downloads, in_force.read()))
-        report_left_out(batch, rows, fits_layout("product_list"))
+        report_left_out(batch, downloads, rows, fits_layout("product_list"))
         forms = list_forms(rows, F.lit(profile))
-        fresh = batch.quarantine_rejects(materialize(outstanding_list_lines(forms, ledger.orders(forms), profiles)))
-
+        lines = stored_for_handoff(outstanding_list_lines(forms, ledger.orders(forms), profiles))
+        fresh = with_source(batch.quarantine_rejects(lines), list_layout(supplier, F.lit(batch.run_date)))
+
+        orders = waiting.read().select("file_name", "po_no").distinct()
+        settled = materialize(orders.join(ledger.read_for(orders, "po_no"), "po_no", "left_semi"))
+        changing = waiting.parts_of(settled.select("file_name").union(readable(rows).select("file_name")))
+        untouched = skew_join(waiting.read(changing), readable(rows), "file_name", "left_anti")
+        waiting.replace(exclude_imported(untouched, settled).unionByName(fresh), parts=changing)
         # The downloads are recorded last. Until then a retry replaces the same workbooks' lines again.
-        untouched = waiting.read().join(readable(rows), "file_name", "left_anti")
-        kept = exclude_imported(untouched, ledger.read_for(untouched, "po_no"))
-        waiting.replace(kept.unionByName(with_source(fresh, list_layout(supplier, F.lit(batch.run_date)))))
         in_force.upsert(readable(rows), "file_name", number)
 
     run_stream(landed, handle, f"{waiting.path}/checkpoint", poll_seconds)

@@ -1,9 +1,12 @@
 """Support for the few steps that run Python inside Spark tasks."""
 
+import re
 import sys
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 
 
@@ -25,4 +28,11 @@ def in_chunks(batches: Iterator[pa.RecordBatch], rows_per_chunk: int) -> Iterato
         yield pa.Table.from_batches(held)
 
 
+def arrow_path(address: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for an absolute path or an address as Hadoop writes it, without percent escapes."""
+    if address.startswith(("file:", "/")):
+        return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe="/:@"))
+
+
 send_with_tasks(__name__)

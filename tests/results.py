@@ -37,7 +37,7 @@ def query(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
 
 def stored_column(folder: str | Path, column: str) -> list:
     """A column of the Parquet files below a folder, in the order of the files and of their rows."""
-    files = sorted(Path(folder).rglob("*.parquet"))
+    files = sorted(filter(Path.is_file, Path(folder).rglob("*.parquet")))
     return [value for file in files for value in pq.ParquetFile(file).read([column])[column].to_pylist()]
 
 

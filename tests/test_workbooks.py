@@ -17,8 +17,8 @@ from orderflow.operators.layouts import copied
 from orderflow.operators.sheets import LIST_FIELDS
 from orderflow.plans.files.form_tables import land_form_rows
 from orderflow.plans.files.workbooks import list_sheets, scan_workbooks, workbook_changes, workbook_submissions
-from orderflow.plans.forms.matrix import unpivot_matrix
-from orderflow.plans.intake.feeds import query_workbook_orders
+from orderflow.plans.forms.matrix import matrix_empty_columns, unpivot_matrix
+from orderflow.plans.intake.feeds import described_feed_orders, query_workbook_orders
 from orderflow.plans.intake.workbooks import workbook_matrix_intake, workbook_order_intake
 from orderflow.sinks.workbooks import write_workbooks
 from orderflow.sources.tables import read_table
@@ -164,6 +164,40 @@ def test_form_rows_land_when_they_are_new_or_edited(spark, tables, out, tiny_hot
     assert bag(unpivot_matrix(spark, out), "submission_id", "outlet", "quantity") == bag([("9", "1-2", 4)])
 
 
+def test_landed_matrix_rows_keep_their_empty_columns_and_a_rebuild_keeps_the_old_table(spark, tables, out):
+    grid = [[*MATRIX_HEADERS[:2], "Unused", CORN_LOOSE], ["9", "T1", None, "4"]]
+    files = [download("a.xlsx", "2025-03-01", {"Grid": grid})]
+    land_form_rows(spark, tables(landed_files=files), output_dir=out)
+    files.append(download("a.xlsx", "2025-03-02", {"Grid": [[*grid[0], "Added"], grid[1]]}))
+
+    land_form_rows(spark, tables(landed_files=files), output_dir=out)
+
+    assert bag(matrix_empty_columns(spark, out), "header", "cell_count", "is_empty") == bag(
+        [("Unused", 1, True), (CORN_LOOSE, 1, False)]
+    )
+    assert stored_column(f"{out}/_replaced", "submission_id") == ["9"]
+
+
+def test_form_tables_from_elsewhere_are_never_replaced(spark, tables):
+    files = [download("a.xlsx", "2025-03-01", {"S": orders("1")})]
+    data_dir = tables(list_submissions=[form("kept")], landed_files=files)
+
+    with pytest.raises(FileExistsError):
+        land_form_rows(spark, data_dir, output_dir=data_dir)
+
+    assert values(read_table(spark, data_dir, "list_submissions"), "submission_id") == ["kept"]
+
+
+def test_the_reports_account_for_every_download_that_was_not_used(spark, tables, out):
+    contents = [b"", {"S": orders("old")}, b"", b"", {"S": orders("used")}, b""]
+    files = [download("a.xlsx", f"2025-03-0{day}", content) for day, content in enumerate(contents, 1)]
+
+    assert values(workbook_order_intake(spark, tables(landed_files=files), output_dir=out), "po_no") == ["used-D"]
+
+    assert [when.day for when in stored_column(f"{out}/unreadable_workbooks", "modified_at")] == [6]
+    assert sorted(when.day for when in stored_column(f"{out}/superseded_workbooks", "modified_at")) == [1, 2, 3, 4]
+
+
 def test_landed_sample_rows_match_a_direct_comparison_of_the_downloads(spark, sample_dir, sample_downloads, out):
     expected, last_seen = [], defaultdict(list)
     for file, sheets in sample_downloads:
@@ -238,6 +272,7 @@ def test_damaged_downloads_give_no_cells_and_are_quarantined(spark, tables, out)
         package({"A": good, "B": None}),
         package({"A": good, "B": "<row>"}),
         package({"A": good * 5_000 + "<row>"}),
+        package({"A": good * 50_000 + "<row>"}),
         package({"A": '<row><c t="s"><v>5</v></c></row>'}),
         b"<html>Try again later</html>",
     ]
@@ -248,7 +283,7 @@ def test_damaged_downloads_give_no_cells_and_are_quarantined(spark, tables, out)
     )
 
     assert values(cells, "file_path") == [files[0]["file_path"]]
-    assert sorted(stored_column(f"{out}/workbook_quarantine", "file_name")) == [f"{n}.xlsx" for n in range(1, 7)]
+    assert sorted(stored_column(f"{out}/workbook_quarantine", "file_name")) == [f"{n}.xlsx" for n in range(1, 8)]
 
 
 def test_sheets_are_listed_with_their_layout(spark, tables):
@@ -273,9 +308,9 @@ def test_sheets_are_listed_with_their_layout(spark, tables):
     )
 
 
-@pytest.mark.parametrize("large_from", [0, 1 << 30], ids=["long history", "short history"])
-def test_the_newest_readable_download_counts_however_many_are_broken(spark, tables, monkeypatch, large_from):
-    monkeypatch.setattr("orderflow.sources.tables.LARGE_TABLE_BYTES", large_from)
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"], ids=["long history", "short history"])
+def test_the_newest_readable_download_counts_however_many_are_broken(spark, tables, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     files = [
         download(f"{broken}.xlsx", f"2025-03-0{day}", {"S": orders(f"{broken}/{day}")} if day < 3 else b"")
         for broken in (0, 2, 3, 5)
@@ -352,6 +387,38 @@ def test_a_feed_follows_its_own_headers_sheets_and_profile(spark, tables, tmp_pa
     assert [len(written_records(path)) for path in sorted(Path(out).rglob("*.xlsx"))] == [1, 2]
 
 
+def test_a_feed_follows_its_latest_description_in_the_table(spark, tables):
+    outlet, products = LIST_HEADERS[1:]
+    swapped, three_items = [(outlet, products), (products, outlet)], item("D_1") + item("DR1") + item("FR1")
+    chain = {
+        "Orders": [["Ref", products, outlet], ["1", "1-2", three_items], ["2", "1-2", item()]],
+        "Grid": [["Ref", "ACESS CODE", CORN_LOOSE], ["3", "T1", "2"]],
+        "orders": orders("4"),
+    }
+    latest = {
+        "profile": "unheard of",
+        "sheets": ["Orders", None, "Grid", "Grid"],
+        "frozen_prefixes": [None, "", "D_"],
+        "headers": [None, ("Ref", None), ("Ref", "Submission ID"), ("Ref", "x"), *swapped],
+    }
+    descriptions = [
+        {"feed_id": 1, "file_name": "chain.xlsx", "sheets": ["orders"]},
+        {"feed_id": 2, "file_name": "chain.xlsx", **latest},
+        {"feed_id": 3, "file_name": "fixed.xlsx", "profile": "fixed_price", "sheets": [None], "frozen_prefixes": []},
+    ]
+    books = {"chain.xlsx": chain, "fixed.xlsx": {"S": orders("5")}, "plain.xlsx": {"S": orders("6")}}
+    files = [log("2-D"), *(download(name, "2025-03-01", sheets) for name, sheets in books.items())]
+
+    lines = described_feed_orders(spark, tables(feed_files=files, feed_descriptions=descriptions))
+
+    assert bag(lines, "po_no", "supplier_item_code", "unit_price") == bag(
+        [
+            ("1-F", "D_1", 2), ("1-D", "DR1", 2), ("1-D", "FR1", 2), ("3-D", "FR010", 3.5),
+            ("5-D", "DR002", Decimal("154.8")), ("6-D", "DR002", 2),
+        ]
+    )
+
+
 def test_written_values_come_back_unchanged(spark, out):
     text = " <a> & \"b\"\r\n\x00\x1f_x0041_x0042_ 冷冻 \N{DUMPLING}" + "long " * 4_000
     schema = "text string, amount decimal(38,8), id bigint, day date, nothing string"
@@ -390,5 +457,7 @@ def test_rows_continue_in_order_in_further_workbooks_and_a_smaller_rerun_leaves_
         return {path.name: [int(record["id"]) for record in written_records(path)] for path in Path(out).glob("*.xlsx")}
 
     assert write(81) == {"a.xlsx": [*range(40)], "a_part2.xlsx": [*range(40, 80)], "a_part3.xlsx": [80]}
-    assert write(2) == {"a.xlsx": [0, 1], "a_part2.xlsx": [], "a_part3.xlsx": []}
+    assert write(2) == {"a.xlsx": [0, 1]}
+    assert write(0) == {} and not list(Path(out).rglob("*.xlsx"))
+    assert sorted(path.stem for path in Path(out, "_retired").iterdir()) == ["a.xlsx", "a_part2.xlsx", "a_part3.xlsx"]
     assert not list(Path(out).glob(".*"))
