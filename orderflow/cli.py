@@ -5,7 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, time
 
 from orderflow.catalog import Job, jobs
 from orderflow.defaults import dates_for
@@ -56,9 +56,9 @@ def _flag_for(option: inspect.Parameter) -> dict:
         return {"action": "store_true"}
     default = dates_for(date.today())[option.name] if isinstance(option.default, date) else option.default
     return {
-        "type": date.fromisoformat if kind is date else kind,
+        "type": kind.fromisoformat if kind in (date, time) else kind,
         "nargs": "+" if typing.get_origin(option.annotation) is Sequence else None,
-        "metavar": "YYYY-MM-DD" if kind is date else None,
+        "metavar": {date: "YYYY-MM-DD", time: "HH:MM"}.get(kind),
         "required": default is option.empty,
         "default": default,
         "help": "(default: %(default)s)" if default and default is not option.empty else None,

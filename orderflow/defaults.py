@@ -10,6 +10,7 @@ LEARN_BEFORE = RUN_DATE.replace(day=1)
 FIRST_FORECAST_WEEK = RUN_DATE - timedelta(days=RUN_DATE.weekday(), weeks=4)
 
 SUPPLIER = "Example Foods"
+STATION = "main"
 
 # The inventory organisation that sells to customers.
 ORGANIZATION_ID = 82

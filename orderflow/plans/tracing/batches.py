@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import RUN_DATE
-from orderflow.functions.dates import format_day, month_label, on_day, whole_seconds_between
+from orderflow.functions.dates import format_day, on_day, whole_seconds_between
 from orderflow.operators.components import linked_groups
-from orderflow.operators.handoffs import log_stamp, sent_orders, with_error_text, with_status
+from orderflow.operators.handoffs import sent_orders, with_error_text, with_status
 from orderflow.operators.logs import acknowledgements
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.rows import select_named, union_all
 from orderflow.operators.screening import exclude_imported, flag_imported
 from orderflow.operators.skew import full_width, skew_join
-from orderflow.sinks.tables import read_partitions, replace_partitions, write_table
-from orderflow.sinks.versioned import VersionedTable
+from orderflow.sinks.outcomes import record_outcomes
+from orderflow.sinks.tables import read_partitions, replace_partitions
 from orderflow.sources.files import success_logs
 from orderflow.sources.ledger import imported_orders
 from orderflow.sources.tables import read_table
@@ -36,16 +36,7 @@ def import_outcomes(
     batches, landed = read_table(spark, data_dir, "import_batches"), read_table(spark, data_dir, "landed_files")
     if run_date:
         batches = batches.where(on_day("run_at", run_date))
-    classed = with_error_text(with_status(batches, landed), landed).withColumns(
-        {"run_date": F.to_date("run_at"), "log_stamp": F.when(F.col("status") == "imported", log_stamp("run_at"))}
-    )
-    outcomes = materialize(classed.select("batch_id", "station", "run_date", "status", "error_text", "log_stamp"))
-
-    table = VersionedTable(spark, f"{output_dir}/import_outcomes", outcomes.schema, month_label("run_date"))
-    table.upsert(outcomes, "batch_id")
-    failed = table.read().where("status = 'failed'").select("batch_id", "station", "run_date", "error_text")
-    write_table(failed, f"{output_dir}/import_alerts")
-    return outcomes
+    return record_outcomes(with_error_text(with_status(batches, landed), landed), output_dir)
 
 
 def archived_batch_orders(

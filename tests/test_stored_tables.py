@@ -102,16 +102,16 @@ def test_the_ledger_holds_the_first_token_after_the_first_marker(spark, tables,
     assert values(ledger, "po_no") == ["1001-F", "3003-D,", "91001-D"]
 
 
-def test_extending_the_ledger_rereads_no_old_month_and_adds_no_order_twice(spark, tables, out):
+def test_extending_the_ledger_takes_new_logs_of_any_month_and_adds_no_order_twice(spark, tables, out):
     february = log("A", "B", when="2025-02-10")
     append_ledger(spark, tables(landed_files=[log("A", when="2025-01-10"), february]), output_dir=out)
-    later = [
-        log("not reread", when="2025-01-10"), february, log("C", when="2025-02-20"), log("B", "D", when="2025-03-01")
-    ]
+    later = [log("E", when="2025-01-10"), february, log("C", when="2025-02-20"), log("B", "D", when="2025-03-01")]
 
     ledger = append_ledger(spark, tables(landed_files=later), output_dir=out)
 
-    assert bag(ledger.selectExpr("po_no", "month(load_month)")) == bag([("A", 1), ("B", 2), ("C", 2), ("D", 3)])
+    assert bag(ledger.selectExpr("po_no", "month(load_month)")) == bag(
+        [("A", 1), ("B", 2), ("C", 2), ("D", 3), ("E", 1)]
+    )
 
 
 def test_a_month_of_acknowledgements_reads_only_that_month_of_logs(spark, sample_dir, configure):
@@ -134,9 +134,9 @@ def test_submissions_end_the_same_when_loads_come_backwards_and_twice(spark, fra
     )
 
 
-@pytest.mark.parametrize("large_from", [0, 1 << 30], ids=["long history", "short history"])
-def test_late_lines_count_once_and_touch_only_their_invoice_month(spark, tables, out, monkeypatch, large_from):
-    monkeypatch.setattr("orderflow.sources.tables.LARGE_TABLE_BYTES", large_from)
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"], ids=["long history", "short history"])
+def test_late_lines_count_once_and_touch_only_their_invoice_month(spark, tables, out, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     erp = Erp()
     erp.invoice("1", (1, "EA", 10), when="2025-01-10")
     erp.invoice("2", (1, "EA", 20), when="2025-02-10")
@@ -178,6 +178,17 @@ def test_a_batch_classed_again_replaces_its_outcome_and_its_alert(spark, tables,
     assert stored_column(f"{out}/import_alerts", "error_text") == ["refused on the 10th"]
 
 
+def test_a_day_of_outcomes_leaves_the_alerts_of_other_months_untouched(spark, tables, out):
+    errors = [landed("errors", f"ErrorLogCS100{month}2025.txt", f"month {month}") for month in (2, 3)]
+    batches = [batch(month, f"2025-0{month}-10", "A", file_present=True) for month in (2, 3)]
+    import_outcomes(spark, tables(import_batches=batches, landed_files=errors), output_dir=out)
+    (february,) = Path(out).glob("import_alerts/run_month=2025-02-01/*.parquet")
+
+    import_outcomes(spark, tables(import_batches=batches), output_dir=out, run_date=date(2025, 3, 10))
+
+    assert february.exists() and stored_column(f"{out}/import_alerts", "error_text") == ["month 2"]
+
+
 def test_archiving_a_day_again_replaces_that_day_only(spark, tables, out):
     archived_batch_orders(
         spark, tables(import_batches=[batch(d, f"2025-03-{d}", "old") for d in (29, 30, 31)]), output_dir=out
