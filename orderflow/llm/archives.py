@@ -109,7 +109,8 @@ def _revisits(captures: DataFrame, precedence: Column) -> DataFrame:
     claims = captures.select("payload_digest", F.struct(*rank, "path", "offset", "url", "captured_at").alias("own"))
     firsts = claims.groupBy("payload_digest").agg(F.min("own").alias("original"), F.count("*").alias("captures"))
     repeats = skew_join(claims, firsts.where("captures > 1"), "payload_digest").where("own != original")
-    return repeats.select("own.path", "own.offset", F.col("original").dropFields("is_unranked", "rank").alias("original"))
+    original = F.col("original").dropFields("is_unranked", "rank")
+    return repeats.select("own.path", "own.offset", original.alias("original"))
 
 
 def _index_entry(path: str, record: arc.ArcRecord) -> dict:

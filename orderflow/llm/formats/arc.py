@@ -14,9 +14,9 @@ from typing import BinaryIO, NamedTuple
 # Crawlers wrote unescaped spaces into addresses and content types, so the fields are found from the date outwards.
 _COMMON_FIELDS = rb"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{8}(?:\d\d){0,3}) (?P<type>.*)"
 _HEADERS = {
-    b"1": re.compile(_COMMON_FIELDS + rb" (?P<length>\d+)"),
+    b"1": re.compile(_COMMON_FIELDS + rb" \d+"),
     # Version 2 adds the result code, checksum, redirect location, offset and file name.
-    b"2": re.compile(_COMMON_FIELDS + rb" (?:\d+|-) \S+ \S+ (?:\d+|-) \S+ (?P<length>\d+)"),
+    b"2": re.compile(_COMMON_FIELDS + rb" (?:\d+|-) \S+ \S+ (?:\d+|-) \S+ \d+"),
 }
 _LONGEST_HEADER, _READ_BYTES = 1 << 22, 1 << 24
 
@@ -63,7 +63,7 @@ def _record(offset: int, header: re.Pattern | None, line: bytes, content: bytes)
     fields = header.fullmatch(line)
     if fields is None:
         raise ValueError("its header line lacks fields")
-    url, ip_address, date, content_type = (fields[name].decode(errors="replace") for name in ("url", "ip", "date", "type"))
+    url, ip_address, date, content_type = (part.decode(errors="replace") for part in fields.groups())
     captured_at = datetime.fromisoformat(f"{date[:8]}T{date[8:]:0<6}")
     return ArcRecord(offset, url, ip_address, captured_at, content_type, content)
 

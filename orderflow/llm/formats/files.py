@@ -7,15 +7,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+
+from orderflow.tasks import arrow_path
 
 
 def open_file(address: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
-    system, path = _resolve(address)
+    system, path = arrow_path(address)
     return system.open_input_file(path)
 
 
@@ -32,7 +32,7 @@ def open_unzipped(address: str) -> Iterator[BinaryIO]:
 @contextmanager
 def create_file(address: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only once it is whole, so that a lost task leaves no half of one."""
-    system, path = _resolve(address)
+    system, path = arrow_path(address)
     folder = posixpath.dirname(path)
     system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
@@ -44,10 +44,3 @@ def create_file(address: str) -> Iterator[pa.NativeFile]:
         system.delete_file(draft)
         raise
     system.move(draft, path)
-
-
-def _resolve(address: str) -> tuple[fs.FileSystem, str]:
-    """Split an absolute path, or an address as Hadoop writes it, in which nothing is percent-encoded."""
-    if address.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe="/:@"))

@@ -118,7 +118,7 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> D
         before, expected = expected, _expected_tokens(rated, len(domains))
         if np.abs(expected - before).max() <= allowed_miss / 100:
             break
-    logger.warning("Expected tokens miss their targets by %s", dict(zip(domains, (expected - targets).round().tolist())))
+    logger.warning("The domains %s miss their targets by %s tokens.", domains, (expected - targets).round())
     return rated
 
 

@@ -46,8 +46,8 @@ class TokenStore:
         def read(shard: Shard, start: int) -> Iterator[dict]:
             ids = shard.documents()
             for first, end in spans_of_size(ids.lengths, _TOKENS_PER_BATCH):
-                part, starts = ids.slice(first, end), start + ids.offsets[first:end]
-                yield {"doc_id": shard.doc_ids[first:end], "start": starts, "n_tokens": part.lengths, "ids": part.pack()}
+                doc_ids, starts, part = shard.doc_ids[first:end], start + ids.offsets[first:end], ids.slice(first, end)
+                yield {"doc_id": doc_ids, "start": starts, "n_tokens": part.lengths, "ids": part.pack()}
 
         return self._scan(self.manifest(), read, "doc_id long, start long, n_tokens long, ids binary")
 

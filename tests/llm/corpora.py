@@ -33,7 +33,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (1, None), (2, None), (3, ""), (4, " \t\r\n\x0b\x0c"), (None, None),
         (5, page), (5, page), (5, prose(7, 70)), (None, page), (None, prose(8, 60)),
         (-(2**63), page.upper()), (2**63 - 1, page + " tail"), (6, page.replace(" ", " \t")), (7, page),
-        (8, "one"), (9, "ONE"), (10, "É é \x00 \x1c 😀   日本語 a\x85b <|endoftext|> ﻿"), (11, "12 34 !?"),
+        (8, "one"), (9, "ONE"), (10, "É\u00a0é \x00 \x1c 😀 \u2003 日本語 a\x85b <|endoftext|> \ufeff"), (11, "12 34 !?"),
         (12, long), (13, long + "\nend"), (14, "x" * 30_000), (15, "ab cd " * 400), (16, "cd ab " * 300),
     ]
 

@@ -48,7 +48,8 @@ def test_proportions_are_recovered_and_a_stray_word_adds_no_language(corpus, mod
     for row, mixture in zip(found, mixtures, strict=True):
         shares = {language: count / sum(mixture.values()) for language, count in mixture.items()}
         assert dict(row.languages) == pytest.approx(shares, abs=0.02)
-        assert (row.lang_pred, row.score) == (max(shares, key=shares.get), pytest.approx(max(shares.values()), abs=0.02))
+        assert row.lang_pred == max(shares, key=shares.get)
+        assert row.score == pytest.approx(max(shares.values()), abs=0.02)
 
 
 def test_only_texts_without_a_letter_are_undetermined(corpus, model):

@@ -45,7 +45,12 @@ def test_lines_count_by_code_points_and_by_documents(corpus):
     ]
 
     assert bag(remove_repeated_lines(corpus(rows), keep="last")) == bag(
-        [(1, 5, 2, f"{short}\n{twice}\n{twice}"), (2, 4, 1, f"{short}\n{twice}\n"), (3, 3, 0, rows[2][1]), (0, 1, 1, "")]
+        [
+            (1, 5, 2, f"{short}\n{twice}\n{twice}"),
+            (2, 4, 1, f"{short}\n{twice}\n"),
+            (3, 3, 0, rows[2][1]),
+            (0, 1, 1, ""),
+        ]
     )
 
 

@@ -62,7 +62,7 @@ def test_very_soft_memberships_get_the_least_squares_rates_nearest_to_even(spark
     ids=["scarce domain", "no repeats", "partial weights", "out of reach"],
 )
 def test_rates_stay_within_their_bounds(corpus, model, mixture, rates):
-    rows = [(number, prose(1, 30, domain), size) for number, (domain, size) in enumerate(zip(SYLLABLES, (400, 200, 80)))]
+    rows = [(1, prose(1, 30, "aa"), 400), (2, prose(1, 30, "bb"), 200), (3, prose(1, 30, "cc"), 80)]
 
     plan = mixing_plan(corpus(rows, "doc_id long, text string, size int"), model, mixture, tokens="size")
 

@@ -21,7 +21,7 @@ from orderflow.llm.token_store import write_token_store
 from tests.llm.corpora import ids_of, odd_rows, prose
 from tests.results import bag
 
-FRAGMENTS = [*"  \t\n\r\x0b\x1c\x85\xa0  　﻿\x00aZ7é©…日😀'.", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"  \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u3000\ufeff\x00aZ7é©…日😀'.", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
