@@ -1,18 +1,20 @@
 """Turning texts into token ids within tasks, with a tokenizer file of the ``tokenizers`` library.
 
-Most words of a corpus have occurred before. A byte-level BPE tokenizer never merges across the white space that ends
-a word, so texts are cut there, and only the chunks that a worker hasn't met yet are encoded. The ids are the same as
+Most words of a corpus have occurred before. A byte-level BPE tokenizer never merges across the end of a word, so
+texts are cut there, and only the chunks that a worker hasn't met yet are encoded. The ids are the same as
 those of whole texts, several times faster. Other kinds of tokenizer are given whole texts.
 """
 
 import json
 import os
 from collections.abc import Callable
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -22,7 +24,10 @@ from orderflow.llm.support.arrays import Ragged, stacked
 ID_TYPE = np.dtype("<u4")
 
 MEMORY_BYTES = 20 << 20
-_CHUNKS_PER_CALL = 256
+_CHUNKS_PER_CALL = 20
+_SLOT_BITS = 23
+
+_WHITE_SPACE, _PUNCTUATION = b" \t\n\r", b",."
 
 
 class Encoder:
@@ -35,7 +40,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._chunks, self._chunk_ids = pa.array([], pa.binary()), Ragged.of([], ID_TYPE)
+        # The memory begins with an empty chunk, which all unused slots point to.
+        self._chunks, self._chunk_ids = pa.array([b""]), Ragged.of([np.empty(0, ID_TYPE)], ID_TYPE)
+        self._place_by_slot = np.zeros(1 << _SLOT_BITS, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, without the tokenizer's own framing, followed by ``end_id``."""
@@ -60,13 +67,15 @@ class Encoder:
         while self._chunks.nbytes > MEMORY_BYTES:
             half = len(self._chunks) // 2
             self._chunks, self._chunk_ids = self._chunks[:half], self._chunk_ids.slice(0, half)
-        asked = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
-        places = np.full(len(chunks), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = chunks.filter(places < 0)
-        places[places < 0] = len(self._chunks) + np.arange(len(new))
+            self._place_by_slot[self._place_by_slot >= half] = 0
+        slots = _slots(chunks)
+        places = self._place_by_slot[slots]
+        is_new = pc.not_equal(self._chunks.take(places), chunks).to_numpy(zero_copy_only=False)
+        new = chunks.filter(is_new)
+        places[is_new] = len(self._chunks) + np.arange(len(new))
         self._chunk_ids = stacked([self._chunk_ids, self._encode_together(new)])
         self._chunks = pa.concat_arrays([self._chunks, new])
+        self._place_by_slot[slots[is_new]] = places[is_new]
         return self._chunk_ids.take(places)
 
     def _encode_together(self, chunks: pa.Array) -> Ragged:
@@ -102,7 +111,8 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and model.get("type") == "BPE"
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
+        and not any(token["rstrip"] or token["single_word"] for token in added)
+        and not any(set(token["content"].encode()) & {*_WHITE_SPACE, *_PUNCTUATION} for token in added)
     )
     if not is_plain:
         return None
@@ -112,9 +122,20 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
 
 
 def _ends_word(content: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 bytes, and their end: whether ASCII white space follows a character that isn't any."""
+    """For each place in UTF-8 bytes, and their end: whether a word ends there, before white space or punctuation."""
     padded = np.concatenate([np.zeros(3, np.uint8), content, np.zeros(1, np.uint8)])
     third_last, second_last, last, following = padded[:-3], padded[1:-2], padded[2:-1], padded[3:]
     # All white space beyond ASCII begins with the byte C2, E1, E2 or E3.
     may_be_space = (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    return ((following == 0x20) | ((following >= 0x09) & (following <= 0x0D))) & ~may_be_space
+    is_letter = (last | 0x20) - ord("a") < 26
+
+    def comes(choices: bytes) -> np.ndarray:
+        return reduce(np.logical_or, (following == choice for choice in choices))
+
+    return (comes(_WHITE_SPACE) & ~may_be_space) | (comes(_PUNCTUATION) & is_letter)
+
+
+def _slots(chunks: pa.Array) -> np.ndarray:
+    """A hash of each chunk's bytes, of ``_SLOT_BITS`` bits."""
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, chunks.to_numpy(zero_copy_only=False)), np.int64, len(chunks))
+    return hashes >> (32 - _SLOT_BITS)
