@@ -26,7 +26,7 @@ from orderflow.llm.formats import arc, warc
 from orderflow.llm.formats.files import create_file, open_unzipped
 from orderflow.llm.support.arrays import BATCH_BYTES
 from orderflow.llm.support.rows import settle
-from orderflow.operators.skew import full_width, skew_join
+from orderflow.operators.skew import deal_out, full_width, skew_join
 from orderflow.storage import Location
 
 _CAPTURES = """path string, offset long, url string, captured_at timestamp_ntz, http_headers string,
@@ -68,7 +68,7 @@ def convert_arc_files(
         for path, entries in groupby(rows, itemgetter("path")):
             yield _convert_file(path, (entry for entry in entries if entry["original"]), root, gzip_level)
 
-    work = _paths(files).unionByName(revisits, allowMissingColumns=True).repartition(full_width(files), "path")
+    work = deal_out(_paths(files).unionByName(revisits, allowMissingColumns=True), "path")
     return settle(_map_rows(work.sortWithinPartitions("path", "offset"), convert, _CONVERTED))
 
 
