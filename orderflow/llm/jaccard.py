@@ -6,7 +6,11 @@ and Scalable Processing of String Similarity Join", TKDE 2013).
 
 Every order here begins with the shingles that only one document holds. Most documents' prefixes consist of those
 alone, and they drop out at once. The first order goes on by rising frequency, and decides which documents meet.
-The others go on at random. Pairs exist only as a matrix within a task, which reports one row per linked set.
+The others go on at random.
+
+Documents of one size that share the same shingles with others have the same links, whatever else they hold. They are
+compared as one node, so a large group of copies, or of pages that differ in a serial number, costs as much as a single
+document. Pairs of nodes exist only as a matrix within a task, which reports one row per linked node.
 """
 
 from collections.abc import Iterator
@@ -14,11 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.support.arrays import Ragged, starts_run
+from orderflow.llm.support.arrays import Ragged, by_text_size, starts_run
 from orderflow.llm.support.census import Counts, scrambled, take_census, window_hashes
 from orderflow.llm.support.rows import keep_once, keyed_bytes, settle, split_by_ids
 from orderflow.operators.components import least_connected, linked_groups
@@ -33,9 +36,13 @@ BLOCK_SETS, _BLOCK_SHINGLES = 512, 500_000
 
 _COLUMNS_AT_ONCE = 4096
 
-_PROFILES = "doc_id long, row_key string, digest binary, n_shingles long, prefixes binary, buckets array<long>"
+_PREFIXED = "doc_id long, row_key string, n_shingles long, prefixes binary, buckets array<long>"
+_PROFILES = f"{_PREFIXED}, is_shared binary"
+_SUSPECTS = f"{_PREFIXED}, shared binary"
 _LINKS = "node long, anchor long, links long"
 
+Counted = np.ndarray | Column
+
 
 def jaccard_join(docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 80, orders: int = 3) -> DataFrame:
     """Link the documents whose shingle sets overlap by at least ``min_percent`` of their union.
@@ -65,37 +72,47 @@ def _classify(docs: DataFrame, similarity: "_Similarity") -> DataFrame:
     """Every row with its number of links and the ``least`` row of its component."""
     texts = keyed_bytes(docs)
     rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "row_key")
-    profiles = take_census(texts, similarity.label_sets, similarity.profile, _PROFILES).withColumn("least", rank)
-    suspects = profiles.where(F.size("buckets") > 0)
-
-    # Equal sets become one node, so a large group of copies costs no more than a single document.
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "prefixes", "buckets")]
-    sets = suspects.groupBy("digest").agg(F.min("least").alias("least"), F.count("*").alias("copies"), *alike)
-    sets = settle(sets.withColumn("node", F.monotonically_increasing_id()))
-
-    outcomes = sets.join(_components(sets, _link(texts, sets, similarity)), "node", "left").select(
+    profiles = take_census(texts, similarity.shingle_sets, similarity.profile, _PROFILES)
+    has_prefix = F.size("buckets") > 0
+    suspects = _with_shared_shingles(texts, profiles.where(has_prefix), similarity)
+
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "prefixes", "buckets", "shared")]
+    nodes = suspects.groupBy("digest").agg(F.min(rank).alias("least"), F.count("*").alias("copies"), *alike)
+    nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()))
+
+    size = F.col("n_shingles")
+    inner_links = F.when(similarity.is_link(F.octet_length("shared") / 8, size, size), F.col("copies") - 1)
+    outcomes = nodes.select("node", "digest", "least", inner_links.alias("inner_links"))
+    outcomes = outcomes.join(_components(nodes, _link(nodes, similarity)), "node", "left").select(
         "digest",
         F.coalesce("least_linked", "least").alias("least"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        (F.zeroifnull("inner_links") + F.zeroifnull("links")).alias("n_links"),
     )
     own = ["doc_id", "row_key", "n_shingles"]
-    alone = profiles.where(F.size("buckets") == 0).select(*own, "least", F.lit(0).cast("long").alias("n_links"))
-    return alone.unionByName(skew_join(suspects.select(*own, "digest"), outcomes, "digest").drop("digest"))
+    judged = skew_join(suspects.select(*own, "digest"), outcomes.where("n_links > 0"), "digest", "left")
+    rows = judged.unionByName(profiles.where(~has_prefix).select(*own), allowMissingColumns=True)
+    return rows.select(*own, F.coalesce("least", rank).alias("least"), F.zeroifnull("n_links").alias("n_links"))
+
 
+def _with_shared_shingles(texts: DataFrame, profiles: DataFrame, similarity: "_Similarity") -> DataFrame:
+    """The rows that have a profile, with the full hashes of their ``shared`` shingles and their node's ``digest``."""
+    distinct = profiles.drop("doc_id").dropDuplicates(["row_key"])
+    profiled = skew_join(split_by_ids(texts, profiles)[0], distinct, "row_key").select(*profiles.columns, "text")
+    digest = F.unhex(F.sha2(F.concat(F.hex("n_shingles").cast("binary"), F.lit(b":"), "shared"), 256))
+    return settle(profiled.mapInArrow(similarity.keep_shared, _SUSPECTS).withColumn("digest", digest))
 
-def _link(texts: DataFrame, sets: DataFrame, similarity: "_Similarity") -> DataFrame:
-    """Fetch the shingles of the sets that meet another, and compare them tile by tile."""
-    seats = settle(sets.join(_seats(sets), "node").select("*", "least.doc_id", "least.row_key").drop("digest", "least"))
-    wanted = split_by_ids(texts, seats)[0].groupBy("row_key").agg(F.first("text").alias("text"))
-    seated = seats.join(wanted, "row_key").select("*", F.inline("seats")).drop("seats", "doc_id", "row_key")
+
+def _link(nodes: DataFrame, similarity: "_Similarity") -> DataFrame:
+    """Send every node that meets another to its tiles, and compare them there."""
+    seated = nodes.join(settle(_seats(nodes)), "node").select("*", F.inline("seats")).drop("seats", "digest", "least")
     tile = ["bucket", "left_block", "right_block"]
     tiles = seated.repartition(full_width(seated), *tile).groupBy(*tile)
     return settle(tiles.applyInArrow(lambda rows: similarity.compare(rows), _LINKS))
 
 
-def _seats(sets: DataFrame) -> DataFrame:
+def _seats(nodes: DataFrame) -> DataFrame:
     """For each node, the tiles in which its block meets every block of its buckets. Most buckets are one tile."""
-    members = sets.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / _BLOCK_SHINGLES))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), blocks.alias("blocks")).where("size > 1")
     block = F.pmod(F.xxhash64("node"), "blocks")
@@ -107,11 +124,11 @@ def _seats(sets: DataFrame) -> DataFrame:
     return meetings.groupBy("node").agg(F.collect_list(seat).alias("seats"))
 
 
-def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each linked node, the rows that it is linked with and the least row of its component."""
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     members = linked_groups(links, "node", "anchor", "component").join(totals, "node")
-    members = settle(members.join(sets.select("node", "least"), "node"))
+    members = settle(members.join(nodes.select("node", "least"), "node"))
     least = members.groupBy("component").agg(F.min("least").alias("least_linked"))
     return skew_join(members, least, "component").select("node", "links", "least_linked")
 
@@ -128,6 +145,10 @@ class _Similarity:
         if self.shingle_words < 1 or self.orders < 1 or not 0 < self.min_percent <= 100:
             raise ValueError("shingle_words and orders must be positive, and min_percent from 1 to 100.")
 
+    def is_link(self, common: Counted, left_size: Counted, right_size: Counted) -> Counted:
+        """Whether sets of these sizes with so many shingles in common are similar enough."""
+        return 100 * common >= self.min_percent * (left_size + right_size - common)
+
     def shingle_sets(self, texts: list[bytes]) -> Ragged:
         """The sorted, distinct shingle hashes of each text."""
         sets = []
@@ -137,17 +158,12 @@ class _Similarity:
             sets.append(hashes[starts_run(hashes)])
         return Ragged.of(sets, np.uint64)
 
-    def label_sets(self, batch: pa.RecordBatch) -> tuple[Ragged, pa.RecordBatch]:
-        """The shingle sets of a batch, and its rows with a digest of the set in place of the text."""
-        sets = self.shingle_sets(batch["text"].to_pylist())
-        digests = pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary())
-        return sets, batch.drop_columns("text").append_column("digest", digests)
-
     def profile(self, counts: Counts) -> pa.Table:
         """For each set, the shared shingles within its prefix under every order, and the buckets that it goes to."""
-        prefixes, buckets = [], []
+        prefixes, buckets, flags = [], [], []
         for holders, origins in zip(counts.holders, counts.origins):
             is_shared = holders > 1
+            flags.append(np.packbits(is_shared))
             needed = -(-self.min_percent * len(holders) // 100)
             reach = np.count_nonzero(is_shared) - needed + 1
             if reach <= 0:
@@ -164,8 +180,16 @@ class _Similarity:
             .append_column("n_shingles", pa.array(counts.holders.lengths))
             .append_column("prefixes", Ragged.of(prefixes, np.int64).pack())
             .append_column("buckets", pa.array(buckets, pa.list_(pa.int64())))
+            .append_column("is_shared", Ragged.of(flags, np.uint8).pack())
         )
 
+    def keep_shared(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each text with those of its shingles that another document may hold. No others can be in common."""
+        for batch in by_text_size(batches):
+            flagged = zip(self.shingle_sets(batch["text"].to_pylist()), Ragged.unpack(batch["is_shared"], np.uint8))
+            shared = [shingles[np.flatnonzero(np.unpackbits(flags))] for shingles, flags in flagged]
+            yield batch.drop_columns(["is_shared", "text"]).append_column("shared", Ragged.of(shared, np.uint64).pack())
+
     def compare(self, tile: pa.Table) -> pa.Table:
         """Verify a tile's candidates. Each linked node gets its links here, and an ``anchor`` that it is tied to."""
         nodes, sizes, copies, blocks = (tile[name].to_numpy() for name in ("node", "n_shingles", "copies", "block"))
@@ -173,8 +197,8 @@ class _Similarity:
         left, right = self._candidates(tile, sizes, *sides)
 
         involved, (left_set, right_set) = _renumbered(left, right)
-        common = _overlaps(self.shingle_sets(tile["text"].take(involved).to_pylist()), left_set, right_set)
-        is_link = 100 * common >= self.min_percent * (sizes[left] + sizes[right] - common)
+        common = _overlaps(Ragged.unpack(tile["shared"].take(involved), np.uint64), left_set, right_set)
+        is_link = self.is_link(common, sizes[left], sizes[right])
         left, right = left[is_link], right[is_link]
 
         links = np.zeros(len(nodes), np.int64)

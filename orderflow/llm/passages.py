@@ -72,9 +72,8 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 13) -> Data
 def _suspect_stretches(texts: DataFrame, width: int) -> tuple[DataFrame, int]:
     """The stretches of all documents whose windows may be in another document, and about how many words they have."""
 
-    def windows(batch: pa.RecordBatch) -> tuple[Ragged, pa.RecordBatch]:
-        hashes = [window_hashes(text.split(), width) for text in batch["text"].to_pylist()]
-        return Ragged.of(hashes, np.uint64), batch.drop_columns("text")
+    def windows(contents: list[bytes]) -> Ragged:
+        return Ragged.of([window_hashes(content.split(), width) for content in contents], np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut_stretches(batch, width) for batch in by_text_size(batches))

@@ -40,7 +40,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _POSTINGS = "hash_range long, base long, keys binary, places binary, holders binary, directory binary"
 _REPLIES = "base long, places binary, holders binary, origins binary, directory binary"
 
-Grams = Callable[[pa.RecordBatch], tuple[Ragged, pa.RecordBatch]]
+Grams = Callable[[list[bytes]], Ragged]
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,8 @@ def scrambled(values: np.ndarray, seed: int) -> np.ndarray:
 def take_census(docs: DataFrame, grams: Grams, report: Callable[[Counts], pa.Table], schema: str) -> DataFrame:
     """Count the n-grams of ``docs``, and store the rows that ``report`` makes of each batch's counts.
 
-    ``docs`` has ``row_key`` and ``text``. ``grams`` gives the hashes of each document in a batch, and a row of
-    labels for each, which ``report`` gets back.
+    ``docs`` has ``row_key`` and ``text``. ``grams`` gives the hashes of each of some texts. The other columns come
+    back to ``report`` as the ``labels``.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(text_bytes / _TEXT_BYTES_PER_RANGE))
@@ -81,8 +81,8 @@ def take_census(docs: DataFrame, grams: Grams, report: Callable[[Counts], pa.Tab
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = TaskContext.get().partitionId() << _ADDRESS_BITS
         for batch in by_text_size(batches):
-            hashes, labels = grams(batch)
-            yield _postings(hashes, labels, base, ranges)
+            hashes = grams(batch["text"].to_pylist())
+            yield _postings(hashes, batch.drop_columns("text"), base, ranges)
             base += len(hashes.values) + 1
 
     # Sorting makes a task that is run again form the same batches, in whatever order its input arrives.

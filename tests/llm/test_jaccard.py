@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from orderflow.llm import jaccard
 from orderflow.llm.jaccard import _Similarity, drop_near_copies, jaccard_join
 from orderflow.llm.queries import near_duplicate_classes
 from tests.llm.corpora import edited, odd_rows, prose
@@ -62,6 +63,20 @@ def test_tiles_buckets_and_colliding_fingerprints_lose_no_link(corpus, monkeypat
     assert bag(joined) == bag(all_pairs(families(), width, percent))
 
 
+def test_pages_that_differ_in_a_serial_number_are_compared_as_one_node(corpus, monkeypatch):
+    def numbered(text: str, own_words: int, count: int) -> list[str]:
+        return [" ".join([text, *(f"{own_words}/{serial}/{n}" for n in range(own_words))]) for serial in range(count)]
+
+    # The first group is linked throughout, the second only through its plain text, and the third not at all.
+    texts = [*numbered(prose(1, 60), 1, 150), *numbered(prose(2, 60), 10, 50), prose(2, 60)]
+    texts += numbered(prose(3, 60), 9, 50)
+    link, node_counts = jaccard._link, []
+    monkeypatch.setattr(jaccard, "_link", lambda nodes, rule: node_counts.append(nodes.count()) or link(nodes, rule))
+
+    assert bag(jaccard_join(corpus(enumerate(texts)))) == bag(all_pairs(list(enumerate(texts))))
+    assert node_counts == [4]
+
+
 def test_a_candidate_must_share_a_prefix_shingle_under_every_order():
     prefixes = [np.array(by_order, np.int64).tobytes() for by_order in ([1, 5], [1, 5], [1, 6], [2, 5])]
     tile = pa.table({"prefixes": prefixes, "buckets": [[0]] * 4, "bucket": [0] * 4})
