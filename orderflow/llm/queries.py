@@ -16,9 +16,8 @@ from orderflow.llm.mixing import Mixture, fit_domains, mixing_plan
 from orderflow.llm.packing import pack_documents
 from orderflow.llm.passages import remove_repeated_passages
 from orderflow.llm.quality import host_quality
-from orderflow.llm.support.rows import doc_id, split_by_ids
+from orderflow.llm.support.rows import doc_id
 from orderflow.llm.token_store import write_token_store
-from orderflow.operators.skew import skew_join
 from orderflow.sources.tables import STRICT_READ, table_path
 from orderflow.storage import Location, job_dir
 
@@ -44,11 +43,15 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def domain_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``text`` and ``domain`` of the documents with a quality label: the language, unless any label is poor."""
+def domain_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000) -> DataFrame:
+    """The ``text`` and ``domain`` of documents with a quality label: the language, unless any of its labels is poor.
+
+    Of more than ``max_examples`` labelled ids, that many are chosen by a hash. Only those are broadcast.
+    """
     rated = labels.where(F.col("quality").isNotNull()).select(doc_id(), "quality")
-    grades = rated.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    examples = skew_join(split_by_ids(docs.select(doc_id(), "text", "lang"), rated)[0], grades, "doc_id")
+    chosen = rated.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(rated.count(), 1))) < max_examples)
+    grades = chosen.groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy("doc_id").limit(max_examples)
+    examples = docs.select(doc_id(), "text", "lang").join(F.broadcast(grades), "doc_id")
     return examples.select("text", F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang")).alias("domain"))
 
 
