@@ -3,8 +3,9 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,16 @@ Job = Callable[..., DataFrame]
 
 @cache
 def jobs() -> dict[str, Job]:
-    """The public functions of the job packages that take a session, one location and otherwise only keywords."""
-    modules = (
+    """The jobs of order intake, import tracing and sales reporting."""
+    return jobs_in(
         importlib.import_module(module.name)
         for package in (plans, streaming, models)
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The modules' public functions that take a session, one location and otherwise only keywords."""
     return {
         name: function
         for module in modules

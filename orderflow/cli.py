@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, time
 
 from orderflow.catalog import Job, jobs
@@ -12,26 +12,27 @@ from orderflow.defaults import dates_for
 from orderflow.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default those of the catalog, and show or save its result."""
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
     name, location, show, save_to = (options.pop(key) for key in ("job", "location", "show", "save_to"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("orderflow").setLevel(logging.INFO)
 
     spark = build_session(f"orderflow {name}", dict(options.pop("conf")))
-    result = jobs()[name](spark, location, **options)
+    result = offered[name](spark, location, **options)
     if save_to:
         result.write.parquet(save_to)
     elif show:
         result.show(show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, whose help is the job's docstring."""
-    parser = argparse.ArgumentParser(prog="orderflow", description="Order intake, import tracing and sales reports.")
+    parser = argparse.ArgumentParser(prog="orderflow", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_flags(commands.add_parser(name, help=summary, description=description), job)

@@ -70,7 +70,7 @@ def order_lookups(erp: ErpTables) -> list[Lookup]:
     """The way from an invoice line to its invoice, the order line it bills and that line's header."""
     return [
         Lookup(erp.invoices, "invoice_id"),
-        Lookup(erp.order_lines, "line_id", reference="order_line_ref"),
+        Lookup(erp.order_lines, "line_id", via="order_line_ref"),
         Lookup(erp.order_headers, "header_id"),
     ]
 
@@ -166,7 +166,7 @@ def _billed_to(erp: ErpTables, customers: DataFrame, *further: Lookup) -> DataFr
     Customers are joined to the invoices, which spares the lines a shuffle by outlet. Among small tables they come
     later, because Spark can't tell in advance that they are few, and would broadcast the lines to them instead.
     """
-    ship_to = Lookup(customers, "site_use_id", reference="ship_to_site_use_id")
+    ship_to = Lookup(customers, "site_use_id", via="ship_to_site_use_id")
     if erp.are_small:
         return billed_lines(erp, ship_to, *further)
     addressed = materialize(salted_joins(erp.invoices, [ship_to], "invoice_id"))

@@ -27,11 +27,11 @@ _MORE_PARTITIONS_THAN_ANY_PLAN = 1 << 24
 
 
 class Lookup(NamedTuple):
-    """A ``table`` with one or a few rows per ``key``, and the column that refers to it if that has another name."""
+    """A ``table`` with one or a few rows per ``key``, reached ``via`` another column if not by one of that name."""
 
     table: DataFrame
     key: str
-    reference: str | None = None
+    via: str | None = None
 
 
 def full_width(rows: DataFrame) -> int:
@@ -93,10 +93,10 @@ def salted_joins(rows: DataFrame, lookups: Sequence[Lookup], row_id: str, how: s
     weight = max(1, rows.count() // (_PROBES_PER_TASK * full_width(rows)))
     probes = materialize(rows.where(F.pmod(F.xxhash64(F.lit("probe"), row_id), F.lit(weight)) == 0))
     for step, lookup in enumerate(lookups, 1):
-        reference = lookup.reference or lookup.key
-        rows = _join(rows, lookup, how, hot_key_splits(probes, [reference], weight), [row_id])
+        column = lookup.via or lookup.key
+        rows = _join(rows, lookup, how, hot_key_splits(probes, [column], weight), [row_id])
         if step < len(lookups):
-            reached = narrowed_to(lookup.table, probes.select(F.col(reference).alias(lookup.key)), lookup.key)
+            reached = narrowed_to(lookup.table, probes.select(F.col(column).alias(lookup.key)), lookup.key)
             probes = materialize(_join(probes, lookup._replace(table=reached), how))
     return rows
 
@@ -149,8 +149,8 @@ def _among(table: DataFrame, value: Column, counted_values: DataFrame) -> DataFr
 def _join(
     rows: DataFrame, lookup: Lookup, how: str, splits: Column | None = None, spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    on = lookup.reference or lookup.key
-    table = lookup.table.withColumn(on, F.col(lookup.key)) if lookup.reference else lookup.table
+    on = lookup.via or lookup.key
+    table = lookup.table.withColumn(on, F.col(lookup.key)) if lookup.via else lookup.table
     if splits is None:
         return rows.join(table, on, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), splits).cast("int"))

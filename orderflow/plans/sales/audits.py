@@ -23,8 +23,8 @@ def sales_exclusion_audit(spark: SparkSession, data_dir: str, *, organization_id
     sites = materialize(ship_to_sites(erp.master_records).select("site_use_id"))
     items = items_of(erp.item_master, organization_id).select("item_id", F.size("conversion_rates").alias("rates"))
     dimensions = [
-        Lookup(sites, "site_use_id", reference="ship_to_site_use_id"),
-        Lookup(records(erp.master_records, "sales_rep"), "sales_rep_id", reference="salesrep_id"),
+        Lookup(sites, "site_use_id", via="ship_to_site_use_id"),
+        Lookup(records(erp.master_records, "sales_rep"), "sales_rep_id", via="salesrep_id"),
         Lookup(items, "item_id"),
     ]
     lines = sales.look_up_lines(erp, [*sales.order_lookups(erp), *dimensions], "left")
