@@ -163,14 +163,14 @@ def _translate(path: str, record: arc.ArcRecord, original: dict | None) -> tuple
         return {"WARC-Type": "resource", **fields, "Content-Type": content_type}, payload
     if original is None:
         return {"WARC-Type": "response", **fields, "Content-Type": warc.HTTP_RESPONSE}, record.content
-    reference = {
+    pointer = {
         "WARC-Profile": warc.REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original["path"], original["offset"]),
         "WARC-Refers-To-Target-URI": _address(original["url"]),
         "WARC-Refers-To-Date": _timestamp(original["captured_at"]),
         "WARC-Truncated": "length",
     }
-    return {"WARC-Type": "revisit", **fields, **reference, "Content-Type": warc.HTTP_RESPONSE}, headers
+    return {"WARC-Type": "revisit", **fields, **pointer, "Content-Type": warc.HTTP_RESPONSE}, headers
 
 
 def _record_id(path: str, offset: int) -> str:
