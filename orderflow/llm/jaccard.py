@@ -13,6 +13,7 @@ compared as one node, so a large group of copies, or of pages that differ in a s
 document. Pairs of nodes exist only as a matrix within a task, which reports one row per linked node.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,8 +29,8 @@ from orderflow.operators.components import least_connected, linked_groups
 from orderflow.operators.skew import full_width, skew_join
 
 # Prefix shingles that first occur this close together share a bucket. Near copies then meet in one or two buckets,
-# and not once for every shingle that they have in common.
-_BUCKET_BITS = 12
+# and not once for every shingle that they have in common. Longer sets have wider buckets, in steps of a few bits.
+_BUCKET_BITS, _BUCKET_STEP_BITS = 12, 3
 
 # A bucket is cut into blocks of about this many sets or shingles, and a task compares two blocks.
 BLOCK_SETS, _BLOCK_SHINGLES = 512, 500_000
@@ -113,7 +114,8 @@ def _link(nodes: DataFrame, similarity: "_Similarity") -> DataFrame:
 def _seats(nodes: DataFrame) -> DataFrame:
     """For each node, the tiles in which its block meets every block of its buckets. Most buckets are one tile."""
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / _BLOCK_SHINGLES))
+    by_shingles = F.least(F.sum("n_shingles") / _BLOCK_SHINGLES, F.count("*") / 2)
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, by_shingles))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), blocks.alias("blocks")).where("size > 1")
     block = F.pmod(F.xxhash64("node"), "blocks")
     meetings = skew_join(members, buckets, "bucket").select(
@@ -174,7 +176,7 @@ class _Similarity:
             rarest = shared[np.lexsort((shared, holders[is_shared]))[:reach]]
             at_random = [np.sort(scrambled(shared, seed))[:reach] for seed in range(1, self.orders)]
             prefixes.append(np.concatenate([rarest, *at_random]))
-            buckets.append(np.unique(rarest >> _BUCKET_BITS).tolist())
+            buckets.append(self._buckets(rarest, len(holders)))
         return (
             pa.table(counts.labels)
             .append_column("n_shingles", pa.array(counts.holders.lengths))
@@ -207,6 +209,15 @@ class _Similarity:
         anchors = nodes[least_connected(left, right, len(nodes))]
         return pa.table({"node": nodes, "anchor": anchors, "links": links}).filter(links > 0)
 
+    def _buckets(self, prefix: np.ndarray, size: int) -> list[int]:
+        """A set's buckets, of the width for its own size and for any larger set that it could be linked with."""
+        own, widest = (
+            _BUCKET_BITS + _BUCKET_STEP_BITS * math.ceil((each >> _BUCKET_BITS).bit_length() / _BUCKET_STEP_BITS)
+            for each in (size, 100 * size // self.min_percent)
+        )
+        widths = range(own, widest + 1, _BUCKET_STEP_BITS)
+        return [(stretch << bits) + bits for bits in widths for stretch in np.unique(prefix >> bits).tolist()]
+
     def _candidates(
         self, tile: pa.Table, sizes: np.ndarray, is_left: np.ndarray, is_right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

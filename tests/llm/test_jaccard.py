@@ -54,7 +54,7 @@ def test_a_pair_exactly_at_the_threshold_links_and_links_chain(corpus):
 @pytest.mark.parametrize(("width", "percent", "orders", "keys"), [(5, 80, 3, 1 << 32), (2, 55, 1, 64), (3, 90, 5, 512)])
 def test_tiles_buckets_and_colliding_fingerprints_lose_no_link(corpus, monkeypatch, width, percent, orders, keys):
     monkeypatch.setattr("orderflow.llm.jaccard.BLOCK_SETS", 16)
-    monkeypatch.setattr("orderflow.llm.jaccard._BUCKET_BITS", 7)
+    monkeypatch.setattr("orderflow.llm.jaccard._BUCKET_BITS", 6)
     monkeypatch.setattr("orderflow.llm.jaccard._COLUMNS_AT_ONCE", 50)
     monkeypatch.setattr("orderflow.llm.support.census.KEYS_PER_RANGE", keys)
 
@@ -77,6 +77,15 @@ def test_pages_that_differ_in_a_serial_number_are_compared_as_one_node(corpus, m
     assert node_counts == [4]
 
 
+@pytest.mark.parametrize("size", [100, 3277, 4095, 30_000, 2_000_000])
+def test_sets_of_any_length_meet_those_a_quarter_larger_in_a_few_buckets(size):
+    similarity, prefix = _Similarity(5, 80, orders=3), np.arange(size // 5) + 123_456_789
+
+    smaller, larger = (set(similarity._buckets(prefix, each)) for each in (size, size * 5 // 4))
+
+    assert smaller & larger and len(smaller | larger) <= 4
+
+
 def test_a_candidate_must_share_a_prefix_shingle_under_every_order():
     prefixes = [np.array(by_order, np.int64).tobytes() for by_order in ([1, 5], [1, 5], [1, 6], [2, 5])]
     tile = pa.table({"prefixes": prefixes, "buckets": [[0]] * 4, "bucket": [0] * 4})
