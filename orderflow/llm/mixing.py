@@ -9,7 +9,7 @@ and changes of rate by tokens. The gradient then has a Lipschitz constant of 1,
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,10 +40,12 @@ class Mixture:
     The domains in ``weights`` divide their joint part of the corpus in those proportions, and any others keep their
     shares. Weights of domains that the corpus lacks are ignored. No document is drawn more than ``max_rate`` times on
     average. ``total_tokens`` defaults to the size of the corpus, or to less if the scarcest domain can't fill that.
+    The weight of an ``optional`` domain is only a ceiling: if it is scarce, nothing is repeated or dropped for it.
     Fitting stops when no domain misses by more than ``tolerance`` of the total, or the totals no longer improve.
     """
 
     weights: Mapping[str, float]
+    optional: Collection[str] = ()
     max_rate: float = 4.0
     total_tokens: int | None = None
     tolerance: float = 1e-3
@@ -61,9 +63,10 @@ class Mixture:
         shares = available / available.sum()
         if weights.any():
             shares = np.where(is_weighted, shares[is_weighted].sum() * weights / weights.sum(), shares)
-        if self.total_tokens is not None:
-            return shares * self.total_tokens
-        return shares * min(available.sum(), self.max_rate * (available[shares > 0] / shares[shares > 0]).min())
+        is_required = np.array([domain not in self.optional for domain in domains]) & (shares > 0)
+        within_reach = (self.max_rate * available[is_required] / shares[is_required]).min(initial=available.sum())
+        wanted = shares * (within_reach if self.total_tokens is None else self.total_tokens)
+        return np.where(is_required, wanted, np.minimum(wanted, available))
 
 
 def fit_domains(examples: DataFrame, label: str = "domain") -> NgramModel:

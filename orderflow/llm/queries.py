@@ -24,6 +24,7 @@ from orderflow.storage import Location, job_dir
 # Good prose is mixed by language, with less English than a crawl has, and poor text is held to a small share.
 LOW_QUALITY = "low_quality"
 DOMAIN_WEIGHTS = {"en": 0.50, "de": 0.17, "fr": 0.17, "es": 0.12, LOW_QUALITY: 0.04}
+MIXTURE = Mixture(DOMAIN_WEIGHTS, optional=[LOW_QUALITY])
 
 SEQUENCE_TOKENS, SEQUENCE_END_ID = 1024, 2
 
@@ -103,7 +104,7 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to draw each document so that the domains have their weights in a corpus of the same size."""
     docs = read_corpus_table(spark, data_dir)
     model = fit_domains(domain_examples(docs, read_corpus_table(spark, data_dir, "labels")))
-    return mixing_plan(docs, model, Mixture(DOMAIN_WEIGHTS))
+    return mixing_plan(docs, model, MIXTURE)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

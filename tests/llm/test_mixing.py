@@ -58,8 +58,9 @@ def test_very_soft_memberships_get_the_least_squares_rates_nearest_to_even(spark
         (Mixture({"aa": 1, "bb": 1, "cc": 2}, max_rate=1), [0.1, 0.2, 1.0]),
         (Mixture({"aa": 0, "bb": 1, "absent": 5}), [0.0, 3.0, 1.0]),
         (Mixture({"aa": 1, "bb": 1, "cc": 8}, max_rate=2, total_tokens=1000), [0.25, 0.5, 2.0]),
+        (Mixture({"aa": 1, "bb": 1, "cc": 2}, optional=["cc"], max_rate=1), [0.425, 0.85, 1.0]),
     ],
-    ids=["scarce domain", "no repeats", "partial weights", "out of reach"],
+    ids=["scarce domain", "no repeats", "partial weights", "out of reach", "optional domain"],
 )
 def test_rates_stay_within_their_bounds(corpus, model, mixture, rates):
     rows = [(1, prose(1, 30, "aa"), 400), (2, prose(1, 30, "bb"), 200), (3, prose(1, 30, "cc"), 80)]
