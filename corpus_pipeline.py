@@ -4,16 +4,18 @@ Every stage decides on its own input alone. All but the last return the rows tha
 unchanged, whatever those are named. An empty table passes through as an empty one, and no text is ever shortened.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.exact import drop_exact_copies
 from orderflow.llm.jaccard import drop_near_copies
 from orderflow.llm.language import fit_languages, keep_languages
-from orderflow.llm.mixing import Mixture, fit_domains, mix
+from orderflow.llm.mixing import fit_domains, mix
 from orderflow.llm.packing import pack_documents
 from orderflow.llm.queries import (
-    DOMAIN_WEIGHTS,
+    MIXTURE,
     SEQUENCE_END_ID,
     SEQUENCE_TOKENS,
     domain_examples,
@@ -48,7 +50,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Repeated rows stay or go together, and null texts and ids are drawn like any others.
     """
     model = fit_domains(domain_examples(docs, read_corpus_table(spark, sf_dir, "labels")))
-    return mix(docs, model, Mixture(DOMAIN_WEIGHTS, max_rate=1.0))
+    return mix(docs, model, replace(MIXTURE, max_rate=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
