@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
 # Working arrays are some thirty times the size of the text that they are made from.
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)

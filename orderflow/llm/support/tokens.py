@@ -23,13 +23,52 @@ from orderflow.llm.support.arrays import Ragged, stacked
 # How ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-MEMORY_BYTES = 20 << 20
+MEMORY_BYTES, _MEMORY_CHUNKS, _SLOT_BITS = 16 << 20, 1_400_000, 22
 _CHUNKS_PER_CALL = 20
-_SLOT_BITS = 23
 
 _WHITE_SPACE, _PUNCTUATION = b" \t\n\r", b",."
 
 
+class _Memory:
+    """Chunks and their ids, in arrays of a fixed size. Row 0 is an empty chunk, which all unused slots point to."""
+
+    def __init__(self, id_type: np.dtype) -> None:
+        self._chunks, self._ids = (
+            Ragged(np.empty(MEMORY_BYTES, kind), np.zeros(_MEMORY_CHUNKS + 1, np.int32)) for kind in (np.uint8, id_type)
+        )
+        self._row_by_slot, self._row_count = np.zeros(1 << _SLOT_BITS, np.int32), 1
+
+    def recall(self, chunks: pa.Array, encode: Callable[[Ragged], Ragged]) -> Ragged:
+        """The ids of distinct chunks. Those that aren't in the memory are encoded and added to it."""
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, chunks.to_numpy(zero_copy_only=False)), np.int64, len(chunks))
+        slots = hashes >> (32 - _SLOT_BITS)
+        rows = self._row_by_slot[slots]
+        is_new = pc.not_equal(self._chunks.take(rows).pack(), chunks).to_numpy(zero_copy_only=False)
+        new = Ragged.unpack(chunks.filter(is_new), np.uint8)
+        known_ids, new_ids = self._ids.take(rows), encode(new)
+        self._add(slots[is_new], new, new_ids)
+        places = np.where(is_new, len(chunks) + np.cumsum(is_new) - 1, np.arange(len(chunks)))
+        return stacked([known_ids, new_ids]).take(places)
+
+    def _add(self, slots: np.ndarray, chunks: Ragged, ids: Ragged) -> None:
+        """When the memory is full its later half goes, as common words come up early."""
+        while not self._has_room(chunks):
+            if self._row_count == 1:
+                return
+            self._row_count //= 2
+            self._row_by_slot[self._row_by_slot >= self._row_count] = 0
+        first, self._row_count = self._row_count, self._row_count + len(chunks)
+        for stored, added in (self._chunks, chunks), (self._ids, ids):
+            start = stored.offsets[first]
+            stored.values[start : start + len(added.values)] = added.values
+            stored.offsets[first : self._row_count + 1] = start + added.offsets
+        self._row_by_slot[slots] = np.arange(first, self._row_count)
+
+    def _has_room(self, chunks: Ragged) -> bool:
+        free_bytes = MEMORY_BYTES - self._chunks.offsets[self._row_count]
+        return len(chunks.values) <= free_bytes and self._row_count + len(chunks) <= _MEMORY_CHUNKS
+
+
 class Encoder:
     """A tokenizer with a bounded memory of the chunks that it has encoded."""
 
@@ -40,9 +79,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
-        # The memory begins with an empty chunk, which all unused slots point to.
-        self._chunks, self._chunk_ids = pa.array([b""]), Ragged.of([np.empty(0, ID_TYPE)], ID_TYPE)
-        self._place_by_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._memory = _Memory(np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, without the tokenizer's own framing, followed by ``end_id``."""
@@ -59,32 +96,15 @@ class Encoder:
         is_cut[content.offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = Ragged(content.values, cuts).pack().dictionary_encode()
-        ids = self._recall(chunks.dictionary).take(chunks.indices.to_numpy())
+        ids = self._memory.recall(chunks.dictionary, self._encode_together).take(chunks.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, content.offsets)])
 
-    def _recall(self, chunks: pa.Array) -> Ragged:
-        """The ids of distinct chunks. When the memory is full its later half goes, as common words come up early."""
-        while self._chunks.nbytes > MEMORY_BYTES:
-            half = len(self._chunks) // 2
-            self._chunks, self._chunk_ids = self._chunks[:half], self._chunk_ids.slice(0, half)
-            self._place_by_slot[self._place_by_slot >= half] = 0
-        slots = _slots(chunks)
-        places = self._place_by_slot[slots]
-        is_new = pc.not_equal(self._chunks.take(places), chunks).to_numpy(zero_copy_only=False)
-        new = chunks.filter(is_new)
-        places[is_new] = len(self._chunks) + np.arange(len(new))
-        self._chunk_ids = stacked([self._chunk_ids, self._encode_together(new)])
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        self._place_by_slot[slots[is_new]] = places[is_new]
-        return self._chunk_ids.take(places)
-
-    def _encode_together(self, chunks: pa.Array) -> Ragged:
+    def _encode_together(self, chunks: Ragged) -> Ragged:
         """Encode many chunks per call, joined wherever a word ends, and part their ids by the bytes they stand for."""
-        content = Ragged.unpack(chunks, np.uint8)
-        is_joined = _ends_word(content.values)[content.offsets]
+        is_joined = _ends_word(chunks.values)[chunks.offsets]
         is_joined[::_CHUNKS_PER_CALL] = False
-        ids = self._encode_whole(Ragged(content.values, content.offsets[~is_joined]).pack().cast(pa.string())).values
-        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), content.offsets, side="right"))
+        ids = self._encode_whole(Ragged(chunks.values, chunks.offsets[~is_joined]).pack().cast(pa.string())).values
+        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), chunks.offsets, side="right"))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
