@@ -26,10 +26,14 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.support.arrays import Ragged, by_text_size, starts_run
 from orderflow.llm.support.rows import settle
+from orderflow.operators.skew import full_width
 
-# Fingerprints within one hash range, and the amount of text whose n-grams make up a range.
+# Fingerprints within one hash range, and the amounts of text whose n-grams make up a batch and a range.
 KEYS_PER_RANGE = 1 << 32
-_TEXT_BYTES_PER_RANGE = 6 << 20
+_TEXT_BYTES_PER_BATCH, _TEXT_BYTES_PER_RANGE = 3 << 20, 6 << 20
+
+# Ranges are dealt out in turn, to at most this many tasks per shuffle partition. Hashing would heap some of them up.
+_TASKS_PER_PARTITION = 32
 
 # An address is a task's number, followed by this many bits that count the n-grams it has read.
 _ADDRESS_BITS = 40
@@ -37,7 +41,7 @@ _ADDRESS_BITS = 40
 # The odd integer nearest to 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_POSTINGS = "hash_range long, base long, keys binary, places binary, holders binary, directory binary"
+_POSTINGS = "hash_range int, base long, keys binary, places binary, holders binary, directory binary"
 _REPLIES = "base long, places binary, holders binary, origins binary, directory binary"
 
 Grams = Callable[[list[bytes]], Ragged]
@@ -80,14 +84,15 @@ def take_census(docs: DataFrame, grams: Grams, report: Callable[[Counts], pa.Tab
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = TaskContext.get().partitionId() << _ADDRESS_BITS
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, _TEXT_BYTES_PER_BATCH):
             hashes = grams(batch["text"].to_pylist())
             yield _postings(hashes, batch.drop_columns("text"), base, ranges)
             base += len(hashes.values) + 1
 
     # Sorting makes a task that is run again form the same batches, in whatever order its input arrives.
     postings = docs.sortWithinPartitions("row_key").mapInArrow(post, _POSTINGS)
-    replies = postings.groupBy("hash_range").applyInArrow(_tally, _REPLIES)
+    tasks = min(ranges, _TASKS_PER_PARTITION * full_width(docs))
+    replies = postings.repartitionById(tasks, "hash_range").groupBy("hash_range").applyInArrow(_tally, _REPLIES)
     return settle(replies.groupBy("base").applyInArrow(lambda batch: report(_spread(batch)), schema))
 
 
@@ -106,9 +111,10 @@ def _postings(hashes: Ragged, labels: pa.RecordBatch, base: int, ranges: int) ->
     starts = np.flatnonzero(starts_run(in_range))
     offsets = np.append(starts, [len(keys), len(keys)])
     arrays = {"keys": keys, "places": places, "holders": holders}
+    any_range = xxhash.xxh32_intdigest(b"%d" % base) % ranges
     return pa.record_batch(
         {
-            "hash_range": np.append(in_range[starts], xxhash.xxh32_intdigest(str(base).encode()) % ranges),
+            "hash_range": np.append(in_range[starts], any_range).astype(np.int32),
             "base": np.full(len(starts) + 1, base),
             **{name: Ragged(values.astype(np.uint32), offsets).pack() for name, values in arrays.items()},
             "directory": pa.array([None] * len(starts) + [directory], pa.binary()),
