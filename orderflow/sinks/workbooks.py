@@ -4,7 +4,7 @@ import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -15,12 +15,12 @@ from pyspark.sql.types import DataType, DateType, NumericType
 
 from orderflow.operators.layouts import Layout
 from orderflow.operators.ordered import OrderedGroups
-from orderflow.operators.rows import select_named, union_all
+from orderflow.operators.rows import select_named
 from orderflow.operators.skew import full_width
 from orderflow.sinks.versioned import VersionedTable
 from orderflow.sinks.xlsx import DATE, NUMBER, TEXT, SheetColumn, write_sheet
-from orderflow.sources.folders import move_if_present
-from orderflow.storage import Location, materialize
+from orderflow.sources.folders import list_files, move_files
+from orderflow.storage import Location
 from orderflow.tasks import arrow_path, send_with_tasks
 
 send_with_tasks(__name__)
@@ -62,31 +62,35 @@ def write_workbooks(
     ]
     values = {column.name: _as_stored(layout[column.name], column.kind) for column in columns}
     sizes = named.groupBy("stem").agg(F.count("*").alias("rows"), F.sum(_most_xml_bytes(values)).alias("bytes"))
-    sizes = materialize(sizes.withColumn("files", F.ceil(F.col("rows") / row_limit)))
-    totals = sizes.agg(F.max("rows"), F.max("bytes"), F.sum("files"))
+    totals = sizes.agg(F.max("rows"), F.max("bytes"), F.sum(F.ceil(F.col("rows") / row_limit)))
     most_rows, most_bytes, file_count = (size or 0 for size in totals.first())
     manifest = VersionedTable(spark, f"{folder}/_manifests/{run}", _MANIFEST)
-    if not most_rows and not manifest.exists():
+    begun = Location(spark, f"{manifest.path}/begun")
+    is_rerun = begun.exists()
+    if not most_rows and not is_rerun:
         return manifest.read()
 
     numbered = named.withColumn("file_no", F.lit(1)) if most_rows <= row_limit else _in_files(named, order, row_limit)
-    earlier_files = manifest.read().select(*_FILE)
-    # The files are listed before they are written, so that the next attempt knows them even if this one is stopped.
-    planned = sizes.select("stem", F.explode(F.sequence(F.lit(1), "files")).alias("file_no"))
-    manifest.append(union_all([manifest.read().limit(0), planned]))
     # Every task starts a Python worker, so a few files get only as many tasks as keep them apart when hashed.
     tasks = min(max(file_count**2, 1), full_width(rows))
-    by_file = (
-        union_all([numbered.withColumn("is_row", F.lit(True)), earlier_files])
-        .repartition(tasks, *_FILE)
-        .sortWithinPartitions(*_FILE, *order)
-    )
-    writer = _Writer(Location(spark, folder).qualified(), sheet, columns, huge=most_bytes > zipfile.ZIP64_LIMIT)
-    written = select_named(by_file, *_FILE, "is_row", **values).mapInArrow(writer.write_all, _MANIFEST)
-    manifest.replace(written)
+    by_file = numbered.repartition(tasks, *_FILE).sortWithinPartitions(*_FILE, *order)
+    address = Location(spark, folder).qualified()
+    writer = _Writer(address, begun.qualified(), sheet, columns, huge=most_bytes > zipfile.ZIP64_LIMIT)
+    manifest.replace(select_named(by_file, *_FILE, **values).mapInArrow(writer.write_all, _MANIFEST))
+    if is_rerun:
+        _retire_others(manifest.read(), writer)
     return manifest.read()
 
 
+def _retire_others(manifest: DataFrame, writer: "_Writer") -> None:
+    """Move aside the workbooks that an attempt of this run has begun, even a stopped one, and that it now lacks."""
+    notes = list_files(manifest.sparkSession.createDataFrame([(writer.begun,)], "directory string"))
+    names = select_named(notes, file_name=F.regexp_replace("file_name", r"\.begun$", ""))
+    path, aside = (F.concat(F.lit(f"{writer.folder}/{below}"), "file_name") for below in ("", "_retired/"))
+    outdated = names.join(manifest, "file_name", "left_anti").withColumn("file_path", path)
+    move_files(outdated, F.concat(aside, F.lit(f".{uuid.uuid4().hex[:12]}")))
+
+
 def _most_xml_bytes(values: Layout) -> Column:
     """A bound on a row's size in a sheet: an escape takes up to 7 bytes, and a cell's markup under 100."""
     return 7 * F.octet_length(F.concat_ws("", *values.values())).cast("bigint") + 100 * (len(values) + 1)
@@ -118,35 +122,31 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, i
         ends = {end for key in _FILE for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()}
         for start, end in pairwise(sorted({0, *ends})):
             stretch = batch.slice(start, end - start)
-            values = stretch.filter(stretch["is_row"]).drop_columns([*_FILE, "is_row"])
-            yield tuple(stretch[key][0].as_py() for key in _FILE), values
+            yield tuple(stretch[key][0].as_py() for key in _FILE), stretch.drop_columns(list(_FILE))
 
 
 @dataclass(frozen=True)
 class _Writer:
-    """What a task needs to write its share of the workbooks."""
+    """What a task needs to write its share of the workbooks. It first notes each name in the folder ``begun``."""
 
     folder: str
+    begun: str
     sheet: str
     columns: Sequence[SheetColumn]
     huge: bool
 
     def write_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Write a task's workbooks, and yield a row of the manifest for each. Those without rows are retired."""
+        """Write a task's workbooks, and yield a row of the manifest for each."""
         for (stem, file_no), stretches in groupby(_stretches(batches), itemgetter(0)):
             name = f"{stem}.xlsx" if file_no == 1 else f"{stem}_part{file_no}.xlsx"
-            filled = (values for _, values in stretches if len(values))
-            first = next(filled, None)
-            if first is None:
-                move_if_present(f"{self.folder}/{name}", f"{self.folder}/_retired/{name}.{uuid.uuid4().hex[:12]}")
-                continue
-            row_count = self._publish(name, chain([first], filled))
+            row_count = self._publish(name, (values for _, values in stretches))
             yield pa.record_batch({"stem": [stem], "file_no": [file_no], "file_name": [name], "row_count": [row_count]})
 
     def _publish(self, name: str, batches: Iterable[pa.RecordBatch]) -> int:
         """Write a hidden draft, and give it its name once it is complete."""
-        file_system, path = arrow_path(self.folder)
-        file_system.create_dir(path)
+        (file_system, path), (_, begun) = arrow_path(self.folder), arrow_path(self.begun)
+        file_system.create_dir(begun)
+        file_system.open_output_stream(f"{begun}/{name}.begun").close()
         draft = f"{path}/.{uuid.uuid4().hex}.draft"
         stream = file_system.open_output_stream(draft)
         try:
