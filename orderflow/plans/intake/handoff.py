@@ -56,6 +56,8 @@ def export_handoff_workbooks(
     The prefixes, the ``currency`` label and the frozen and dry ``order_types`` replace those of the profiles.
     Returns each sheet's orders as read back from the workbooks, with their first line, size, value, file and batch.
     """
+    if not 0 < rows_per_workbook <= SHEET_ROW_LIMIT:
+        raise ValueError(f"A sheet holds from 1 to {SHEET_ROW_LIMIT} lines, not {rows_per_workbook}.")
     profiles = overridden(load_profiles(spark, profiles_file), list_prefixes, matrix_prefixes, currency, order_types)
     run = default_batch_id(f"{run_date:%Y%m%d}-{run_time:%H%M%S}", [f"station {station}", *sources])
     batch = Batch(job_dir(spark, output_dir), run_date, run)

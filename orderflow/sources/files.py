@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderflow.operators.rows import select_named, union_all
 from orderflow.sources.folders import list_files
 from orderflow.sources.tables import STRICT_READ, STRICT_STREAM, read_spread, read_table
+from orderflow.stations import ARCHIVE_FOLDER, HANDOFF_FOLDER
 from orderflow.storage import Location, materialize
 
 SUCCESS_FOLDER = "done"
@@ -84,10 +85,19 @@ def stream_stations(spark: SparkSession, path: str, notes_dir: str) -> DataFrame
     A subfolder such as ``done/old`` is a folder of its own, except below the forms, which are filed by time. Spark
     reads nothing from an empty file, so those come from what ``note_empty_files`` has put into ``notes_dir``.
     """
-    all_steps = F.regexp_extract_all("path", F.lit(_PATH_STEP), 0)
-    steps = F.slice(all_steps, _depth_of(spark, path) + 1, F.size(all_steps))
+    depth = _depth_of(spark, path)
+
+    def steps_of(column: str) -> Column:
+        all_steps = F.regexp_extract_all(column, F.lit(_PATH_STEP), 0)
+        return F.slice(all_steps, depth + 1, F.size(all_steps))
+
+    def incoming(files: DataFrame, column: str) -> DataFrame:
+        # Hand-off workbooks come and go, and reading one that has gone would stop the stream.
+        return files.where(~F.get(steps_of(column), 1).isin(HANDOFF_FOLDER, ARCHIVE_FOLDER))
+
     empty = spark.readStream.schema(_BINARY_FILE_SCHEMA).options(**STRICT_STREAM).parquet(notes_dir)
-    files = _arriving_files(spark, path).unionByName(empty).withColumn("steps", steps).where("size(steps) >= 3")
+    arrived = incoming(_arriving_files(spark, path), "_metadata.file_path").unionByName(incoming(empty, "path"))
+    files = arrived.withColumn("steps", steps_of("path")).where("size(steps) >= 3")
     folder = F.array_join(F.slice("steps", 2, F.size("steps") - 2), "/")
     return select_named(
         files,

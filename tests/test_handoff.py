@@ -144,7 +144,7 @@ def test_folders_decide_and_not_what_the_records_say(spark, tmp_path, out):
 
 def test_an_empty_error_log_lands_once_and_fails_its_batch(spark, tmp_path):
     stations, data_dir = tmp_path / "all stations", tmp_path / "data"
-    write_files(stations, landed("errors", "ErrorLogCS10032025.txt", ""))
+    write_files(stations, landed("errors", "ErrorLogCS10032025.txt", ""), landed("handoff", "1.xlsx", "outgoing"))
 
     land_station_files(spark, str(stations), output_dir=str(data_dir))
     counts = land_station_files(spark, str(stations), output_dir=str(data_dir))
