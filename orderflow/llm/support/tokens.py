@@ -153,9 +153,3 @@ def _ends_word(content: np.ndarray) -> np.ndarray:
         return reduce(np.logical_or, (following == choice for choice in choices))
 
     return (comes(_WHITE_SPACE) & ~may_be_space) | (comes(_PUNCTUATION) & is_letter)
-
-
-def _slots(chunks: pa.Array) -> np.ndarray:
-    """A hash of each chunk's bytes, of ``_SLOT_BITS`` bits."""
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, chunks.to_numpy(zero_copy_only=False)), np.int64, len(chunks))
-    return hashes >> (32 - _SLOT_BITS)
