@@ -26,7 +26,7 @@ from orderflow.llm.formats import arc, warc
 from orderflow.llm.formats.files import create_file, open_unzipped
 from orderflow.llm.support.arrays import BATCH_BYTES
 from orderflow.llm.support.rows import settle
-from orderflow.operators.skew import deal_out, full_width, skew_join
+from orderflow.operators.skew import deal_out, full_width, salted_join
 from orderflow.storage import Location
 
 _CAPTURES = """path string, offset long, url string, captured_at timestamp_ntz, http_headers string,
@@ -108,9 +108,9 @@ def _revisits(captures: DataFrame, precedence: Column) -> DataFrame:
     rank = precedence.isNull().alias("is_unranked"), precedence.alias("rank")
     claims = captures.select("payload_digest", F.struct(*rank, "path", "offset", "url", "captured_at").alias("own"))
     firsts = claims.groupBy("payload_digest").agg(F.min("own").alias("original"), F.count("*").alias("captures"))
-    repeats = skew_join(claims, firsts.where("captures > 1"), "payload_digest").where("own != original")
+    repeats = salted_join(claims, firsts.where("captures > 1"), "payload_digest", ["own"], "inner")
     original = F.col("original").dropFields("is_unranked", "rank")
-    return repeats.select("own.path", "own.offset", original.alias("original"))
+    return repeats.where("own != original").select("own.path", "own.offset", original.alias("original"))
 
 
 def _index_entry(path: str, record: arc.ArcRecord) -> dict:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.support.arrays import Ragged, starts_run
 from orderflow.llm.support.rows import doc_id, keep_once, row_key, settle, split_by_ids, text
-from orderflow.operators.skew import skew_join
+from orderflow.operators.skew import salted_join
 from orderflow.tasks import in_chunks
 
 ENTRIES_PER_RUN = 250_000
@@ -64,7 +64,7 @@ def _judge(docs: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
     places = F.monotonically_increasing_id().alias("row"), F.spark_partition_id().alias("team")
     rows = settle(docs.select(doc_id(), row_key(), _identity(), *places))
     groups = settle(_merge_tree(rows, _RANK_MASKS[keep], fan_in))
-    judged = skew_join(rows, groups, "identity", "left").select(
+    judged = salted_join(rows, groups, "identity", ["row"], "left").select(
         "doc_id",
         "row_key",
         "identity",

@@ -26,7 +26,7 @@ from orderflow.llm.support.arrays import Ragged, by_text_size, starts_run
 from orderflow.llm.support.census import Counts, scrambled, take_census, window_hashes
 from orderflow.llm.support.rows import keep_once, keyed_bytes, settle, split_by_ids
 from orderflow.operators.components import least_connected, linked_groups
-from orderflow.operators.skew import full_width, skew_join
+from orderflow.operators.skew import full_width, salted_join, skew_join
 
 # Prefix shingles that first occur this close together share a bucket. Near copies then meet in one or two buckets,
 # and not once for every shingle that they have in common. Longer sets have wider buckets, in steps of a few bits.
@@ -90,7 +90,7 @@ def _classify(docs: DataFrame, similarity: "_Similarity") -> DataFrame:
         (F.zeroifnull("inner_links") + F.zeroifnull("links")).alias("n_links"),
     )
     own = ["doc_id", "row_key", "n_shingles"]
-    judged = skew_join(suspects.select(*own, "digest"), outcomes.where("n_links > 0"), "digest", "left")
+    judged = salted_join(suspects.select(*own, "digest"), outcomes.where("n_links > 0"), "digest", ["row_key"], "left")
     rows = judged.unionByName(profiles.where(~has_prefix).select(*own), allowMissingColumns=True)
     return rows.select(*own, F.coalesce("least", rank).alias("least"), F.zeroifnull("n_links").alias("n_links"))
 
@@ -118,7 +118,7 @@ def _seats(nodes: DataFrame) -> DataFrame:
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, by_shingles))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), blocks.alias("blocks")).where("size > 1")
     block = F.pmod(F.xxhash64("node"), "blocks")
-    meetings = skew_join(members, buckets, "bucket").select(
+    meetings = salted_join(members, buckets, "bucket", ["node"], "inner").select(
         "node", "bucket", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     )
     left, right = F.least("block", "other"), F.greatest("block", "other")
@@ -132,7 +132,7 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     members = linked_groups(links, "node", "anchor", "component").join(totals, "node")
     members = settle(members.join(nodes.select("node", "least"), "node"))
     least = members.groupBy("component").agg(F.min("least").alias("least_linked"))
-    return skew_join(members, least, "component").select("node", "links", "least_linked")
+    return salted_join(members, least, "component", ["node"], "inner").select("node", "links", "least_linked")
 
 
 @dataclass(frozen=True)

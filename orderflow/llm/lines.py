@@ -18,7 +18,7 @@ from orderflow.llm.support.arrays import Ragged, by_text_size, starts_run
 from orderflow.llm.support.census import scrambled
 from orderflow.llm.support.expressions import let
 from orderflow.llm.support.rows import attach, keyed_bytes, settle
-from orderflow.operators.skew import full_width, skew_join
+from orderflow.operators.skew import full_width, salted_join
 
 # The 64-bit words of each filter in one shard, enough for some five million different lines.
 _SHARD_WORDS = 1 << 20
@@ -53,7 +53,8 @@ def remove_repeated_lines(
     suspects = _suspected_repeats(texts, min_chars, max_filter_bytes)
 
     holders = suspects.groupBy("key").agg(F.count_distinct("doc_id").alias("count"), choose("doc_id").alias("keeper"))
-    repeats = skew_join(suspects, holders.where(F.col("count") >= max(min_documents, 2)), "key")
+    confirmed = holders.where(F.col("count") >= max(min_documents, 2))
+    repeats = salted_join(suspects, confirmed, "key", ["row_key", "line"], "inner")
     losses = repeats.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     dropped = settle(losses.groupBy("doc_id", "row_key").agg(F.collect_set("line").alias("dropped")))
 

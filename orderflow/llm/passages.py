@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from orderflow.llm.support.arrays import Ragged, by_text_size, places_within, starts_run
 from orderflow.llm.support.census import Counts, take_census, window_hashes
 from orderflow.llm.support.rows import attach, keyed_bytes, settle, split_by_ids
-from orderflow.operators.skew import full_width, skew_join
+from orderflow.operators.skew import full_width, salted_join, skew_join
 
 # A cell is this many consecutive origins. A stretch stays within one cell and has no more windows than that, which
 # bounds the different stretches of a cell however many documents quote from it.
@@ -62,7 +62,8 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 13) -> Data
     shards = stretches.groupBy(shard, "digest", "words").agg(*holders).repartition(full_width(docs), "shard")
     matches = shards.groupBy("shard").applyInArrow(lambda rows: _search_shard(rows, window_words), _MATCHES)
 
-    located = skew_join(stretches.drop("words", "cell"), matches, "digest").select("*", F.inline("matches"))
+    matched = salted_join(stretches.drop("words", "cell"), matches, "digest", ["row_key", "place"], "inner")
+    located = matched.select("*", F.inline("matches"))
     span = F.struct((F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("end")).alias("end"))
     spans = located.where("first_id < doc_id").groupBy("doc_id", "row_key").agg(F.collect_set(span).alias("spans"))
     cleaned = attach(texts, settle(spans)).mapInArrow(_remove_spans, _RESULT)
