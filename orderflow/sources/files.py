@@ -2,13 +2,15 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators.rows import select_named, union_all
-from orderflow.sources.folders import list_files
+from orderflow.operators.skew import deal_out
+from orderflow.sources.folders import content_of, list_files
 from orderflow.sources.tables import STRICT_READ, STRICT_STREAM, read_spread, read_table
 from orderflow.stations import ARCHIVE_FOLDER, HANDOFF_FOLDER
 from orderflow.storage import Location, materialize
@@ -28,6 +30,13 @@ _PATH_STEP = "[^/]+"
 _PLAIN_FOLDERS = {"recursiveFileLookup": "true"}
 
 
+class Watch(NamedTuple):
+    """A stream of ``files``. While it polls, ``look_again`` must be called to bring in those that Spark passes over."""
+
+    files: DataFrame
+    look_again: Callable[[], None] = lambda: None
+
+
 def is_success_log() -> Column:
     """Whether a file counts for the ledger. Renamed logs and those in subfolders don't."""
     return (F.col("folder") == SUCCESS_FOLDER) & F.col("file_name").endswith(".txt")
@@ -53,37 +62,28 @@ def read_folders(spark: SparkSession, paths: Sequence[str], folder: str) -> Data
     """The files in ``paths``, which may be globs, laid out like ``landed_files`` rows of the given ``folder``.
 
     Subfolders count only for workbooks, whose downloads are filed by time. A missing folder or an unreadable file
-    is an error. Spark does not list empty files, nor those whose names start with a dot or an underscore.
+    is an error. A folder also gives its empty files, and texts and workbooks named with a leading dot or underscore.
     """
-    by_depth = defaultdict(list)
-    for path in [paths] if isinstance(paths, str) else paths:
+    paths, by_depth = [paths] if isinstance(paths, str) else paths, defaultdict(list)
+    for path in paths:
         by_depth[_depth_of(spark, path)].append(path)
     reader = spark.read.format("binaryFile").options(**STRICT_READ, **_PLAIN_FOLDERS)
-    return union_all(_as_landed(reader.load(alike), folder, depth) for depth, alike in by_depth.items())
-
+    parts = [reader.load(alike).where(_belongs_to(folder, depth)) for depth, alike in by_depth.items()]
+    overlooked = materialize(_overlooked(spark, paths, recursive=folder == FORMS_FOLDER))
+    return _as_landed(union_all(parts if overlooked.isEmpty() else [*parts, _with_content(overlooked)]), folder)
 
-def stream_folder(spark: SparkSession, path: str, folder: str) -> DataFrame:
-    """Like ``read_folders``, as a stream of the files that arrive in ``path``."""
-    return _as_landed(_arriving_files(spark, path), folder, _depth_of(spark, path))
 
+def watch_folder(spark: SparkSession, path: str, folder: str, notes_dir: str) -> Watch:
+    """Like ``read_folders``, for the files that arrive in ``path``. No other stream may share ``notes_dir``."""
+    noted = _watch_overlooked(spark, path, notes_dir, recursive=folder == FORMS_FOLDER)
+    seen = _arriving_files(spark, path).where(_belongs_to(folder, _depth_of(spark, path)))
+    return noted._replace(files=_as_landed(seen.unionByName(noted.files), folder))
 
-def note_empty_files(spark: SparkSession, path: str, notes_dir: str) -> None:
-    """Add to ``notes_dir`` the empty files of the stations below ``path`` that it doesn't list yet."""
-    root = Location(spark, path)
-    stations = spark.createDataFrame([((root / name).qualified(),) for name in root.names()], "directory string")
-    as_read = ("file_path AS path", "modified_at AS modificationTime", "size AS length", "X'' AS content")
-    empty = list_files(stations, recursive=True).where("size = 0").selectExpr(*as_read)
-    has_notes = bool(Location(spark, notes_dir).names())
-    new = materialize(empty.join(spark.read.parquet(notes_dir), "path", "left_anti") if has_notes else empty)
-    if not has_notes or not new.isEmpty():
-        new.hint("rebalance").write.mode("append").parquet(notes_dir)
 
+def watch_stations(spark: SparkSession, path: str, notes_dir: str) -> Watch:
+    """Like ``watch_folder``, for the files that arrive at ``<path>/<station>/<folder>/…``.
 
-def stream_stations(spark: SparkSession, path: str, notes_dir: str) -> DataFrame:
-    """The files that arrive at ``<path>/<station>/<folder>/…``, as a stream of ``landed_files`` rows.
-
-    A subfolder such as ``done/old`` is a folder of its own, except below the forms, which are filed by time. Spark
-    reads nothing from an empty file, so those come from what ``note_empty_files`` has put into ``notes_dir``.
+    A subfolder such as ``done/old`` is a folder of its own, except below the forms, which are filed by time.
     """
     depth = _depth_of(spark, path)
 
@@ -95,11 +95,11 @@ def stream_stations(spark: SparkSession, path: str, notes_dir: str) -> DataFrame
         # Hand-off workbooks come and go, and reading one that has gone would stop the stream.
         return files.where(~F.get(steps_of(column), 1).isin(HANDOFF_FOLDER, ARCHIVE_FOLDER))
 
-    empty = spark.readStream.schema(_BINARY_FILE_SCHEMA).options(**STRICT_STREAM).parquet(notes_dir)
-    arrived = incoming(_arriving_files(spark, path), "_metadata.file_path").unionByName(incoming(empty, "path"))
+    noted = _watch_overlooked(spark, f"{path}/[^._]*", notes_dir, recursive=True)
+    arrived = incoming(_arriving_files(spark, path), "_metadata.file_path").unionByName(incoming(noted.files, "path"))
     files = arrived.withColumn("steps", steps_of("path")).where("size(steps) >= 3")
     folder = F.array_join(F.slice("steps", 2, F.size("steps") - 2), "/")
-    return select_named(
+    landed = select_named(
         files,
         file_path=F.array_join("steps", "/"),
         station=F.get("steps", 0),
@@ -108,6 +108,7 @@ def stream_stations(spark: SparkSession, path: str, notes_dir: str) -> DataFrame
         modified_at=F.col("modificationTime").cast("timestamp_ntz"),
         content=F.col("content"),
     )
+    return noted._replace(files=landed)
 
 
 def success_logs(spark: SparkSession, data_dir: str, log_dirs: Sequence[str] = ()) -> DataFrame:
@@ -137,14 +138,42 @@ def _arriving_files(spark: SparkSession, path: str) -> DataFrame:
     return reader.options(**STRICT_STREAM, **_PLAIN_FOLDERS).load(path)
 
 
+def _overlooked(spark: SparkSession, paths: Sequence[str], recursive: bool) -> DataFrame:
+    """The files that Spark's reader passes over in the folders ``paths``, with all of its columns but the content."""
+    folders = [(address,) for path in paths for address in Location(spark, path).matching_folders()]
+    listed = list_files(spark.createDataFrame(folders, "directory string"), recursive)
+    passed_over = listed.where((F.col("size") == 0) | F.col("file_name").rlike("^[._]"))
+    return passed_over.selectExpr("file_path AS path", "modified_at AS modificationTime", "size AS length")
+
+
+def _with_content(files: DataFrame) -> DataFrame:
+    return deal_out(files, "path").withColumn("content", content_of(F.when(F.col("length") > 0, F.col("path"))))
+
+
+def _watch_overlooked(spark: SparkSession, path: str, notes_dir: str, recursive: bool) -> Watch:
+    """Copy each overlooked file once to a table in ``notes_dir``, from which a stream can read it."""
+
+    def look_again() -> None:
+        found, has_notes = _overlooked(spark, [path], recursive), bool(Location(spark, notes_dir).names())
+        new = materialize(found.join(spark.read.parquet(notes_dir), "path", "left_anti") if has_notes else found)
+        if not has_notes or not new.isEmpty():
+            _with_content(new).hint("rebalance").write.mode("append").parquet(notes_dir)
+
+    look_again()
+    return Watch(spark.readStream.schema(_BINARY_FILE_SCHEMA).options(**STRICT_STREAM).parquet(notes_dir), look_again)
+
+
 def _depth_of(spark: SparkSession, path: str) -> int:
     return len(re.findall(_PATH_STEP, Location(spark, path).qualified()))
 
 
-def _as_landed(files: DataFrame, folder: str, depth: int) -> DataFrame:
-    """Name the files below a path of ``depth`` steps. Logs lie at ``<station>/<folder>/<file name>``."""
-    if folder != FORMS_FOLDER:
-        files = files.where(F.regexp_count("_metadata.file_path", F.lit(_PATH_STEP)) <= depth + 1)
+def _belongs_to(folder: str, depth: int) -> Column:
+    """Whether a file that was read below a path of ``depth`` steps counts as lying in that ``folder``."""
+    return F.lit(folder == FORMS_FOLDER) | (F.regexp_count("_metadata.file_path", F.lit(_PATH_STEP)) <= depth + 1)
+
+
+def _as_landed(files: DataFrame, folder: str) -> DataFrame:
+    """Name the files as ``landed_files`` does. Logs lie at ``<station>/<folder>/<file name>``."""
     steps = F.split("path", "/")
     return files.select(
         F.col("path").alias("file_path"),

@@ -1,6 +1,7 @@
-"""Listing, reading and moving files in tasks, for folders in which an empty file means something.
+"""Listing, reading and moving files in tasks, for folders in which every file means something.
 
-Spark's own readers pass over empty files. Addresses are written as Hadoop writes them, with their scheme.
+Spark's own readers pass over empty files, and over those whose names start with a dot or an underscore. Addresses are
+written as Hadoop writes them, with their scheme.
 """
 
 import posixpath
@@ -18,12 +19,13 @@ send_with_tasks(__name__)
 
 _LISTING = "directory string, file_path string, file_name string, modified_micros bigint, size bigint"
 _FILES_PER_BATCH = 10_000
+_DOCUMENT_ENDINGS = (".txt", ".xlsx")
 
 
 def list_files(folders: DataFrame, recursive: bool = False) -> DataFrame:
     """The ``file_path``, ``file_name``, ``modified_at`` and ``size`` of the files in each distinct ``directory``.
 
-    A missing folder is empty. Files and folders whose names start with a dot or an underscore are hidden.
+    A missing folder is empty. A leading dot or underscore hides a folder, and any file but a text or a workbook.
     """
 
     def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,11 +37,11 @@ def list_files(folders: DataFrame, recursive: bool = False) -> DataFrame:
 
 
 def content_of(file_path: Column) -> Column:
-    """The bytes of the file at each address."""
+    """The bytes of the file at each address. Without an address there are none."""
 
     @F.arrow_udf("binary")
     def read_all(addresses: pa.Array) -> pa.Array:
-        return pa.array(map(_read, addresses.to_pylist()), pa.binary())
+        return pa.array((_read(address) if address else b"" for address in addresses.to_pylist()), pa.binary())
 
     return read_all(file_path)
 
@@ -71,7 +73,7 @@ def _entries(directory: str, recursive: bool) -> Iterator[dict]:
         return
     for found in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
         below = found.path.removeprefix(path)
-        if found.is_file and "/." not in below and "/_" not in below:
+        if found.is_file and not _is_hidden(below):
             yield {
                 "directory": directory,
                 "file_path": directory + below,
@@ -81,6 +83,11 @@ def _entries(directory: str, recursive: bool) -> Iterator[dict]:
             }
 
 
+def _is_hidden(path: str) -> bool:
+    judged = posixpath.dirname(path) if path.endswith(_DOCUMENT_ENDINGS) else path
+    return "/." in judged or "/_" in judged
+
+
 def _read(address: str) -> bytes:
     system, path = arrow_path(address)
     with system.open_input_file(path) as file:

@@ -83,6 +83,11 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def matching_folders(self) -> list[str]:
+        """The qualified paths of the folders that this path names if it is read as a glob."""
+        matches = self._fs.globStatus(self._hadoop_path) or ()
+        return [status.getPath().toString() for status in matches if status.isDirectory()]
+
     def read_text(self) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._fs.open(self._hadoop_path)

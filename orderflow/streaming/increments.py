@@ -36,10 +36,14 @@ def run_writer(
 
 
 def run_stream(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, poll_seconds: int | None = None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    poll_seconds: int | None = None,
+    meanwhile: Callable[[], None] = lambda: None,
 ) -> None:
     """Call ``handle`` with each increment and its number."""
-    run_writer(stream.writeStream.foreachBatch(handle), checkpoint, poll_seconds)
+    run_writer(stream.writeStream.foreachBatch(handle), checkpoint, poll_seconds, meanwhile)
 
 
 def merge_stream(
@@ -49,6 +53,7 @@ def merge_stream(
     poll_seconds: int | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     key: str | None = None,
+    meanwhile: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """Fold each increment into a table of totals exactly once, and return the table.
 
@@ -61,7 +66,7 @@ def merge_stream(
             changes = materialize(combine(prepare(increment)))
             table.merge(changes, combine, table.parts_of(changes, key), number)
 
-    run_stream(stream, handle, f"{table.path}/checkpoint", poll_seconds)
+    run_stream(stream, handle, f"{table.path}/checkpoint", poll_seconds, meanwhile)
     return table.read()
 
 

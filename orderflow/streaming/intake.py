@@ -39,7 +39,7 @@ from orderflow.profiles import DEFAULT_PROFILE, load_profiles
 from orderflow.sinks.batches import read_archive
 from orderflow.sinks.ledger import Ledger
 from orderflow.sinks.versioned import VersionedTable
-from orderflow.sources.files import FORMS_FOLDER, is_workbook, stream_folder, success_logs
+from orderflow.sources.files import FORMS_FOLDER, Watch, is_workbook, success_logs, watch_folder
 from orderflow.sources.workbooks import DOWNLOAD, DOWNLOAD_ORDER, newest_sheet_rows, readable
 from orderflow.storage import job_dir, materialize
 from orderflow.streaming.arrivals import arrivals, arriving_files
@@ -145,10 +145,12 @@ def stream_workbook_intake(
     """
     profiles = load_profiles(spark, profiles_file, required=[profile])
     output_dir, ledger = job_dir(spark, output_dir), _ledger(spark, data_dir, ledger_dir, poll_seconds)
+    replay_dir = f"{output_dir}/replays/waiting_lines"
     if workbook_dir:
-        landed = stream_folder(spark, workbook_dir, FORMS_FOLDER).where(is_workbook())
+        watch = watch_folder(spark, workbook_dir, FORMS_FOLDER, f"{replay_dir}/overlooked")
     else:
-        landed = arriving_files(spark, data_dir, is_workbook(), landing_dir, f"{output_dir}/replays/waiting_lines")
+        watch = Watch(arriving_files(spark, data_dir, is_workbook(), landing_dir, replay_dir))
+    landed = watch.files.where(is_workbook())
     part = F.pmod(F.xxhash64("file_name"), F.lit(_WORKBOOK_PARTS)).cast("string")
     waiting = VersionedTable(spark, f"{output_dir}/waiting_lines", _WAITING_LINES, part)
     in_force = VersionedTable(spark, f"{output_dir}/downloads_in_force", landed.select(*DOWNLOAD).schema, part)
@@ -171,7 +173,7 @@ def stream_workbook_intake(
         # The downloads are recorded last. Until then a retry replaces the same workbooks' lines again.
         in_force.upsert(readable(rows), "file_name", number)
 
-    run_stream(landed, handle, f"{waiting.path}/checkpoint", poll_seconds)
+    run_stream(landed, handle, f"{waiting.path}/checkpoint", poll_seconds, watch.look_again)
     return waiting.read()
 
 

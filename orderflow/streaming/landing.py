@@ -1,11 +1,9 @@
 """Collecting the stations' many small files in one table, which is far cheaper to scan than the files are."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.sources.files import note_empty_files, stream_stations
+from orderflow.sources.files import watch_stations
 from orderflow.sources.tables import read_table, table_path
 from orderflow.storage import job_dir
 from orderflow.streaming.increments import run_writer
@@ -21,11 +19,9 @@ def land_station_files(
     marks a failure. Returns each folder's number of files.
     """
     output_dir = job_dir(spark, output_dir)
-    notes_dir = f"{output_dir}/checkpoints/empty_files"
-    look_for_empty_files = partial(note_empty_files, spark, stations_dir, notes_dir)
-    look_for_empty_files()
-    writer = stream_stations(spark, stations_dir, notes_dir).writeStream.format("parquet")
+    watch = watch_stations(spark, stations_dir, f"{output_dir}/checkpoints/empty_files")
+    writer = watch.files.writeStream.format("parquet")
     table, checkpoint = table_path(output_dir, "landed_files"), f"{output_dir}/checkpoints/landed_files"
-    run_writer(writer.option("path", table), checkpoint, poll_seconds, look_for_empty_files)
+    run_writer(writer.option("path", table), checkpoint, poll_seconds, watch.look_again)
     landed = read_table(spark, output_dir, "landed_files")
     return landed.groupBy("station", "folder").agg(F.count("*").alias("file_count"))

@@ -10,7 +10,7 @@ from orderflow.operators.logs import acknowledgements
 from orderflow.operators.rows import union_all
 from orderflow.sinks.ledger import Ledger
 from orderflow.sinks.versioned import VersionedTable
-from orderflow.sources.files import SUCCESS_FOLDER, is_success_log, stream_folder
+from orderflow.sources.files import SUCCESS_FOLDER, Watch, is_success_log, watch_folder
 from orderflow.storage import job_dir
 from orderflow.streaming.arrivals import arrivals, arriving_files
 from orderflow.streaming.increments import merge_stream, run_stream
@@ -31,8 +31,9 @@ def stream_ledger(
     """
     output_dir = job_dir(spark, output_dir)
     ledger = Ledger(spark, f"{output_dir}/ledger")
-    logged = acknowledgements(_arriving_logs(spark, data_dir, log_dir, landing_dir, f"{output_dir}/replays/ledger"))
-    run_stream(logged, lambda increment, _: ledger.extend(increment), f"{ledger.path}/checkpoint", poll_seconds)
+    logs = _arriving_logs(spark, data_dir, log_dir, landing_dir, f"{output_dir}/replays/ledger")
+    logged, checkpoint = acknowledgements(logs.files), f"{ledger.path}/checkpoint"
+    run_stream(logged, lambda increment, _: ledger.extend(increment), checkpoint, poll_seconds, logs.look_again)
     return ledger.read().select("po_no")
 
 
@@ -53,15 +54,15 @@ def stream_open_orders(
     output_dir = job_dir(spark, output_dir)
     replay_dir = f"{output_dir}/replays/order_states"
     sent = sent_orders(arrivals(spark, data_dir, "import_batches", batch_landing_dir, replay_dir))
-    logged = acknowledgements(_arriving_logs(spark, data_dir, log_dir, log_landing_dir, replay_dir))
+    logs = _arriving_logs(spark, data_dir, log_dir, log_landing_dir, replay_dir)
     events = [
         sent.selectExpr("po_no", "run_at AS first_sent_at", "1 AS attempts"),
-        logged.selectExpr("po_no", "logged_at AS first_logged_at"),
+        acknowledgements(logs.files).selectExpr("po_no", "logged_at AS first_logged_at"),
     ]
     schema = "po_no string, first_sent_at timestamp_ntz, first_logged_at timestamp_ntz, attempts bigint, state string"
     first_month = month_label(F.least("first_sent_at", "first_logged_at"))
     table = VersionedTable(spark, f"{output_dir}/order_states", schema, first_month)
-    return merge_stream(union_all(events), table, _order_states, poll_seconds, key="po_no")
+    return merge_stream(union_all(events), table, _order_states, poll_seconds, key="po_no", meanwhile=logs.look_again)
 
 
 def _order_states(events: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def _order_states(events: DataFrame) -> DataFrame:
 
 def _arriving_logs(
     spark: SparkSession, data_dir: str, log_dir: str | None, landing_dir: str | None, replay_dir: str
-) -> DataFrame:
-    if log_dir:
-        return stream_folder(spark, log_dir, SUCCESS_FOLDER).where(is_success_log())
-    return arriving_files(spark, data_dir, is_success_log(), landing_dir, replay_dir)
+) -> Watch:
+    if not log_dir:
+        return Watch(arriving_files(spark, data_dir, is_success_log(), landing_dir, replay_dir))
+    watch = watch_folder(spark, log_dir, SUCCESS_FOLDER, f"{replay_dir}/overlooked")
+    return watch._replace(files=watch.files.where(is_success_log()))
