@@ -185,13 +185,19 @@ def report_rows(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return keyed.groupBy(*within, *REPORT_KEYS, *HIDDEN_REPORT_KEYS).agg(*sums).drop(*HIDDEN_REPORT_KEYS)
 
 
-def column_widths(report: DataFrame) -> DataFrame:
-    """One row per column, with the length of its longest value or name and the width that shows it."""
+def longest(name: str, data_type: str) -> Column:
+    """An aggregate: the length of a column's longest value as it is shown, or of its name if that is longer."""
+    shown = F.col(name) if data_type == "string" else displayed_number(F.col(name))
+    return F.greatest(F.max(F.length(shown)), F.lit(len(name)))
+
 
-    def longest(name: str, data_type: str) -> Column:
-        shown = F.col(name) if data_type == "string" else displayed_number(F.col(name))
-        return F.greatest(F.max(F.length(shown)), F.lit(len(name)))
+def width_for(length: Column) -> Column:
+    """The width of a sheet's column for values of up to that length."""
+    return F.least(length + COLUMN_PADDING, F.lit(MAX_COLUMN_WIDTH))
 
+
+def column_widths(report: DataFrame) -> DataFrame:
+    """One row per column, with the length of its longest value or name and the width that shows it."""
     lengths = report.agg(F.array(*(longest(*column) for column in report.dtypes)).alias("lengths"))
     max_length = F.col("max_length")
     return select_named(
@@ -199,5 +205,5 @@ def column_widths(report: DataFrame) -> DataFrame:
         column_name=F.get(F.lit(report.columns), "index"),
         column_pos=F.col("index") + 1,
         max_length=max_length,
-        width=F.least(max_length + COLUMN_PADDING, F.lit(MAX_COLUMN_WIDTH)),
+        width=width_for(max_length),
     )

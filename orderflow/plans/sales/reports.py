@@ -175,7 +175,7 @@ def _month_report(spark: SparkSession, data_dir: str, day: date, item_prefix: st
 
 def _write_report(report: DataFrame, folder: str, run: str, stem: Column, rows_per_workbook: int) -> DataFrame:
     """Write a materialized report as workbooks with columns as wide as their values, and return the manifest."""
-    widths = sales.column_widths(report.select(*sales.REPORT_COLUMNS)).select("column_name", "width")
+    types = dict(report.dtypes)
     return write_workbooks(
         report,
         folder=folder,
@@ -184,6 +184,6 @@ def _write_report(report: DataFrame, folder: str, run: str, stem: Column, rows_p
         sheet=REPORT_SHEET,
         layout=copied(*sales.REPORT_COLUMNS),
         order=sales.REPORT_ORDER,
-        widths=dict(widths.collect()),
+        widths={name: sales.width_for(sales.longest(name, types[name])) for name in sales.REPORT_COLUMNS},
         row_limit=rows_per_workbook,
     )

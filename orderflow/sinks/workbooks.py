@@ -43,27 +43,28 @@ def write_workbooks(
     sheet: str,
     layout: Layout,
     order: Sequence[str],
-    widths: Mapping[str, int] | None = None,
+    widths: Mapping[str, Column | int] | None = None,
     row_limit: int = SHEET_ROW_LIMIT,
 ) -> DataFrame:
     """Write the rows of each ``stem`` to ``<stem>.xlsx``, and return a manifest with one row per file.
 
     Rows beyond ``row_limit`` continue in ``<stem>_part2.xlsx`` and so on, which other tasks write. A file gets its
-    name only when it is complete, so a stop leaves no half-written workbook and a retry no second copy.
+    name only when it is complete, so a stop leaves no half-written workbook and a retry no second copy. Each of the
+    ``widths`` is a number, or an aggregate over a stem's rows of which the greatest applies to all files.
 
     Writing the same ``run`` again replaces its workbooks. Those that it no longer needs are kept in ``_retired``, under
     an ending that no importer loads. A first run without rows writes nothing. ``rows`` is read twice, so it should be
     materialized.
     """
     spark, named = rows.sparkSession, rows.withColumn("stem", stem)
-    columns = [
-        SheetColumn(field.name, _kind(field.dataType), (widths or {}).get(field.name, _DEFAULT_WIDTH))
-        for field in select_named(rows, **layout).schema
-    ]
-    values = {column.name: _as_stored(layout[column.name], column.kind) for column in columns}
-    sizes = named.groupBy("stem").agg(F.count("*").alias("rows"), F.sum(_most_xml_bytes(values)).alias("bytes"))
-    totals = sizes.agg(F.max("rows"), F.max("bytes"), F.sum(F.ceil(F.col("rows") / row_limit)))
-    most_rows, most_bytes, file_count = (size or 0 for size in totals.first())
+    kinds = {field.name: _kind(field.dataType) for field in select_named(rows, **layout).schema}
+    values = {name: _as_stored(layout[name], kind) for name, kind in kinds.items()}
+    wanted = (F.lit((widths or {}).get(name, _DEFAULT_WIDTH)).alias(f"width_{pos}") for pos, name in enumerate(kinds))
+    measures = F.count("*").alias("rows"), F.sum(_most_xml_bytes(values)).alias("bytes"), *wanted
+    sizes = named.groupBy("stem").agg(*measures).drop("stem")
+    totals = sizes.agg(F.sum(F.ceil(F.col("rows") / row_limit)), *map(F.max, sizes.columns))
+    file_count, most_rows, most_bytes, *fitted = (size or 0 for size in totals.first())
+    columns = [SheetColumn(name, kind, width) for (name, kind), width in zip(kinds.items(), fitted)]
     manifest = VersionedTable(spark, f"{folder}/_manifests/{run}", _MANIFEST)
     begun = Location(spark, f"{manifest.path}/begun")
     is_rerun = begun.exists()
