@@ -1,5 +1,7 @@
 """Sales and demand jobs on a few rows whose results were worked out by hand."""
 
+import re
+import zipfile
 from datetime import date
 
 import pytest
@@ -9,7 +11,7 @@ from orderflow.plans.demand.quantities import fill_and_return_rates, unusual_qua
 from orderflow.plans.sales.audits import corrected_brand_sales, sales_exclusion_audit, sales_fanout_audit
 from orderflow.plans.sales.customers import customer_sites, duplicate_customer_groups
 from orderflow.plans.sales.facts import invoiced_order_lines
-from orderflow.plans.sales.reports import report_column_widths
+from orderflow.plans.sales.reports import monthly_sales_report, report_column_widths
 from orderflow.plans.sales.summaries import month_to_date_sales, sales_rollup, top_customers_per_brand
 from tests.builders import Erp, at, customer, number, stock_item
 from tests.results import bag
@@ -133,6 +135,16 @@ def test_columns_are_as_wide_as_their_longest_value_as_shown(spark, tables):
     assert [row.width for row in widths] == [14, 50, 11, 15, 8, 10, 12, 6, 10, 15, 10, 13]
 
 
+def test_a_written_report_has_those_widths(spark, tables, out):
+    erp = Erp()
+    erp.invoice("冷" * 60, (-1000001, "EA", "1000.5"))
+
+    monthly_sales_report(spark, tables(**erp.tables), output_dir=out)
+
+    sheet = zipfile.Path(f"{out}/XLSALES_20250331.xlsx", "xl/worksheets/sheet1.xml").read_text(encoding="utf-8")
+    assert list(map(int, re.findall(r' width="(\d+)"', sheet))) == [14, 50, 11, 15, 8, 10, 12, 6, 10, 15, 10, 13]
+
+
 def test_an_invoice_names_its_order_by_digits_alone(spark, tables):
     erp = Erp()
     for reference in ("77", " 0077 ", "78", "SO77", "77.0", "+77", "9" * 30, None):
