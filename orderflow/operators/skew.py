@@ -106,13 +106,20 @@ def plain_joins(rows: DataFrame, lookups: Sequence[Lookup], how: str = "inner")
     return reduce(lambda joined, lookup: _join(joined, lookup, how), lookups, rows)
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner", *, may_broadcast: bool = True
+) -> DataFrame:
     """Join ``rows`` to a lookup with one or a few rows per key, so that adaptive execution can split a hot key.
 
     It splits a partition only if the join has its partitions to itself, not if it shares them with an aggregate on
     the same keys before or after it. A coalesce that merges nothing keeps them apart. Spark still broadcasts the
     lookup when its size allows.
+
+    Turn ``may_broadcast`` off where both sides grow and one is unpacked from arrays. Spark sizes that side by the
+    compressed files that it came from, and would broadcast all its rows.
     """
+    if not may_broadcast:
+        lookup = lookup.hint("merge")
     joined = rows.join(lookup.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN), on, how)
     return joined.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN)
 

@@ -80,7 +80,7 @@ def matrix_doubled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     landings = forms.groupBy(*submission).agg(F.max("fetched_at").alias("last_landed_at"))
     still_wanted = F.when(F.col("last_seen_at") == F.col("last_landed_at"), F.col("quantity"))
     return (
-        skew_join(lines, landings, submission)
+        skew_join(lines, landings, submission, may_broadcast=False)
         .groupBy(*submission, "header")
         .agg(
             F.count("*").alias("line_count"),

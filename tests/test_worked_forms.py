@@ -15,7 +15,7 @@ from orderflow.plans.forms.matrix import (
 )
 from orderflow.plans.forms.versions import edits_after_import
 from tests.builders import CORN_LOOSE, at, customer, form, item, landed, log, matrix_form, stock_item
-from tests.results import bag
+from tests.results import bag, plan_of
 
 DELIVERY_DAY = date(2025, 3, 12)
 CORN_CARTON = CORN_LOOSE.replace(">> EA", ">> CT")
@@ -172,6 +172,16 @@ def test_edited_and_cleared_cells_are_ordered_too_often(spark, tables):
     assert bag(doubled.drop("workbook", "sheet")) == bag([("1", CORN_LOOSE, 2, 9, 5), ("1", CORN_CARTON, 1, 1, 0)])
 
 
+def test_doubled_lines_are_found_without_broadcasting_cells_or_submissions(spark, tables):
+    first = matrix_form("1", [(CORN_LOOSE, "4")])
+    edited = matrix_form("1", [(CORN_LOOSE, "5")], fetched_at=at("2025-03-10"))
+
+    doubled = matrix_doubled_lines(spark, tables(matrix_submissions=[first, edited]))
+
+    assert bag(doubled) == bag([("matrix.xlsx", "Deli", "1", CORN_LOOSE, 2, 9, 5)])
+    assert "Broadcast" not in plan_of(doubled)
+
+
 def test_files_get_their_role_from_folder_and_name_alone(spark, tables):
     roles = {
         ("forms", "a.xlsx"): "workbook",
