@@ -11,7 +11,10 @@ from pyspark.sql.types import IntegralType
 
 from orderflow.storage import materialize
 
-# As 8-byte hashes, this many keys make a hash table of about 100 MB.
+# Keys are broadcast as a bitmap of at most this many bits, which are 2 MB, in rows of one 64-bit word.
+KEY_BITMAP_BITS = 1 << 24
+
+# This many keys fill a quarter of the bitmap, which then lets a quarter of all other keys pass.
 MAX_BROADCAST_KEYS = 1 << 22
 
 # A key is hot if it has more than a task's fair share of the rows, and more than this many.
@@ -20,6 +23,7 @@ MIN_HOT_ROWS = 5_000
 # Integer keys that are too many to broadcast are listed in blocks of neighbours, which differ in this many low bits.
 KEY_BLOCK_BITS = 16
 
+_WORD_SHIFT, _WORD_MASK = 6, 63
 _BUCKETS_PER_TASK = 16
 _SPLITS_PER_TASK = 8
 _PROBES_PER_TASK = 200
@@ -128,18 +132,21 @@ def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """At least those rows of a large table that share their ``key`` with ``rows``.
 
     The range of the keys reaches the scan, which skips most of a table whose keys grow with time. If the keys are
-    few enough to broadcast their hashes, the rest is filtered as it is read, which keeps it out of a later shuffle.
+    few enough for a bitmap of bounded size, the rest is filtered as it is read, which keeps it out of a later shuffle.
     Beyond that, integer keys are filtered by blocks, so that one stray key doesn't bring in all that lie between.
     """
-    keys = materialize(rows.select(key).distinct())
-    key_count, least, greatest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    is_integer = isinstance(rows.schema[key].dataType, IntegralType)
+    number = F.col(key) if is_integer else F.xxhash64(key)
+    keys = _bitmap(rows, number, F.min(key).alias("_least"), F.max(key).alias("_greatest"))
+    bits_set = F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0))
+    key_count, least, greatest = keys.agg(bits_set, F.min("_least"), F.max("_greatest")).first()
     in_range = table.where(F.col(key).between(F.lit(least), F.lit(greatest)))
     if key_count <= MAX_BROADCAST_KEYS:
-        return _among(in_range, F.xxhash64(key), keys.select(F.xxhash64(key)))
-    if isinstance(keys.schema[key].dataType, IntegralType):
+        return _among(in_range, number, keys)
+    if is_integer:
         block = F.shiftright(key, KEY_BLOCK_BITS)
-        blocks = materialize(keys.select(block).distinct())
-        if blocks.count() <= min(MAX_BROADCAST_KEYS, (greatest - least) >> KEY_BLOCK_BITS):
+        blocks = _bitmap(rows, block)
+        if blocks.agg(bits_set).first()[0] <= min(MAX_BROADCAST_KEYS, (greatest - least) >> KEY_BLOCK_BITS):
             return _among(in_range, block, blocks)
     return in_range
 
@@ -149,8 +156,26 @@ def matching(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return skew_join(narrowed_to(table, keys, key), keys.select(key), key, "left_semi")
 
 
-def _among(table: DataFrame, value: Column, counted_values: DataFrame) -> DataFrame:
-    return table.join(F.broadcast(counted_values.toDF("_wanted")), value == F.col("_wanted"), "left_semi")
+def _place(number: Column) -> tuple[Column, Column]:
+    """An integer's word in a bitmap, and the mask of its bit. Neighbours share a word, so a run of ids takes few."""
+    number = number.cast("bigint")
+    hashed = F.xxhash64(F.shiftright(number, _WORD_SHIFT))
+    word = F.pmod(F.shiftright(hashed, _WORD_SHIFT), F.lit(KEY_BITMAP_BITS >> _WORD_SHIFT))
+    bit = hashed.bitwiseXOR(number).bitwiseAND(_WORD_MASK).cast("int")
+    return word, F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+
+
+def _bitmap(rows: DataFrame, number: Column, *summaries: Column) -> DataFrame:
+    """One row for each word in which the ``number`` of some row sets a bit."""
+    word, mask = _place(number)
+    return materialize(rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"), *summaries))
+
+
+def _among(table: DataFrame, number: Column, bitmap: DataFrame) -> DataFrame:
+    word, mask = _place(number)
+    wanted = F.broadcast(bitmap.selectExpr("_word AS _wanted_word", "_bits AS _wanted_bits"))
+    is_set = (word == F.col("_wanted_word")) & (mask.bitwiseAND(F.col("_wanted_bits")) != 0)
+    return table.join(wanted, is_set, "left_semi")
 
 
 def _join(

@@ -40,6 +40,19 @@ def line_joins(monkeypatch) -> list[tuple[DataFrame, skew.Lookup, DataFrame]]:
     return joins
 
 
+@pytest.fixture
+def broadcast_rows(monkeypatch) -> list[int]:
+    """The row count of every table that is forced into a broadcast."""
+    broadcast, counts = F.broadcast, []
+
+    def recording(table):
+        counts.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", recording)
+    return counts
+
+
 @pytest.mark.parametrize("name", ["sales_exclusion_audit", "sales_rollup"])
 def test_no_task_gets_a_key_that_holds_a_third_of_the_lines(plain_session, tables, tiny_hot_groups, line_joins, name):
     erp = Erp()
@@ -88,3 +101,28 @@ def test_keys_too_many_to_broadcast_narrow_a_table_by_blocks(spark, monkeypatch)
     keys = spark.createDataFrame([(key,) for key in (3, 40, 41, 43, 44)], "id long")
 
     assert values(skew.narrowed_to(spark.range(100), keys, "id"), "id") == [3, 40, 41, 42, 43, 44]
+
+
+@pytest.mark.parametrize("key", ["id * 1000003", "CAST(-id AS int)", "string(id)", "binary(string(id))"])
+def test_a_crowded_bitmap_keeps_its_size_and_loses_no_key(spark, monkeypatch, broadcast_rows, key):
+    monkeypatch.setattr(skew, "KEY_BITMAP_BITS", 16 * 64)
+    table = spark.range(-1_000, 1_000).selectExpr("id", f"IF(id = 0, NULL, {key}) AS key")
+    wanted = table.where("id % 8 = 0")
+
+    kept = values(skew.narrowed_to(table, wanted.union(wanted), "key"), "id")
+
+    assert [number for number in kept if number % 8 == 0] == values(wanted.dropna(), "id")
+    assert len(kept) < 1_000
+    assert max(broadcast_rows) <= 16
+
+
+def test_a_backfill_broadcasts_no_row_per_line(plain_session, tables, broadcast_rows):
+    erp = Erp()
+    for number in range(600):
+        erp.invoice(str(number), (1, "EA", 2), (2, "CT", 20), when=f"2025-0{number % 3 + 1}-10")
+    data_dir = tables(**erp.tables)
+
+    reports = jobs()["sales_report_backfill"](plain_session, data_dir)
+
+    assert bag(reports) == bag(query(data_dir, statement("sales_report_backfill")).fetchall())
+    assert max(broadcast_rows) < 100
