@@ -126,3 +126,15 @@ def test_a_backfill_broadcasts_no_row_per_line(plain_session, tables, broadcast_
 
     assert bag(reports) == bag(query(data_dir, statement("sales_report_backfill")).fetchall())
     assert max(broadcast_rows) < 100
+
+
+def test_streamed_totals_broadcast_no_row_per_line(plain_session, tables, broadcast_rows):
+    erp = Erp()
+    for number in range(600):
+        erp.invoice(str(number), (1, "EA", 2), (2, "CT", 20), when=f"2025-0{number % 3 + 1}-10")
+    data_dir = tables(**erp.tables)
+
+    totals = jobs()["stream_sales_totals"](plain_session, data_dir, landing_dir=f"{data_dir}/invoice_lines*")
+
+    assert bag(totals) == bag(query(data_dir, statement("stream_sales_totals")).fetchall())
+    assert max(broadcast_rows) < 100
