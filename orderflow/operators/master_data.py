@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.rows import first_per_key
+from orderflow.operators.skew import is_broadcast
 
 
 def records(master: DataFrame, kind: str, *columns: str) -> DataFrame:
@@ -11,21 +12,25 @@ def records(master: DataFrame, kind: str, *columns: str) -> DataFrame:
     return master.where(F.col("kind") == kind).selectExpr(f"record_id AS {kind}_id", *columns)
 
 
-def ship_to_sites(master: DataFrame) -> DataFrame:
+def ship_to_sites(master: DataFrame, *, may_broadcast: bool = True) -> DataFrame:
     """One row per ship-to whose chain to an account, a party and a location is whole.
 
-    The account and the site must belong to the same party.
+    The account and the site must belong to the same party. The records are shuffled unless ``may_broadcast`` is on and
+    the whole table is small. Spark would size each kind by a few compressed columns, and send them all to the driver.
     """
+    is_small = may_broadcast and is_broadcast(master)
+
+    def linked(kind: str, *columns: str) -> DataFrame:
+        rows = records(master, kind, *columns)
+        return rows if is_small else rows.hint("merge")
+
     return (
         records(master, "site_use", "account_site_id")
-        .join(records(master, "account_site", "account_id", "party_site_id"), "account_site_id")
-        .join(records(master, "party_site", "party_id", "location_id"), "party_site_id")
-        .join(records(master, "location", "postal_code", "address1"), "location_id")
-        .join(
-            records(master, "account", "party_id", "customer_class", "attribute1", "attribute2"),
-            ["account_id", "party_id"],
-        )
-        .join(records(master, "party", "name AS party_name", "category"), "party_id")
+        .join(linked("account_site", "account_id", "party_site_id"), "account_site_id")
+        .join(linked("party_site", "party_id", "location_id"), "party_site_id")
+        .join(linked("location", "postal_code", "address1"), "location_id")
+        .join(linked("account", "party_id", "customer_class", "attribute1", "attribute2"), ["account_id", "party_id"])
+        .join(linked("party", "name AS party_name", "category"), "party_id")
         .select(
             "site_use_id", "account_id", "party_id", "party_name", "category",
             "customer_class", "attribute1", "attribute2", "postal_code", "address1",

@@ -2,6 +2,7 @@
 
 No table is forced into a broadcast. Unless Spark finds them all small enough for one, they are first cut down to what
 a job refers to, and the rows of a hot invoice, order, outlet, sales rep or item are dealt out over many tasks.
+Invoices, orders and customers are then always shuffled, which keeps them out of the driver.
 """
 
 from collections.abc import Sequence
@@ -69,9 +70,9 @@ def is_charged() -> Column:
 def order_lookups(erp: ErpTables) -> list[Lookup]:
     """The way from an invoice line to its invoice, the order line it bills and that line's header."""
     return [
-        Lookup(erp.invoices, "invoice_id"),
-        Lookup(erp.order_lines, "line_id", via="order_line_ref"),
-        Lookup(erp.order_headers, "header_id"),
+        Lookup(erp.invoices, "invoice_id", may_broadcast=erp.are_small),
+        Lookup(erp.order_lines, "line_id", via="order_line_ref", may_broadcast=erp.are_small),
+        Lookup(erp.order_headers, "header_id", may_broadcast=erp.are_small),
     ]
 
 
@@ -139,7 +140,7 @@ def facts(
         F.posexplode("conversion_rates").alias("rate_pos", "conversion_rate"),
     )
     reps = sales_reps(erp.master_records).withColumn("sales_rep", trim_to_null("sales_rep"))
-    sites = ship_to_sites(erp.master_records) if sites is None else sites
+    sites = ship_to_sites(erp.master_records, may_broadcast=erp.are_small) if sites is None else sites
     customers = sites.withColumn("customer_name", trim_to_null("party_name"))
     sold = _billed_to(erp, customers, Lookup(reps, "salesrep_id"), Lookup(rates, "item_id"))
 
@@ -166,7 +167,7 @@ def _billed_to(erp: ErpTables, customers: DataFrame, *further: Lookup) -> DataFr
     Customers are joined to the invoices, which spares the lines a shuffle by outlet. Among small tables they come
     later, because Spark can't tell in advance that they are few, and would broadcast the lines to them instead.
     """
-    ship_to = Lookup(customers, "site_use_id", via="ship_to_site_use_id")
+    ship_to = Lookup(customers, "site_use_id", via="ship_to_site_use_id", may_broadcast=erp.are_small)
     if erp.are_small:
         return billed_lines(erp, ship_to, *further)
     addressed = materialize(salted_joins(erp.invoices, [ship_to], "invoice_id"))

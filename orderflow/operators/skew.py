@@ -31,11 +31,16 @@ _MORE_PARTITIONS_THAN_ANY_PLAN = 1 << 24
 
 
 class Lookup(NamedTuple):
-    """A ``table`` with one or a few rows per ``key``, reached ``via`` another column if not by one of that name."""
+    """A ``table`` with one or a few rows per ``key``, reached ``via`` another column if not by one of that name.
+
+    Turn ``may_broadcast`` off where the table grows with the rows that are joined to it. Neither side then passes
+    through the driver, however small its compressed files make it look.
+    """
 
     table: DataFrame
     key: str
     via: str | None = None
+    may_broadcast: bool = True
 
 
 def full_width(rows: DataFrame) -> int:
@@ -92,7 +97,7 @@ def salted_joins(rows: DataFrame, lookups: Sequence[Lookup], row_id: str, how: s
     Counting the keys of every step would repeat all steps before it. So a few hundred rows per task go ahead as
     probes, and only show which keys to split. All rows are joined.
     """
-    if all(is_broadcast(lookup.table) for lookup in lookups):
+    if all(lookup.may_broadcast and is_broadcast(lookup.table) for lookup in lookups):
         return plain_joins(rows, lookups, how)
     weight = max(1, rows.count() // (_PROBES_PER_TASK * full_width(rows)))
     probes = materialize(rows.where(F.pmod(F.xxhash64(F.lit("probe"), row_id), F.lit(weight)) == 0))
@@ -183,6 +188,8 @@ def _join(
 ) -> DataFrame:
     on = lookup.via or lookup.key
     table = lookup.table.withColumn(on, F.col(lookup.key)) if lookup.via else lookup.table
+    if not lookup.may_broadcast:
+        table = table.hint("merge")
     if splits is None:
         return rows.join(table, on, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), splits).cast("int"))

@@ -20,10 +20,10 @@ def sales_exclusion_audit(spark: SparkSession, data_dir: str, *, organization_id
     One row per invoice month and ``outcome``. Every line counts exactly once, those without an invoice under no month.
     """
     erp = ErpTables.read(spark, data_dir)
-    sites = materialize(ship_to_sites(erp.master_records).select("site_use_id"))
+    sites = materialize(ship_to_sites(erp.master_records, may_broadcast=erp.are_small).select("site_use_id"))
     items = items_of(erp.item_master, organization_id).select("item_id", F.size("conversion_rates").alias("rates"))
     dimensions = [
-        Lookup(sites, "site_use_id", via="ship_to_site_use_id"),
+        Lookup(sites, "site_use_id", via="ship_to_site_use_id", may_broadcast=erp.are_small),
         Lookup(records(erp.master_records, "sales_rep"), "sales_rep_id", via="salesrep_id"),
         Lookup(items, "item_id"),
     ]

@@ -71,7 +71,7 @@ def stream_sales_totals(
     The other ERP tables are read as they stand when the job starts. So it handles what has landed and stops.
     """
     output_dir, erp = job_dir(spark, output_dir), ErpTables.read(spark, data_dir)
-    sites = materialize(ship_to_sites(erp.master_records))
+    sites = materialize(ship_to_sites(erp.master_records, may_broadcast=erp.are_small))
 
     def facts_of(lines: DataFrame) -> DataFrame:
         facts = sales.facts(sales.narrowed_to_lines(replace(erp, invoice_lines=lines)), organization_id, sites=sites)

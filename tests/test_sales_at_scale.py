@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from orderflow.catalog import jobs
 from orderflow.operators import sales, skew
-from orderflow.sources.tables import ErpTables
+from orderflow.sources.tables import ErpTables, table_path
 from orderflow.statements import statement
+from orderflow.storage import Location
 from tests.builders import Erp, customer, stock_item
 from tests.results import bag, plan_of, query, values
 
@@ -138,3 +139,31 @@ def test_streamed_totals_broadcast_no_row_per_line(plain_session, tables, broadc
 
     assert bag(totals) == bag(query(data_dir, statement("stream_sales_totals")).fetchall())
     assert max(broadcast_rows) < 100
+
+
+def broadcast_only_below(session, data_dir: str, table: str) -> None:
+    """Make a table just too large for a broadcast, so that some of its columns still look small enough."""
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", Location(session, table_path(data_dir, table)).size() - 1)
+
+
+def test_streamed_totals_broadcast_no_invoices_or_orders(plain_session, tables, line_joins):
+    erp = Erp()
+    for number in range(600):
+        erp.invoice(str(number), (1, "EA", 2), (2, "CT", 20), when=f"2025-0{number % 3 + 1}-10")
+    data_dir = tables(**erp.tables)
+    broadcast_only_below(plain_session, data_dir, "invoice_lines")
+
+    totals = jobs()["stream_sales_totals"](plain_session, data_dir, landing_dir=f"{data_dir}/invoice_lines*")
+
+    assert bag(totals) == bag(query(data_dir, statement("stream_sales_totals")).fetchall())
+    _, _, facts = line_joins[-1]
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan_of(facts))) == {"salesrep_id", "item_id"}
+
+
+def test_a_large_customer_master_is_not_broadcast_kind_by_kind(plain_session, awkward_dir):
+    broadcast_only_below(plain_session, awkward_dir, "master_records")
+
+    sites = jobs()["customer_sites"](plain_session, awkward_dir)
+
+    assert bag(sites) == bag(query(awkward_dir, statement("customer_sites")).fetchall())
+    assert "Broadcast" not in plan_of(sites)
