@@ -10,9 +10,9 @@ from orderflow.defaults import RUN_DATE, STATION, SUPPLIER
 from orderflow.functions.numbers import AMOUNT, QUANTITY, QUANTITY_SUM
 from orderflow.operators.layouts import copied, list_layout
 from orderflow.operators.ordered import OrderedGroups
-from orderflow.operators.rows import select_named, where_in
+from orderflow.operators.rows import select_named, union_all, where_in
 from orderflow.operators.sheets import value_under
-from orderflow.operators.skew import full_width, salted_join
+from orderflow.operators.skew import deal_out, full_width, salted_join
 from orderflow.plans.intake.multi_source import MIXED_IMPORT_ORDER, lines_of_both_layouts
 from orderflow.profiles import load_profiles, overridden
 from orderflow.sinks.batches import Batch, default_batch_id
@@ -25,6 +25,9 @@ from orderflow.sources.workbooks import sheet_rows
 from orderflow.stations import HANDOFF_FOLDER, handoff_stem, station_folder
 from orderflow.storage import Location, job_dir, materialize
 
+# Rows that are read back find their sheet in blocks of this many, which bounds the sheets that one is compared with.
+_ROWS_PER_BLOCK = 256
+
 
 def export_handoff_workbooks(
     spark: SparkSession,
@@ -69,7 +72,7 @@ def export_handoff_workbooks(
 
     layout = list_layout(supplier, F.col("order_day"))
     archived = {**copied("workbook", "sheet", "line_no", "file_name"), **layout}
-    batch.hand_off("handoff_lines", lines, archived, ["workbook", "line_no"])
+    batch.hand_off("handoff_lines", lines, archived, order=())
 
     # A recorded batch without its workbook would count as imported, so an earlier attempt's records go first.
     records = f"{batch.output_dir}/handoff_batches/{run}"
@@ -77,7 +80,9 @@ def export_handoff_workbooks(
         write_table(empty_table(spark, SCHEMAS["import_batches"]), records)
     folder = _handoff_folder(spark, stations_dir or f"{batch.output_dir}/stations", station)
     stem = handoff_stem(F.col("workbook"))
-    files = write_workbooks(lines, folder=folder, run=run, stem=stem, sheet="Sheet1", layout=layout, order=["line_no"])
+    files = write_workbooks(
+        lines, folder=folder, run=run, stem=stem, sheet="Sheet1", layout=layout, order=["line_no"], is_gathered=True
+    )
     write_table(_batch_records(lines, station, datetime.combine(run_date, run_time)), records)
     return materialize(_orders_as_written(lines, files, folder))
 
@@ -88,25 +93,47 @@ def _handoff_folder(spark: SparkSession, stations_dir: str, station: str) -> str
 
 
 def _numbered(lines: DataFrame, list_forms: DataFrame) -> DataFrame:
-    """Add each line's ``line_no`` in its source. Sheets go by their first position, and those without one come last."""
+    """Add each line's ``line_no`` in its source, and keep only the columns that go out.
+
+    Lines are counted within their sheet, after one extra row that stands for all lines of the sheets before it. So
+    they need no join to learn their sheet's position.
+    """
+    own = select_named(lines, "*", tie_break=F.xxhash64("*"), is_line=F.lit(True), step=F.lit(1)).drop(
+        "sheet_pos", "profile", "submission_id", "outlet", "piece", "bad_value", "reject_reason"
+    )
+    starts = _sheet_starts(lines, list_forms)
+    earlier = select_named(starts, "workbook", "sheet", is_line=F.lit(False), step=F.col("lines_before"))
+    order = ["is_line", *(name for name in MIXED_IMPORT_ORDER if name != "sheet_pos"), "tie_break"]
+    by_sheet = OrderedGroups.of(union_all([own, earlier]), ["workbook", "sheet"], order)
+    counted = by_sheet.with_running("line_no", F.sum, F.col("step")).rows
+    return counted.where("is_line").drop("is_line", "step", "row_id", "pos", "header", "submitted_at", "tie_break")
+
+
+def _sheet_starts(lines: DataFrame, list_forms: DataFrame) -> DataFrame:
+    """The ``lines_before`` each sheet in its source. Sheets go by their first position, and those without one last."""
     sheet = F.struct("workbook", "sheet").alias("source_sheet")
     positions = list_forms.groupBy(sheet).agg(F.min("sheet_pos").alias("sheet_pos"))
-    keyed = lines.select("*", sheet, F.xxhash64("*").alias("tie_break")).drop("sheet_pos")
-    placed = salted_join(keyed, positions, "source_sheet", spread_by=["tie_break"], how="left").drop("source_sheet")
-    order = list(dict.fromkeys(["comes_last", "sheet_pos", "sheet", *MIXED_IMPORT_ORDER, "tie_break"]))
-    by_source = OrderedGroups.of(placed.withColumn("comes_last", F.isnull("sheet_pos")), ["workbook"], order)
-    return by_source.with_row_number("line_no").rows
+    sizes = materialize(lines.groupBy(sheet).agg(F.count("*").alias("line_count")))
+    placed = salted_join(sizes, positions, "source_sheet", spread_by=["line_count"], how="left")
+    sheets = select_named(placed, "source_sheet.*", "sheet_pos", "line_count", comes_last=F.isnull("sheet_pos"))
+    by_source = OrderedGroups.of(sheets, ["workbook"], ["comes_last", "sheet_pos", "sheet"])
+    ends = by_source.with_running("last_line", F.sum, F.col("line_count")).rows
+    return select_named(ends, "workbook", "sheet", lines_before=F.col("last_line") - F.col("line_count"))
 
 
 def _in_workbooks(lines: DataFrame, run: str, rows_per_workbook: int) -> DataFrame:
-    """Add the ``batch_id`` and ``file_name`` of each line's workbook, and its ``row_no`` there."""
+    """Add the ``batch_id`` and ``file_name`` of each line's workbook, and its ``row_no`` there.
+
+    A workbook's lines end up in one partition and in order, which serves both the archive and the writer.
+    """
     file_no = F.expr(f"(line_no - 1) div {rows_per_workbook}")
-    return lines.withColumns(
-        {
-            "batch_id": F.shiftrightunsigned(F.xxhash64(F.lit(run), "workbook", file_no), 1),
-            "row_no": ((F.col("line_no") - 1) % rows_per_workbook + 1).cast("int"),
-        }
-    ).withColumn("file_name", F.concat(handoff_stem(F.col("workbook")), F.lit(".xlsx")))
+    batched = lines.withColumn("batch_id", F.shiftrightunsigned(F.xxhash64(F.lit(run), "workbook", file_no), 1))
+    return select_named(
+        deal_out(batched, "batch_id").sortWithinPartitions("workbook", "line_no"),
+        "*",
+        row_no=((F.col("line_no") - 1) % rows_per_workbook + 1).cast("int"),
+        file_name=F.concat(handoff_stem(F.col("workbook")), F.lit(".xlsx")),
+    )
 
 
 def _batch_records(lines: DataFrame, station: str, run_at: datetime) -> DataFrame:
@@ -124,7 +151,11 @@ def _batch_records(lines: DataFrame, station: str, run_at: datetime) -> DataFram
 
 
 def _orders_as_written(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
-    """Sum up the workbooks' own cells. The importer's layout doesn't name the sheet, so ``lines`` supplies that."""
+    """Sum up the workbooks' own cells. The importer's layout doesn't name the sheet, so ``lines`` supplies that.
+
+    A sheet's lines are consecutive, so only the ends of their stretches are joined. Both sides grow with the lines,
+    but Spark sizes the cells by the short list of files and would broadcast them.
+    """
     files, path = files.repartition(full_width(files)), F.concat(F.lit(f"{folder}/"), "file_name")
     no_time = F.lit(None).cast("timestamp_ntz")
     opened = sheet_rows(select_named(files, "file_name", file_path=path, modified_at=no_time, content=content_of(path)))
@@ -136,9 +167,16 @@ def _orders_as_written(lines: DataFrame, files: DataFrame, folder: str) -> DataF
         quantity=value_under("quantity_required").cast(QUANTITY),
         amount=value_under("amount_required").cast(AMOUNT),
     )
-    places = lines.select("file_name", "row_no", "workbook", "sheet", "line_no", "batch_id")
+    block = F.expr(f"row_no div {_ROWS_PER_BLOCK}").alias("block")
+    lines_before = (F.col("line_no") - F.col("row_no")).alias("lines_before")
+    stretches = lines.groupBy("file_name", block, "workbook", "sheet", "batch_id", lines_before).agg(
+        F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row")
+    )
     return (
-        written.join(places, ["file_name", "row_no"])
+        written.select("*", block)
+        .join(stretches.hint("merge"), ["file_name", "block"])
+        .where("row_no BETWEEN first_row AND last_row")
+        .withColumn("line_no", F.col("lines_before") + F.col("row_no"))
         .groupBy("workbook", "sheet", "po_no")
         .agg(
             F.min("line_no").alias("first_line"),

@@ -66,9 +66,11 @@ class Batch:
         """Write the materialized ``lines`` in the importer's layout and order, and return them in that layout.
 
         An empty batch gets no folder, though it does replace what an earlier attempt of the same run wrote.
+        Without an ``order``, the lines are written as they lie.
         """
         if Location(lines.sparkSession, self.folder(table)).exists() or not lines.isEmpty():
-            write_table(select_named(lines.orderBy(*order), **layout), self.folder(table), partition_by)
+            ordered = lines.orderBy(*order) if order else lines
+            write_table(select_named(ordered, **layout), self.folder(table), partition_by)
         return select_named(lines, **layout)
 
 

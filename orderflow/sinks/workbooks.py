@@ -45,6 +45,7 @@ def write_workbooks(
     order: Sequence[str],
     widths: Mapping[str, Column | int] | None = None,
     row_limit: int = SHEET_ROW_LIMIT,
+    is_gathered: bool = False,
 ) -> DataFrame:
     """Write the rows of each ``stem`` to ``<stem>.xlsx``, and return a manifest with one row per file.
 
@@ -54,7 +55,7 @@ def write_workbooks(
 
     Writing the same ``run`` again replaces its workbooks. Those that it no longer needs are kept in ``_retired``, under
     an ending that no importer loads. A first run without rows writes nothing. ``rows`` is read twice, so it should be
-    materialized.
+    materialized. If each stem ``is_gathered`` in one partition already and fits one file, no row is shuffled.
     """
     spark, named = rows.sparkSession, rows.withColumn("stem", stem)
     kinds = {field.name: _kind(field.dataType) for field in select_named(rows, **layout).schema}
@@ -74,7 +75,8 @@ def write_workbooks(
     numbered = named.withColumn("file_no", F.lit(1)) if most_rows <= row_limit else _in_files(named, order, row_limit)
     # Every task starts a Python worker, so a few files get only as many tasks as keep them apart when hashed.
     tasks = min(max(file_count**2, 1), full_width(rows))
-    by_file = numbered.repartition(tasks, *_FILE).sortWithinPartitions(*_FILE, *order)
+    gathered = numbered if is_gathered and most_rows <= row_limit else numbered.repartition(tasks, *_FILE)
+    by_file = gathered.sortWithinPartitions(*_FILE, *order)
     address = Location(spark, folder).qualified()
     writer = _Writer(address, begun.qualified(), sheet, columns, huge=most_bytes > zipfile.ZIP64_LIMIT)
     manifest.replace(select_named(by_file, *_FILE, **values).mapInArrow(writer.write_all, _MANIFEST))

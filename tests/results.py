@@ -45,6 +45,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_given_to(monkeypatch, owner: object, name: str) -> list[str]:
+    """A list that gains the plan of each DataFrame with which the named function is called from now on."""
+    plans, function = [], getattr(owner, name)
+
+    def recording(*arguments, **options):
+        plans.extend(plan_of(argument) for argument in arguments if isinstance(argument, DataFrame))
+        return function(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, recording)
+    return plans
+
+
 def open_workbook(content: bytes) -> dict[str, dict[tuple[int, int], str]]:
     """The non-empty cells of each sheet by row and column, for well-formed files whose style 1 is a date."""
     archive = zipfile.ZipFile(io.BytesIO(content))

@@ -2,19 +2,24 @@
 
 import json
 from datetime import time
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
+from orderflow.plans.intake import handoff
 from orderflow.plans.intake.handoff import export_handoff_workbooks
 from orderflow.plans.intake.matrix import matrix_orders
 from orderflow.plans.tracing.batches import import_outcomes
 from orderflow.plans.tracing.settlement import settle_handoffs
 from orderflow.plans.upkeep import stored_table
+from orderflow.sinks import batches
+from orderflow.sinks.versioned import VersionedTable
 from orderflow.statements import statement
 from orderflow.streaming.landing import land_station_files
 from tests.builders import at, batch, form, item, land, landed, log, matrix_form, workbook, write_files
-from tests.results import bag, query, stored_column, values, written_records
+from tests.results import bag, plans_given_to, query, stored_column, values, written_records
 
 
 def handed_off(out: str) -> dict[str, list[dict]]:
@@ -53,6 +58,45 @@ def test_lines_follow_their_sheets_and_only_a_full_workbook_has_a_successor(spar
     )
 
 
+def test_lines_are_gathered_once_for_archive_and_workbooks_and_never_broadcast(spark, tables, out, monkeypatch):
+    tables_written = plans_given_to(monkeypatch, batches, "write_table")
+    workbooks_written = plans_given_to(monkeypatch, VersionedTable, "replace")
+    stored = plans_given_to(monkeypatch, handoff, "materialize")
+    forms = [form(str(number), workbook=f"forms{number % 3}.xlsx") for number in range(9)]
+
+    export_handoff_workbooks(spark, tables(list_submissions=forms), output_dir=out)
+
+    assert "line_no" in tables_written[-1] and "Exchange" not in tables_written[-1]
+    assert "MapInArrow" in workbooks_written[-1] and "Exchange" not in workbooks_written[-1]
+    assert "MapInArrow" in stored[-1] and "Broadcast" not in stored[-1]
+
+
+def test_long_nameless_and_repeated_sheets_are_numbered_through(spark, tables, out, tiny_hot_groups):
+    repeated = form("1", item() * 200, sheet="A", sheet_pos=2)
+    forms = [
+        repeated,
+        repeated,
+        form("1", item() * 150, sheet=None, sheet_pos=1),
+        form(None, sheet="B", sheet_pos=None),
+        form("2", None, sheet="Empty"),
+        form("3", workbook=None),
+    ]
+
+    orders = export_handoff_workbooks(spark, tables(list_submissions=forms), output_dir=out, rows_per_workbook=300)
+
+    assert bag(orders, "workbook", "sheet", "po_no", "first_line", "line_count") == bag(
+        [
+            ("forms.xlsx", None, "1-D", 1, 150),
+            ("forms.xlsx", "A", "1-D", 151, 400),
+            ("forms.xlsx", "B", None, 551, 1),
+            (None, "Cafe", "3-D", 1, 1),
+        ]
+    )
+    archived = zip(*(stored_column(f"{out}/handoff_lines", column) for column in ("file_name", "line_no")))
+    by_file = [[line_no for _, line_no in lines] for _, lines in groupby(archived, itemgetter(0))]
+    assert sorted(by_file) == [[1], list(range(1, 301)), list(range(301, 552))]
+
+
 def test_a_rerun_replaces_its_own_workbooks_and_records_even_after_a_stop(spark, tables, out, monkeypatch):
     def export(*sources: str, **options) -> None:
         forms = [form(source, workbook=source) for source in sources]
