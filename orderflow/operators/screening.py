@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import matrix, product_lines
 from orderflow.operators.orders import is_frozen_order, submission_of_order
-from orderflow.operators.rows import evaluate_once
-from orderflow.operators.skew import salted_join, skew_join
+from orderflow.operators.rows import evaluate_once, select_named, union_all
+from orderflow.operators.skew import KeySieve, is_broadcast, salted_join, skew_join
 from orderflow.profiles import MATRIX_PROFILE, PROFILES, Profile
 from orderflow.storage import materialize
 
@@ -52,6 +52,37 @@ def outstanding_list_lines(
     return _keep(lines, F.isnotnull("reject_reason") | ~_is_imported())
 
 
+def outstanding_form_lines(
+    list_forms: DataFrame, matrix_forms: DataFrame, ledger: DataFrame, profiles: Mapping[str, Profile] = PROFILES
+) -> tuple[DataFrame, DataFrame]:
+    """The outstanding lines of product-list forms and those of matrix forms, given a materialized ``ledger``.
+
+    Most of a long history is settled: both orders of the submission are imported. Such rows can give only rejects, so
+    they are checked where they lie. Only the others are shuffled to meet their part of the ledger.
+    """
+
+    def screened(lists: DataFrame, matrices: DataFrame, imported: DataFrame) -> tuple[DataFrame, DataFrame]:
+        cells = matrix.distinct_cells(matrices)
+        return outstanding_list_lines(lists, imported, profiles), outstanding_matrix_lines(cells, imported, profiles)
+
+    def with_rejects(lines: DataFrame, settled_lines: DataFrame) -> DataFrame:
+        return lines.unionByName(settled_lines.where(F.isnotnull("reject_reason")).select(*lines.columns))
+
+    if is_broadcast(ledger):
+        return screened(list_forms, matrix_forms, ledger)
+    submissions = union_all(forms.select("submission_id") for forms in (list_forms, matrix_forms))
+    unsettled = KeySieve.of(_unsettled(submissions, ledger), "submission_id")
+    open_lists, settled_lists = unsettled.split(list_forms, "submission_id")
+    open_matrices, settled_matrices = unsettled.split(matrix_forms, "submission_id")
+    open_ledger, _ = unsettled.split(ledger, submission_of_order())
+    list_lines, matrix_lines = screened(open_lists, open_matrices, open_ledger)
+    settled_cells = matrix.distinct_cells(settled_matrices)
+    return (
+        with_rejects(list_lines, product_lines.order_lines(settled_lists, profiles)),
+        with_rejects(matrix_lines, matrix.order_lines(settled_cells, profiles[MATRIX_PROFILE])),
+    )
+
+
 def waiting_list_lines(forms: DataFrame, ledger: DataFrame) -> DataFrame:
     """The valid lines whose order isn't imported. Rows that have both their orders imported are not even parsed."""
     open_forms = _with_import_flags(forms, ledger).where("NOT (frozen_imported AND dry_imported)")
@@ -65,6 +96,18 @@ def stored_for_handoff(lines: DataFrame) -> DataFrame:
     return materialize(slim.drop("fetched_at", "file_path", "modified_at", "submission_date"))
 
 
+def _unsettled(submissions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The submissions whose frozen or dry order the ledger lacks, once each."""
+    entries = select_named(ledger, submission_id=submission_of_order(), is_frozen=is_frozen_order())
+    has_both = F.bool_or("is_frozen") & F.bool_or(~F.col("is_frozen"))
+    return (
+        union_all([submissions.withColumn("is_form", F.lit(True)), entries])
+        .groupBy("submission_id")
+        .agg(F.bool_or("is_form").alias("has_form"), has_both.alias("is_settled"))
+        .where("has_form AND is_settled IS NOT TRUE")
+    )
+
+
 def _with_import_flags(forms: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add whether each row's submission has its ``frozen_imported`` and its ``dry_imported``."""
     flags = ledger.groupBy(submission_of_order().alias("submission_id")).agg(

@@ -43,6 +43,26 @@ class Lookup(NamedTuple):
     may_broadcast: bool = True
 
 
+class KeySieve(NamedTuple):
+    """A set of keys as a bitmap of bounded size, which parts a table as it is read, without a shuffle."""
+
+    bitmap: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "KeySieve":
+        """The values of ``key`` in ``rows``. Null is a value like any other."""
+        return cls(_bitmap(rows, F.xxhash64(key)))
+
+    def split(self, table: DataFrame, key: Column | str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ``key`` may be in the set, and those whose key surely isn't. Equal keys go the same way.
+
+        The more keys the set has, the more of the others end up in the first part.
+        """
+        word, mask = _place(F.xxhash64(key))
+        bitmap, is_set = F.broadcast(self.bitmap), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+        return table.join(bitmap, is_set, "left_semi"), table.join(bitmap, is_set, "left_anti")
+
+
 def full_width(rows: DataFrame) -> int:
     """A partition count for work that is slow per byte, which adaptive execution would pack into few tasks."""
     spark = rows.sparkSession

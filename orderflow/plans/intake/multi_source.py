@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from orderflow.defaults import RUN_DATE, SUPPLIER
 from orderflow.functions.text import file_label
-from orderflow.operators import matrix
 from orderflow.operators.layouts import copied, list_layout, matrix_as_list_line
 from orderflow.operators.rows import union_all, where_in
-from orderflow.operators.screening import outstanding_list_lines, outstanding_matrix_lines, stored_for_handoff
+from orderflow.operators.screening import outstanding_form_lines, stored_for_handoff
 from orderflow.plans.intake.product_list import IMPORT_ORDER
 from orderflow.profiles import Profile, load_profiles
 from orderflow.sinks.batches import Batch, default_batch_id
@@ -30,11 +29,10 @@ def lines_of_both_layouts(
 
     ``order_day`` is the run date for a product list and the day of submission for a matrix.
     """
-    ledger = materialize(ledger)
-    list_lines = outstanding_list_lines(list_forms, ledger, profiles).withColumn("order_day", F.lit(run_date))
-    matrix_lines = outstanding_matrix_lines(matrix.distinct_cells(matrix_forms), ledger, profiles)
+    list_lines, matrix_lines = outstanding_form_lines(list_forms, matrix_forms, materialize(ledger), profiles)
+    dated = list_lines.withColumn("order_day", F.lit(run_date))
     converted = matrix_lines.withColumns({"profile": F.lit("matrix"), **matrix_as_list_line()})
-    return stored_for_handoff(union_all([list_lines, converted]).drop("delivery_date"))
+    return stored_for_handoff(union_all([dated, converted]).drop("delivery_date"))
 
 
 def multi_source_orders(

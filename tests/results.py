@@ -45,6 +45,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """Run the query, and count the rows that its shuffles move with the named column."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        has_column = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if has_column else 0
+        return own + sum(below(node.children().apply(child)) for child in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def plans_given_to(monkeypatch, owner: object, name: str) -> list[str]:
     """A list that gains the plan of each DataFrame with which the named function is called from now on."""
     plans, function = [], getattr(owner, name)

@@ -18,7 +18,7 @@ from orderflow.plans.files.ledger import append_ledger
 from orderflow.plans.forms.lines import accepted_order_lines, product_line_rejects
 from orderflow.plans.forms.matrix import compact_matrix_forms, unpivot_matrix
 from orderflow.plans.intake.matrix import matrix_orders
-from orderflow.plans.intake.multi_source import multi_source_orders
+from orderflow.plans.intake.multi_source import lines_of_both_layouts, multi_source_orders
 from orderflow.plans.intake.product_list import (
     fixed_price_orders,
     legacy_orders,
@@ -27,11 +27,12 @@ from orderflow.plans.intake.product_list import (
     sorted_handoff_lines,
 )
 from orderflow.plans.intake.repeated import repeated_intake_runs
+from orderflow.profiles import PROFILES
 from orderflow.sinks.batches import Batch
 from orderflow.sources.files import success_logs
 from orderflow.sources.tables import read_table
 from tests.builders import CORN_LOOSE, at, form, item, landed, log, matrix_form, write_files
-from tests.results import bag, plan_of, stored_column, values
+from tests.results import bag, plan_of, rows_shuffled, stored_column, values
 
 PEAS_AND_FLOUR = (
     "Green Peas - FR 001 (Amount: 12.50 SGD, Quantity: 2, : CT)\n"
@@ -78,6 +79,43 @@ def test_forms_meet_the_ledger_before_their_items_are_unpacked(spark, sample_dir
     assert "Exchange" not in after_unpacking
 
 
+def test_forms_with_both_orders_imported_are_not_shuffled(spark, tables, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("orderflow.operators.screening.materialize", lambda rows: rows)
+    data_dir = tables(
+        list_submissions=[form(str(number), PEAS_AND_FLOUR) for number in range(0, 40, 2)],
+        matrix_submissions=[matrix_form(str(number)) for number in range(1, 40, 2)],
+        landed_files=[log("0-F", *(f"{number}-{kind}" for number in range(2, 40) for kind in "FD"))],
+    )
+    forms = (read_table(spark, data_dir, name) for name in ("list_submissions", "matrix_submissions"))
+
+    lines = lines_of_both_layouts(*forms, ledger_of(success_logs(spark, data_dir)), date(2025, 3, 10), PROFILES)
+
+    assert values(lines, "po_no") == ["0-D", "1-F"]
+    assert rows_shuffled(lines, "products") == 1
+    assert rows_shuffled(lines, "header") <= 2
+
+
+@pytest.mark.parametrize("bitmap_bits", [64, 1 << 24])
+def test_settled_forms_keep_their_rejects_and_odd_ones_their_lines(
+    spark, tables, out, configure, monkeypatch, tiny_hot_groups, bitmap_bits
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("orderflow.operators.skew.KEY_BITMAP_BITS", bitmap_bits)
+    bad_list = form("1", item("FR1") + item(quantity="two"))
+    bad_matrix = matrix_form("2", [(CORN_LOOSE, "4"), (CORN_LOOSE, "few")])
+    halves = [str(number) for number in range(100, 400)]
+    lists = [bad_list, bad_list, form(None), form("3", None), form(""), *(form(n, PEAS_AND_FLOUR) for n in halves)]
+    matrices = [bad_matrix, bad_matrix, matrix_form(None), matrix_form("4"), matrix_form("4"), matrix_form("5")]
+    logs = [log("1-F", "1-D", "2-F", "2-D", "4", "4-D", "5-F", *(f"{number}-F" for number in halves))]
+    data_dir = tables(list_submissions=lists, matrix_submissions=matrices, landed_files=logs)
+
+    lines = multi_source_orders(spark, data_dir, output_dir=out)
+
+    assert bag(lines, "po_no") == bag((po_no,) for po_no in [None, None, "-D", "4-F", *(f"{n}-D" for n in halves)])
+    assert sorted(stored_column(f"{out}/quarantine", "submission_id")) == ["1", "1", "2"]
+
+
 def test_odd_product_lines_are_read_by_position_or_rejected_with_a_reason(spark, tables):
     cells = [
         "Sun-dried Fig - FR003 (Amount: 1.00 SGD, Quantity: 1, : CT)",
