@@ -27,6 +27,7 @@ _WORD_SHIFT, _WORD_MASK = 6, 63
 _BUCKETS_PER_TASK = 16
 _SPLITS_PER_TASK = 8
 _PROBES_PER_TASK = 200
+_STEPS_SHARING_A_TASK = 4
 _MORE_PARTITIONS_THAN_ANY_PLAN = 1 << 24
 
 
@@ -101,6 +102,15 @@ def hot_key_splits(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> Col
     return F.coalesce(F.try_element_at(F.map_from_arrays(F.lit(list(hot)), F.lit(splits)), bucket), F.lit(1))
 
 
+def gather_by(rows: DataFrame, key: str, splits: Column | None) -> DataFrame:
+    """Shuffle the rows once for all the aggregates and joins on ``key`` that follow.
+
+    Those steps then share a task's memory, so the tasks are made smaller. If ``hot_key_splits`` found any ``splits``,
+    the rows are left as they are, for each step to spread them in its own way.
+    """
+    return rows.repartition(_STEPS_SHARING_A_TASK * full_width(rows), key) if splits is None else rows
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str) -> DataFrame:
     """Join ``rows`` to a lookup, dealing a hot or null key's rows out over many tasks by their ``spread_by`` columns.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.containment import join_containing
+from orderflow.operators.skew import gather_by, hot_key_splits
 
 
 def documents_of(orders: DataFrame, staged: DataFrame, *columns: str) -> DataFrame:
@@ -19,9 +20,15 @@ def line_entries(staged: DataFrame) -> DataFrame:
     return staged.select("doc_ref", F.inline("staged_lines"))
 
 
-def document_lines(staged: DataFrame) -> DataFrame:
-    """Each document's lines, once each however often its row was staged."""
-    return line_entries(staged).distinct()
+def document_lines(staged: DataFrame, *, by_document: bool = False) -> DataFrame:
+    """Each document's lines, once each however often its row was staged.
+
+    With ``by_document``, later steps on ``doc_ref`` share this shuffle, unless a document is hot.
+    """
+    entries = line_entries(staged)
+    if by_document:
+        entries = gather_by(entries, "doc_ref", hot_key_splits(entries, ["doc_ref"]))
+    return entries.distinct()
 
 
 def first_message_text() -> Column:

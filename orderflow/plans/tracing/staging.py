@@ -13,7 +13,7 @@ from orderflow.operators.handoffs import sent_orders
 from orderflow.operators.master_data import items_of
 from orderflow.operators.product_lines import current_lines
 from orderflow.operators.rows import select_named, union_all
-from orderflow.operators.skew import narrowed_to, salted_join, skew_join
+from orderflow.operators.skew import gather_by, hot_key_splits, narrowed_to, salted_join, skew_join
 from orderflow.operators.spelling import closest_codes
 from orderflow.operators.staging import document_lines, documents_of, first_message_text, line_entries
 from orderflow.sinks.tables import replace_table
@@ -130,13 +130,11 @@ def staged_line_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per order, document and item. The ``difference`` is that the item was ``not_staged``, is ``not_ordered``,
     or has another ``quantity``. Orders that never reached staging are left to ``reconcile_orders``.
     """
-    lines = current_lines(read_table(spark, data_dir, "list_submissions"))
-    ordered = materialize(
-        lines.groupBy("submission_id", "po_no", "item_code").agg(total("quantity", QUANTITY_SUM).alias("form_quantity"))
-    ).drop("submission_id")
+    lines = current_lines(read_table(spark, data_dir, "list_submissions"), by_submission=False)
+    ordered = materialize(select_named(lines, "po_no", "item_code", form_quantity=F.col("quantity")))
     staged = read_table(spark, data_dir, "staged_orders")
     received = (
-        document_lines(staged)
+        document_lines(staged, by_document=True)
         .dropna(subset="item_code")
         .groupBy("doc_ref", "item_code")
         .agg(total("quantity", QUANTITY_SUM).alias("staged_quantity"))
@@ -147,14 +145,19 @@ def staged_line_differences(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.isnull("form_quantity"), "not_ordered")
         .when(F.col("form_quantity") != F.col("staged_quantity"), "quantity")
     )
+    # With both sides partitioned by order, their union is compared without a further shuffle.
+    hot_orders = hot_key_splits(pairs, ["po_no"])
     sides = [
-        salted_join(pairs, ordered, "po_no", spread_by=["doc_ref"], how="inner"),
-        salted_join(pairs, received, "doc_ref", spread_by=["po_no"], how="inner"),
+        salted_join(pairs, gather_by(ordered, "po_no", hot_orders), "po_no", spread_by=["doc_ref"], how="inner"),
+        gather_by(salted_join(pairs, received, "doc_ref", spread_by=["po_no"], how="inner"), "po_no", hot_orders),
     ]
     return (
         union_all(sides)
         .groupBy("po_no", "doc_ref", "item_code")
-        .agg(F.max("form_quantity").alias("form_quantity"), F.max("staged_quantity").alias("staged_quantity"))
+        .agg(
+            F.sum("form_quantity").cast(QUANTITY_SUM).alias("form_quantity"),
+            F.max("staged_quantity").alias("staged_quantity"),
+        )
         .withColumn("difference", difference)
         .dropna(subset="difference")
     )

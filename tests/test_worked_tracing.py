@@ -1,11 +1,13 @@
 """Tracing jobs on a few rows whose results were worked out by hand."""
 
+import pytest
+
 from orderflow.plans.tracing.batches import import_failure_streaks, pending_order_aging, retry_incidents
 from orderflow.plans.tracing.lifecycle import order_lifecycle
 from orderflow.plans.tracing.search import missed_acknowledgements
 from orderflow.plans.tracing.staging import duplicate_imports, staged_line_differences, staging_worklist
 from tests.builders import Erp, at, batch, form, item, landed, log, message, staged
-from tests.results import bag
+from tests.results import bag, rows_shuffled
 
 
 def test_an_order_has_reached_the_last_stage_that_has_a_time(spark, tables):
@@ -132,6 +134,47 @@ def test_staged_items_are_compared_with_the_latest_form(spark, tables):
     )
 
 
+def test_only_resent_forms_are_shuffled_whole_and_no_line_more_than_twice(spark, tables, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = []
+
+    def store(rows):
+        stored.append(rows)
+        return rows.checkpoint()
+
+    monkeypatch.setattr("orderflow.plans.tracing.staging.materialize", store)
+    forms = [form("10", item("OLD")), *(form(str(number), item("A", "2")) for number in range(10, 30))]
+    documents = [staged(f"S{number}", f"{number}-D", (1, "A", "CT", 3, 1)) for number in range(10, 30)]
+
+    differences = staged_line_differences(spark, tables(list_submissions=forms, staged_orders=documents))
+
+    assert bag(differences) == bag((f"{n}-D", f"S{n}", "A", 2, 3, "quantity") for n in range(10, 30))
+    assert rows_shuffled(stored[0], "submission_id") == 1
+    assert rows_shuffled(differences, "item_code") == 20 + 2 * len(documents)
+
+
+@pytest.mark.parametrize("min_hot_rows", [0, 5_000])
+def test_repeated_empty_and_nameless_rows_are_compared_hot_or_not(spark, tables, configure, monkeypatch, min_hot_rows):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("orderflow.operators.skew.MIN_HOT_ROWS", min_hot_rows)
+    twice, line = form("1", item("A", "2") * 2 + item("Z", "0")), (1, "A", "EA", 4, 1)
+    forms = [twice, twice, form(None), form(None), form("2"), form("2", None), form("3", item("A", "4"))]
+    documents = [
+        staged("S1", "1-D 2-D 3-D", line, line, None),
+        staged("S1", None, line),
+        staged("S2", "3-D"),
+        staged(None, "3-D", line),
+    ]
+
+    assert bag(staged_line_differences(spark, tables(list_submissions=forms, staged_orders=documents))) == bag(
+        [
+            ("1-D", "S1", "Z", 0, None, "not_staged"),
+            ("3-D", "S2", "A", 4, None, "not_staged"),
+            ("3-D", None, "A", 4, None, "not_staged"),
+        ]
+    )
+
+
 def test_mentions_that_the_ledger_misses_are_garbled_or_misfiled(spark, tables):
     files = [
         landed("done", "z.txt", "OrderNo : 1-D\nOrderNo: 2-D"),
